@@ -1,0 +1,34 @@
+"""Reading parsed JSON whose shape cannot be trusted.
+
+A VARIANT cast that meets the wrong shape gives null for that one value and reads on. A fixed
+``from_json`` schema would instead lose whole arrays, or all that follows the odd value.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def text_struct(*keys: str) -> str:
+    """The type that reads the given keys of an object as text."""
+    return f"struct<{','.join(f'`{key}`:string' for key in keys)}>"
+
+
+def text_at(value: Column | str, path: str) -> Column:
+    """The leaf at ``path`` as text; null if it is JSON null or cannot be reached."""
+    return F.try_variant_get(value, path, "string")
+
+
+def is_object_at(value: Column | str, path: str) -> Column:
+    return F.try_variant_get(value, path, "struct<>").isNotNull()
+
+
+def entries_at(value: Column | str, path: str, entry_type: str) -> Column:
+    """A repeatable XML element as a list, whether it became an array, a lone object or nothing.
+
+    An array element that isn't an object keeps its place, as null.
+    """
+    return F.coalesce(
+        F.try_variant_get(value, path, f"array<{entry_type}>"),
+        F.when(is_object_at(value, path), F.array(F.try_variant_get(value, path, entry_type))),
+        F.array(),
+    )

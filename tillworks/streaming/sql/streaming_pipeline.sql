@@ -1,0 +1,2 @@
+SELECT table_name, row_key, count(*) AS row_count
+FROM loaded_row_keys WHERE feed = 'till' GROUP BY ALL
