@@ -29,6 +29,9 @@ class ResponseTable:
         columns = "member_key string, response string, update_id bigint, response_time timestamp"
         self._table = Table(spark, path, columns)
 
+    def exists(self) -> bool:
+        return bool(self._table.loads())
+
     def merge(self, updates: DataFrame) -> None:
         """Apply updates: the latest ``response_time`` decides, then the highest ``update_id``.
 

@@ -186,8 +186,8 @@ def receipt_conflicts(messages: DataFrame) -> DataFrame:
 
 def unbalanced_events(events: DataFrame) -> DataFrame:
     """Event rows whose lines don't add up to their total or item count, or cannot be added up."""
-    amounts = F.transform("line_items.extended_discount_amount", number)
-    sums = {"line_count": F.array_size("line_items"), "line_amount": array_total(amounts)}
+    texts = F.col("line_items.extended_discount_amount")
+    sums = {"line_count": F.size(texts), "line_amount": array_total(F.transform(texts, number))}
     net = number("tender_total") - number("taxtotal")
     gaps = {
         "amount_gap": (net - F.col("line_amount")).cast(TOTAL),

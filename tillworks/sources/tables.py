@@ -102,7 +102,7 @@ class Table:
         """The rows, with the entry of the folder that holds each one in the column ``load``."""
         loads = self.loads() if loads is None else loads
         if not loads:
-            return self._no_rows().withColumn("load", F.lit(""))
+            return self._no_rows().withColumn("load", F.lit(None).cast("string"))
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self.folder.path)

@@ -132,11 +132,11 @@ class TierChanges:
         timeline = Timeline.by_time(["member_key"], "changed_at", "update_id")
         redone = timeline.with_previous(self._affected(fresh, earliest), "from_tier", "to_tier")
         unchanged = F.col("from_tier").eqNullSafe(F.col("to_tier"))
-        corrections = redone.withColumn("withdrawn", unchanged).where(~unchanged | F.col("stored"))
-        self._changes.upsert(corrections, batch_id)
+        corrections = redone.where(F.col("reopened").isNotNull() & (~unchanged | F.col("stored")))
+        self._changes.upsert(corrections.withColumn("withdrawn", unchanged), batch_id)
 
     def _affected(self, fresh: DataFrame, earliest: int) -> DataFrame:
-        """Each touched member's answers from their earliest fresh one on, and the change before."""
+        """Each touched member's answers from the earliest fresh one on, and their tier before."""
         changed_at = F.timestamp_micros("at")
         touched = fresh.groupBy("member_key").agg(F.min(changed_at).alias("since"))
         recent = (
@@ -145,13 +145,13 @@ class TierChanges:
             .select("update_id", "member_key", changed_at, _TIER, F.lit(False))
         )
         known = self._changes.read().drop("from_tier").withColumn("stored", F.lit(True))
-        # All rows before ``since`` fall into one group, of which only the latest is kept.
+        # Rows that stay closed fall into one group, whose latest row tells the tier before.
         reopened = F.when(F.col("changed_at") >= F.col("since"), F.col("update_id"))
         return (
             lookup(known.union(recent), touched, ["member_key"], "inner")
-            .groupBy("member_key", reopened)
+            .groupBy("member_key", reopened.alias("reopened"))
             .agg(F.max(F.struct("changed_at", "update_id", "to_tier", "stored")).alias("answer"))
-            .select("member_key", "answer.*")
+            .select("member_key", "reopened", "answer.*")
         )
 
 
