@@ -1,17 +1,17 @@
 """Where things are in a POSLog document, and what makes one fit to load.
 
 Documents are JSON converted from XML: attributes are keys that start with ``-``, and element text
-is ``#text``. The expressions here read the parsed document from the VARIANT column ``document``.
+is ``#text``. The expressions here read the parsed document from the column ``document``.
 """
 
 from functools import reduce
-from operator import and_
+from operator import and_, getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.functions.values import instant, non_empty
-from tillworks.functions.variants import entries_at, is_object_at, text_at, text_struct
+from tillworks.functions.json_values import as_list, read_json, text_struct
+from tillworks.functions.values import instant
 from tillworks.schemas import LINE_FIELDS, SALE_FIELDS
 
 DOCUMENT = "document"
@@ -19,9 +19,27 @@ DOCUMENT = "document"
 # History records the second receipt of a sale, whatever its type.
 DEFAULT_RECEIPT = 1
 
-TRANSACTION = "$.Transaction"
-RECEIPTS = f"{TRANSACTION}['stmt:TransactionExtension']['stmt:Receipt']"
-LINE_ITEMS = f"{TRANSACTION}.RetailTransaction.LineItem"
+# The parts of a transaction that any job reads. The parser skips all others.
+_TRANSACTION_TYPE = """struct<
+    RetailStoreID: string, WorkstationID: string, BusinessDayDate: string,
+    SequenceNumber: string, EndDateTime: string, `-CancelFlag`: string,
+    OperatorID: struct<`-OperatorName`: string, `-EmployeeID`: string>,
+    RetailTransaction: struct<
+        ItemCount: string,
+        LineItem: array<struct<
+            SequenceNumber: string, `-VoidFlag`: string, `-EntryMethod`: string,
+            Sale: struct<
+                `-ItemType`: string, UnitListPrice: string, ActualSalesUnitPrice: string,
+                ExtendedDiscountAmount: string, Quantity: string, ItemID: variant, Tax: variant>,
+            Tender: struct<CreditDebit: struct<PrimaryAccountNumber: string>>>>>,
+    `stmt:TransactionExtension`: struct<
+        `stmt:Receipt`: array<struct<
+            `-ReceiptTextType`: string,
+            receipt: struct<request: struct<
+                BARCODE: string, TAXTOTAL: string, TENDER_TOTAL: string,
+                TENDER: struct<TENDER_TYPE: string>,
+                TRANSACTION_DISCOUNTS: struct<
+                    DISCOUNT_LINE: struct<TRANSACTION_DISCOUNT_AMOUNT: string>>>>>>>>"""
 
 # Event-history columns and their paths under the transaction.
 HEADER_PATHS = {
@@ -43,79 +61,91 @@ RECEIPT_PATHS = {
     "barcode": "BARCODE",
 }
 
-# Line columns and their keys under a line's Sale. Two column names mislead: the "regular" price
-# is the one actually paid, and the "discount amount" is the line's amount after discount.
-SALE_KEYS = {
-    "item_type": "-ItemType",
-    "unit_list_price": "UnitListPrice",
-    "regular_sales_unit_price": "ActualSalesUnitPrice",
-    "extended_discount_amount": "ExtendedDiscountAmount",
-    "quantity": "Quantity",
+# Line columns and their paths under a LineItem element. Two names mislead: the "regular" price is
+# the one actually paid, and the "discount amount" is the line's amount after discount.
+LINE_PATHS = {
+    "sequence_number": "SequenceNumber",
+    "item_type": "Sale.-ItemType",
+    "unit_list_price": "Sale.UnitListPrice",
+    "regular_sales_unit_price": "Sale.ActualSalesUnitPrice",
+    "extended_discount_amount": "Sale.ExtendedDiscountAmount",
+    "quantity": "Sale.Quantity",
 }
 
 _ITEM_ID = text_struct("-Type", "#text")
 _TAX_ENTRY = text_struct("TaxAuthority", "Percent", "TaxableAmount", "Amount")
 
-# The line details that need a further subtree of Sale to be read.
-_DETAIL_SUBTREES = {"sku": "ItemID", "department": "ItemID", "taxes": "Tax"}
 
+def parse(text: Column) -> Column:
+    """The value of the ``document`` column for a text: null if the text isn't JSON."""
+    return read_json(text, "Transaction", _TRANSACTION_TYPE)
 
-def transaction_text(path: str) -> Column:
-    """The text at a dotted path under the transaction."""
-    return text_at(DOCUMENT, f"{TRANSACTION}.{path}")
+
+def _at(value: Column, path: str) -> Column:
+    return reduce(getitem, path.split("."), value)
+
+
+def transaction_value(path: str) -> Column:
+    """The value at a dotted path under the transaction."""
+    return _at(F.col(DOCUMENT), f"Transaction.{path}")
 
 
 def header_fields() -> dict[str, Column]:
-    return {name: transaction_text(path) for name, path in HEADER_PATHS.items()}
+    return {name: transaction_value(path) for name, path in HEADER_PATHS.items()}
+
+
+def receipts() -> Column:
+    return transaction_value("stmt:TransactionExtension.stmt:Receipt")
 
 
-def _request(receipt_index: int) -> str:
+def _request(receipt_index: int) -> Column:
     if receipt_index < 0:
         raise ValueError(f"receipts are counted from 0, got {receipt_index}")
-    return f"{RECEIPTS}[{receipt_index}].receipt.request"
+    return _at(F.get(receipts(), receipt_index), "receipt.request")
 
 
 def receipt_fields(receipt_index: int = DEFAULT_RECEIPT) -> dict[str, Column]:
     request = _request(receipt_index)
-    return {name: text_at(DOCUMENT, f"{request}.{path}") for name, path in RECEIPT_PATHS.items()}
+    return {name: _at(request, path) for name, path in RECEIPT_PATHS.items()}
 
 
 def has_transaction() -> Column:
-    return is_object_at(DOCUMENT, TRANSACTION)
+    return F.col(DOCUMENT)["Transaction"].isNotNull()
 
 
 def has_receipt(receipt_index: int = DEFAULT_RECEIPT) -> Column:
-    return is_object_at(DOCUMENT, _request(receipt_index))
+    return _request(receipt_index).isNotNull()
 
 
 def end_time() -> Column:
     """When the till closed the sale; null if that is missing or unreadable."""
-    return instant(transaction_text("EndDateTime"))
+    return instant(transaction_value("EndDateTime"))
+
+
+def employee_id() -> Column:
+    return transaction_value("OperatorID.-EmployeeID")
 
 
 def is_cancelled() -> Column:
-    return transaction_text("-CancelFlag").eqNullSafe("true")
+    return transaction_value("-CancelFlag").eqNullSafe("true")
 
 
-def _line_shapes() -> Column:
-    """An empty struct for each object in LineItem, and null for each other element."""
-    return F.try_variant_get(DOCUMENT, LINE_ITEMS, "array<struct<>>")
+def _elements() -> Column:
+    return transaction_value("RetailTransaction.LineItem")
 
 
 def element_count() -> Column:
     """The number of LineItem elements of any kind."""
-    return F.array_size(_line_shapes())
+    return F.array_size(_elements())
 
 
 def _item_id(element: Column, id_type: str) -> Column:
-    entries = entries_at(element["Sale"]["ItemID"], "$", _ITEM_ID)
+    entries = as_list(_at(element, "Sale.ItemID"), _ITEM_ID)
     return F.get(F.filter(entries, lambda entry: entry["-Type"] == id_type), 0)["#text"]
 
 
 def _line_value(element: Column, name: str) -> Column:
     match name:
-        case "sequence_number":
-            return element["SequenceNumber"]
         case "voided":
             return element["-VoidFlag"].eqNullSafe("true")
         case "keyed":
@@ -125,25 +155,17 @@ def _line_value(element: Column, name: str) -> Column:
         case "department":
             return _item_id(element, "POSDepartment")
         case "taxes":
-            return entries_at(element["Sale"]["Tax"], "$", _TAX_ENTRY)
-    return element["Sale"][SALE_KEYS[name]]
+            return as_list(_at(element, "Sale.Tax"), _TAX_ENTRY)
+    return _at(element, LINE_PATHS[name])
 
 
 def all_lines(*details: str) -> Column:
     """Every LineItem element in document order, with the line fields it has and ``details``.
 
-    The details on offer are ``voided``, ``keyed``, ``sku``, ``department`` and ``taxes``. Only
-    the subtrees that they need are read.
+    The details on offer are ``voided``, ``keyed``, ``sku``, ``department`` and ``taxes``.
     """
-    subtrees = sorted({_DETAIL_SUBTREES[name] for name in details if name in _DETAIL_SUBTREES})
-    sale = [f"`{key}`:string" for key in SALE_KEYS.values()]
-    sale += [f"{key}:variant" for key in subtrees]
-    element_type = (
-        "struct<SequenceNumber:string,`-VoidFlag`:string,`-EntryMethod`:string,"
-        f"Sale:struct<{','.join(sale)}>>"
-    )
     return F.transform(
-        F.try_variant_get(DOCUMENT, LINE_ITEMS, f"array<{element_type}>"),
+        _elements(),
         lambda element: F.struct(
             *(_line_value(element, name).alias(name) for name in LINE_FIELDS + details)
         ),
@@ -170,26 +192,21 @@ def live_lines(*details: str) -> Column:
 
 def card_numbers() -> Column:
     """The distinct payment cards on a transaction's lines."""
-    card = "array<struct<Tender:struct<CreditDebit:struct<PrimaryAccountNumber:string>>>>"
-    numbers = F.transform(
-        F.try_variant_get(DOCUMENT, LINE_ITEMS, card),
-        lambda element: non_empty(element["Tender"]["CreditDebit"]["PrimaryAccountNumber"]),
-    )
-    return F.array_distinct(F.array_compact(numbers))
+    numbers = _at(_elements(), "Tender.CreditDebit.PrimaryAccountNumber")
+    return F.array_distinct(F.filter(numbers, lambda number: number != ""))
 
 
 def reject_reason(receipt_index: int = DEFAULT_RECEIPT) -> Column:
     """The first reason why a document cannot be loaded, or null if it is valid.
 
-    Reads the header and receipt columns beside ``document``. A document that has them all is JSON
-    with a transaction and a receipt, so only the others are searched for what they lack.
+    Reads the header and receipt columns beside ``document``.
     """
     has_fields = reduce(and_, (F.col(name).isNotNull() for name in SALE_FIELDS))
-    bad_lines = F.coalesce(F.exists(_line_shapes(), lambda shape: shape.isNull()), F.lit(True))
+    only_objects = F.forall(_elements(), lambda element: element.isNotNull()).eqNullSafe(True)
     return (
-        F.when(has_fields, F.when(bad_lines, "bad_line_items"))
-        .when(F.col(DOCUMENT).isNull(), "malformed_json")
+        F.when(F.col(DOCUMENT).isNull(), "malformed_json")
         .when(~has_transaction(), "missing_transaction")
         .when(~has_receipt(receipt_index), "missing_receipt")
-        .otherwise("missing_field")
+        .when(~has_fields, "missing_field")
+        .when(~only_objects, "bad_line_items")
     )

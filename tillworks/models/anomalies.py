@@ -29,7 +29,7 @@ def sale_signals(messages: DataFrame) -> DataFrame:
     amount, discount = F.abs(number("tender_total")), F.abs(number("transaction_discount_amount"))
     sold = sales(
         messages,
-        employee_id=poslog.transaction_text("OperatorID.-EmployeeID"),
+        employee_id=poslog.employee_id(),
         cancelled=poslog.is_cancelled(),
         lines=poslog.sale_lines("voided", "keyed"),
     )

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.variants import text_struct
+from tillworks.functions.json_values import read_json, text_struct
 from tillworks.operators.joins import lookup
 from tillworks.schemas import LOYALTY_FIELDS, SALE_FIELDS
 
@@ -46,22 +46,19 @@ def parse_responses(rows: DataFrame) -> DataFrame:
     gender yields no tiers either. ``fields_filled`` counts them, and ``loyalty_json`` keeps the
     text of a response that filled any.
     """
-    parsed = F.try_variant_get(
-        F.try_parse_json("response"), "$.Loyalty", text_struct(*LOYALTY_FIELDS)
-    )
-    found, filled = F.col("_found"), F.col("fields_filled")
+    parsed = read_json(F.col("response"), "Loyalty", text_struct(*LOYALTY_FIELDS))
+    found, filled = F.col("_parsed.Loyalty"), F.col("fields_filled")
     first_absent = (F.when(found[name].isNull(), at) for at, name in enumerate(LOYALTY_FIELDS))
     values = {
         name: F.when(filled > at, found[name]).otherwise("")
         for at, name in enumerate(LOYALTY_FIELDS)
     }
     return (
-        # The generator keeps later filters from repeating the parse.
-        rows.withColumn("_found", F.explode(F.array(parsed)))
+        rows.withColumn("_parsed", parsed)
         .withColumn("fields_filled", F.coalesce(*first_absent, F.lit(len(LOYALTY_FIELDS))))
         .withColumns(values)
         .withColumn("loyalty_json", F.when(filled > 0, F.col("response")).otherwise(""))
-        .drop("_found", "response")
+        .drop("_parsed", "response")
     )
 
 

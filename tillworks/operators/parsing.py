@@ -11,20 +11,12 @@ from tillworks.functions import envelope, poslog
 from tillworks.operators.dedup import survivors
 
 
-def with_document(rows: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``document``: the payload parsed as JSON, null if it isn't JSON."""
-    parsed = F.try_parse_json(envelope.decode(payload))
-    # A filter on a plain projection would be pushed below it, with one more parse for each field
-    # that it reads. Nothing is pushed below a generator.
-    return rows.withColumn(poslog.DOCUMENT, F.explode(F.array(parsed)))
-
-
 def parse_documents(
     rows: DataFrame, payload: str = "payload", receipt_index: int = poslog.DEFAULT_RECEIPT
 ) -> DataFrame:
     """Add ``document``, its header and receipt fields, and ``reject_reason``."""
     return (
-        with_document(rows, payload)
+        rows.withColumn(poslog.DOCUMENT, poslog.parse(envelope.decode(payload)))
         .withColumns({**poslog.header_fields(), **poslog.receipt_fields(receipt_index)})
         .withColumn("reject_reason", poslog.reject_reason(receipt_index))
     )

@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions import cards, envelope, poslog
+from tillworks.functions import cards, envelope
+from tillworks.functions.json_values import as_list, read_json, text_struct
 from tillworks.functions.values import array_total, number
-from tillworks.functions.variants import entries_at, text_at, text_struct
 from tillworks.operators import history
 from tillworks.operators.dedup import first_per_key
-from tillworks.operators.parsing import is_valid, with_document
+from tillworks.operators.parsing import is_valid
 from tillworks.plans.ingest import (
     REPLAY_OPTIONS,
     IngestOptions,
@@ -25,6 +25,13 @@ from tillworks.sources.dataset import read_feed, read_table
 from tillworks.sources.tables import Table
 from tillworks.sources.warehouse import Warehouse
 
+# A transaction and a receipt in which the repeatable elements may have any shape.
+_LOOSE_TRANSACTION = """struct<
+    RetailStoreID: string, `stmt:TransactionExtension`: struct<`stmt:Receipt`: variant>>"""
+_LOOSE_RECEIPT = """struct<receipt: struct<request: struct<
+    BARCODE: string, TENDER_TOTAL: string, TENDER: variant,
+    TRANSACTION_DISCOUNTS: struct<DISCOUNT_LINE: variant>>>>"""
+
 
 def republish(dead_letters: DataFrame, topic: str) -> None:
     """Append each dead letter to a topic as a new message with its original bytes."""
@@ -81,24 +88,23 @@ def recoverable_sales(dead_letters: DataFrame) -> DataFrame:
     """
 
     def listed(path: str, key: str) -> Column:
-        return entries_at("request", path, text_struct(key))[key]
+        return as_list(F.col(f"request.{path}"), text_struct(key))[key]
 
-    receipts = entries_at(
-        poslog.DOCUMENT, poslog.RECEIPTS, "struct<receipt:struct<request:variant>>"
-    )
-    discounts = listed("$.TRANSACTION_DISCOUNTS.DISCOUNT_LINE", "TRANSACTION_DISCOUNT_AMOUNT")
+    document = read_json(envelope.decode("payloadbytes"), "Transaction", _LOOSE_TRANSACTION)
+    receipts = F.col("document.Transaction.stmt:TransactionExtension.stmt:Receipt")
+    discounts = listed("TRANSACTION_DISCOUNTS.DISCOUNT_LINE", "TRANSACTION_DISCOUNT_AMOUNT")
     recovered = (
-        with_document(dead_letters, "payloadbytes")
-        .withColumn("receipts", receipts)
+        dead_letters.withColumn("document", document)
+        .withColumn("receipts", as_list(receipts, _LOOSE_RECEIPT))
         .withColumn("receipt_pos", (F.size("receipts") > 1).cast("int"))
         .withColumn("request", F.get("receipts", "receipt_pos")["receipt"]["request"])
         .select(
             envelope.sha256("payloadbytes").alias("payload_sha256"),
             "receipt_pos",
-            poslog.header_fields()["retailstoreid"].alias("retailstoreid"),
-            text_at("request", "$.BARCODE").alias("barcode"),
-            text_at("request", "$.TENDER_TOTAL").alias("tender_total"),
-            F.array_join(listed("$.TENDER", "TENDER_TYPE"), "+").alias("tender_types"),
+            F.col("document.Transaction.RetailStoreID").alias("retailstoreid"),
+            F.col("request.BARCODE").alias("barcode"),
+            F.col("request.TENDER_TOTAL").alias("tender_total"),
+            F.array_join(listed("TENDER", "TENDER_TYPE"), "+").alias("tender_types"),
             array_total(F.array_compact(F.transform(discounts, number))).alias("discount_total"),
         )
     )

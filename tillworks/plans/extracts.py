@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import envelope, poslog, times
-from tillworks.functions.variants import text_at
 from tillworks.operators import history
 from tillworks.operators.dedup import PUBLISH_ORDER, distinct_messages, survivors
 from tillworks.operators.enrichment import constant_response
@@ -123,13 +122,11 @@ def json_string_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many receipts each message has, and the type of the one that history would record."""
-    receipts = F.try_variant_get(poslog.DOCUMENT, poslog.RECEIPTS, "array<struct<>>")
-    recorded_type = f"{poslog.RECEIPTS}[{poslog.DEFAULT_RECEIPT}].-ReceiptTextType"
     return _per_message(
         read_feed(spark, data_dir),
         "barcode",
-        receipts=F.array_size(receipts),
-        receipt_type=text_at(poslog.DOCUMENT, recorded_type),
+        receipts=F.array_size(poslog.receipts()),
+        receipt_type=F.get(poslog.receipts(), poslog.DEFAULT_RECEIPT)["-ReceiptTextType"],
     )
 
 

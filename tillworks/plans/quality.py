@@ -119,7 +119,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def sequence_gaps(messages: DataFrame) -> DataFrame:
     """The transaction numbers of each till and business day that no sale carries."""
     keys = ["retailstoreid", "workstationid", "businessdaydate"]
-    numbered = sales(messages, sequence=whole_number(poslog.transaction_text("SequenceNumber")))
+    numbered = sales(messages, sequence=whole_number(poslog.transaction_value("SequenceNumber")))
     numbered = numbered.select(*keys, "sequence").where(F.col("sequence").isNotNull())
     return missing_ranges(numbered, keys, "sequence").drop("before", "after")
 

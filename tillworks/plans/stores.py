@@ -154,7 +154,7 @@ def void_rates(messages: DataFrame) -> DataFrame:
     """Each cashier's cancellations and voids, beside the void rate of the store's others."""
     sold = sales(
         messages,
-        employee_id=poslog.transaction_text("OperatorID.-EmployeeID"),
+        employee_id=poslog.employee_id(),
         is_cancelled=poslog.is_cancelled(),
         voids=poslog.sale_lines("voided")["voided"],
     )

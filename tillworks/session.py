@@ -9,20 +9,40 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Plans are built faster when the Python call site of each expression isn't recorded.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a copy of the session. These let the copies share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Compressed documents are costly per byte and uploads are tiny, so splits may be small.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
 def build_session(
     app_name: str = "tillworks", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Master and resources come from ``settings`` or spark-submit."""
-    chosen = {**_DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Start or reuse a session. Master and resources come from ``settings`` or spark-submit.
+
+    The jobs give the same results in any other session; this one is merely tuned for them.
+    """
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    apply_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves unset, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.session import work_folder
+from tillworks.session import apply_defaults, work_folder
 from tillworks.sources.storage import Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -29,18 +29,16 @@ _STREAM_SETTINGS = {
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream copies them as it starts."""
+    """Set the streaming defaults for a moment; a stream copies the settings as it starts."""
     defaults = {
         **_STREAM_SETTINGS,
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    applied = apply_defaults(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
