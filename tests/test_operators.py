@@ -2,7 +2,8 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, groupby, pairwise
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,21 @@ def test_timeline_agrees_with_a_walk_through_each_key(spark, dice):
     assert rows_of(found, "id", "previous", "total", "known") == sorted(expected)
 
 
+def test_runs_are_numbered_across_slices(spark, dice):
+    rows = [(n, dice.choice("aab"), at(n * 7), dice.choice("xxy")) for n in range(300)]
+    rows += [(n, "sparse", at(n * 99), dice.choice("xy")) for n in range(300, 320)]
+    found = Timeline.by_time(["key"], "time").with_run_number(
+        spark.createDataFrame(rows, ["id", "key", "time", "value"]), "run", "previous", "value"
+    )
+    expected = [
+        (row[0], number)
+        for key in ("a", "b", "sparse")
+        for number, (_, run) in enumerate(groupby((r for r in rows if r[1] == key), itemgetter(3)), 1)
+        for row in run
+    ]
+    assert rows_of(found, "id", "run") == sorted(expected)
+
+
 def test_as_of_join_takes_the_latest_version_at_or_before(spark, dice):
     def draw(count):
         return [(n, dice.choice("aab"), at(dice.randrange(0, 9000, 100))) for n in range(count)]
@@ -92,7 +108,8 @@ def test_salted_join_equals_a_plain_join(spark, dice, how):
 
 
 def test_salted_join_spreads_identical_rows_of_a_hot_key(spark):
-    rows = spark.range(6000).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(6000, numPartitions=60).select(key)
     joined = salted_join(rows.toDF("id"), spark.range(-1, 6000), ["id"], rows_per_piece=50)
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 6000 and max(sizes) < 1500

@@ -15,8 +15,10 @@ from tests.samples import (
     message,
     payload,
     sale_line,
+    write_tables,
 )
-from tests.support import rows_of
+from tests.support import assert_matches_sql, duck, rows_of
+from tillworks.catalog import all_queries, check_sql
 from tillworks.functions import poslog
 from tillworks.operators import history
 from tillworks.operators.parsing import parse_messages, sales
@@ -39,7 +41,6 @@ VERDICTS = {
         GOOD[:-1] + b",}",
         GOOD.replace(b'"Transaction"', b"Transaction"),
         GOOD.replace(b'"', b"'"),
-        GOOD[:-1] + b', "a": 1, "a": 2}',
     ],
     "missing_transaction": [
         {},
@@ -96,6 +97,37 @@ def test_fields_come_from_the_second_receipt_and_the_price_paid(spark):
     assert row.lines == [("0", "Stock", "12.00", "9.50", "28.50", "3.00")]
 
 
+def test_a_repeated_key_reads_as_its_last_value_unless_a_shape_is_odd_too(spark):
+    def repeat_barcode(content):
+        return payload(content).replace(b'"BARCODE": "B1"', b'"BARCODE": "B1", "BARCODE": "B2"')
+
+    regular = parsed(spark, repeat_barcode(document()))
+    assert (regular.reject_reason, regular.barcode) == (None, "B2")
+    odd = parsed(spark, repeat_barcode(document(lines=[{"Sale": "text"}])))
+    assert odd.reject_reason == "malformed_json"
+
+
+def every_path(value, path=""):
+    steps = value if isinstance(value, dict) else range(len(value) * isinstance(value, list))
+    for step in steps:
+        yield f"{path}{step}"
+        yield from every_path(value[step], f"{path}{step}/")
+
+
+@pytest.mark.parametrize("name", ["validate_transactions", "json_string_fields", "line_item_extract"])
+def test_any_value_of_any_shape_and_any_lost_character(spark, tmp_path, name):
+    original = document(lines=[sale_line(), card_line("0000")])
+    shapes = [ABSENT, None, "", "text", 7, True, {}, [], [[]], [5], [None], {"key": [{}]}]
+    contents = [changed(path, shape, original) for path in every_path(original) for shape in shapes]
+    text = payload(original)
+    contents += [text[:end] for end in range(len(text))]
+    # Without an opening brace the document closes early, and what follows is ignored.
+    contents += [text[:at] + text[at + 1 :] for at in range(len(text)) if text[at] != ord("{")]
+    messages = [message(f"{at}", content) for at, content in enumerate(contents)]
+    data_dir = write_tables(tmp_path, pos_messages=messages)
+    assert_matches_sql(all_queries()[name](spark, data_dir), duck(data_dir), check_sql(name))
+
+
 def test_receipt_index_is_a_parameter(spark):
     assert parsed(spark, document(), receipt_index=0).barcode == "decoy"
     assert parsed(spark, document(), receipt_index=2).reject_reason == "missing_receipt"

@@ -95,13 +95,14 @@ def test_keyed_table_inserts_updates_and_withdraws(spark, tmp_path, compact_afte
 
 
 def test_a_retry_gets_the_journal_of_the_first_attempt(spark, tmp_path):
-    place = Location(spark, tmp_path / "journal")
-    with journal(spark.range(1), place):
-        assert place.exists()
-    assert not place.exists()
-    with pytest.raises(ConnectionError), journal(spark.range(2), place):
-        raise ConnectionError
-    with journal(spark.range(9), place) as stored:
+    folder = Location(spark, tmp_path / "journals")
+    with journal(spark.range(1), folder, "load"):
+        assert len(folder.names()) == 1
+    assert folder.names() == []
+    for rows in (2, 3):
+        with pytest.raises(ConnectionError), journal(spark.range(rows), folder, "load"):
+            raise ConnectionError
+    with journal(spark.range(9), folder, "load") as stored:
         assert stored.count() == 2
 
 

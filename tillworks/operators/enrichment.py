@@ -72,10 +72,11 @@ def constant_response(response: str = PLACEHOLDER_RESPONSE) -> Enricher:
     return lambda sales: parse_responses(sales.withColumn("response", F.lit(response)))
 
 
-def member_lookup(responses: DataFrame) -> Enricher:
+def member_lookup(responses: DataFrame, costly_sales: bool = False) -> Enricher:
     """Give each sale the response stored for its ``member_key``; ``matched`` says if there is one.
 
     Raises ``ValueError`` if ``responses`` repeats a member, as that would multiply their sales.
+    Set ``costly_sales`` for sales that come straight from parsing instead of from storage.
     """
     repeated = responses.groupBy("member_key").count().where(F.col("count") > 1).first()
     if repeated:
@@ -84,7 +85,12 @@ def member_lookup(responses: DataFrame) -> Enricher:
     answers = answers.withColumn("matched", F.lit(True))
     unmatched = dict.fromkeys([*LOYALTY_FIELDS, "loyalty_json"], "")
     unmatched |= {"fields_filled": 0, "matched": False}
-    return lambda sales: lookup(sales.drop(*unmatched), answers, ["member_key"]).fillna(unmatched)
+
+    def enrich(sales: DataFrame) -> DataFrame:
+        joined = lookup(sales.drop(*unmatched), answers, ["member_key"], costly_rows=costly_sales)
+        return joined.fillna(unmatched)
+
+    return enrich
 
 
 def service_call(

@@ -68,7 +68,8 @@ def dead_letter_attributes() -> Column:
 
 def event_summaries(events: DataFrame, *extras: Column | str) -> DataFrame:
     """Event rows with a count in place of their nested lines."""
-    line_count = F.array_size("line_items").alias("line_count")
+    # Counting one field of the lines spares reading the other five.
+    line_count = F.array_size("line_items.quantity").alias("line_count")
     return events.select(*SALE_FIELDS, "processedtime", line_count, *extras)
 
 

@@ -7,12 +7,14 @@ frequent, which discards most combinations before they are formed.
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
 from tillworks.session import materialize
 
+_TILE_SIDE = 32
+
 
 def weighted_baskets(baskets: DataFrame) -> DataFrame:
     """Store each distinct non-empty set of ``items`` once, with a ``basket`` id and ``copies``."""
@@ -39,16 +41,29 @@ def frequent_sets(weighted: DataFrame, min_baskets: int, max_size: int) -> Itera
 
 
 def _extend(occurrences: DataFrame, items: list[str]) -> DataFrame:
-    """Join the frequent sets of a basket that differ only in their last item."""
+    """Join the frequent sets of a basket that differ only in their last item.
+
+    The work is cut into tiles that are dealt to all tasks, so a long basket stalls none of them.
+    The joined sets are never stored: they flow from their tile straight into a count or a filter.
+    """
     *shared, last = items
+    added = f"item_{len(items) + 1}"
     carried = ["basket", "copies", *shared]
-    siblings = occurrences.groupBy(*carried).agg(F.sort_array(F.collect_list(last)).alias("ends"))
-    later_ends = F.slice("ends", F.col("place") + 2, F.size("ends"))
-    stripes = (
-        siblings.select("*", F.posexplode("ends").alias("place", last))
-        .select(*carried, last, later_ends.alias("ends"))
-        .where(F.size("ends") > 0)
+
+    def tile_starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("ends"), F.lit(_TILE_SIDE)))
+
+    tiles = (
+        occurrences.groupBy(*carried)
+        .agg(F.sort_array(F.collect_list(last)).alias("ends"))
+        .where(F.size("ends") > 1)
+        .withColumn(last, tile_starts(F.lit(1)))
+        .withColumn(added, tile_starts(F.col(last)))
+        .withColumns({side: F.slice("ends", side, _TILE_SIDE) for side in (last, added)})
+    )
+    return (
+        materialize(tiles.drop("ends").hint("rebalance"))
+        .withColumn(last, F.explode(last))
+        .withColumn(added, F.explode(added))
+        .where(F.col(last) < F.col(added))
     )
-    # A long basket's stripes go to many tasks, where they flow straight into a partial count.
-    stripes = materialize(stripes.hint("rebalance", "basket", last))
-    return stripes.select(*carried, last, F.explode("ends").alias(f"item_{len(items) + 1}"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillworks.session import materialize
 
-# A key is split into pieces of about this many rows.
+# A busy key is split into pieces of about this many rows.
 ROWS_PER_PIECE = 200_000
-# Only the busiest keys are split. Any other holds at most this fraction (1/n) of the rows.
+# Only so many of the busiest keys are split, so any other holds under 1/10,000 of the rows.
 MAX_SPLIT_KEYS = 10_000
 
 
@@ -18,22 +18,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table``, measured row by row, is within the session's broadcast threshold."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * 1024 ** ("bkmgtp".index(unit or "b"))
+    limit = int(amount) * 1024 ** "bkmgtp".index(unit or "b")
     if limit < 0:
         return False
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
     return (size or 0) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    costly_rows: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join to a ``table`` that has at most one row per key.
 
     A table that proves small is broadcast and ``rows`` don't move. Otherwise both sides are
-    shuffled, with busy keys split. ``table`` is read twice, so it should be cheap or stored.
+    shuffled, with busy keys split. Measuring reads each side once more, so ``table`` should be
+    cheap or stored; ``costly_rows`` are stored here if it comes to that.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(materialize(rows) if costly_rows else rows, table, keys, how)
 
 
 def salted_join(
@@ -43,12 +50,12 @@ def salted_join(
     how: str = "left",
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads each busy key of ``rows`` over many tasks.
+    """A shuffle join that spreads each busy key of ``rows`` over many tasks.
 
-    A busy key's rows are dealt into pieces in proportion to their number, and only that key's
-    rows of ``table`` are repeated, once per piece. The null key is split like any other.
+    A busy key gets pieces in proportion to its rows, and only that key's rows of ``table`` are
+    repeated, once per piece. The null key is split like any other. A row's piece follows from the
+    partition it is in, which parts even identical rows and stays the same when a task is rerun.
     """
-    rows = materialize(rows.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id())))
     digest = F.xxhash64(*keys)
     busy = (
         rows.groupBy(digest.alias("_digest"))
@@ -61,8 +68,8 @@ def salted_join(
 
     def with_piece(side: DataFrame, piece: Column) -> DataFrame:
         marked = side.withColumn("_digest", digest).join(F.broadcast(busy), "_digest", "left")
-        return marked.withColumn("_piece", piece).drop("_digest", "_pieces", "_lot")
+        return marked.withColumn("_piece", piece).drop("_digest", "_pieces")
 
-    dealt = with_piece(rows, F.pmod("_lot", pieces))
+    dealt = with_piece(rows, F.spark_partition_id() % pieces)
     repeated = with_piece(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")

@@ -1,5 +1,11 @@
-"""Counting the paths and types in JSON documents whose structure is not known beforehand."""
+"""Counting the paths and types in JSON documents whose structure is not known beforehand.
 
+Each document is reduced where it lies to a count per path, with the paths as 64-bit digests. Only
+those outlines are shuffled to drop repeated documents. What a digest stands for travels beside
+them, once per batch.
+"""
+
+import hashlib
 import json
 from collections import Counter
 from collections.abc import Iterator
@@ -7,6 +13,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillworks.operators.dedup import first_per_key
 
 _JSON_TYPES = {
     dict: "object",
@@ -16,20 +25,53 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+_NAME = ("json_path", "json_type")
+_OUTLINE = pa.schema(
+    {
+        "id": pa.string(),
+        "seen": pa.timestamp("us", "UTC"),
+        "json_path": pa.string(),
+        "json_type": pa.string(),
+        "digests": pa.list_(pa.int64()),
+        "counts": pa.list_(pa.int32()),
+    }
+)
 
 
 def path_profile(documents: DataFrame) -> DataFrame:
     """Per path and type: the documents that have it, its occurrences and when it was first seen.
 
-    ``documents`` has the JSON ``text`` and a time ``seen``; text that isn't JSON is skipped. Each
-    task tallies a batch of documents at a time, so only tallies are shuffled, not values.
+    ``documents`` has an ``id`` that copies share, the time ``seen`` and the JSON ``text``. Text
+    that isn't JSON is skipped.
     """
+    return (
+        first_per_key(_outlines(documents), ["id", *_NAME], ["id"])
+        .select("id", "seen", *_NAME, F.inline(F.arrays_zip("digests", "counts")))
+        # Grouping by the mostly null names keeps text out of the aggregates of the large input.
+        .groupBy("digests", *_NAME)
+        .agg(F.count("id").alias("ids"), F.sum("counts").alias("uses"), F.min("seen").alias("seen"))
+        .groupBy("digests")
+        .agg(
+            *(F.max(part).alias(part) for part in _NAME),
+            F.sum("ids").alias("documents"),
+            F.sum("uses").alias("occurrences"),
+            F.min("seen").alias("first_seen"),
+        )
+        .drop("digests")
+    )
+
+
+def _outlines(documents: DataFrame) -> DataFrame:
+    """A row of digests and counts per document, and a row without ``id`` naming each digest."""
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def paths_in(root: object) -> Counter:
-        values = [("$", root)]
+    def count_paths(text: str) -> Counter:
+        try:
+            values = [("$", json.loads(text, parse_int=float, parse_constant=refuse))]
+        except (ValueError, RecursionError):
+            values = []
         for path, value in values:
             if type(value) is dict:
                 values += [(f"{path}.{key}", member) for key, member in value.items()]
@@ -37,36 +79,18 @@ def path_profile(documents: DataFrame) -> DataFrame:
                 values += [(f"{path}[]", element) for element in value]
         return Counter([(path, type(value)) for path, value in values])
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tallies = {}
-            for text, seen in zip(*batch.sort_by("seen").to_pydict().values(), strict=True):
-                try:
-                    root = decoder.decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                for place, count in paths_in(root).items():
-                    counts = tallies.setdefault(place, [0, 0, seen])
-                    counts[0] += 1
-                    counts[1] += count
-            rows = [
-                (path.encode(errors="replace").decode(), _JSON_TYPES[kind], *counts)
-                for (path, kind), counts in tallies.items()
-            ]
-            if rows:
-                names = ["json_path", "json_type", "documents", "occurrences", "seen"]
-                yield pa.record_batch(list(zip(*rows, strict=True)), names=names)
+            digests, rows = {}, []
+            for document_id, seen, text in zip(*batch.to_pydict().values(), strict=True):
+                counts = count_paths(text)
+                for path, kind in [place for place in counts if place not in digests]:
+                    spelt = path.encode(errors="replace")
+                    digest = hashlib.blake2b(spelt, digest_size=8, person=kind.__name__.encode())
+                    digests[path, kind] = code = int.from_bytes(digest.digest(), signed=True)
+                    rows.append((None, None, spelt.decode(), _JSON_TYPES[kind], [code], [0]))
+                codes = [digests[place] for place in counts]
+                rows.append((document_id, seen, None, None, codes, list(counts.values())))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_OUTLINE)))
 
-    return (
-        documents.select("text", F.unix_micros("seen").alias("seen"))
-        .mapInArrow(
-            tally, "json_path string, json_type string, documents long, occurrences long, seen long"
-        )
-        .groupBy("json_path", "json_type")
-        .agg(
-            F.sum("documents").alias("documents"),
-            F.sum("occurrences").alias("occurrences"),
-            F.timestamp_micros(F.min("seen")).alias("first_seen"),
-        )
-    )
+    return documents.select("id", "seen", "text").mapInArrow(outline, from_arrow_schema(_OUTLINE))

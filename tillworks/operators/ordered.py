@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import MINUTE, floor_to
 from tillworks.functions.values import or_zero
 
+_START = Window.unboundedPreceding
+_WORKING_COLUMNS = ("_slice", "_place", "_opens", "_closes", "_lane", "_local", "_carried")
+
 
 @dataclass(frozen=True)
 class Timeline:
     """An order of rows within each key.
 
-    ``order`` must tell a key's rows apart, except where their order is of no consequence, and
-    ``slice_of`` must never decrease along it. A task holds one slice of a key, or two rows for
-    each of its slices.
+    ``slice_of`` must never decrease along ``order``. A window then holds one slice of a key, or
+    two rows for each of its slices.
     """
 
     keys: Sequence[str]
@@ -33,20 +35,26 @@ class Timeline:
         """Rows in time order, sliced by the minute."""
         return cls(keys, [time, *tie_breakers], floor_to(time, MINUTE))
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+    def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Add the ``value`` of the row before, null for a key's first row."""
-        inside = self._window("_slice")
-        opens, closes = F.col("_opens"), F.col("_closes")
-        rows = rows.withColumn("_slice", self.slice_of).withColumns(
-            {
-                name: F.lag(value).over(inside),
-                "_opens": F.row_number().over(inside) == 1,
-                "_closes": F.lead(F.lit(False), default=True).over(inside),
-            }
+        sliced = self._sliced(rows, **{name: F.lag(value).over(self._in_slice())})
+        return self._hand_on(sliced, name, value).drop(*_WORKING_COLUMNS)
+
+    def with_run_number(self, rows: DataFrame, name: str, previous: str, value: str) -> DataFrame:
+        """Number a key's runs of equal, non-null ``value`` from 1, and add the ``previous`` value."""
+        differs, opens, local = F.col(previous) != F.col(value), F.col("_opens"), F.col("_local")
+        sliced = self._sliced(rows, **{previous: F.lag(value).over(self._in_slice())})
+        so_far = self._in_slice().orderBy("_place").rowsBetween(_START, 0)
+        sliced = sliced.withColumn("_local", F.count_if(differs).over(so_far))
+        # A slice's first row stands for a run that it starts, its last row for all later ones.
+        started = F.when(opens, F.coalesce(differs.cast("long"), F.lit(1))).otherwise(local)
+        runs = F.sum(started).over(self._across_slices().rowsBetween(_START, 0))
+        return (
+            self._hand_on(sliced, previous, value)
+            .withColumn("_carried", F.when(opens, runs))
+            .withColumn(name, self._from_first_row() + local)
+            .drop(*_WORKING_COLUMNS)
         )
-        handed_on = F.lag(value).over(self._across_slices(opens | closes))
-        rows = rows.withColumn(name, F.when(opens, handed_on).otherwise(F.col(name)))
-        return rows.drop("_slice", "_opens", "_closes")
 
     def with_running_total(self, rows: DataFrame, name: str, value: Column | str) -> DataFrame:
         """Add the sum of ``value`` from a key's first row through this one."""
@@ -73,26 +81,43 @@ class Timeline:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         """Accumulate inside each slice, then over the slices' last rows, and combine the two."""
-        inside, start = self._window("_slice"), Window.unboundedPreceding
-        rows = rows.withColumn("_slice", self.slice_of).withColumns(
-            {
-                "_local": aggregate(value).over(inside.rowsBetween(start, 0)),
-                "_closes": F.lead(F.lit(False), default=True).over(inside),
-            }
+        local = aggregate(value).over(self._in_slice().rowsBetween(_START, 0))
+        whole_slice = F.when(F.col("_closes"), F.col("_local"))
+        earlier = aggregate(whole_slice).over(self._across_slices().rowsBetween(_START, -1))
+        return (
+            self._sliced(rows, _local=local)
+            .withColumn("_carried", F.when(F.col("_opens"), earlier))
+            .withColumn(name, combine(self._from_first_row(), F.col("_local")))
+            .drop(*_WORKING_COLUMNS)
+        )
+
+    def _sliced(self, rows: DataFrame, **columns: Column) -> DataFrame:
+        """Add where each row stands in its slice, and ``columns`` that are computed per slice."""
+        place = F.row_number().over(self._in_slice())
+        closes = F.lead(F.lit(False), default=True).over(self._in_slice())
+        return (
+            rows.withColumn("_slice", self.slice_of)
+            .withColumns({"_place": place, "_closes": closes, **columns})
+            .withColumn("_opens", F.col("_place") == 1)
+            .withColumn("_lane", F.when(~F.col("_opens") & ~F.col("_closes"), F.struct("_slice")))
         )
-        earlier_slices = self._across_slices(F.col("_closes")).rowsBetween(start, -1)
-        rows = rows.withColumn("_earlier", aggregate("_local").over(earlier_slices))
-        last_row_first = Window.partitionBy(*self.keys, "_slice").orderBy(F.desc("_closes"))
-        earlier = F.first("_earlier").over(last_row_first.rowsBetween(start, 0))
-        rows = rows.withColumn(name, combine(earlier, F.col("_local")))
-        return rows.drop("_slice", "_local", "_closes", "_earlier")
 
-    def _window(self, part: Column | str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(*self.order)
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
-    def _across_slices(self, is_edge: Column) -> WindowSpec:
+    def _across_slices(self) -> WindowSpec:
         """A window in which a key's edge rows meet while all other rows stay with their slice."""
-        return self._window(F.when(~is_edge, F.col("_slice")))
+        return Window.partitionBy(*self.keys, "_lane").orderBy("_slice", "_place")
+
+    def _hand_on(self, sliced: DataFrame, previous: str, value: str) -> DataFrame:
+        """Fill ``previous`` on each slice's first row from the last row of the slice before."""
+        handed_on = F.lag(value).over(self._across_slices())
+        filled = F.when(F.col("_opens"), handed_on).otherwise(F.col(previous))
+        return sliced.withColumn(previous, filled)
+
+    def _from_first_row(self) -> Column:
+        """What the first row of each slice has carried back from the earlier slices."""
+        return F.first("_carried").over(self._in_slice().orderBy("_place").rowsBetween(_START, 0))
 
 
 def join_as_of(

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from tillworks.schemas import TIER_FIELDS
 from tillworks.session import run_together, work_folder
 from tillworks.sources import broker, folders
 from tillworks.sources.dataset import read_feed, read_table
-from tillworks.sources.storage import journal
+from tillworks.sources.storage import journal, unfinished_journals
 from tillworks.sources.tables import Table, check_name
 from tillworks.sources.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def store_load(
     """
     load_id = check_name(load_id or uuid.uuid4().hex)
     stamped = routed.withColumn("processedtime", times.processing_time(options.clock))
-    with journal(stamped, warehouse.journals / load_id) as load:
+    with journal(stamped, warehouse.journals, load_id) as load:
         run_together(
             warehouse.spark,
             lambda: warehouse.event_history.append(history.event_rows(load), load_id),
@@ -96,7 +96,7 @@ def ingest_increment(
     def next_run() -> str:
         return f"run{len(seen_keys.folder.names()):06d}"
 
-    for unfinished in warehouse.journals.names(f"{next_run()}_*"):
+    for unfinished in unfinished_journals(warehouse.journals, f"{next_run()}_"):
         store_load(routed.limit(0), warehouse, options, unfinished, seen_keys=seen_keys)
     fresh = routed.join(seen_keys.read(), "dedup_key", "left_anti")
     store_load(fresh, warehouse, options, f"{next_run()}_{period}", seen_keys=seen_keys)
@@ -175,7 +175,10 @@ def incremental_weekly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = sorted(row.week_start for row in deliveries.collect())
     warehouse = scratch_warehouse(spark, "weekly-ingest")
     for monday in schedule + schedule[-1:]:
-        ingest_increment(feed.where(week == monday), warehouse, str(monday), REPLAY_OPTIONS)
+        # A plain range on the column, so that Parquet skips the other weeks unread.
+        begins, published = datetime.combine(monday, time(), UTC), F.col("publish_time")
+        due = feed.where((published >= begins) & (published < begins + timedelta(weeks=1)))
+        ingest_increment(due, warehouse, str(monday), REPLAY_OPTIONS)
 
     def stored(table: Table, **counts: Column) -> DataFrame:
         period = F.substring_index("load", "_", -1).cast("date").alias("week_start")

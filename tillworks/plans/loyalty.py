@@ -89,7 +89,7 @@ def tier_spend(sold: DataFrame, responses: DataFrame) -> DataFrame:
         total(number("transaction_discount_amount")).alias("discount"),
     )
     return (
-        per_member.transform(enrichment.member_lookup(responses))
+        per_member.transform(enrichment.member_lookup(responses, costly_sales=True))
         .groupBy("loyalty_member_current_tier", "loyalty_member_status")
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -142,7 +142,8 @@ def enrich_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its member's stored loyalty response, or empty fields without one."""
-    enrich = enrichment.member_lookup(read_table(spark, data_dir, "loyalty_responses"))
+    responses = read_table(spark, data_dir, "loyalty_responses")
+    enrich = enrichment.member_lookup(responses, costly_sales=True)
     return _enriched_sales(spark, data_dir, enrich, "matched")
 
 

@@ -149,7 +149,7 @@ def reconcile_uploads(files: DataFrame, messages: DataFrame, events: DataFrame)
         .agg(F.count("*").alias("equal_rows"))
     )
     asked_for = uploads.select("barcode").where(F.col("barcode") != "").distinct()
-    versions = materialize(lookup(loaded, asked_for, ["barcode"], "semi"))
+    versions = materialize(lookup(loaded, asked_for, ["barcode"], "semi", costly_rows=True))
     barcodes = versions.groupBy("barcode").agg(F.sum("equal_rows").alias("loaded_rows"))
     status = (
         F.when(F.col("barcode").isNull(), "rejected")
@@ -221,8 +221,10 @@ def publish_lags(messages: DataFrame, late_after_seconds: int = 600) -> DataFram
 
 def document_paths(messages: DataFrame) -> DataFrame:
     """Every JSON path and type in the distinct messages, to spot new keys and changed shapes."""
-    documents = distinct_messages(messages).select(
-        envelope.decode("payload").alias("text"), F.col("publish_time").alias("seen")
+    documents = messages.select(
+        F.col("message_id").alias("id"),
+        F.col("publish_time").alias("seen"),
+        envelope.decode("payload").alias("text"),
     )
     return path_profile(documents)
 
@@ -278,4 +280,4 @@ def publish_lag_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON path and type in the feed, with how often and since when it occurs."""
-    return document_paths(read_table(spark, data_dir, "pos_messages"))
+    return document_paths(read_feed(spark, data_dir))

@@ -127,11 +127,12 @@ def _is_known_zone(zone: Column) -> Column:
 
 def hourly_traffic(messages: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales by weekday and hour on each store's own clock, or in UTC if its zone is unknown."""
-    sold = sales(messages, end_time=poslog.end_time()).where(F.col("end_time").isNotNull())
+    sold = sales(messages, end_time=poslog.end_time())
+    sold = sold.select("retailstoreid", "end_time", "tender_total").dropna()
     zones = stores.where(_is_known_zone(F.col("time_zone"))).select(
         F.col("store_id").alias("retailstoreid"), "time_zone"
     )
-    placed = lookup(sold.select("retailstoreid", "end_time", "tender_total"), zones, ["retailstoreid"])
+    placed = lookup(sold, zones, ["retailstoreid"], costly_rows=True)
     wall_clock = F.from_utc_timestamp("end_time", F.coalesce("time_zone", F.lit("UTC")))
     return (
         placed.groupBy(

@@ -32,11 +32,6 @@ def _party_timeline() -> Timeline:
     return Timeline.by_time(["party_id"], *_EVENT_ORDER)
 
 
-def _transitions(tier_rows: DataFrame) -> DataFrame:
-    """Distinct events, each with the tier of its party's previous event as ``from_tier``."""
-    return _party_timeline().with_previous(attributable(tier_rows).distinct(), "from_tier", _TIER)
-
-
 def _standings(events: DataFrame, period: Column) -> DataFrame:
     """A party's ``tier`` at the end of each ``period`` with events, and in its next such period."""
     periods = Window.partitionBy("party_id").orderBy("period")
@@ -77,9 +72,8 @@ def current_tiers(tier_rows: DataFrame) -> DataFrame:
 def tier_periods(tier_rows: DataFrame) -> DataFrame:
     """One row for each unbroken stay of a party in a tier, valid until the next stay begins."""
     opens = ~F.col("from_tier").eqNullSafe(F.col(_TIER))
-    numbered = _party_timeline().with_running_total(
-        _transitions(tier_rows), "own_period", opens.cast("int")
-    )
+    events = attributable(tier_rows).distinct()
+    numbered = _party_timeline().with_run_number(events, "own_period", "from_tier", _TIER)
     # The event that opens a period is also sent to the period before, to close it.
     own_period = F.col("own_period").cast("int")
     closed = (opens & (own_period > 1)).cast("int")
@@ -103,7 +97,8 @@ def transition_matrix(tier_rows: DataFrame) -> DataFrame:
     contradicts = F.col("loyalty_member_previous_tier") != F.col("from_tier")
     leaving = F.sum("transitions").over(Window.partitionBy("month_start", "from_tier"))
     return (
-        _transitions(tier_rows)
+        _party_timeline()
+        .with_previous(attributable(tier_rows).distinct(), "from_tier", _TIER)
         .where(F.col("from_tier").isNotNull())
         .groupBy(
             times.month_start(times.utc_date(_TIME)).alias("month_start"),

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ATTEMPT = "@"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -82,16 +84,22 @@ class Location:
 
 
 @contextmanager
-def journal(rows: DataFrame, place: Location) -> Iterator[DataFrame]:
+def journal(rows: DataFrame, folder: Location, name: str) -> Iterator[DataFrame]:
     """Store ``rows`` for as long as a block of dependent writes runs, and yield the stored copy.
 
     The writes then agree with each other even if an executor is lost between them. If the block
-    fails, the copy stays and the retry is handed that first copy, not its own recomputed rows.
-    A copy is removed only by the call that wrote it.
+    fails, the copy stays in ``folder``, and a retry under the same ``name`` is handed that first
+    copy instead of its own rows. Those are computed all the same, as a stateful stream requires.
     """
-    written_here = not place.exists()
-    with place.draft() as draft:
+    earlier = folder.names(f"{name}{_ATTEMPT}*")
+    own = folder / f"{name}{_ATTEMPT}{len(earlier):04d}-{uuid.uuid4().hex}"
+    with own.draft() as draft:
         rows.write.parquet(draft.path)
-    yield place.spark.read.schema(rows.schema).parquet(place.path)
-    if written_here:
-        place._files.delete(place._handle, True)
+    first = folder / earlier[0] if earlier else own
+    yield folder.spark.read.schema(rows.schema).parquet(first.path)
+    own._files.delete(own._handle, True)
+
+
+def unfinished_journals(folder: Location, start: str) -> list[str]:
+    """The names beginning with ``start`` under which a failed block has left a journal."""
+    return sorted({entry.rpartition(_ATTEMPT)[0] for entry in folder.names(f"{start}*")})

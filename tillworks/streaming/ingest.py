@@ -58,26 +58,33 @@ def start_ingest(
     return query
 
 
-def _ingest_feed(spark: SparkSession, data_dir: str, options: IngestOptions) -> Warehouse:
+def _ingest_feed(
+    spark: SparkSession,
+    data_dir: str,
+    options: IngestOptions = REPLAY_OPTIONS,
+    horizon: str | None = DEFAULT_HORIZON,
+) -> Warehouse:
     warehouse = scratch_warehouse(spark, "stream-ingest")
-    start_ingest(read_feed(spark, data_dir, streaming=True), warehouse, options).awaitTermination()
+    feed = read_feed(spark, data_dir, streaming=True)
+    start_ingest(feed, warehouse, options, horizon).awaitTermination()
     return warehouse
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into empty tables; return event history, one row per sale line."""
-    return history.event_lines(_ingest_feed(spark, data_dir, REPLAY_OPTIONS).event_history.read())
+    return history.event_lines(_ingest_feed(spark, data_dir).event_history.read())
 
 
 def streaming_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into empty tables; return the census of all three."""
-    return row_census(_ingest_feed(spark, data_dir, REPLAY_OPTIONS))
+    return row_census(_ingest_feed(spark, data_dir))
 
 
 def stream_ingest_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed with each member's own loyalty response; return the tier history."""
     enrich = member_lookup(read_table(spark, data_dir, "loyalty_responses"))
-    return _ingest_feed(spark, data_dir, replace(REPLAY_OPTIONS, enrich=enrich)).tier_history.read()
+    options = replace(REPLAY_OPTIONS, enrich=enrich)
+    return _ingest_feed(spark, data_dir, options, horizon=None).tier_history.read()
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
