@@ -23,7 +23,8 @@ def run(spark, tmp_path):
 def test_documents_from_publishing_to_replay(spark, run, tmp_path):
     receipts = document("lone")["Transaction"]["stmt:TransactionExtension"]["stmt:Receipt"]
     (tmp_path / "uploads").mkdir()
-    for name, content in {"a": document("a"), "b": changed(RECEIPTS, receipts[1:]), "c": b"{"}.items():
+    uploads = {"a": document("a"), "b": changed(RECEIPTS, receipts[1:]), "c": b"{"}
+    for name, content in uploads.items():
         (tmp_path / "uploads" / f"{name}.json").write_bytes(payload(content))
 
     run("publish --folder @uploads --topic @topic")
@@ -51,6 +52,16 @@ def test_scheduled_loads_with_a_response_table(spark, run, tmp_path):
     assert rows_of(run(load).tier_history.read(), "loyalty_member_current_tier") == [("Gold",)]
 
 
+def test_a_watched_folder_is_loaded_and_its_small_loads_merged(run, tmp_path, capsys):
+    (tmp_path / "uploads").mkdir()
+    for name in "ab":
+        (tmp_path / "uploads" / f"{name}.json").write_bytes(payload(document(name)))
+        run("stream --folder @uploads TABLES")
+    events = run("tidy TABLES").event_history
+    assert rows_of(events.read(), "barcode") == [("a",), ("b",)] and len(events.loads()) == 1
+    assert f"{events.folder.path}/load=empty" in capsys.readouterr().out.splitlines()
+
+
 def test_a_query_is_written_as_parquet(spark, run, tmp_path, data_root):
     run(f"query tender_mix --data {data_root}/sf0.001 --output @mix")
     assert "transaction_share" in spark.read.parquet(f"{tmp_path}/mix").columns

@@ -21,7 +21,8 @@ def apply(spark, function, inputs, kind="string"):
 
 def test_numbers_are_exact_or_null(spark):
     good = ["0", "-0.5", "007.10", "999999999.99"]
-    bad = ["", " 4.50", "4.50\n", "+1", "1e2", "4.505", "12,50", ".5", "5.", "1234567890", "١", None]
+    bad = ["", " 4.50", "4.50\n", "+1", "1e2", "4.505", "12,50", ".5", "5.", "1234567890"]
+    bad += ["\N{ARABIC-INDIC DIGIT ONE}", None]
     assert apply(spark, values.number, good + bad) == [*map(Decimal, good), *[None] * len(bad)]
 
 
@@ -45,7 +46,8 @@ def test_instants_must_be_real_and_in_utc(spark):
 def test_calendar_ignores_the_session_zone_and_works_before_1970(spark):
     def parts(text):
         time = text.cast("timestamp")
-        return F.struct(times.utc_date(time), times.utc_hour(time), times.floor_to(time, times.HOUR))
+        hour_start = times.floor_to(time, times.HOUR)
+        return F.struct(times.utc_date(time), times.utc_hour(time), hour_start)
 
     with support.settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         found = apply(spark, parts, ["2024-03-04T00:10:00Z", "1969-12-31T23:59:59.5Z"])
@@ -84,7 +86,8 @@ def test_attributes_are_shown_sorted_by_key(spark):
     assert apply(spark, show, maps, "map<string,string>") == ["B=3;a=;a-b=1", "", ""]
 
 
-CARD_PIECES = ['"PrimaryAccountNumber":"', '"PrimaryAccountNumber', '"', ":", " \r\n", "0000123", "é"]
+CARD_KEY = '"PrimaryAccountNumber'
+CARD_PIECES = [f'{CARD_KEY}":"', CARD_KEY, '"', ":", " \r\n", "0000123", "é"]
 
 
 @few_examples

@@ -113,7 +113,10 @@ def test_a_late_answer_alters_or_withdraws_the_change_after_it(spark, answers, t
 
     first = [update(1, "M", 0, "Bronze"), update(9, "M", 9 * DAY), update(4, "M", DAY, "")]
     assert step(*first) == [(9, "Bronze", "Gold")]
-    assert step(update(3, "M", 3 * DAY, "Silver")) == [(3, "Bronze", "Silver"), (9, "Silver", "Gold")]
+    assert step(update(3, "M", 3 * DAY, "Silver")) == [
+        (3, "Bronze", "Silver"),
+        (9, "Silver", "Gold"),
+    ]
     assert step(update(5, "M", 5 * DAY)) == [(3, "Bronze", "Silver"), (5, "Silver", "Gold")]
     assert step(update(0, "M", -DAY), *first) == [
         (1, "Gold", "Bronze"),
@@ -154,10 +157,11 @@ def test_batching_of_the_answers_does_not_matter(spark, data_root, tmp_path):
 
 def test_relay_passes_one_real_copy_of_every_key(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
+    feed = read_table(spark, data_dir, "pos_messages")
     deliveries = {
         (f"id:{ident}" if ident else f"msg:{message_id}", message_id, published)
         for message_id, published, ident in rows_of(
-            read_table(spark, data_dir, "pos_messages"), "message_id", "publish_time", "attributes.id"
+            feed, "message_id", "publish_time", "attributes.id"
         )
     }
     passed = rows_of(dedup_stream(spark, data_dir))

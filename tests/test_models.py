@@ -63,7 +63,8 @@ def test_lapse_model_cannot_see_past_the_cutoff(spark, data_dir):
 
 
 def test_lapse_window_includes_its_start_but_not_its_end(spark):
-    visits = {"first day": [-1, 0], "last day": [-9, 27], "too late": [-3, 28], "new": [0], "": [-1]}
+    visits = {"first day": [-1, 0], "last day": [-9, 27], "too late": [-3, 28]}
+    visits |= {"new": [0], "": [-1]}
     rows = [tier_row(party, day) for party in visits for day in visits[party]]
     found = lapse.lapse_probabilities(frame(spark, rows, schemas.TIER_HISTORY), date(2024, 3, 4))
     assert rows_of(found, "party_id", "days_idle", "lapsed") == [
@@ -77,7 +78,8 @@ def test_lapse_window_includes_its_start_but_not_its_end(spark):
 def test_forecast_beats_last_week_without_seeing_past_the_cutoff(spark, data_dir):
     result = forecast.store_traffic_forecast(spark, data_dir)
     found = result.toPandas()
-    model, baseline = (((found[name] - found.actual) ** 2).sum() for name in ("forecast", "baseline"))
+    model = ((found.forecast - found.actual) ** 2).sum()
+    baseline = ((found.baseline - found.actual) ** 2).sum()
     assert model <= 0.8 * baseline and found.forecast.min() >= 0
     assert found.forecast.sum() == pytest.approx(found.actual.sum(), rel=0.4)
     past = read_table(spark, data_dir, "event_archive").where("businessdaydate < '2024-02-19'")
@@ -106,7 +108,8 @@ def by_member(pairs):
 
 def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    feed, before = read_feed(spark, data_dir), F.col("publish_time") < datetime(2024, 3, 25, tzinfo=UTC)
+    feed = read_feed(spark, data_dir)
+    before = F.col("publish_time") < datetime(2024, 3, 25, tzinfo=UTC)
     owned, later = (by_member(recommendations.purchases(feed.where(c))) for c in (before, ~before))
     offered = by_member(recommendations.sku_recommendations(spark, data_dir))
     assert offered.keys() == owned.keys()
@@ -168,4 +171,5 @@ def test_planted_anomalies_score_highest_and_only_where_they_are_unusual(spark):
     scores = anomalies.score_sales(anomalies.sale_signals(messages))
     ranked = scores.orderBy(F.desc("anomaly_score")).collect()
     assert len(ranked) == len(sold | planted) and ranked[-1].anomaly_score >= 0
-    assert {row.message_id: row.top_signal for row in ranked[:5]} == {name: name for name in planted}
+    explained = {row.message_id: row.top_signal for row in ranked[:5]}
+    assert explained == {name: name for name in planted}

@@ -29,7 +29,11 @@ DAY = 86_400
 
 def odd_documents():
     bundle = [sale_line(sku) for sku in ("a", "b", "b", "", "é", "😀", "￮")]
-    taxes = [{"TaxAuthority": "", "Percent": p, "TaxableAmount": "1", "Amount": "-1"} for p in "88x"]
+    taxes = [
+        {"TaxAuthority": "", "Percent": percent, "TaxableAmount": "1", "Amount": "-1"}
+        for percent in ("8", "8", "8.00", "x")
+    ]
+    largest = "999999999.99"
     receipts = document()["Transaction"]["stmt:TransactionExtension"]["stmt:Receipt"]
     discounts = [{"TRANSACTION_DISCOUNT_AMOUNT": text} for text in ("1.5", "N/A", "2")]
     return [
@@ -37,7 +41,7 @@ def odd_documents():
         document("cards", [card_line("0000"), card_line("0001"), card_line("")], store="zoned"),
         document("shared card", [card_line("0001")], store="zoned", ended=6 * DAY),
         document("", [], store="", total="", sequence="-1"),
-        document("huge", [sale_line(amount="999999999.99", paid="999999999.99")], total="999999999"),
+        document("huge", [sale_line(amount=largest, paid=largest)], total=largest),
         document("return", [sale_line(amount="-5", quantity="-1", VoidFlag=True)], total="-5"),
         document("unknown zone", store="nowhere", ended=-400 * DAY),
         changed(f"{LINES}/0/Sale/Tax", [*taxes, 5, None]),
@@ -66,11 +70,14 @@ def odd_tables():
     contents = [payload(content) for content in odd_documents()]
     members = ["M1", "M2", "M000000000", "m1 ", "", None, "M3"]
     messages = [
-        message(f"{n}", content, n * DAY // 3, None, id=f"id{n}", member=members[n % 7], firmware=None)
+        message(
+            f"{n}", content, n * DAY // 3, None, id=f"id{n}", member=members[n % 7], firmware=None
+        )
         for n, content in enumerate(contents)
     ]
     resends = [(f"again{n}", at(n * DAY + 600), *row[2:]) for n, row in enumerate(messages[::4])]
-    headers = [None, [], [("id", b"\xff")], [("id", b"1"), ("id", None)], [(None, b""), ("id", b"1")]]
+    headers = [None, [], [("id", b"\xff")], [("id", b"1"), ("id", None)]]
+    headers += [[(None, b""), ("id", b"1")]]
     records = [
         ("t", n % 2, n * n + 2**33, at(n // 9), None, headers[n % 5], content)
         for n, content in enumerate([None, *contents])
@@ -85,10 +92,13 @@ def odd_tables():
     ]
     tiers = ["Gold", "Gold", "", "GOLD", "Bronze", "Gold", "Platinum"]
     days = [-90, -60, -60, -60, -30, -29, 0]
+    pairs = [("b", "1"), ("a", None), ("b", "2")]
     return {
         "pos_messages": [*messages, *messages[:3], *resends, (*message("bare")[:3], None, b"{}")],
         "broker_records": records + records[:4],
-        "order_files": [(names[n % 6].format(n), at(0), content) for n, content in enumerate(contents)],
+        "order_files": [
+            (names[n % 6].format(n), at(0), content) for n, content in enumerate(contents)
+        ],
         "loyalty_responses": [("M1", response()), ("M2", None), ("M3", response(gender=None))],
         "loyalty_updates": [
             update(n // 2, members[n // 2 % 3], n // 4 * 300, [*tiers, None][n // 2 % 8])
@@ -100,7 +110,7 @@ def odd_tables():
             *[tier_row("8", -45, "Silver"), tier_row("", 9), (*tier_row("9", 0)[:-1], None)] * 2,
         ],
         "deadletter_archive": [
-            ([("b", "1"), ("a", None), ("b", "2")][: n % 4], content.decode(errors="replace"), content)
+            (pairs[: n % 4], content.decode(errors="replace"), content)
             for n, content in enumerate(contents * 2)
         ],
         "store_directory": [

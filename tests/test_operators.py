@@ -60,12 +60,10 @@ def test_runs_are_numbered_across_slices(spark, dice):
     found = Timeline.by_time(["key"], "time").with_run_number(
         spark.createDataFrame(rows, ["id", "key", "time", "value"]), "run", "previous", "value"
     )
-    expected = [
-        (row[0], number)
-        for key in ("a", "b", "sparse")
-        for number, (_, run) in enumerate(groupby((r for r in rows if r[1] == key), itemgetter(3)), 1)
-        for row in run
-    ]
+    expected = []
+    for key in ("a", "b", "sparse"):
+        runs = groupby((row for row in rows if row[1] == key), itemgetter(3))
+        expected += [(row[0], number) for number, (_, run) in enumerate(runs, 1) for row in run]
     assert rows_of(found, "id", "run") == sorted(expected)
 
 
@@ -131,7 +129,7 @@ def test_quantiles_are_the_values_at_their_exact_positions(spark, dice):
     }
     percents = {"low": 1, "median": 50, "high": 95, "top": 100}
     rows = [(key, value) for key, values in groups.items() for value in values]
-    found = exact_quantiles(spark.createDataFrame(rows, "key string, n long"), ["key"], "n", percents)
+    found = exact_quantiles(spark.createDataFrame(rows, ["key", "n"]), ["key"], "n", percents)
     assert rows_of(found) == sorted(
         (key, *(sorted(values)[-(-len(values) * p // 100) - 1] for p in percents.values()))
         for key, values in groups.items()

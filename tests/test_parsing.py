@@ -64,7 +64,8 @@ VERDICTS = {
         changed(f"{REQUEST}/BARCODE", ABSENT, changed(LINES, [5])),
     ],
     "bad_line_items": [
-        changed(LINES, lines) for lines in (ABSENT, None, sale_line(), [5], [{}, None], [[]], ["{}"])
+        changed(LINES, lines)
+        for lines in (ABSENT, None, sale_line(), [5], [{}, None], [[]], ["{}"])
     ],
     None: [
         document(lines=[]),
@@ -114,7 +115,9 @@ def every_path(value, path=""):
         yield from every_path(value[step], f"{path}{step}/")
 
 
-@pytest.mark.parametrize("name", ["validate_transactions", "json_string_fields", "line_item_extract"])
+@pytest.mark.parametrize(
+    "name", ["validate_transactions", "json_string_fields", "line_item_extract"]
+)
 def test_any_value_of_any_shape_and_any_lost_character(spark, tmp_path, name):
     original = document(lines=[sale_line(), card_line("0000")])
     shapes = [ABSENT, None, "", "text", 7, True, {}, [], [[]], [5], [None], {"key": [{}]}]

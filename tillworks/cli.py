@@ -38,7 +38,9 @@ def _options(spark: SparkSession, args: argparse.Namespace) -> ingest.IngestOpti
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load messages as they arrive."""
-    if args.kafka:
+    if args.folder:
+        messages = folders.file_messages(folders.stream_documents(spark, args.folder))
+    elif args.kafka:
         messages = broker.stream_kafka(spark, args.kafka, args.topic)
     else:
         messages = topics.stream_topic(spark, args.topic, args.max_batch_bytes)
@@ -85,6 +87,14 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(_warehouse(spark, args).event_history)
 
 
+def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the tables' small loads, and list the folders that are no longer read."""
+    for table in _warehouse(spark, args).tables:
+        table.merge_appends(at_least=2)
+        for entry in table.retired_loads():
+            print((table.folder / entry).path)
+
+
 def correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of corrected documents into event history."""
     warehouse = _warehouse(spark, args)
@@ -133,7 +143,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add(stream, topic, loading)
+    command = add(stream, loading)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="folder of messages")
+    source.add_argument("--folder", help="folder into which *.json documents are moved")
     command.add_argument("--kafka", metavar="SERVERS", help="read --topic from these brokers")
     command.add_argument("--every", help="trigger interval; default: stop when caught up")
     command.add_argument("--horizon", default=DEFAULT_HORIZON, help="how long to remember ids")
@@ -148,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add(publish, folder, topic)
     add(republish, tables, topic)
     add(compact, tables)
+    add(tidy, tables)
     add(correct, tables, folder)
     command = add(merge_responses)
     command.add_argument("--updates", required=True, help="Parquet updates or starting snapshot")

@@ -1,5 +1,7 @@
 """Reading JSON whose shape cannot be trusted."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def text_struct(*keys: str) -> str:
     return f"struct<{','.join(f'`{key}`:string' for key in keys)}>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
 def read_json(text: Column, key: str, kind: str) -> Column:
     """A generator of one value per row: a struct holding the root's ``key`` as type ``kind``.
 
@@ -23,20 +30,21 @@ def read_json(text: Column, key: str, kind: str) -> Column:
     reads as null and leaves its surroundings intact.
 
     ``from_json`` is fast, but after a wrong shape it loses whole arrays or all that follows. The
-    few texts that it flags are therefore read again as VARIANT, which is exact at about a third
-    of the speed. Being a generator keeps Spark from copying the parse into later filters.
+    few texts that it flags are therefore read again as VARIANT, which is exact at about half
+    the speed. Being a generator keeps Spark from copying the parse into later filters.
     """
 
     def cast_variant(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(F.try_variant_get(value, f"$.{key}", kind).alias(key)))
+        content = F.try_variant_get(value, f"$.{key}", kind)
+        return F.when(value.isNotNull(), F.struct(content.alias(key)))
 
     def accept_or_reread(typed: Column) -> Column:
         fits = typed.isNotNull() & typed[_MISFIT].isNull()
-        reread = F.transform(F.array(F.try_parse_json(text)), cast_variant)[0]
+        reread = _let(F.try_parse_json(text), cast_variant)
         return F.when(fits, F.struct(typed[key].alias(key))).otherwise(reread)
 
     typed = F.from_json(text, f"`{key}` {kind}, {_MISFIT} string", _STRICT_JSON)
-    return F.explode(F.transform(F.array(typed), accept_or_reread))
+    return F.explode(F.array(_let(typed, accept_or_reread)))
 
 
 def as_list(value: Column, entry_type: str) -> Column:

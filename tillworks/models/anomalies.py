@@ -49,14 +49,14 @@ def sale_signals(messages: DataFrame) -> DataFrame:
 
 
 def score_sales(signals: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the sum of the signals' surprises, and the ``top_signal`` among them."""
+    """Add ``anomaly_score``, the sum of the signals' surprises, and the ``top_signal``."""
     levels = (F.floor(F.log1p(or_zero(name)) * _LEVELS_PER_E_FOLD) for name in SIGNALS)
     levelled = materialize(signals.withColumn("levels", F.array(*levels)))
     surprises = F.transform(
         "levels", lambda level, signal: F.col("surprise_of")[_place(signal, level)]
     )
     greatest = F.array_max("surprises")
-    top_signal = F.element_at(F.lit(list(SIGNALS)), F.array_position("surprises", greatest).cast("int"))
+    top_signal = F.lit(list(SIGNALS))[F.array_position("surprises", greatest) - 1]
     return (
         lookup(levelled, _store_norms(levelled), ["retailstoreid"])
         .withColumn("surprises", surprises)

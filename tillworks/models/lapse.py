@@ -23,7 +23,7 @@ _STABLE_DIGITS = 6
 def lapse_probabilities(tier_rows: DataFrame, cutoff: date, window_days: int = 28) -> DataFrame:
     """Each party's chance of buying nothing in the ``window_days`` from ``cutoff``, a UTC date.
 
-    ``lapsed`` tells what really happened, for judging the model; the model never sees it.
+    ``lapsed`` tells what really happened, for measuring the model; the model never sees it.
     """
     lookbacks = [window_days, window_days * 3 // 2, window_days * 2]
     snapshots = materialize(_snapshots(tier_rows, cutoff, [0, *lookbacks], window_days))

@@ -1,6 +1,6 @@
 """Connected components of a graph given as a DataFrame of edges.
 
-Each task contracts the edges that it happens to hold into clusters. Clusters that share a node are
+Each task collapses the edges that it happens to hold into clusters. Clusters that share a node are
 the edges of a much smaller graph, which is treated the same way until none are left. Edges are
 never grouped by node, so a node with a third of all edges burdens no task, and the number of levels
 grows only with the logarithm of the longest chain.
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
 def _clusters_per_task(edges: DataFrame, seed: int) -> DataFrame:
     """The components of each partition's own edges, named after a random one of their nodes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -60,4 +60,4 @@ def _clusters_per_task(edges: DataFrame, seed: int) -> DataFrame:
         clusters = ends.dictionary.take(np.argsort(priority)[root[priority]])
         yield pa.record_batch([ends.dictionary, clusters], names=["node", "cluster"])
 
-    return edges.mapInArrow(contract, "node string, cluster string")
+    return edges.mapInArrow(find_clusters, "node string, cluster string")

@@ -28,18 +28,18 @@ def horizon_verdicts(
     rows = messages.select(dedup_key().alias("dedup_key"), "publish_time", "message_id")
     busy = materialize(rows.groupBy("dedup_key").count().where(F.col("count") > longest_walk))
     if busy.isEmpty():
-        judged = _walk(rows, horizon)
+        decided = _walk(rows, horizon)
     else:
         marked = lookup(rows, busy, ["dedup_key"])
         is_busy = F.col("count").isNotNull()
         storms = materialize(marked.where(is_busy).select(*rows.columns).distinct())
-        judged = _walk(marked.where(~is_busy), horizon).unionByName(_chase(storms, horizon))
+        decided = _walk(marked.where(~is_busy), horizon).unionByName(_chase(storms, horizon))
     passed = F.col("message_id") == F.col("kept_message_id")
-    return judged.withColumn("passed", passed).select(*_COLUMNS)
+    return decided.withColumn("passed", passed).select(*_COLUMNS)
 
 
 def _walk(rows: DataFrame, horizon: int) -> DataFrame:
-    """Judge keys of bounded size by folding over their messages in order."""
+    """Decide keys of bounded size by folding over their messages in order."""
     message = F.struct(F.unix_micros("publish_time").alias("at"), "message_id")
     queues = rows.groupBy("dedup_key").agg(F.sort_array(F.collect_set(message)).alias("queue"))
 
@@ -59,7 +59,7 @@ def _walk(rows: DataFrame, horizon: int) -> DataFrame:
 
 
 def _chase(rows: DataFrame, horizon: int) -> DataFrame:
-    """Judge keys of any size in a number of steps that grows with the logarithm of their passes."""
+    """Decide keys of any size in a number of steps that grows with the logarithm of their passes."""
     instants = rows.groupBy("dedup_key", "publish_time").agg(
         F.min("message_id").alias("kept_message_id")
     )
@@ -84,8 +84,8 @@ def _chase(rows: DataFrame, horizon: int) -> DataFrame:
         stride *= 2
     kept = F.struct("kept_message_id", "pass_number")
     passes = passes.join(instants, instant).withColumn("kept", kept)
-    judged = join_as_of(rows, passes, ["dedup_key"], "publish_time", "kept")
-    return judged.select("dedup_key", "message_id", "kept.*")
+    decided = join_as_of(rows, passes, ["dedup_key"], "publish_time", "kept")
+    return decided.select("dedup_key", "message_id", "kept.*")
 
 
 def _next_passes(instants: DataFrame, horizon: int) -> DataFrame:

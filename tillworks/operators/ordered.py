@@ -41,7 +41,7 @@ class Timeline:
         return self._hand_on(sliced, name, value).drop(*_WORKING_COLUMNS)
 
     def with_run_number(self, rows: DataFrame, name: str, previous: str, value: str) -> DataFrame:
-        """Number a key's runs of equal, non-null ``value`` from 1, and add the ``previous`` value."""
+        """Number a key's runs of equal, non-null ``value`` from 1, and add the ``previous`` one."""
         differs, opens, local = F.col(previous) != F.col(value), F.col("_opens"), F.col("_local")
         sliced = self._sliced(rows, **{previous: F.lag(value).over(self._in_slice())})
         so_far = self._in_slice().orderBy("_place").rowsBetween(_START, 0)

@@ -1,4 +1,4 @@
-"""From messages to sales: parse each payload once, judge it and keep what is needed of it.
+"""From messages to sales: parse each payload once, validate it and keep what is needed of it.
 
 Parsing is local to a row, so it runs before duplicates are dropped. The shuffle then moves the few
 fields that a job goes on to use instead of whole documents.

@@ -52,7 +52,7 @@ extracted AS MATERIALIZED (
         }) AS elements
     FROM outlined
 ),
-judged AS MATERIALIZED (
+validated AS MATERIALIZED (
     SELECT *,
         list_filter(elements, lambda e: (
             e.line.sequence_number || e.line.item_type || e.line.unit_list_price
@@ -79,7 +79,7 @@ judged AS MATERIALIZED (
     FROM extracted
 ),
 readable AS (
-    SELECT *, unnest(f), list_transform(kept, lambda e: e.line) AS line_items FROM judged
+    SELECT *, unnest(f), list_transform(kept, lambda e: e.line) AS line_items FROM validated
 ),
 replay_clock AS (SELECT TIMESTAMP '2024-06-01 12:00:00.123' AS now),
 kiosk_messages AS (

@@ -49,7 +49,8 @@ def best_sellers(messages: DataFrame, count: int = 10) -> DataFrame:
             F.count_if("opens").alias("baskets"),
         )
     )
-    best = top_per_key(per_article, ["retailstoreid"], [F.desc("revenue"), "sku"], count, "sku_rank")
+    best_first = [F.desc("revenue"), "sku"]
+    best = top_per_key(per_article, ["retailstoreid"], best_first, count, "sku_rank")
     return best.select("retailstoreid", "sku_rank", "sku", "revenue", "units", "baskets")
 
 
@@ -121,7 +122,7 @@ def _baskets(messages: DataFrame) -> tuple[DataFrame, int]:
 
 
 def bought_together(messages: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The pairs of articles that share ``min_baskets`` baskets or more, with confidence and lift."""
+    """Pairs of articles that share ``min_baskets`` baskets or more, with confidence and lift."""
     baskets, basket_count = _baskets(messages)
     singles, pairs = frequent_sets(baskets, min_baskets, max_size=2)
     item = F.col("itemset")
@@ -134,8 +135,8 @@ def bought_together(messages: DataFrame, min_baskets: int = 3) -> DataFrame:
         F.col("baskets").cast("double") * basket_count,
         F.col("baskets_a").cast("double") * F.col("baskets_b"),
     )
-    counts = ("baskets", "baskets_a", "baskets_b")
-    return pairs.select("sku_a", "sku_b", *counts, confidence.alias("confidence"), lift.alias("lift"))
+    counted = pairs.select("sku_a", "sku_b", "baskets", "baskets_a", "baskets_b")
+    return counted.withColumns({"confidence": confidence, "lift": lift})
 
 
 def bundles(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import cards, envelope
 from tillworks.functions.json_values import as_list, read_json, text_struct
-from tillworks.functions.values import array_total, number
+from tillworks.functions.values import array_total, number, or_empty
 from tillworks.operators import history
 from tillworks.operators.dedup import first_per_key
-from tillworks.operators.parsing import is_valid
+from tillworks.operators.parsing import is_valid, parse_documents
 from tillworks.plans.ingest import (
     REPLAY_OPTIONS,
     IngestOptions,
@@ -40,7 +40,7 @@ def republish(dead_letters: DataFrame, topic: str) -> None:
 
 
 def reroute(dead_letters: DataFrame, receipt_index: int) -> DataFrame:
-    """Judge dead letters afresh. Those that fail again carry their stored row as ``letter``."""
+    """Validate dead letters afresh. Those that fail again carry their stored row as ``letter``."""
     messages = dead_letters.select(
         envelope.sha256("payloadbytes").alias("message_id"),
         F.current_timestamp().alias("publish_time"),
@@ -71,6 +71,20 @@ def replay(
     )
 
 
+def rejection_causes(dead_letters: DataFrame) -> DataFrame:
+    """Why dead letters were rejected, per firmware. The table itself stores no reason."""
+    firmware = or_empty(history.dead_letter_attributes()["firmware"])
+    return (
+        parse_documents(dead_letters, "payloadbytes")
+        .groupBy("reject_reason", firmware.alias("firmware"))
+        .agg(
+            F.count("*").alias("letters"),
+            F.count_distinct(envelope.sha256("payloadbytes")).alias("payloads"),
+            F.count_if(cards.card_count("payloadstring") > 0).alias("letters_with_cards"),
+        )
+    )
+
+
 def masked(dead_letters: DataFrame) -> DataFrame:
     """Dead letters that support staff may read: card numbers masked, original bytes left out."""
     return dead_letters.select(
@@ -157,6 +171,11 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived dead letters counted by cause and firmware, to decide what to replay or fix."""
+    return rejection_causes(read_table(spark, data_dir, "deadletter_archive"))
+
+
 def dead_letter_card_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the archived dead letters with card numbers masked, and return it."""
     copy = masked(read_table(spark, data_dir, "deadletter_archive"))

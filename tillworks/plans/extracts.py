@@ -1,4 +1,4 @@
-"""The feed as each step of the ingest sees it, for tracing a message and for downstream extracts."""
+"""The feed as each step of the ingest sees it, for tracing a message and for extracts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

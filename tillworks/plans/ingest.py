@@ -16,7 +16,7 @@ from tillworks.operators.enrichment import Enricher, constant_response
 from tillworks.schemas import TIER_FIELDS
 from tillworks.session import run_together, work_folder
 from tillworks.sources import broker, folders
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_feed, read_table, upload_folder
 from tillworks.sources.storage import journal, unfinished_journals
 from tillworks.sources.tables import Table, check_name
 from tillworks.sources.warehouse import Warehouse
@@ -147,10 +147,8 @@ def batch_ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill empty tables from a folder of the stores' uploads; return the event history."""
-    uploads = work_folder(spark, "uploads")
-    folders.write_files(read_table(spark, data_dir, "order_files"), uploads)
     warehouse = scratch_warehouse(spark, "folder-backfill")
-    ingest_folder(uploads, warehouse, REPLAY_OPTIONS)
+    ingest_folder(upload_folder(spark, data_dir), warehouse, REPLAY_OPTIONS)
     return history.event_summaries(warehouse.event_history.read())
 
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import poslog, times
-from tillworks.functions.values import AMOUNT, TOTAL, array_total, calendar_date, number, whole_number
+from tillworks.functions.values import (
+    AMOUNT,
+    TOTAL,
+    array_total,
+    calendar_date,
+    number,
+    whole_number,
+)
 from tillworks.operators import history
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.joins import lookup

@@ -38,7 +38,8 @@ def rfm_scores(sold: DataFrame) -> DataFrame:
     )
     measures = {"r_score": "last_day", "f_score": "transactions", "m_score": "spend"}
     values = members.select(*(F.col(name).cast(TOTAL) for name in measures.values()))
-    fifths = exact_quantiles(values.unpivot([], None, "measure", "value"), ["measure"], "value", _FIFTHS)
+    values = values.unpivot([], None, "measure", "value")
+    fifths = exact_quantiles(values, ["measure"], "value", _FIFTHS)
     cuts = F.map_from_entries(F.collect_list(F.struct("measure", F.array(*_FIFTHS))))
     overall = {
         "cuts": fifths.select(cuts).scalar(),

@@ -7,7 +7,7 @@ from tillworks.functions import envelope
 from tillworks.operators.dedup import distinct_messages
 from tillworks.session import work_folder
 from tillworks.sources import broker, folders, topics
-from tillworks.sources.dataset import read_table
+from tillworks.sources.dataset import read_table, upload_folder
 
 
 def publish_folder(spark: SparkSession, folder: str, topic: str) -> None:
@@ -36,9 +36,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan a folder of the stores' uploads; return each document file's size and digest."""
-    uploads = work_folder(spark, "uploads")
-    folders.write_files(read_table(spark, data_dir, "order_files"), uploads)
-    return folders.read_documents(spark, uploads).select(
+    return folders.read_documents(spark, upload_folder(spark, data_dir)).select(
         "file_name",
         F.length("file_bytes").alias("payload_length"),
         envelope.sha256("file_bytes").alias("payload_sha256"),
@@ -47,8 +45,7 @@ def document_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_document_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a folder of the stores' uploads twice; return the topic's messages per payload."""
-    uploads, topic = work_folder(spark, "uploads"), work_folder(spark, "topic")
-    folders.write_files(read_table(spark, data_dir, "order_files"), uploads)
+    uploads, topic = upload_folder(spark, data_dir), work_folder(spark, "topic")
     publish_folder(spark, uploads, topic)
     publish_folder(spark, uploads, topic)
     return (

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import envelope, poslog, times
-from tillworks.functions.values import TOTAL, array_total, number, or_empty, or_zero, whole_number
+from tillworks.functions.values import (
+    TOTAL,
+    array_total,
+    number,
+    or_empty,
+    or_zero,
+    total,
+    whole_number,
+)
 from tillworks.operators.dedup import PUBLISH_ORDER, distinct_messages, survivors
 from tillworks.operators.joins import lookup
 from tillworks.operators.json_paths import path_profile
@@ -124,27 +132,45 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     return missing_ranges(numbered, keys, "sequence").drop("before", "after")
 
 
-def reconcile_uploads(files: DataFrame, messages: DataFrame, events: DataFrame) -> DataFrame:
-    """Whether each uploaded document was loaded as it is, loaded with other values, or missed.
+def _digest(lines: Column) -> Column:
+    """A SHA-256 digest of a transaction's fields and lines, which is shuffled in their place."""
+    return F.unhex(envelope.sha256(F.to_json(F.struct(*SALE_FIELDS, lines.alias("lines")))))
+
+
+def repeated_sales(messages: DataFrame) -> DataFrame:
+    """Per store, the sales that load more than once and by how much they overstate revenue.
 
-    Rows are compared by a SHA-256 digest of their fields and lines, so only digests are shuffled.
+    A resend without its publisher id, or under a new one, is no duplicate to the ingest.
     """
+    extra = F.col("count") - 1
+    return (
+        sales(messages, digest=_digest(poslog.sale_lines()), paid=number("tender_total"))
+        .groupBy("retailstoreid", "digest", "paid")
+        .count()
+        .where(extra > 0)
+        .groupBy("retailstoreid")
+        .agg(
+            F.count("*").alias("repeated_sales"),
+            F.sum(extra).alias("extra_rows"),
+            total(extra * F.col("paid")).alias("overstated_revenue"),
+        )
+    )
 
-    def digest(lines: Column) -> Column:
-        return F.unhex(envelope.sha256(F.to_json(F.struct(*SALE_FIELDS, lines.alias("lines")))))
 
+def reconcile_uploads(files: DataFrame, messages: DataFrame, events: DataFrame) -> DataFrame:
+    """Whether each uploaded document was loaded as it is, loaded with other values, or missed."""
     uploads = materialize(
         parse_documents(files.where(is_document_file()), "file_bytes").select(
             "file_name",
             F.when(is_valid(), F.col("barcode")).alias("barcode"),
-            digest(poslog.sale_lines()).alias("digest"),
+            _digest(poslog.sale_lines()).alias("digest"),
         )
     )
     version = ["barcode", "digest"]
     loaded = (
-        sales(messages, digest=digest(poslog.sale_lines()))
+        sales(messages, digest=_digest(poslog.sale_lines()))
         .select(*version)
-        .unionByName(events.withColumn("digest", digest(F.col("line_items"))).select(*version))
+        .unionByName(events.withColumn("digest", _digest(F.col("line_items"))).select(*version))
         .groupBy(*version)
         .agg(F.count("*").alias("equal_rows"))
     )
@@ -254,6 +280,11 @@ def till_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_gaps(read_feed(spark, data_dir))
 
 
+def repeated_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the feed loads twice because a resend lacks its id, per store."""
+    return repeated_sales(read_feed(spark, data_dir))
+
+
 def files_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded document checked against the event archive and the feed."""
     return reconcile_uploads(

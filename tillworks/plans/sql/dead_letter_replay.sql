@@ -11,7 +11,7 @@ WITH reread AS (
         ) AS g
     FROM deadletter_archive JOIN readable ON payload = payloadbytes
 ),
-rejudged AS (
+revalidated AS (
     SELECT *, coalesce((
         g.retailstoreid || g.workstationid || g.businessdaydate || g.operatorname || g.itemcount
         || g.tender_total || g.tender_type || g.transaction_discount_amount || g.taxtotal
@@ -23,4 +23,4 @@ rejudged AS (
 )
 SELECT sha256(payload) AS payload_sha256, recovered, unnest(CASE WHEN recovered THEN g END),
     CASE WHEN recovered THEN len(line_items)::INT END AS line_count
-FROM rejudged
+FROM revalidated

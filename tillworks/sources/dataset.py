@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
+from tillworks.session import work_folder
+from tillworks.sources.folders import write_files
 from tillworks.sources.storage import Location
 
 TABLE_SCHEMAS = {
@@ -44,3 +46,10 @@ def read_feed(spark: SparkSession, data_dir: str, streaming: bool = False) -> Da
     cores = spark.sparkContext.defaultParallelism
     splits = Location(spark, table_path(data_dir, "pos_messages")).size() / _SMALLEST_SPLIT_BYTES
     return feed.repartition(cores) if splits < cores / 2 else feed
+
+
+def upload_folder(spark: SparkSession, data_dir: str) -> str:
+    """Restore the stored uploads to a new folder, as the files that they were, and return it."""
+    folder = work_folder(spark, "uploads")
+    write_files(read_table(spark, data_dir, "order_files"), folder)
+    return folder

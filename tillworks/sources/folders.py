@@ -4,8 +4,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillworks.schemas import UPLOADED_FILE
 from tillworks.sources.storage import Location
@@ -20,12 +21,7 @@ def is_document_file() -> Column:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The document files of a folder: ``file_name``, ``modified_time`` and ``file_bytes``."""
-    scanned = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    files = scanned.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_time"),
-        F.col("content").alias("file_bytes"),
-    )
+    files = _scan(spark.read, folder)
     # Spark takes a leading underscore for its own bookkeeping and never opens such a file.
     place = Location(spark, folder)
     if overlooked := place.names("_*.json"):
@@ -33,6 +29,11 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(is_document_file())
 
 
+def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Document files as they are moved into a folder, except names that start with ``_``."""
+    return _scan(spark.readStream, folder).where(is_document_file())
+
+
 def file_messages(files: DataFrame) -> DataFrame:
     """One message without attributes per file, so files with equal content are no duplicates."""
     return as_messages(
@@ -65,6 +66,15 @@ def write_files(files: DataFrame, folder: str) -> None:
         files.select("file_name", "file_bytes").foreachPartition(write_partition)
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    return reader.load(folder, "binaryFile", columns, pathGlobFilter="*.json").select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_time"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def _arrow_uri(folder: Location) -> str:
     return folder.uri.replace("s3a://", "s3://", 1)
 

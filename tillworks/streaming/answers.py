@@ -94,8 +94,9 @@ class AnsweredSales:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         answer = F.when(~is_sale, F.struct("at", "update_id", _TIER))
-        delay = F.col("next.at") - F.col("at")
-        found = {"update_id": F.col("next.update_id"), "delay_us": delay, _TIER: F.col("next")[_TIER]}
+        following = F.col("next")
+        delay = following["at"] - F.col("at")
+        found = {"update_id": following["update_id"], "delay_us": delay, _TIER: following[_TIER]}
         return (
             rows.withColumn("next", F.last(answer, ignorenulls=True).over(backwards))
             .where(is_sale)

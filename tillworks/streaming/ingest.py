@@ -21,7 +21,8 @@ from tillworks.plans.ingest import (
 )
 from tillworks.plans.publishing import message_digests
 from tillworks.session import work_folder
-from tillworks.sources.dataset import read_feed, read_table, stream_table
+from tillworks.sources import folders
+from tillworks.sources.dataset import read_feed, read_table, stream_table, upload_folder
 from tillworks.sources.storage import Location
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.dedup import DEFAULT_HORIZON, first_arrivals
@@ -87,6 +88,14 @@ def stream_ingest_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame
     return _ingest_feed(spark, data_dir, options, horizon=None).tier_history.read()
 
 
+def stream_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch a folder of the stores' uploads and load its documents; return the event history."""
+    warehouse = scratch_warehouse(spark, "folder-ingest")
+    files = folders.stream_documents(spark, upload_folder(spark, data_dir))
+    start_ingest(folders.file_messages(files), warehouse, REPLAY_OPTIONS).awaitTermination()
+    return history.event_summaries(warehouse.event_history.read())
+
+
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop, crash and restart the ingest; return the census of its tables.
 
