@@ -33,13 +33,14 @@ def skewed_key(dice):
     return dice.choice(["hot", "hot", None, *(f"k{dice.randrange(20)}" for _ in range(2))])
 
 
-def test_timeline_agrees_with_a_walk_through_each_key(spark, dice):
+@pytest.mark.parametrize("largest_slice", [1000, 1], ids=["by minute", "by range"])
+def test_timeline_agrees_with_a_walk_through_each_key(spark, dice, largest_slice):
     rows = [
         (place, skewed_key(dice), at(dice.randrange(0, 3000, 20)), dice.choice([None, None, 1, 5]))
         for place in range(400)
     ]
-    timeline = Timeline.by_time(["key"], "time", "id")
     found = spark.createDataFrame(rows, "id int, key string, time timestamp, value int")
+    timeline, found = Timeline.by_time(["key"], "time", "id").balanced(found, largest_slice)
     found = timeline.with_previous(found, "previous", "value")
     found = timeline.with_running_total(found, "total", "value")
     found = timeline.with_last_known(found, "known", "value")
@@ -54,6 +55,14 @@ def test_timeline_agrees_with_a_walk_through_each_key(spark, dice):
     assert rows_of(found, "id", "previous", "total", "known") == sorted(expected)
 
 
+def test_rows_that_crowd_into_one_instant_are_spread_over_slices(spark):
+    rows = spark.range(8000, numPartitions=16).withColumns({"key": F.lit(1), "time": F.lit(at(0))})
+    timeline, rows = Timeline.by_time(["key"], "time").balanced(rows, largest_slice=2000)
+    assert max(size for _, size in rows_of(rows.groupBy(timeline.slice_of).count())) <= 2000
+    numbered = timeline.with_running_total(rows, "number", F.lit(1))
+    assert rows_of(numbered, "number") == [(number,) for number in range(1, 8001)]
+
+
 def test_runs_are_numbered_across_slices(spark, dice):
     rows = [(n, dice.choice("aab"), at(n * 7), dice.choice("xxy")) for n in range(300)]
     rows += [(n, "sparse", at(n * 99), dice.choice("xy")) for n in range(300, 320)]

@@ -65,11 +65,13 @@ def test_a_rewrite_keeps_loads_that_arrive_meanwhile_and_deletes_nothing(spark,
     assert table.retired_loads() == [first] and table.read([first]).count() == 2
 
 
-def test_small_appends_are_merged_without_rereading_earlier_merges(spark, table):
+def test_small_loads_are_merged_without_rewriting_a_large_one(spark, table):
+    large = table.append(spark.range(5, 20_000))
     for number in range(5):
         table.append(spark.range(number, number + 1))
-        table.merge_appends(at_least=2)
-    assert ids(table) == list(range(5)) and len(table.loads()) == 3
+        table.merge_small_loads(at_least=5)
+    assert ids(table) == list(range(20_000))
+    assert len(table.loads()) == 3 and large in table.loads()
 
 
 def test_a_partitioned_table_reads_only_the_wanted_days(spark, tmp_path):

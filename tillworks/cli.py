@@ -90,7 +90,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the tables' small loads, and list the folders that are no longer read."""
     for table in _warehouse(spark, args).tables:
-        table.merge_appends(at_least=2)
+        table.merge_small_loads(at_least=2)
         for entry in table.retired_loads():
             print((table.folder / entry).path)
 

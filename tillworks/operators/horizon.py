@@ -59,7 +59,7 @@ def _walk(rows: DataFrame, horizon: int) -> DataFrame:
 
 
 def _chase(rows: DataFrame, horizon: int) -> DataFrame:
-    """Decide keys of any size in a number of steps that grows with the logarithm of their passes."""
+    """Decide keys of any size. Each step doubles the number of passes that are known."""
     instants = rows.groupBy("dedup_key", "publish_time").agg(
         F.min("message_id").alias("kept_message_id")
     )
@@ -90,15 +90,8 @@ def _chase(rows: DataFrame, horizon: int) -> DataFrame:
 
 def _next_passes(instants: DataFrame, horizon: int) -> DataFrame:
     """For each instant of a key, the ``target`` that would pass next if this one passed."""
-    # With time running backwards, "the first instant beyond the horizon" is an as-of lookup.
-    micros = F.unix_micros("publish_time")
-    probes = instants.select(
-        "dedup_key", "publish_time", F.timestamp_micros(-micros - horizon - 1).alias("mirrored")
-    )
-    targets = instants.select(
-        "dedup_key",
-        F.col("publish_time").alias("target"),
-        F.timestamp_micros(-micros).alias("mirrored"),
-    )
-    found = join_as_of(probes, targets, ["dedup_key"], "mirrored", "target")
+    beyond = F.timestamp_micros(F.unix_micros("publish_time") + horizon + 1)
+    probes = instants.select("dedup_key", "publish_time", beyond.alias("time"))
+    targets = instants.withColumns(dict.fromkeys(["time", "target"], F.col("publish_time")))
+    found = join_as_of(probes, targets, ["dedup_key"], "time", "target", look_ahead=True)
     return found.where(F.col("target").isNotNull()).select("dedup_key", "publish_time", "target")

@@ -6,13 +6,16 @@ edges of the slices then meet, to hand their values on to the next slice.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import MINUTE, floor_to
 from tillworks.functions.values import or_zero
+from tillworks.session import materialize
+
+LARGEST_SLICE = 500_000
 
 _START = Window.unboundedPreceding
 _WORKING_COLUMNS = ("_slice", "_place", "_opens", "_closes", "_lane", "_local", "_carried")
@@ -35,6 +38,23 @@ class Timeline:
         """Rows in time order, sliced by the minute."""
         return cls(keys, [time, *tie_breakers], floor_to(time, MINUTE))
 
+    def balanced(
+        self, rows: DataFrame, largest_slice: int = LARGEST_SLICE
+    ) -> tuple["Timeline", DataFrame]:
+        """Store ``rows`` and check their slices, for input that may crowd into a single one.
+
+        If a slice is too large, the rows are range-partitioned and each partition becomes a slice,
+        which parts even rows that tie. Returns the timeline and the rows to go on with, which
+        then have the extra column ``_part``.
+        """
+        rows = materialize(rows)
+        sizes = rows.groupBy(F.xxhash64(*self.keys, self.slice_of)).count()
+        if sizes.where(F.col("count") > largest_slice).isEmpty():
+            return self, rows
+        with_part = {"_part": F.spark_partition_id()}
+        ranges = rows.withColumns(with_part).repartitionByRange(*self.keys, *self.order, "_part")
+        return replace(self, slice_of=F.col("_part")), materialize(ranges.withColumns(with_part))
+
     def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Add the ``value`` of the row before, null for a key's first row."""
         sliced = self._sliced(rows, **{name: F.lag(value).over(self._in_slice())})
@@ -127,18 +147,23 @@ def join_as_of(
     time: str,
     value: str,
     tie_breakers: Sequence[str] = (),
+    look_ahead: bool = False,
 ) -> DataFrame:
-    """Add to each row the ``value`` of its key's latest version at or before its ``time``.
+    """Add to each row the ``value`` of its key's last version at or before its ``time``.
 
-    Both inputs have ``keys`` and ``time``. Among versions of the same time, the last in the order
-    of ``tie_breakers`` holds. Rows and versions are merged into one timeline, so no row is ever
-    paired with more than one version. Wrap a ``value`` that may be null in a struct.
+    With ``look_ahead`` it is that of the first version at or after. Both inputs have ``keys`` and
+    ``time``, and ``tie_breakers`` order versions of the same time. Rows and versions are merged
+    into one timeline, so no row is ever paired with more than one version. Wrap a ``value`` that
+    may be null in a struct.
     """
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(
         versions.select(*keys, time, value, *tie_breakers, F.lit(False).alias("_is_row")),
         allowMissingColumns=True,
     )
-    timeline = Timeline.by_time(keys, time, "_is_row", *tie_breakers)
+    direction, sign = (F.desc, -1) if look_ahead else (F.asc, 1)
+    order = [direction(time), "_is_row", *map(direction, tie_breakers)]
+    minute = sign * F.unix_micros(floor_to(time, MINUTE))
+    timeline, merged = Timeline(keys, order, minute).balanced(merged)
     known = timeline.with_last_known(merged, value, value)
     return known.where("_is_row").select(*rows.columns, value)
 

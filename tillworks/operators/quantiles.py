@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
+from tillworks.operators.ordered import Timeline
 from tillworks.session import materialize
 
 # Neighbouring bands differ by 0.1%, so fewer than 100,000 of them cover all 64-bit values.
 _BANDS_PER_E_FOLD = 1_000
+_SLICES_PER_BAND = 100_000
 
 
 def exact_quantiles(
@@ -21,8 +23,8 @@ def exact_quantiles(
     position. A second pass sorts only those bands' distinct values. ``rows`` is read twice, so it
     should be stored. Keys and values must not be null.
     """
-    magnitude = F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_E_FOLD
-    banded = rows.select(*keys, value, F.floor(F.signum(value) * magnitude).alias("_band"))
+    scale = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_E_FOLD
+    banded = rows.select(*keys, value, F.floor(scale).alias("_band"))
 
     def holds(position: str) -> Column:
         return F.col(position).between(F.col("_through") - F.col("count") + 1, F.col("_through"))
@@ -40,12 +42,12 @@ def exact_quantiles(
         .where(F.array_contains(F.array(*map(holds, percents)), True))
         .select(*keys, "_band", *percents, (F.col("_through") - F.col("count")).alias("_below"))
     )
-    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
+    candidates = lookup(banded, materialize(wanted), [*keys, "_band"], "inner")
+    counted = candidates.groupBy(*wanted.columns, value).count()
+    in_band = Timeline([*keys, "_band"], [value], F.floor(scale * _SLICES_PER_BAND))
     return (
-        lookup(banded, materialize(wanted), [*keys, "_band"], "inner")
-        .groupBy(*wanted.columns, value)
-        .count()
-        .withColumn("_through", F.col("_below") + F.sum("count").over(in_band))
+        in_band.with_running_total(counted, "_in_band", "count")
+        .withColumn("_through", F.col("_below") + F.col("_in_band"))
         .groupBy(*keys)
         .agg(*(F.max(F.when(holds(name), F.col(value))).alias(name) for name in percents))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Plans are built faster when the Python call site of each expression isn't recorded.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream runs in a copy of the session. These let the copies share generated code.
@@ -45,6 +46,10 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
@@ -54,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tillworks-")
     spark.conf.set(_SHARED_FOLDER_SETTING, folder)

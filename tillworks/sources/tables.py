@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from tillworks.operators.dedup import first_per_key
 from tillworks.sources.storage import Location
 
+MANY_LOADS = 64
+
 _LOAD = "load="
 _REWRITE = f"{_LOAD}rewrite-"
 _RETIRED_LIST = "_retired"
@@ -81,11 +83,22 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self.rewrite(lambda _: rows)
 
-    def merge_appends(self, at_least: int = 64) -> None:
-        """Merge the loads that appends left into one, if there are ``at_least`` so many."""
-        appended = [load for load in self.loads() if not load.startswith(_REWRITE)]
-        if len(appended) >= at_least:
-            self.rewrite(lambda rows: rows, appended)
+    def merge_small_loads(
+        self, at_least: int, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Once there are ``at_least`` so many loads, rewrite the small ones as one.
+
+        A load that outweighs all smaller ones together stays, so a row is rewritten only a
+        logarithmic number of times however long the table grows.
+        """
+        loads = self.loads()
+        if len(loads) < at_least:
+            return
+        sized = sorted(((self.folder / load).size(), load) for load in loads)
+        while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
+            sized.pop()
+        if len(sized) > 1:
+            self.rewrite(change, [load for _, load in sized])
 
     def loads(self) -> list[str]:
         """The entries of the folder that make up the table now."""
@@ -140,7 +153,7 @@ class KeyedTable:
     """A table with one current row per key, for results that a stream keeps correcting.
 
     An upsert writes only the rows that changed, and readers take each key's newest version. Once
-    ``compact_after`` upserts have piled up they are folded into one load.
+    ``compact_after`` loads have piled up, the small ones are folded into one.
     """
 
     def __init__(
@@ -149,7 +162,7 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 64,
+        compact_after: int = MANY_LOADS,
     ):
         self._versions = Table(spark, path, f"{schema}, withdrawn boolean, version bigint")
         self.folder = self._versions.folder
@@ -164,11 +177,11 @@ class KeyedTable:
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
         self._versions.append(rows.withColumn("version", F.lit(version)), f"{version:012d}")
-        if len(self._versions.loads()) > self.compact_after:
-            self._versions.rewrite(self._current)
+        self._versions.merge_small_loads(self.compact_after, self._newest)
 
     def read(self) -> DataFrame:
-        return self._current(self._versions.read()).drop("withdrawn", "version")
+        newest = self._newest(self._versions.read())
+        return newest.where(~F.col("withdrawn")).drop("withdrawn", "version")
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("version")]).where(~F.col("withdrawn"))
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [F.desc("version")])

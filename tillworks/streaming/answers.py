@@ -6,17 +6,17 @@ Each batch is instead added to a narrow log, and only the stretches of history t
 worked out again and upserted.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions import poslog, times
 from tillworks.operators.enrichment import parse_responses
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import Timeline
+from tillworks.operators.ordered import Timeline, join_as_of
 from tillworks.session import work_folder
 from tillworks.sources.dataset import read_feed, read_table, stream_table
-from tillworks.sources.tables import KeyedTable, Table
+from tillworks.sources.tables import MANY_LOADS, KeyedTable, Table
 from tillworks.streaming.dedup import arriving_sales
 from tillworks.streaming.runtime import Replay, start
 
@@ -30,14 +30,14 @@ def _answers(updates: DataFrame) -> DataFrame:
     )
 
 
-def _record(log: Table, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int, int]:
-    """Add a batch to a log; return it as stored, with its earliest and latest time.
+def _record(log: Table, batch: DataFrame, batch_id: int) -> tuple[str, int, int]:
+    """Add a batch to a log; return the load that holds it, and its earliest and latest time.
 
     Filtering the log on those times lets Parquet skip the loads of other days unread.
     """
-    log.merge_appends()
-    fresh = log.read([log.append(batch, f"{batch_id:012d}")])
-    earliest, latest = fresh.select(F.min("at"), F.max("at")).first()
+    log.merge_small_loads(MANY_LOADS, lambda rows: rows.orderBy("at"))
+    fresh = log.append(batch, f"{batch_id:012d}")
+    earliest, latest = log.read([fresh]).select(F.min("at"), F.max("at")).first()
     return fresh, earliest or 0, latest or 0
 
 
@@ -74,10 +74,12 @@ class AnsweredSales:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh, earliest, latest = _record(self._log, batch, batch_id)
         cell = ["member_key", "cell"]
-        touched = self._in_cells(fresh).select(*cell).distinct()
+        touched = self._in_cells(self._log.read([fresh])).select(*cell).distinct()
         nearby = F.col("at").between(earliest - 2 * self.within, latest + 2 * self.within)
-        affected = lookup(self._in_cells(self._log.read().where(nearby)), touched, cell, "semi")
-        self._matches.upsert(self._match(affected.distinct()), batch_id)
+        logged = self._log.read_with_load().where(nearby)
+        logged = logged.withColumn("fresh", F.col("load") == fresh).drop("load")
+        affected = lookup(self._in_cells(logged), touched, cell, "semi")
+        self._matches.upsert(self._changed_matches(affected, cell), batch_id)
 
     def _in_cells(self, rows: DataFrame) -> DataFrame:
         """Put a sale into its cell of time, and an answer also into the cell before its own."""
@@ -85,21 +87,19 @@ class AnsweredSales:
         first = F.when(F.col("update_id").isNull(), own).otherwise(own - self.within)
         return rows.withColumn("cell", F.explode(F.sequence(first, own, F.lit(self.within))))
 
-    def _match(self, rows: DataFrame) -> DataFrame:
-        """Walk each cell backwards, so that a sale has just passed the answer that follows it."""
+    def _changed_matches(self, rows: DataFrame, cell: list[str]) -> DataFrame:
+        """The sales that are fresh, or whose first following answer is, with that answer."""
+        rows = rows.withColumn("time", F.timestamp_micros("at"))
         is_sale = F.col("update_id").isNull()
-        backwards = (
-            Window.partitionBy("member_key", "cell")
-            .orderBy(F.desc("at"), F.desc_nulls_last("update_id"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        answer = F.when(~is_sale, F.struct("at", "update_id", _TIER))
+        sold = rows.where(is_sale).drop("update_id", _TIER)
+        answer = F.struct("at", "update_id", _TIER, "fresh")
+        answers = rows.where(~is_sale).withColumn("next", answer)
         following = F.col("next")
         delay = following["at"] - F.col("at")
         found = {"update_id": following["update_id"], "delay_us": delay, _TIER: following[_TIER]}
         return (
-            rows.withColumn("next", F.last(answer, ignorenulls=True).over(backwards))
-            .where(is_sale)
+            join_as_of(sold, answers, cell, "time", "next", ["update_id"], look_ahead=True)
+            .where(F.col("fresh") | following["fresh"])
             .withColumns({name: F.when(delay <= self.within, found[name]) for name in found})
         )
 
@@ -130,8 +130,10 @@ class TierChanges:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh, earliest, _ = _record(self._log, batch, batch_id)
-        timeline = Timeline.by_time(["member_key"], "changed_at", "update_id")
-        redone = timeline.with_previous(self._affected(fresh, earliest), "from_tier", "to_tier")
+        timeline, affected = Timeline.by_time(["member_key"], "changed_at", "update_id").balanced(
+            self._affected(self._log.read([fresh]), earliest)
+        )
+        redone = timeline.with_previous(affected, "from_tier", "to_tier")
         unchanged = F.col("from_tier").eqNullSafe(F.col("to_tier"))
         corrections = redone.where(F.col("reopened").isNotNull() & (~unchanged | F.col("stored")))
         self._changes.upsert(corrections.withColumn("withdrawn", unchanged), batch_id)

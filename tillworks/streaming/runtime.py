@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.session import apply_defaults, work_folder
+from tillworks.session import apply_defaults, is_single_machine, work_folder
 from tillworks.sources.storage import Location
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -30,10 +30,12 @@ _STREAM_SETTINGS = {
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the streaming defaults for a moment; a stream copies the settings as it starts."""
-    defaults = {
-        **_STREAM_SETTINGS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    defaults = dict(_STREAM_SETTINGS)
+    if is_single_machine(spark):
+        # Spark's own defaults are meant for a cluster, and a stream cannot adapt them as it runs.
+        cores = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     applied = apply_defaults(spark, defaults)
     try:
         yield
