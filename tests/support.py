@@ -59,8 +59,11 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
-# Makes small inputs take the paths of large ones: no broadcasts, and many partitions throughout.
+ROWS_PER_TASK = "spark.tillworks.rowsPerTask"
+
+# Makes small inputs take the paths of large ones: no broadcasts, split keys and many partitions.
 AS_IF_LARGE = {
+    ROWS_PER_TASK: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",

@@ -85,6 +85,20 @@ def test_an_unreachable_service_loses_no_sale(spark):
     ]
 
 
+def test_retries_stop_during_an_outage(spark, tmp_path):
+    call_log = tmp_path / "calls"
+
+    def refuse(_):
+        with call_log.open("a") as log:
+            log.write(".")
+        raise ConnectionRefusedError
+
+    sold = sales(frame(spark, [message(f"{n}") for n in range(20)])).coalesce(1)
+    enrich = enrichment.service_call(lambda: refuse, 3, 0, calls_per_task=1, outage_after=6)
+    assert rows_of(enrich(sold), "service_error") == [("ConnectionRefusedError",)] * 20
+    assert len(call_log.read_text()) == 2 * 3 + 18
+
+
 def test_the_placeholder_service_answers_for_members_only(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     constant = loyalty.enrich_constant(spark, data_dir)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import at, frame, message
-from tests.support import AS_IF_LARGE, rows_of, settings
+from tests.support import AS_IF_LARGE, ROWS_PER_TASK, rows_of, settings
 from tillworks.operators.components import connected_components
 from tillworks.operators.horizon import horizon_verdicts
 from tillworks.operators.itemsets import frequent_sets, weighted_baskets
@@ -40,7 +40,8 @@ def test_timeline_agrees_with_a_walk_through_each_key(spark, dice, largest_slice
         for place in range(400)
     ]
     found = spark.createDataFrame(rows, "id int, key string, time timestamp, value int")
-    timeline, found = Timeline.by_time(["key"], "time", "id").balanced(found, largest_slice)
+    with settings(spark, {ROWS_PER_TASK: largest_slice}):
+        timeline, found = Timeline.by_time(["key"], "time", "id").balanced(found)
     found = timeline.with_previous(found, "previous", "value")
     found = timeline.with_running_total(found, "total", "value")
     found = timeline.with_last_known(found, "known", "value")
@@ -57,7 +58,8 @@ def test_timeline_agrees_with_a_walk_through_each_key(spark, dice, largest_slice
 
 def test_rows_that_crowd_into_one_instant_are_spread_over_slices(spark):
     rows = spark.range(8000, numPartitions=16).withColumns({"key": F.lit(1), "time": F.lit(at(0))})
-    timeline, rows = Timeline.by_time(["key"], "time").balanced(rows, largest_slice=2000)
+    with settings(spark, {ROWS_PER_TASK: 2000}):
+        timeline, rows = Timeline.by_time(["key"], "time").balanced(rows)
     assert max(size for _, size in rows_of(rows.groupBy(timeline.slice_of).count())) <= 2000
     numbered = timeline.with_running_total(rows, "number", F.lit(1))
     assert rows_of(numbered, "number") == [(number,) for number in range(1, 8001)]
@@ -109,7 +111,8 @@ def test_missing_ranges_span_slices_and_64_bits(spark):
 def test_salted_join_equals_a_plain_join(spark, dice, how):
     rows = spark.createDataFrame([(skewed_key(dice), 1) for _ in range(300)], "key string, n int")
     table = spark.createDataFrame([("hot", 1), ("k3", 2), (None, 3)], "key string, value int")
-    salted = salted_join(rows, table, ["key"], how, rows_per_piece=10)
+    with settings(spark, {ROWS_PER_TASK: 10}):
+        salted = salted_join(rows, table, ["key"], how)
     assert salted.columns == rows.join(table, "key", how).columns
     assert rows_of(salted) == rows_of(rows.join(table, "key", how))
 
@@ -117,7 +120,8 @@ def test_salted_join_equals_a_plain_join(spark, dice, how):
 def test_salted_join_spreads_identical_rows_of_a_hot_key(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(6000, numPartitions=60).select(key)
-    joined = salted_join(rows.toDF("id"), spark.range(-1, 6000), ["id"], rows_per_piece=50)
+    with settings(spark, {ROWS_PER_TASK: 50}):
+        joined = salted_join(rows.toDF("id"), spark.range(-1, 6000), ["id"])
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 6000 and max(sizes) < 1500
 

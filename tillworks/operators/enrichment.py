@@ -98,6 +98,7 @@ def service_call(
     attempts: int = 3,
     first_wait_seconds: float = 0.2,
     calls_per_task: int = 16,
+    outage_after: int = 50,
 ) -> Enricher:
     """Ask a loyalty service about each sale; ``service_error`` names the failure if there was one.
 
@@ -106,21 +107,33 @@ def service_call(
     ``calls_per_task`` calls in flight. An ``OSError``, as raised for timeouts and lost connections,
     is retried with a doubling wait; other failures are final. Spark may rerun a task, so a service
     with side effects should treat ``message_id`` as an idempotency key.
+
+    After ``outage_after`` such errors in a row, a task stops retrying until a call gets through
+    again, so that an outage neither stalls the ingest in waits nor triples the service's load.
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
 
-    def persevere(action: Callable, *arguments: object) -> tuple[object, str | None]:
-        for attempt in range(attempts):
-            try:
-                return action(*arguments), None
-            except Exception as error:
-                if not isinstance(error, OSError) or attempt == attempts - 1:
-                    return None, type(error).__name__
-                time.sleep(first_wait_seconds * 2**attempt)
-
     @F.pandas_udf("response string, service_error string")
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        errors_in_a_row = 0
+
+        def persevere(action: Callable, *arguments: object) -> tuple[object, str | None]:
+            nonlocal errors_in_a_row
+            for attempt in range(attempts):
+                try:
+                    result = action(*arguments)
+                except OSError as error:
+                    errors_in_a_row += 1
+                    if attempt == attempts - 1 or errors_in_a_row >= outage_after:
+                        return None, type(error).__name__
+                    time.sleep(first_wait_seconds * 2**attempt)
+                except Exception as error:
+                    return None, type(error).__name__
+                else:
+                    errors_in_a_row = 0
+                    return result, None
+
         service, connect_error = persevere(connect)
 
         def answer(request: dict) -> tuple[object, str | None]:

@@ -6,10 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import materialize
+from tillworks.session import materialize, rows_per_task
 
-# A busy key is split into pieces of about this many rows.
-ROWS_PER_PIECE = 200_000
 # Only so many of the busiest keys are split, so any other holds under 1/10,000 of the rows.
 MAX_SPLIT_KEYS = 10_000
 
@@ -44,11 +42,7 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """A shuffle join that spreads each busy key of ``rows`` over many tasks.
 
@@ -59,7 +53,7 @@ def salted_join(
     digest = F.xxhash64(*keys)
     busy = (
         rows.groupBy(digest.alias("_digest"))
-        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+        .agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), "_digest")
         .limit(MAX_SPLIT_KEYS)

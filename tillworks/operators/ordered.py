@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import MINUTE, floor_to
 from tillworks.functions.values import or_zero
-from tillworks.session import materialize
-
-LARGEST_SLICE = 500_000
+from tillworks.session import materialize, rows_per_task
 
 _START = Window.unboundedPreceding
 _WORKING_COLUMNS = ("_slice", "_place", "_opens", "_closes", "_lane", "_local", "_carried")
@@ -38,9 +36,7 @@ class Timeline:
         """Rows in time order, sliced by the minute."""
         return cls(keys, [time, *tie_breakers], floor_to(time, MINUTE))
 
-    def balanced(
-        self, rows: DataFrame, largest_slice: int = LARGEST_SLICE
-    ) -> tuple["Timeline", DataFrame]:
+    def balanced(self, rows: DataFrame) -> tuple["Timeline", DataFrame]:
         """Store ``rows`` and check their slices, for input that may crowd into a single one.
 
         If a slice is too large, the rows are range-partitioned and each partition becomes a slice,
@@ -49,7 +45,7 @@ class Timeline:
         """
         rows = materialize(rows)
         sizes = rows.groupBy(F.xxhash64(*self.keys, self.slice_of)).count()
-        if sizes.where(F.col("count") > largest_slice).isEmpty():
+        if sizes.where(F.col("count") > rows_per_task(rows.sparkSession)).isEmpty():
             return self, rows
         with_part = {"_part": F.spark_partition_id()}
         ranges = rows.withColumns(with_part).repartitionByRange(*self.keys, *self.order, "_part")

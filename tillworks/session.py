@@ -46,6 +46,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a task may receive before the key is split further."""
+    return int(spark.conf.get("spark.tillworks.rowsPerTask", "250000"))
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

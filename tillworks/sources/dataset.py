@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
 }
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,9 +44,10 @@ def read_feed(spark: SparkSession, data_dir: str, streaming: bool = False) -> Da
     keep every core busy parsing. Such a feed is spread out first; a larger one is never shuffled.
     """
     feed = (stream_table if streaming else read_table)(spark, data_dir, "pos_messages")
-    cores = spark.sparkContext.defaultParallelism
-    splits = Location(spark, table_path(data_dir, "pos_messages")).size() / _SMALLEST_SPLIT_BYTES
-    return feed.repartition(cores) if splits < cores / 2 else feed
+    size = Location(spark, table_path(data_dir, "pos_messages")).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return feed.repartition(tasks) if tasks > 2 * splits else feed
 
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:
