@@ -3,12 +3,14 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.samples import Inbox, document, message, naive, sale_line, update
 from tests.support import AS_IF_LARGE, assert_matches_sql, duck, rows_of, settings
 from tillworks import schemas
 from tillworks.catalog import check_sql
 from tillworks.sources.dataset import read_table
+from tillworks.sources.tables import KeyedTable, Table
 from tillworks.streaming import live_tables
 from tillworks.streaming.answers import AnsweredSales, TierChanges
 from tillworks.streaming.dedup import dedup_stream
@@ -36,6 +38,12 @@ def after(live, *streams):
     return live.read()
 
 
+def forget_commit(table_path, batch_id):
+    """Leave a checkpoint as if the job had died before it recorded a batch as done."""
+    for record in (f"{batch_id}", f".{batch_id}.crc"):
+        (table_path / "_checkpoint/commits" / record).unlink()
+
+
 def test_a_late_sale_corrects_its_hour(spark, inbox, tmp_path):
     hours = live_tables.HourlySales(spark, tmp_path / "hours")
     after(hours, inbox.send(sale("a", 0), sale("b", 3 * DAY)))
@@ -69,9 +77,7 @@ def test_a_batch_that_runs_twice_counts_once(spark, inbox, tmp_path, horizon):
     spend = live_tables.MemberSpend(spark, tmp_path / "spend", horizon)
     after(spend, inbox.send(sale("a", 50, member="M")))
     after(spend, inbox.send(sale("b", 0, member="M"), sale("anonymous", 0)))
-    # As if the job had died between writing the table and recording its progress.
-    for record in ("1", ".1.crc"):
-        (tmp_path / "spend/_checkpoint/commits" / record).unlink()
+    forget_commit(tmp_path / "spend", 1)
     assert rows_of(after(spend, inbox.stream)) == [("M", 2, Decimal("3"), naive(0), naive(50))]
 
 
@@ -105,6 +111,26 @@ def test_a_sale_gets_its_earliest_answer_whenever_that_arrives(spark, inbox, ans
     assert step([sale("b", -11, member="M")], []) == [("a", 6, 0), ("b", 1, 600_000_000)]
 
 
+def test_a_crash_after_logging_loses_nothing_even_if_the_log_is_merged(
+    spark, inbox, answers, tmp_path, monkeypatch
+):
+    def crash(*_):
+        raise ConnectionError
+
+    monkeypatch.setattr(Table, "merge_small_loads", lambda table, _, change: table.rewrite(change))
+    answered, changes = AnsweredSales(spark, tmp_path / "a"), TierChanges(spark, tmp_path / "c")
+    inbox.send(sale("a", 0, member="M"))
+    answers.send(update(1, "M", 5, "Silver"), update(2, "M", 9))
+    for live, streams, expected in [
+        (answered, (inbox.stream, answers.stream), 1),
+        (changes, (answers.stream,), 2),
+    ]:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(KeyedTable, "upsert", crash)
+            after(live, *streams)
+        assert rows_of(after(live, *streams), "update_id") == [(expected,)]
+
+
 def test_a_late_answer_alters_or_withdraws_the_change_after_it(spark, answers, tmp_path):
     changes = TierChanges(spark, tmp_path / "changes")
 

@@ -65,6 +65,16 @@ def test_a_rewrite_keeps_loads_that_arrive_meanwhile_and_deletes_nothing(spark,
     assert table.retired_loads() == [first] and table.read([first]).count() == 2
 
 
+def test_the_slower_of_two_rewrites_fails(spark, table):
+    def overtaken(_):
+        table.replace(spark.range(1))
+        return spark.range(5)
+
+    with pytest.raises(RuntimeError, match="finished first"):
+        table.rewrite(overtaken)
+    assert ids(table) == [0]
+
+
 def test_small_loads_are_merged_without_rewriting_a_large_one(spark, table):
     large = table.append(spark.range(5, 20_000))
     for number in range(5):
@@ -148,8 +158,8 @@ def test_publishing_creates_a_topic_and_then_appends(spark, tmp_path):
 
 
 def test_only_document_files_are_read_and_each_byte_for_byte(spark, tmp_path):
-    wanted = ["a.json", "b (1).json", "_c.json", "d[1]%20+é.json", "e=1.json"]
-    ignored = [".hidden.json", "f.JSON", "g.json.tmp", "h.json.gz", "_i.txt"]
+    wanted = ["a.json", "b (1).json", "_c.json", "d[1]%20+é.json", "e=1.json", "10:30.json"]
+    ignored = [".hidden.json", "f.JSON", "g.json.tmp", "h.json.gz", "_i.txt", "j:k.txt"]
     rows = [(name, at(0), b"\xff{\r\n" + name.encode()) for name in wanted + ignored]
     rows += [("empty.json", at(0), b""), ("_empty.json", at(0), b"")]
     folder = str(tmp_path / "store uploads")

@@ -17,10 +17,12 @@ from tillworks.schemas import TIER_FIELDS
 from tillworks.session import run_together, work_folder
 from tillworks.sources import broker, folders
 from tillworks.sources.dataset import read_feed, read_table, upload_folder
-from tillworks.sources.storage import journal, unfinished_journals
+from tillworks.sources.storage import journal, journal_names
 from tillworks.sources.tables import Table, check_name
 from tillworks.sources.warehouse import Warehouse
 
+_INCREMENT = "increment-"
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -92,14 +94,12 @@ def ingest_increment(
     """
     seen_keys = warehouse.table(f"{warehouse.prefix}_seen_keys", "dedup_key string")
     routed = survivors(history.route(messages, options.receipt_index))
-
-    def next_run() -> str:
-        return f"run{len(seen_keys.folder.names()):06d}"
-
-    for unfinished in unfinished_journals(warehouse.journals, f"{next_run()}_"):
-        store_load(routed.limit(0), warehouse, options, unfinished, seen_keys=seen_keys)
+    for load_id in journal_names(warehouse.journals, _INCREMENT):
+        if not seen_keys.has_load(load_id):
+            store_load(routed.where(F.lit(False)), warehouse, options, load_id, seen_keys=seen_keys)
     fresh = routed.join(seen_keys.read(), "dedup_key", "left_anti")
-    store_load(fresh, warehouse, options, f"{next_run()}_{period}", seen_keys=seen_keys)
+    load_id = f"{_INCREMENT}{uuid.uuid4().hex}_{period}"
+    store_load(fresh, warehouse, options, load_id, seen_keys=seen_keys)
 
 
 def ingest_folder(

@@ -22,15 +22,15 @@ def is_document_file() -> Column:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The document files of a folder: ``file_name``, ``modified_time`` and ``file_bytes``."""
     files = _scan(spark.read, folder)
-    # Spark takes a leading underscore for its own bookkeeping and never opens such a file.
+    # Spark hides names with a leading underscore, and cannot open those with a colon.
     place = Location(spark, folder)
-    if overlooked := place.names("_*.json"):
+    if overlooked := place.names("{_*,*:*}.json"):
         files = files.unionByName(_read_named_files(place, overlooked))
     return files.where(is_document_file())
 
 
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Document files as they are moved into a folder, except names that start with ``_``."""
+    """Document files as they are moved into a folder, but for names with ``:`` or a first ``_``."""
     return _scan(spark.readStream, folder).where(is_document_file())
 
 
@@ -68,7 +68,8 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     columns = "path string, modificationTime timestamp, length long, content binary"
-    return reader.load(folder, "binaryFile", columns, pathGlobFilter="*.json").select(
+    files = reader.load(folder, "binaryFile", columns, pathGlobFilter="*.json")
+    return files.where(~F.col("_metadata.file_name").contains(":")).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_time"),
         F.col("content").alias("file_bytes"),

@@ -100,6 +100,6 @@ def journal(rows: DataFrame, folder: Location, name: str) -> Iterator[DataFrame]
     own._files.delete(own._handle, True)
 
 
-def unfinished_journals(folder: Location, start: str) -> list[str]:
+def journal_names(folder: Location, start: str) -> list[str]:
     """The names beginning with ``start`` under which a failed block has left a journal."""
     return sorted({entry.rpartition(_ATTEMPT)[0] for entry in folder.names(f"{start}*")})

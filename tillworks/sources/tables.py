@@ -58,6 +58,9 @@ class Table:
         if not self.folder.names():
             self.append(self._no_rows(), "empty")
 
+    def has_load(self, load_id: str) -> bool:
+        return (self.folder / f"{_LOAD}{load_id}").exists()
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Add ``rows`` unless ``load_id`` is stored already; return the entry that holds them."""
         load = f"{_LOAD}{check_name(load_id or uuid.uuid4().hex)}"
@@ -71,13 +74,16 @@ class Table:
         """Replace the rows of ``loads``, by default all, with ``change`` applied to them.
 
         Readers see the old rows until the new ones are complete, and loads appended meanwhile
-        stay. Only one rewrite of a table may run at a time.
+        stay. Of two rewrites that overlap, the slower one fails.
         """
         live, retired, rewrites = self._inventory()
         loads = live if loads is None else loads
-        with (self.folder / f"{_REWRITE}{rewrites + 1:09d}").draft() as draft:
+        target = self.folder / f"{_REWRITE}{rewrites + 1:09d}"
+        with target.draft() as draft:
             self._write(change(self.read(loads)), draft)
             (draft / _RETIRED_LIST).write_text("\n".join([*retired, *loads]))
+            if target.exists():
+                raise RuntimeError(f"another rewrite of {self.name} finished first")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -179,8 +185,9 @@ class KeyedTable:
         self._versions.append(rows.withColumn("version", F.lit(version)), f"{version:012d}")
         self._versions.merge_small_loads(self.compact_after, self._newest)
 
-    def read(self) -> DataFrame:
-        newest = self._newest(self._versions.read())
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``choose_keys`` drops unwanted keys before versions are shuffled."""
+        newest = self._newest(choose_keys(self._versions.read()))
         return newest.where(~F.col("withdrawn")).drop("withdrawn", "version")
 
     def _newest(self, versions: DataFrame) -> DataFrame:

@@ -30,15 +30,23 @@ def _answers(updates: DataFrame) -> DataFrame:
     )
 
 
-def _record(log: Table, batch: DataFrame, batch_id: int) -> tuple[str, int, int]:
-    """Add a batch to a log; return the load that holds it, and its earliest and latest time.
+class _Log:
+    """All rows that a stream has delivered, with their time ``at`` and their ``batch``."""
 
-    Filtering the log on those times lets Parquet skip the loads of other days unread.
-    """
-    log.merge_small_loads(MANY_LOADS, lambda rows: rows.orderBy("at"))
-    fresh = log.append(batch, f"{batch_id:012d}")
-    earliest, latest = log.read([fresh]).select(F.min("at"), F.max("at")).first()
-    return fresh, earliest or 0, latest or 0
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self._table = Table(spark, path, f"{columns}, {_TIER} string, at bigint, batch bigint")
+
+    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int, int]:
+        """Add a batch; return it as stored, with its earliest and its latest time."""
+        self._table.merge_small_loads(MANY_LOADS, lambda rows: rows.orderBy("at"))
+        load = self._table.append(batch.withColumn("batch", F.lit(batch_id)), f"{batch_id:012d}")
+        fresh = self._table.read([load])
+        earliest, latest = fresh.select(F.min("at"), F.max("at")).first()
+        return fresh, earliest or 0, latest or 0
+
+    def since(self, earliest: int) -> DataFrame:
+        """The rows from a time on. Parquet skips the loads of earlier days unread."""
+        return self._table.read().where(F.col("at") >= earliest)
 
 
 class AnsweredSales:
@@ -52,7 +60,7 @@ class AnsweredSales:
         self, spark: SparkSession, path: str, within_seconds: int = 600, horizon: str | None = None
     ):
         sale = "dedup_key string, member_key string, barcode string, update_id bigint"
-        self._log = Table(spark, f"{path}/_log", f"{sale}, at bigint, {_TIER} string")
+        self._log = _Log(spark, f"{path}/_log", sale)
         self._matches = KeyedTable(
             spark, path, f"{sale}, delay_us bigint, {_TIER} string", ["dedup_key"]
         )
@@ -72,13 +80,15 @@ class AnsweredSales:
         return self._matches.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earliest, latest = _record(self._log, batch, batch_id)
+        fresh, earliest, latest = self._log.record(batch, batch_id)
         cell = ["member_key", "cell"]
-        touched = self._in_cells(self._log.read([fresh])).select(*cell).distinct()
-        nearby = F.col("at").between(earliest - 2 * self.within, latest + 2 * self.within)
-        logged = self._log.read_with_load().where(nearby)
-        logged = logged.withColumn("fresh", F.col("load") == fresh).drop("load")
-        affected = lookup(self._in_cells(logged), touched, cell, "semi")
+        touched = self._in_cells(fresh).select(*cell).distinct()
+        nearby = (
+            self._log.since(earliest - 2 * self.within)
+            .where(F.col("at") <= latest + 2 * self.within)
+            .withColumn("fresh", F.col("batch") == batch_id)
+        )
+        affected = lookup(self._in_cells(nearby), touched, cell, "semi")
         self._matches.upsert(self._changed_matches(affected, cell), batch_id)
 
     def _in_cells(self, rows: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ class AnsweredSales:
         """The sales that are fresh, or whose first following answer is, with that answer."""
         rows = rows.withColumn("time", F.timestamp_micros("at"))
         is_sale = F.col("update_id").isNull()
-        sold = rows.where(is_sale).drop("update_id", _TIER)
+        sold = rows.where(is_sale).drop("update_id", _TIER, "batch")
         answer = F.struct("at", "update_id", _TIER, "fresh")
         answers = rows.where(~is_sale).withColumn("next", answer)
         following = F.col("next")
@@ -112,7 +122,7 @@ class TierChanges:
 
     def __init__(self, spark: SparkSession, path: str):
         update = "update_id bigint, member_key string"
-        self._log = Table(spark, f"{path}/_log", f"{update}, at bigint, {_TIER} string")
+        self._log = _Log(spark, f"{path}/_log", update)
         # Also holds each member's first answer, so it tells their tier at any time in the past.
         self._changes = KeyedTable(
             spark,
@@ -129,10 +139,9 @@ class TierChanges:
         return self._changes.read().where(F.col("from_tier").isNotNull())
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earliest, _ = _record(self._log, batch, batch_id)
-        timeline, affected = Timeline.by_time(["member_key"], "changed_at", "update_id").balanced(
-            self._affected(self._log.read([fresh]), earliest)
-        )
+        fresh, earliest, _ = self._log.record(batch, batch_id)
+        timeline = Timeline.by_time(["member_key"], "changed_at", "update_id")
+        timeline, affected = timeline.balanced(self._affected(fresh, earliest))
         redone = timeline.with_previous(affected, "from_tier", "to_tier")
         unchanged = F.col("from_tier").eqNullSafe(F.col("to_tier"))
         corrections = redone.where(F.col("reopened").isNotNull() & (~unchanged | F.col("stored")))
@@ -142,16 +151,18 @@ class TierChanges:
         """Each touched member's answers from the earliest fresh one on, and their tier before."""
         changed_at = F.timestamp_micros("at")
         touched = fresh.groupBy("member_key").agg(F.min(changed_at).alias("since"))
-        recent = (
-            self._log.read()
-            .where(F.col("at") >= earliest)
-            .select("update_id", "member_key", changed_at, _TIER, F.lit(False))
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return lookup(rows, touched, ["member_key"], "inner")
+
+        known = self._changes.read(of_touched).withColumn("stored", F.lit(True))
+        recent = of_touched(self._log.since(earliest)).withColumns(
+            {"changed_at": changed_at, "to_tier": F.col(_TIER), "stored": F.lit(False)}
         )
-        known = self._changes.read().drop("from_tier").withColumn("stored", F.lit(True))
         # Rows that stay closed fall into one group, whose latest row tells the tier before.
         reopened = F.when(F.col("changed_at") >= F.col("since"), F.col("update_id"))
         return (
-            lookup(known.union(recent), touched, ["member_key"], "inner")
+            known.unionByName(recent, allowMissingColumns=True)
             .groupBy("member_key", reopened.alias("reopened"))
             .agg(F.max(F.struct("changed_at", "update_id", "to_tier", "stored")).alias("answer"))
             .select("member_key", "reopened", "answer.*")
