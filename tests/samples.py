@@ -97,6 +97,14 @@ def changed(path, value, original=None):
     return root
 
 
+def every_path(value, above=""):
+    """The slash-separated path of each value inside a document."""
+    if isinstance(value, dict | list):
+        for step in value if isinstance(value, dict) else range(len(value)):
+            yield f"{above}{step}"
+            yield from every_path(value[step], f"{above}{step}/")
+
+
 def payload(content):
     return content if isinstance(content, bytes) else json.dumps(content).encode()
 

@@ -54,11 +54,12 @@ def test_scheduled_loads_with_a_response_table(spark, run, tmp_path):
 
 def test_a_watched_folder_is_loaded_and_its_small_loads_merged(run, tmp_path, capsys):
     (tmp_path / "uploads").mkdir()
-    for name in "ab":
+    for name in ("_a", "b", "c:d"):
         (tmp_path / "uploads" / f"{name}.json").write_bytes(payload(document(name)))
-        run("stream --folder @uploads TABLES")
+        run("watch --folder @uploads TABLES")
     events = run("tidy TABLES").event_history
-    assert rows_of(events.read(), "barcode") == [("a",), ("b",)] and len(events.loads()) == 1
+    assert rows_of(events.read(), "barcode") == [("_a",), ("b",), ("c:d",)]
+    assert len(events.loads()) == 1
     assert f"{events.folder.path}/load=empty" in capsys.readouterr().out.splitlines()
 
 

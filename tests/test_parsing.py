@@ -11,6 +11,7 @@ from tests.samples import (
     card_line,
     changed,
     document,
+    every_path,
     frame,
     message,
     payload,
@@ -108,13 +109,6 @@ def test_a_repeated_key_reads_as_its_last_value_unless_a_shape_is_odd_too(spark)
     assert odd.reject_reason == "malformed_json"
 
 
-def every_path(value, path=""):
-    steps = value if isinstance(value, dict) else range(len(value) * isinstance(value, list))
-    for step in steps:
-        yield f"{path}{step}"
-        yield from every_path(value[step], f"{path}{step}/")
-
-
 @pytest.mark.parametrize(
     "name", ["validate_transactions", "json_string_fields", "line_item_extract"]
 )

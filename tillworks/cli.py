@@ -17,7 +17,7 @@ from tillworks.session import build_session
 from tillworks.sources import broker, folders, topics
 from tillworks.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from tillworks.streaming.dedup import DEFAULT_HORIZON
-from tillworks.streaming.ingest import start_ingest
+from tillworks.streaming.ingest import start_folder_ingest, start_ingest
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace, **names: str) -> Warehouse:
@@ -38,9 +38,7 @@ def _options(spark: SparkSession, args: argparse.Namespace) -> ingest.IngestOpti
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load messages as they arrive."""
-    if args.folder:
-        messages = folders.file_messages(folders.stream_documents(spark, args.folder))
-    elif args.kafka:
+    if args.kafka:
         messages = broker.stream_kafka(spark, args.kafka, args.topic)
     else:
         messages = topics.stream_topic(spark, args.topic, args.max_batch_bytes)
@@ -48,6 +46,12 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start_ingest(messages, warehouse, options, args.horizon, args.every).awaitTermination()
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load documents as they are moved into a folder."""
+    warehouse, options = _warehouse(spark, args), _options(spark, args)
+    start_folder_ingest(args.folder, warehouse, options, args.every).awaitTermination()
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the stored messages of a topic in one batch."""
     messages = topics.read_topic(spark, args.topic)
@@ -131,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--topic", required=True, help="folder of messages")
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--folder", required=True, help="folder of *.json documents")
+    trigger = argparse.ArgumentParser(add_help=False)
+    trigger.add_argument("--every", help="trigger interval; default: stop when caught up")
     once = argparse.ArgumentParser(add_help=False)
     once.add_argument("--load-id", help="name under which the load is stored only once")
 
@@ -143,14 +149,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add(stream, loading)
-    source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--topic", help="folder of messages")
-    source.add_argument("--folder", help="folder into which *.json documents are moved")
+    command = add(stream, topic, loading, trigger)
     command.add_argument("--kafka", metavar="SERVERS", help="read --topic from these brokers")
-    command.add_argument("--every", help="trigger interval; default: stop when caught up")
     command.add_argument("--horizon", default=DEFAULT_HORIZON, help="how long to remember ids")
     command.add_argument("--max-batch-bytes", type=int, help="split a folder's backlog")
+    add(watch, folder, loading, trigger)
     add(load, topic, loading, once).add_argument(
         "--period", help="label of a scheduled run that skips the ids of earlier ones"
     )

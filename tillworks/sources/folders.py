@@ -22,16 +22,23 @@ def is_document_file() -> Column:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The document files of a folder: ``file_name``, ``modified_time`` and ``file_bytes``."""
     files = _scan(spark.read, folder)
-    # Spark hides names with a leading underscore, and cannot open those with a colon.
-    place = Location(spark, folder)
-    if overlooked := place.names("{_*,*:*}.json"):
-        files = files.unionByName(_read_named_files(place, overlooked))
-    return files.where(is_document_file())
+    overlooked = read_overlooked(spark, folder)
+    return files if overlooked is None else files.unionByName(overlooked)
 
 
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Document files as they are moved into a folder, but for names with ``:`` or a first ``_``."""
-    return _scan(spark.readStream, folder).where(is_document_file())
+    """Document files as they are moved into a folder, apart from those of ``read_overlooked``."""
+    return _scan(spark.readStream, folder)
+
+
+def read_overlooked(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The document files that Spark's file sources miss, or None if the folder has no such names.
+
+    Spark hides names with a leading underscore, and cannot open those with a colon.
+    """
+    place = Location(spark, folder)
+    names = place.names("{_*,*:*}.json")
+    return _read_named_files(place, names).where(is_document_file()) if names else None
 
 
 def file_messages(files: DataFrame) -> DataFrame:
@@ -69,11 +76,12 @@ def write_files(files: DataFrame, folder: str) -> None:
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     columns = "path string, modificationTime timestamp, length long, content binary"
     files = reader.load(folder, "binaryFile", columns, pathGlobFilter="*.json")
-    return files.where(~F.col("_metadata.file_name").contains(":")).select(
+    readable = files.where(~F.col("_metadata.file_name").contains(":")).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_time"),
         F.col("content").alias("file_bytes"),
     )
+    return readable.where(is_document_file())
 
 
 def _arrow_uri(folder: Location) -> str:

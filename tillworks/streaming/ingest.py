@@ -15,6 +15,7 @@ from tillworks.plans.ingest import (
     DEFAULT_OPTIONS,
     REPLAY_OPTIONS,
     IngestOptions,
+    ingest_increment,
     row_census,
     scratch_warehouse,
     store_load,
@@ -59,6 +60,23 @@ def start_ingest(
     return query
 
 
+def start_folder_ingest(
+    folder: str,
+    warehouse: Warehouse,
+    options: IngestOptions = DEFAULT_OPTIONS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Load each document file that is moved into a folder, once.
+
+    Files whose names Spark cannot watch are caught up on each time that the job starts.
+    """
+    overlooked = folders.read_overlooked(warehouse.spark, folder)
+    if overlooked is not None:
+        ingest_increment(folders.file_messages(overlooked), warehouse, "overlooked", options)
+    messages = folders.file_messages(folders.stream_documents(warehouse.spark, folder))
+    return start_ingest(messages, warehouse, options, every=every)
+
+
 def _ingest_feed(
     spark: SparkSession,
     data_dir: str,
@@ -91,8 +109,8 @@ def stream_ingest_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder of the stores' uploads and load its documents; return the event history."""
     warehouse = scratch_warehouse(spark, "folder-ingest")
-    files = folders.stream_documents(spark, upload_folder(spark, data_dir))
-    start_ingest(folders.file_messages(files), warehouse, REPLAY_OPTIONS).awaitTermination()
+    uploads = upload_folder(spark, data_dir)
+    start_folder_ingest(uploads, warehouse, REPLAY_OPTIONS).awaitTermination()
     return history.event_summaries(warehouse.event_history.read())
 
 
