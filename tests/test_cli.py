@@ -56,11 +56,12 @@ def test_a_watched_folder_is_loaded_and_its_small_loads_merged(run, tmp_path, ca
     (tmp_path / "uploads").mkdir()
     for name in ("_a", "b", "c:d"):
         (tmp_path / "uploads" / f"{name}.json").write_bytes(payload(document(name)))
-        run("watch --folder @uploads TABLES")
-    events = run("tidy TABLES").event_history
+        events = run("watch --folder @uploads TABLES").event_history
+    small_loads = {f"{events.folder.path}/{load}" for load in events.loads()}
+    run("tidy TABLES")
     assert rows_of(events.read(), "barcode") == [("_a",), ("b",), ("c:d",)]
     assert len(events.loads()) == 1
-    assert f"{events.folder.path}/load=empty" in capsys.readouterr().out.splitlines()
+    assert len(small_loads) > 1 and small_loads <= set(capsys.readouterr().out.splitlines())
 
 
 def test_a_query_is_written_as_parquet(spark, run, tmp_path, data_root):
