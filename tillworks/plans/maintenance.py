@@ -84,10 +84,12 @@ def merge_corrections(
     )
     latest_first = [F.desc("modified_time"), F.desc("file_name")]
     winners = first_per_key(uploads.where(is_valid()), ["barcode"], latest_first)
-    winners = history.event_rows(winners.withColumn("processedtime", times.processing_time(clock)))
+    winners = winners.withColumn("processedtime", times.processing_time(clock))
+    winners = materialize(history.event_rows(winners))
     barcodes = winners.select("barcode")
 
     hits = lookup(events.read_with_load().select("barcode", "load"), barcodes, ["barcode"], "semi")
+    # At most one name for each folder of the table.
     touched = [row.load for row in hits.select("load").distinct().collect()]
     refused = uploads.where(~is_valid())
     quarantine.append(refused.join(quarantine.read(), ["file_name", "modified_time"], "anti"))

@@ -81,36 +81,32 @@ class AnsweredSales:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh, earliest, latest = self._log.record(batch, batch_id)
-        cell = ["member_key", "cell"]
-        touched = self._in_cells(fresh).select(*cell).distinct()
-        nearby = (
-            self._log.since(earliest - 2 * self.within)
-            .where(F.col("at") <= latest + 2 * self.within)
+        touched = fresh.groupBy("member_key").agg(
+            (F.min("at") - self.within).alias("since"), (F.max("at") + self.within).alias("until")
+        )
+        nearby = self._log.since(earliest - self.within).where(F.col("at") <= latest + self.within)
+        affected = (
+            lookup(nearby, touched, ["member_key"], "inner")
+            .where(F.col("at").between(F.col("since"), F.col("until")))
             .withColumn("fresh", F.col("batch") == batch_id)
         )
-        affected = lookup(self._in_cells(nearby), touched, cell, "semi")
-        self._matches.upsert(self._changed_matches(affected, cell), batch_id)
-
-    def _in_cells(self, rows: DataFrame) -> DataFrame:
-        """Put a sale into its cell of time, and an answer also into the cell before its own."""
-        own = F.col("at") - F.pmod("at", F.lit(self.within))
-        first = F.when(F.col("update_id").isNull(), own).otherwise(own - self.within)
-        return rows.withColumn("cell", F.explode(F.sequence(first, own, F.lit(self.within))))
+        self._matches.upsert(self._changed_matches(affected), batch_id)
 
-    def _changed_matches(self, rows: DataFrame, cell: list[str]) -> DataFrame:
+    def _changed_matches(self, rows: DataFrame) -> DataFrame:
         """The sales that are fresh, or whose first following answer is, with that answer."""
         rows = rows.withColumn("time", F.timestamp_micros("at"))
         is_sale = F.col("update_id").isNull()
-        sold = rows.where(is_sale).drop("update_id", _TIER, "batch")
+        sold = rows.where(is_sale).select("dedup_key", "member_key", "barcode", "time", "fresh")
         answer = F.struct("at", "update_id", _TIER, "fresh")
         answers = rows.where(~is_sale).withColumn("next", answer)
         following = F.col("next")
-        delay = following["at"] - F.col("at")
+        delay = following["at"] - F.unix_micros("time")
         found = {"update_id": following["update_id"], "delay_us": delay, _TIER: following[_TIER]}
-        return (
-            join_as_of(sold, answers, cell, "time", "next", ["update_id"], look_ahead=True)
-            .where(F.col("fresh") | following["fresh"])
-            .withColumns({name: F.when(delay <= self.within, found[name]) for name in found})
+        matches = join_as_of(
+            sold, answers, ["member_key"], "time", "next", ["update_id"], look_ahead=True
+        )
+        return matches.where(F.col("fresh") | following["fresh"]).withColumns(
+            {name: F.when(delay <= self.within, value) for name, value in found.items()}
         )
 
 
