@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import at, frame, message
 from tests.support import AS_IF_LARGE, ROWS_PER_TASK, rows_of, settings
-from tillworks.operators.components import connected_components
+from tillworks.operators.components import connected_components, local_clusters
 from tillworks.operators.horizon import horizon_verdicts
 from tillworks.operators.itemsets import frequent_sets, weighted_baskets
 from tillworks.operators.joins import fits_broadcast, salted_join
@@ -167,6 +167,15 @@ def test_components_of_a_long_chain_a_hub_and_loose_nodes(spark, dice):
     )
 
 
+def test_a_rerun_task_names_its_clusters_alike_whatever_order_its_edges_come_in(spark, dice):
+    edges = [(f"n{dice.randrange(99)}", f"n{dice.randrange(99)}") for _ in range(40)]
+    first, rerun = (
+        rows_of(local_clusters(spark.createDataFrame(rows, ["a", "b"]).coalesce(1), seed=0))
+        for rows in (edges, edges[::-1])
+    )
+    assert first == rerun
+
+
 def test_frequent_sets_agree_with_counting_every_combination(spark, dice):
     baskets = [dice.choices("aaabbcdefghij", k=dice.randrange(7)) for _ in range(150)]
     baskets += [list("mnopqrstuvwxyz")] * 5 + [[None]]

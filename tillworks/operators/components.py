@@ -7,6 +7,7 @@ grows only with the logarithm of the longest chain.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import lookup
 from tillworks.session import materialize
 
+# A task holds so many Arrow batches at a time: a million edges, by default.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """Label each ``node`` with a ``component``, which is one of the component's nodes.
@@ -23,9 +27,9 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     ``edges`` has the non-null string columns ``a`` and ``b``. An edge from a node to itself makes
     a node without neighbours known.
     """
-    # A node lies in at most one cluster per task, which bounds the set.
+    # A node lies in at most one cluster per chunk, which bounds the set.
     memberships = materialize(
-        _clusters_per_task(edges.select("a", "b").distinct(), seed=level)
+        local_clusters(edges.select("a", "b").distinct(), seed=level)
         .groupBy("node")
         .agg(F.collect_set("cluster").alias("clusters"))
         .withColumn("cluster", F.array_min("clusters"))
@@ -39,13 +43,14 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     return labelled.select("node", F.coalesce("component", "cluster").alias("component"))
 
 
-def _clusters_per_task(edges: DataFrame, seed: int) -> DataFrame:
-    """The components of each partition's own edges, named after a random one of their nodes."""
+def local_clusters(edges: DataFrame, seed: int) -> DataFrame:
+    """The components of each chunk of a partition's edges, named after a random one of their nodes.
+
+    Edges are sorted first, so a task that is rerun after a lost executor names its clusters as the
+    first attempt did. Other tasks may already have read some of those names.
+    """
 
-    def find_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+    def collapse(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[side] for side in "ab" for batch in batches])
         ends = ends.dictionary_encode()
         # Random priorities, since a chain of ascending names would lose only one node per level.
@@ -58,6 +63,11 @@ def _clusters_per_task(edges: DataFrame, seed: int) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         clusters = ends.dictionary.take(np.argsort(priority)[root[priority]])
-        yield pa.record_batch([ends.dictionary, clusters], names=["node", "cluster"])
+        return pa.record_batch([ends.dictionary, clusters], names=["node", "cluster"])
+
+    def collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            yield collapse(chunk)
 
-    return edges.mapInArrow(find_clusters, "node string, cluster string")
+    in_order = edges.sortWithinPartitions("a", "b")
+    return in_order.mapInArrow(collapse_chunks, "node string, cluster string")

@@ -24,7 +24,8 @@ class Timeline:
     """An order of rows within each key.
 
     ``slice_of`` must never decrease along ``order``. A window then holds one slice of a key, or
-    two rows for each of its slices.
+    two rows for each of its slices. Only equal rows may tie in ``order``, so that a task that is
+    rerun puts the same rows at the edges.
     """
 
     keys: Sequence[str]
@@ -157,7 +158,7 @@ def join_as_of(
         allowMissingColumns=True,
     )
     direction, sign = (F.desc, -1) if look_ahead else (F.asc, 1)
-    order = [direction(time), "_is_row", *map(direction, tie_breakers)]
+    order = [direction(time), "_is_row", *map(direction, tie_breakers), F.xxhash64(*merged.columns)]
     minute = sign * F.unix_micros(floor_to(time, MINUTE))
     timeline, merged = Timeline(keys, order, minute).balanced(merged)
     known = timeline.with_last_known(merged, value, value)
