@@ -1,5 +1,7 @@
 """The commands, chained as an operator would run them. The broken document is made up."""
 
+import shlex
+
 import pytest
 
 from tests.samples import RECEIPTS, changed, document, frame, message, payload, update
@@ -14,7 +16,7 @@ from tillworks.sources.warehouse import Warehouse
 def run(spark, tmp_path):
     def run_command(line):
         line = line.replace("TABLES", "--warehouse @warehouse --prefix shop --namespace retail")
-        main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
         return Warehouse(spark, tmp_path / "warehouse", "shop", "retail")
 
     return run_command
@@ -49,7 +51,10 @@ def test_scheduled_loads_with_a_response_table(spark, run, tmp_path):
         run(load)
     run("merge-responses --updates @updates --responses @responses")
     run(load)
-    assert rows_of(run(load).tier_history.read(), "loyalty_member_current_tier") == [("Gold",)]
+    run(load)
+    statement = "SELECT loyalty_member_current_tier FROM shop_loyalty_tier_history"
+    run(f"sql '{statement}' TABLES --output @tiers")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tiers")) == [("Gold",)]
 
 
 def test_a_watched_folder_is_loaded_and_its_small_loads_merged(run, tmp_path, capsys):

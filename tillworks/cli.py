@@ -1,11 +1,10 @@
 """Run the ingest, its upkeep jobs and the queries from the command line."""
 
 import argparse
-import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import all_queries
 from tillworks.functions.poslog import DEFAULT_RECEIPT
@@ -78,7 +77,7 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a folder of documents to a topic."""
-    publishing.publish_folder(spark, args.folder, args.topic)
+    publishing.publish_folder(spark, args.folder, args.topic, args.kafka)
 
 
 def republish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,66 +114,78 @@ def merge_responses(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
+    _deliver(all_queries()[args.name](spark, args.data), args.output)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on a feed's three tables."""
+    _warehouse(spark, args).register_views()
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
         result.show()
+    else:
+        result.write.parquet(output)
+
+
+def _option(flag: str, **details: object) -> argparse.ArgumentParser:
+    """An option that several commands can inherit."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(flag, **details)
+    return holder
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--warehouse", required=True, help="folder that holds the namespaces")
-    tables.add_argument("--prefix", required=True, help="start of the feed's table names")
-    tables.add_argument("--namespace", default=DEFAULT_NAMESPACE)
-    loading = argparse.ArgumentParser(add_help=False, parents=[tables])
-    loading.add_argument("--responses", help="response table; default: one constant response")
-    loading.add_argument("--receipt-index", type=int, default=DEFAULT_RECEIPT)
-    loading.add_argument("--clock", type=datetime.fromisoformat, help="load time; default: now")
-    topic = argparse.ArgumentParser(add_help=False)
-    topic.add_argument("--topic", required=True, help="folder of messages")
-    folder = argparse.ArgumentParser(add_help=False)
-    folder.add_argument("--folder", required=True, help="folder of *.json documents")
-    trigger = argparse.ArgumentParser(add_help=False)
-    trigger.add_argument("--every", help="trigger interval; default: stop when caught up")
-    once = argparse.ArgumentParser(add_help=False)
-    once.add_argument("--load-id", help="name under which the load is stored only once")
+    tables = [
+        _option("--warehouse", required=True, help="folder that holds the namespaces"),
+        _option("--prefix", required=True, help="start of the feed's table names"),
+        _option("--namespace", default=DEFAULT_NAMESPACE),
+    ]
+    loading = [
+        *tables,
+        _option("--responses", help="response table; default: one constant response"),
+        _option("--receipt-index", type=int, default=DEFAULT_RECEIPT),
+        _option("--clock", type=datetime.fromisoformat, help="load time; default: now"),
+    ]
+    topic = _option("--topic", required=True, help="folder of messages")
+    kafka = _option("--kafka", metavar="SERVERS", help="--topic is on these brokers instead")
+    folder = _option("--folder", required=True, help="folder of *.json documents")
+    every = _option("--every", help="trigger interval; default: stop when caught up")
+    horizon = _option("--horizon", default=DEFAULT_HORIZON, help="how long to remember ids")
+    batch_size = _option("--max-batch-bytes", type=int, help="split a topic folder's backlog")
+    load_id = _option("--load-id", help="name under which the load is stored only once")
+    period = _option("--period", help="label of a scheduled run that skips ids of earlier ones")
+    remainder = _option("--still-failing", required=True, help="table for letters that fail again")
+    updates = _option("--updates", required=True, help="Parquet updates, or a starting snapshot")
+    responses = _option("--responses", required=True, help="the table to merge into")
+    data = _option("--data", required=True, help="folder of the input tables")
+    output = _option("--output", help="new Parquet folder; default: show the first rows")
+    options = {
+        stream: [topic, kafka, *loading, every, horizon, batch_size],
+        watch: [folder, *loading, every],
+        load: [topic, *loading, load_id, period],
+        backfill: [folder, *loading, load_id],
+        replay: [*loading, load_id, remainder],
+        publish: [folder, topic, kafka],
+        republish: [*tables, topic],
+        compact: tables,
+        tidy: tables,
+        correct: [*tables, folder],
+        merge_responses: [updates, responses],
+        sql: [_option("statement"), *tables, output],
+        query: [],
+    }
 
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    for run, parents in options.items():
         name = run.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=run.__doc__, parents=parents)
-        command.set_defaults(run=run)
-        return command
-
-    command = add(stream, topic, loading, trigger)
-    command.add_argument("--kafka", metavar="SERVERS", help="read --topic from these brokers")
-    command.add_argument("--horizon", default=DEFAULT_HORIZON, help="how long to remember ids")
-    command.add_argument("--max-batch-bytes", type=int, help="split a folder's backlog")
-    add(watch, folder, loading, trigger)
-    add(load, topic, loading, once).add_argument(
-        "--period", help="label of a scheduled run that skips the ids of earlier ones"
-    )
-    add(backfill, folder, loading, once)
-    add(replay, loading, once).add_argument(
-        "--still-failing", required=True, help="table for the letters that fail again"
-    )
-    add(publish, folder, topic)
-    add(republish, tables, topic)
-    add(compact, tables)
-    add(tidy, tables)
-    add(correct, tables, folder)
-    command = add(merge_responses)
-    command.add_argument("--updates", required=True, help="Parquet updates or starting snapshot")
-    command.add_argument("--responses", required=True, help="the table to merge into")
-
-    names = add(query).add_subparsers(dest="name", required=True, metavar="name")
+        commands.add_parser(name, help=run.__doc__, parents=parents).set_defaults(run=run)
+    names = commands.choices["query"].add_subparsers(dest="name", required=True, metavar="name")
     for name, function in sorted(all_queries().items()):
-        command = names.add_parser(name, help=inspect.getdoc(function).splitlines()[0])
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--output", help="new Parquet folder; default: show the first rows")
+        names.add_parser(name, help=function.__doc__.splitlines()[0], parents=[data, output])
     return parser
 
 

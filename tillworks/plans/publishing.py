@@ -10,10 +10,19 @@ from tillworks.sources import broker, folders, topics
 from tillworks.sources.dataset import read_table, upload_folder
 
 
-def publish_folder(spark: SparkSession, folder: str, topic: str) -> None:
-    """Publish each document file of a folder, unvalidated, as a new message without attributes."""
+def publish_folder(
+    spark: SparkSession, folder: str, topic: str, kafka_servers: str | None = None
+) -> None:
+    """Publish each document file of a folder, unvalidated, as a new message without attributes.
+
+    The topic is a folder, unless ``kafka_servers`` are given.
+    """
     files = folders.read_documents(spark, folder)
-    topics.publish(topics.new_messages(files, F.col("file_bytes"), F.create_map()), topic)
+    messages = topics.new_messages(files, F.col("file_bytes"), F.create_map())
+    if kafka_servers is None:
+        topics.publish(messages, topic)
+    else:
+        broker.publish_kafka(messages, kafka_servers, topic)
 
 
 def message_digests(messages: DataFrame) -> DataFrame:

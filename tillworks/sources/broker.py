@@ -56,3 +56,9 @@ def stream_kafka(spark: SparkSession, servers: str, topics: str, **options: str)
         **options,
     }
     return from_kafka_rows(spark.readStream.format("kafka").options(**settings).load())
+
+
+def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Append messages to a Kafka topic, at least once. Needs Spark's Kafka connector."""
+    settings = {"kafka.bootstrap.servers": servers, "topic": topic}
+    to_kafka_rows(messages).write.format("kafka").options(**settings).save()

@@ -53,3 +53,8 @@ class Warehouse:
     def create(self) -> None:
         """Create whichever of the tables are missing."""
         run_together(self.spark, *(table.create for table in self.tables))
+
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        for table in self.tables:
+            table.read().createOrReplaceTempView(f"`{table.name}`")
