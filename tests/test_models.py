@@ -41,6 +41,13 @@ def test_identical_members_share_a_segment(spark):
     assert rows_of(segments.segment_members(profiles), "segment") == [(0,)] * 3
 
 
+@pytest.mark.parametrize("members", [1, 2, 6])
+def test_a_few_members_get_segments_of_their_own(spark, members):
+    profiles = spark.createDataFrame([(f"{n}", 3**n, 9.5, 2.0) for n in range(members)], PROFILE)
+    found = {row.segment for row in segments.segment_members(profiles).collect()}
+    assert found == set(range(min(members, 5)))
+
+
 def area_under_curve(scores, outcomes):
     lapsed, stayed = scores[outcomes].to_numpy()[:, None], scores[~outcomes].to_numpy()
     return ((lapsed > stayed) + (lapsed == stayed) / 2).mean()

@@ -39,6 +39,9 @@ VERDICTS = {
         GOOD[:-1],
         GOOD.replace(b",", b"", 1),
         b"<Transaction/>",
+        b"404 Not Found",
+        b"[" * 100_000,
+        GOOD.decode().encode("utf-16-le"),
         GOOD[:-1] + b",}",
         GOOD.replace(b'"Transaction"', b"Transaction"),
         GOOD.replace(b'"', b"'"),

@@ -36,7 +36,11 @@ def read_json(text: Column, key: str, kind: str) -> Column:
 
     def cast_variant(value: Column) -> Column:
         content = F.try_variant_get(value, f"$.{key}", kind)
-        return F.when(value.isNotNull(), F.struct(content.alias(key)))
+        # The parsers stop after the first value, and would take "404 Not Found" for a number.
+        is_object = F.try_variant_get(value, "$", "struct<>").isNotNull()
+        stands_alone = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+        is_json = value.isNotNull() & (is_object | stands_alone)
+        return F.when(is_json, F.struct(content.alias(key)))
 
     def accept_or_reread(typed: Column) -> Column:
         fits = typed.isNotNull() & typed[_MISFIT].isNull()

@@ -33,22 +33,12 @@ def shopping_profiles(messages: DataFrame) -> DataFrame:
 
 
 def segment_members(profiles: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Add a k-means ``segment``, numbered from the least to the most frequent visitors.
-
-    Members are laid out by key in a number of partitions that depends only on their count, so the
-    segments are the same on every run and on every cluster.
-    """
+    """Add a k-means ``segment``, numbered from the least to the most frequent visitors."""
     profiles = materialize(profiles)
     members, point = _standardise(profiles)
     if not members:
         return profiles.withColumn("segment", F.lit(0))
-    points = (
-        profiles.repartition(max(_MIN_PARTITIONS, members // _MEMBERS_PER_PARTITION), "member_key")
-        .sortWithinPartitions("member_key")
-        .select(array_to_vector(point).alias("features"))
-    )
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(materialize(points))
-    centres = sorted(centre.round(_STABLE_DIGITS).tolist() for centre in model.clusterCenters())
+    centres = sorted(_centres(profiles.withColumn("point", point), members, segments, seed))
 
     def distance_to(centre: list[float]) -> Column:
         return sum((F.col("point")[axis] - place) ** 2 for axis, place in enumerate(centre))
@@ -58,6 +48,24 @@ def segment_members(profiles: DataFrame, segments: int = 5, seed: int = 0) -> Da
     return profiles.withColumn("point", point).withColumn("segment", nearest).drop("point")
 
 
+def _centres(located: DataFrame, members: int, segments: int, seed: int) -> list[list[float]]:
+    """The k-means centres of the column ``point``, or the points themselves if they are so few.
+
+    Members are laid out by key in a number of partitions that depends only on their count, so the
+    centres are the same on every run and on every cluster.
+    """
+    few = located.select("point").distinct().take(segments + 1)
+    if len(few) <= segments:
+        return [row.point for row in few]
+    points = (
+        located.repartition(max(_MIN_PARTITIONS, members // _MEMBERS_PER_PARTITION), "member_key")
+        .sortWithinPartitions("member_key")
+        .select(array_to_vector("point").alias("features"))
+    )
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(materialize(points))
+    return [centre.round(_STABLE_DIGITS).tolist() for centre in model.clusterCenters()]
+
+
 def _standardise(profiles: DataFrame) -> tuple[int, Column]:
     """The number of members, and their measures on a log scale with mean 0 and variance 1."""
     logs = [F.log1p(measure) for measure in _MEASURES]
