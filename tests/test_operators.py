@@ -209,5 +209,6 @@ def test_horizon_agrees_with_a_sequential_filter(spark, dice, longest_walk):
         if kept is None or (time - kept_at).total_seconds() > 600:
             state[key] = kept_at, kept, passes = time, message_id, passes + 1
         expected.append((message_id, key, kept == message_id, kept, passes))
-    found = horizon_verdicts(frame(spark, rows + rows[::3]), 600, longest_walk)
+    with settings(spark, {ROWS_PER_TASK: longest_walk}):
+        found = horizon_verdicts(frame(spark, rows + rows[::3]), 600)
     assert rows_of(found) == sorted(expected)

@@ -12,19 +12,17 @@ from tillworks.functions.envelope import dedup_key
 from tillworks.functions.times import SECOND
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import join_as_of
-from tillworks.session import materialize
+from tillworks.session import materialize, rows_per_task
 
 _COLUMNS = ("message_id", "dedup_key", "passed", "kept_message_id", "pass_number")
 
 
-def horizon_verdicts(
-    messages: DataFrame, horizon_seconds: int = 600, longest_walk: int = 1_000
-) -> DataFrame:
+def horizon_verdicts(messages: DataFrame, horizon_seconds: int = 600) -> DataFrame:
     """For each distinct message: whether it passes, which message stands for it, and its pass.
 
-    Keys with more than ``longest_walk`` deliveries take the distributed way, to the same result.
+    Keys with more deliveries than a task may hold take the distributed way, to the same result.
     """
-    horizon = horizon_seconds * SECOND
+    horizon, longest_walk = horizon_seconds * SECOND, rows_per_task(messages.sparkSession)
     rows = messages.select(dedup_key().alias("dedup_key"), "publish_time", "message_id")
     busy = materialize(rows.groupBy("dedup_key").count().where(F.col("count") > longest_walk))
     if busy.isEmpty():
@@ -42,19 +40,22 @@ def _walk(rows: DataFrame, horizon: int) -> DataFrame:
     """Decide keys of bounded size by folding over their messages in order."""
     message = F.struct(F.unix_micros("publish_time").alias("at"), "message_id")
     queues = rows.groupBy("dedup_key").agg(F.sort_array(F.collect_set(message)).alias("queue"))
+    queue, starts = F.col("queue"), F.col("starts")
 
-    def admit(passes: Column, candidate: Column) -> Column:
-        forgotten = candidate["at"] - F.element_at(passes, -1)["at"] > horizon
-        return F.when(forgotten, F.array_append(passes, candidate)).otherwise(passes)
+    def admit(passed: Column, place: Column) -> Column:
+        forgotten = queue[place]["at"] - queue[F.element_at(passed, -1)]["at"] > horizon
+        return F.when(forgotten, F.array_append(passed, place)).otherwise(passed)
 
-    passes = F.aggregate("queue", F.array(F.get("queue", 0)), admit)
-    pass_number = F.size(F.filter("passes", lambda kept: kept["at"] <= F.col("at")))
+    def covered_by(start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get(starts, index + 1), F.size(queue))
+        return F.slice(queue, start + 1, end - start)["message_id"]
+
+    places = F.sequence(F.lit(0), F.size(queue) - 1)
     return (
-        queues.withColumn("passes", passes)
-        .select("dedup_key", "passes", F.inline("queue"))
-        .withColumn("pass_number", pass_number)
-        .withColumn("kept_message_id", F.element_at("passes", F.col("pass_number"))["message_id"])
-        .drop("passes", "at")
+        queues.withColumn("starts", F.aggregate(places, F.array(F.lit(0)), admit))
+        .select("dedup_key", F.posexplode(F.transform(starts, covered_by)).alias("index", "ids"))
+        .withColumns({"kept_message_id": F.col("ids")[0], "pass_number": F.col("index") + 1})
+        .select("dedup_key", "kept_message_id", "pass_number", F.explode("ids").alias("message_id"))
     )
 
 
