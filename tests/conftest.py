@@ -3,6 +3,8 @@ import time
 
 import pytest
 
+from tests.odd_rows import odd_tables
+from tests.samples import write_tables
 from tillworks.session import build_session
 
 
@@ -29,3 +31,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def data_dir(request, data_root, tmp_path_factory):
+    """The tables that a test's parameter names: a sample folder, or rows that are built here."""
+    built = {"awkward": odd_tables, "empty": dict}
+    if request.param in built:
+        return write_tables(tmp_path_factory.mktemp("tables"), **built[request.param]())
+    return f"{data_root}/{request.param}"

@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import event, frame
@@ -17,9 +18,11 @@ from tillworks.plans import estimates
 from tillworks.sources.dataset import read_feed, read_table
 from tillworks.streaming.live_tables import approx_heavy_skus
 
+on_odd_and_sample_tables = pytest.mark.parametrize("data_dir", ["awkward", "sf0.1"], indirect=True)
 
-def test_member_estimates_are_close_at_every_grain(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+
+@on_odd_and_sample_tables
+def test_member_estimates_are_close_at_every_grain(spark, data_dir):
     day = F.try_to_date("businessdaydate", "yyyy-MM-dd")
     sold = sales(read_feed(spark, data_dir)).where(F.length("businessdaydate") == 10)
     visits = sold.select("retailstoreid", F.trunc(day, "week").cast("string"), "member_key")
@@ -36,8 +39,8 @@ def test_member_estimates_are_close_at_every_grain(spark, data_root):
     assert all(abs(estimate - true) <= max(1, 0.03 * true) for estimate, true in pairs)
 
 
-def test_basket_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+@on_odd_and_sample_tables
+def test_basket_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, data_dir):
     totals = defaultdict(list)
     events = read_table(spark, data_dir, "event_archive")
     for store, text in rows_of(events, "retailstoreid", "tender_total"):
@@ -54,10 +57,11 @@ def test_basket_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, d
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_heavy_articles_in_the_feed(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+@on_odd_and_sample_tables
+def test_heavy_articles_in_the_feed(spark, data_dir):
     sold = sales(read_feed(spark, data_dir), skus=poslog.live_lines("sku")["sku"])
-    lines = Counter(sku for row in sold.select("skus").collect() for sku in row.skus if sku)
+    lines = Counter(sku for row in sold.select("skus").collect() for sku in row.skus)
+    del lines[None]
     found = {row.sku: row for row in approx_heavy_skus(spark, data_dir).collect()}
     assert found.keys() >= {sku for sku, count in lines.items() if count >= 0.005 * lines.total()}
     for sku, estimate, total in found.values():
@@ -65,8 +69,8 @@ def test_heavy_articles_in_the_feed(spark, data_root):
         assert abs(estimate - lines[sku]) <= total / 1000
 
 
-def test_audit_sample_is_uniform_over_each_stores_receipts(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+@on_odd_and_sample_tables
+def test_audit_sample_is_uniform_over_each_stores_receipts(spark, data_dir):
     receipts = defaultdict(list)
     events = read_table(spark, data_dir, "event_archive").where("barcode <> ''")
     for store, barcode in rows_of(events.select("retailstoreid", "barcode").distinct()):

@@ -181,8 +181,8 @@ def test_batching_of_the_answers_does_not_matter(spark, data_root, tmp_path):
     assert_matches_sql(changes.read(), duck(data_dir), check_sql("stream_tier_changes"))
 
 
-def test_relay_passes_one_real_copy_of_every_key(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.01"], indirect=True)
+def test_relay_passes_one_real_copy_of_every_key(spark, data_dir):
     feed = read_table(spark, data_dir, "pos_messages")
     deliveries = {
         (f"id:{ident}" if ident else f"msg:{message_id}", message_id, published)

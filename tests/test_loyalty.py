@@ -99,8 +99,8 @@ def test_retries_stop_during_an_outage(spark, tmp_path):
     assert len(call_log.read_text()) == 2 * 3 + 18
 
 
-def test_the_placeholder_service_answers_for_members_only(spark, data_root):
-    data_dir = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.001"], indirect=True)
+def test_the_placeholder_service_answers_for_members_only(spark, data_dir):
     constant = loyalty.enrich_constant(spark, data_dir)
     called = loyalty.loyalty_service_enrichment(spark, data_dir)
     assert called.count() == constant.count()

@@ -17,12 +17,10 @@ from tillworks.sources.dataset import read_feed, read_table
 
 PROFILE = "member_key string, transactions long, average_basket double, average_lines double"
 
-
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def data_dir(request, data_root):
-    return f"{data_root}/{request.param}"
+on_sample_tables = pytest.mark.parametrize("data_dir", ["sf0.01", "sf0.1"], indirect=True)
 
 
+@on_sample_tables
 def test_segments_are_tight_and_repeatable(spark, data_dir):
     rows = rows_of(segments.member_segments(spark, data_dir))
     points, labels = np.log1p([row[1:4] for row in rows]), np.array([row[4] for row in rows])
@@ -53,6 +51,7 @@ def area_under_curve(scores, outcomes):
     return ((lapsed > stayed) + (lapsed == stayed) / 2).mean()
 
 
+@on_sample_tables
 def test_lapse_model_ranks_as_well_as_idleness_and_is_calibrated(spark, data_dir):
     found = lapse.member_lapse_model(spark, data_dir).toPandas()
     by_idleness = area_under_curve(found.days_idle, found.lapsed)
@@ -60,6 +59,7 @@ def test_lapse_model_ranks_as_well_as_idleness_and_is_calibrated(spark, data_dir
     assert abs(found.lapse_probability.mean() - found.lapsed.mean()) <= 0.1
 
 
+@on_sample_tables
 def test_lapse_model_cannot_see_past_the_cutoff(spark, data_dir):
     rows, cutoff = read_table(spark, data_dir, "tier_archive"), date(2024, 2, 5)
     with_future, without = (
@@ -82,6 +82,7 @@ def test_lapse_window_includes_its_start_but_not_its_end(spark):
     assert all(0 < row.lapse_probability < 1 for row in found.collect())
 
 
+@on_sample_tables
 def test_forecast_beats_last_week_without_seeing_past_the_cutoff(spark, data_dir):
     result = forecast.store_traffic_forecast(spark, data_dir)
     found = result.toPandas()
@@ -180,3 +181,15 @@ def test_planted_anomalies_score_highest_and_only_where_they_are_unusual(spark):
     assert len(ranked) == len(sold | planted) and ranked[-1].anomaly_score >= 0
     explained = {row.message_id: row.top_signal for row in ranked[:5]}
     assert explained == {name: name for name in planted}
+
+
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.001"], indirect=True)
+def test_anomaly_scores_agree_with_comparing_every_pair_of_sales(spark, data_dir):
+    found = anomalies.transaction_anomaly_scores(spark, data_dir).collect()
+    stores = np.array([row.retailstoreid for row in found])
+    signals = [[float(row[name] or 0) for name in anomalies.SIGNALS] for row in found]
+    levels = np.floor(8 * np.log1p(signals))
+    for row, own in zip(found, levels, strict=True):
+        in_store = (levels >= own)[stores == row.retailstoreid]
+        shares = (in_store.sum(axis=0) + 20 * (levels >= own).mean(axis=0)) / (len(in_store) + 20)
+        assert row.anomaly_score == pytest.approx(-np.log(shares).sum())

@@ -94,7 +94,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.event_lines(_ingest_feed(spark, data_dir).event_history.read())
 
 
-def streaming_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into empty tables; return the census of all three."""
     return row_census(_ingest_feed(spark, data_dir))
 
