@@ -85,6 +85,13 @@ def test_batches_append_unless_they_repeat_a_load_id(spark, warehouse):
     assert sizes(warehouse) == [2, 2, 2]
 
 
+def test_two_feeds_may_use_the_same_load_id(spark, warehouse, tmp_path):
+    kiosk = Warehouse(spark, tmp_path / "warehouse", "kiosk")
+    for target in (warehouse, kiosk, kiosk):
+        ingest_batch(frame(spark, [message("a"), message("bad", b"")]), target, load_id="monday")
+    assert sizes(warehouse) == sizes(kiosk) == [1, 1, 2]
+
+
 def test_increments_skip_seen_keys_and_pick_up_stragglers(spark, warehouse):
     first = [message("a", id="1"), message("bad", b"", id="2")]
     second = [message("resend", id="1"), message("repaired", id="2"), message("b")]

@@ -35,7 +35,7 @@ def shuffled_columns(plan):
 def test_routing_parses_once_in_the_jvm_and_shuffles_nothing(feed, plan_of):
     routed = history.route(feed).where(is_valid() & (F.col("barcode") != ""))
     plan = plan_of(constant_response()(routed))
-    assert plan.count("from_json(StructField(Transaction") == 1
+    assert plan.count("from_json(") == 1
     assert not re.search("Exchange|Python|Arrow", plan)
 
 

@@ -75,6 +75,22 @@ def test_the_slower_of_two_rewrites_fails(spark, table):
     assert ids(table) == [0]
 
 
+def test_loads_that_were_replaced_meanwhile_cannot_be_rewritten(spark, table):
+    stale = [table.append(spark.range(2))]
+    table.rewrite(lambda rows: rows)
+    with pytest.raises(RuntimeError, match="finished first"):
+        table.rewrite(lambda rows: rows, stale)
+    assert ids(table) == [0, 1]
+
+
+def test_no_load_id_collides_with_the_tables_own_entries(spark, table):
+    table.create()
+    table.rewrite(lambda rows: rows)
+    for load_id in ("empty", "rewrite-000000001"):
+        table.append(spark.range(1), load_id)
+    assert ids(table) == [0, 0]
+
+
 def test_small_loads_are_merged_without_rewriting_a_large_one(spark, table):
     large = table.append(spark.range(5, 20_000))
     for number in range(5):

@@ -58,13 +58,14 @@ def store_load(
     load's dedup keys go to ``seen_keys`` last, when everything else is stored.
     """
     load_id = check_name(load_id or uuid.uuid4().hex)
+    shared_table_id = f"{warehouse.prefix}.{load_id}"
     stamped = routed.withColumn("processedtime", times.processing_time(options.clock))
     with journal(stamped, warehouse.journals, load_id) as load:
         run_together(
             warehouse.spark,
             lambda: warehouse.event_history.append(history.event_rows(load), load_id),
             lambda: warehouse.tier_history.append(history.tier_rows(load, options.enrich), load_id),
-            lambda: warehouse.dead_letters.append(dead_letter_rows(load), load_id),
+            lambda: warehouse.dead_letters.append(dead_letter_rows(load), shared_table_id),
         )
         if seen_keys is not None:
             seen_keys.append(load, load_id)

@@ -19,7 +19,9 @@ from tillworks.sources.storage import Location
 MANY_LOADS = 64
 
 _LOAD = "load="
-_REWRITE = f"{_LOAD}rewrite-"
+# No load id starts with an underscore, so none can be mistaken for these entries.
+_EMPTY = f"{_LOAD}_empty"
+_REWRITE = f"{_LOAD}_rewrite-"
 _RETIRED_LIST = "_retired"
 
 
@@ -56,7 +58,8 @@ class Table:
     def create(self) -> None:
         """Create the table, empty but with its schema, unless it exists."""
         if not self.folder.names():
-            self.append(self._no_rows(), "empty")
+            with (self.folder / _EMPTY).draft() as draft:
+                self._write(self._no_rows(), draft)
 
     def has_load(self, load_id: str) -> bool:
         return (self.folder / f"{_LOAD}{load_id}").exists()
@@ -82,7 +85,7 @@ class Table:
         with target.draft() as draft:
             self._write(change(self.read(loads)), draft)
             (draft / _RETIRED_LIST).write_text("\n".join([*retired, *loads]))
-            if target.exists():
+            if target.exists() or not set(loads) <= set(live):
                 raise RuntimeError(f"another rewrite of {self.name} finished first")
 
     def replace(self, rows: DataFrame) -> None:
