@@ -1,5 +1,6 @@
 """The ingest in batch and streaming, through crashes and reruns. Broken payloads are made up."""
 
+import os
 import time
 from dataclasses import replace
 from datetime import datetime
@@ -17,7 +18,7 @@ from tillworks.plans.publishing import publish_folder
 from tillworks.sources import topics
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.dedup import start_relay
-from tillworks.streaming.ingest import start_ingest
+from tillworks.streaming.ingest import start_folder_ingest, start_ingest
 
 LOADED_AT = datetime(2024, 6, 1, 12, 0, 0, 123000)
 YEAR = 365 * 86_400
@@ -130,6 +131,16 @@ def test_a_published_folder_reaches_the_streaming_ingest(spark, warehouse, tmp_p
     assert sizes(warehouse) == [2, 2, 0]
 
 
+def test_an_old_file_that_is_moved_into_a_watched_folder_is_loaded(warehouse, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    for name, age in [("new", 0), ("old", YEAR)]:
+        (folder / f"{name}.json").write_bytes(payload(document(name)))
+        os.utime(folder / f"{name}.json", (time.time() - age,) * 2)
+        start_folder_ingest(str(folder), warehouse).awaitTermination()
+    assert barcodes(warehouse) == ["new", "old"]
+
+
 def test_stream_remembers_ids_across_restarts_and_drops_nothing_as_late(warehouse, inbox):
     start_ingest(inbox.send(message("a", id="1"), message("b")), warehouse).awaitTermination()
     later = [message("resend", id="1"), message("b"), message("old", second=-YEAR)]

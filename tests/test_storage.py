@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.samples import at, frame, message, naive
 from tests.support import rows_of
 from tillworks import schemas
-from tillworks.session import shared_folder, work_folder
+from tillworks.session import run_together, shared_folder, work_folder
 from tillworks.sources import broker, folders, topics
 from tillworks.sources.storage import Location, journal
 from tillworks.sources.tables import KeyedTable, Table
@@ -173,6 +173,12 @@ def test_publishing_creates_a_topic_and_then_appends(spark, tmp_path):
     assert stored == [("m", naive(0), "0042", {"id": "1"}, b"\xff")] * 2
 
 
+def test_publishers_may_share_a_topic(spark, tmp_path):
+    topic, messages = str(tmp_path / "topic"), frame(spark, [message("m")])
+    run_together(spark, *[lambda: topics.publish(messages, topic)] * 12)
+    assert topics.read_topic(spark, topic).count() == 12
+
+
 def test_only_document_files_are_read_and_each_byte_for_byte(spark, tmp_path):
     wanted = ["a.json", "b (1).json", "_c.json", "d[1]%20+é.json", "e=1.json", "10:30.json"]
     ignored = [".hidden.json", "f.JSON", "g.json.tmp", "h.json.gz", "_i.txt", "j:k.txt"]

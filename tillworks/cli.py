@@ -67,7 +67,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the dead letters again under other options."""
+    """Load all dead letters of the namespace into one feed's history, under other options."""
     letters = _warehouse(spark, args).dead_letters
     target = _warehouse(spark, args, dead_letter_name=args.still_failing)
     if target.dead_letters.name == letters.name:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillworks.schemas import UPLOADED_FILE
 from tillworks.sources.storage import Location
-from tillworks.sources.topics import as_messages
+from tillworks.sources.topics import ANY_FILE_AGE, as_messages
 
 
 def is_document_file() -> Column:
@@ -28,7 +28,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Document files as they are moved into a folder, apart from those of ``read_overlooked``."""
-    return _scan(spark.readStream, folder)
+    return _scan(spark.readStream.options(**ANY_FILE_AGE), folder)
 
 
 def read_overlooked(spark: SparkSession, folder: str) -> DataFrame | None:

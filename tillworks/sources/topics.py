@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import MESSAGE
+from tillworks.sources.tables import Table
+
+# By default a stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def as_messages(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,8 +33,8 @@ def new_messages(rows: DataFrame, payload: Column, attributes: Column) -> DataFr
 
 
 def publish(messages: DataFrame, topic: str) -> None:
-    """Append messages to a topic, creating it if it is absent."""
-    as_messages(messages).write.mode("append").parquet(topic)
+    """Append messages to a topic all at once, creating it if needed. Publishers may overlap."""
+    Table(messages.sparkSession, topic, MESSAGE).append(messages)
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
@@ -39,7 +43,7 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
 
 def stream_topic(spark: SparkSession, topic: str, max_batch_bytes: int | None = None) -> DataFrame:
     """A topic's messages as they arrive. ``max_batch_bytes`` splits a backlog into batches."""
-    reader = spark.readStream.schema(MESSAGE)
+    reader = spark.readStream.schema(MESSAGE).options(**ANY_FILE_AGE)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(topic, recursiveFileLookup=True)
