@@ -101,6 +101,27 @@ def tier_spend(sold: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def unknown_members(sold: DataFrame, responses: DataFrame) -> DataFrame:
+    """The member keys on sales that have no response row, so that their sales earn nothing.
+
+    ``probable_member`` is the known key that differs only in case and padding, if there is
+    exactly one. Enrichment itself never guesses.
+    """
+    spelling = F.upper(F.trim("member_key")).alias("spelling")
+    known = responses.groupBy(spelling).agg(
+        F.when(F.count("*") == 1, F.min("member_key")).alias("probable_member")
+    )
+    return (
+        sold.where(F.col("member_key").isNotNull())
+        .groupBy("member_key")
+        .agg(F.count("*").alias("transactions"), total(number("tender_total")).alias("spend"))
+        .join(responses, "member_key", "anti")
+        .select("*", spelling)
+        .join(known, "spelling", "left")
+        .drop("spelling")
+    )
+
+
 def placeholder_service() -> enrichment.LoyaltyService:
     """A service that gives every member the placeholder response and refuses anonymous sales."""
     response = enrichment.PLACEHOLDER_RESPONSE
@@ -180,3 +201,9 @@ def spend_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's revenue and discounts per loyalty tier and status."""
     responses = read_table(spark, data_dir, "loyalty_responses")
     return tier_spend(sales(read_feed(spark, data_dir)), responses)
+
+
+def unmatched_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's member keys that enrichment cannot find, and whom a mistyped one means."""
+    responses = read_table(spark, data_dir, "loyalty_responses")
+    return unknown_members(sales(read_feed(spark, data_dir)), responses)

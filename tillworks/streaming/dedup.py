@@ -23,7 +23,7 @@ def first_arrivals(rows: DataFrame, key: str, horizon: str | None) -> DataFrame:
     """Pass one row per ``key``, remembering keys for at least ``horizon``, or for ever if None.
 
     The horizon runs on arrival time. A watermark on publish time would discard the sales of tills
-    that were offline for days.
+    that were offline for days. Spark forgets a key after about twice the horizon.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
