@@ -12,7 +12,7 @@ from tillworks.functions.envelope import dedup_key
 from tillworks.functions.times import SECOND
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import join_as_of
-from tillworks.session import materialize, rows_per_task
+from tillworks.session import materialize, rows_per_task, write_out
 
 _COLUMNS = ("message_id", "dedup_key", "passed", "kept_message_id", "pass_number")
 
@@ -75,13 +75,13 @@ def _chase(rows: DataFrame, horizon: int) -> DataFrame:
             F.col("target").alias("publish_time"),
             (F.col("pass_number") + stride).alias("pass_number"),
         )
-        reached = materialize(reached)
+        reached = write_out(reached)
         if reached.isEmpty():
             break
         passes = passes.unionByName(reached)
         onward = jumps.toDF("dedup_key", "target", "further")
         doubled = lookup(jumps, onward, ["dedup_key", "target"], "inner")
-        jumps = materialize(doubled.select(*instant, F.col("further").alias("target")))
+        jumps = write_out(doubled.select(*instant, F.col("further").alias("target")))
         stride *= 2
     kept = F.struct("kept_message_id", "pass_number")
     passes = passes.join(instants, instant).withColumn("kept", kept)

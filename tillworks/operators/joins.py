@@ -66,4 +66,5 @@ def salted_join(
 
     dealt = with_piece(rows, F.spark_partition_id() % pieces)
     repeated = with_piece(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
+    # The hint stops Spark from broadcasting either side on a mere estimate of its size.
+    return dealt.join(repeated.hint("merge"), [*keys, "_piece"], how).drop("_piece")

@@ -84,6 +84,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for loops that join a result with itself.
+
+    A checkpoint keeps its plan's size estimate. A self-join squares that number on every turn,
+    until planning takes longer than the work.
+    """
+    path = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
