@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.samples import at, frame, message
 from tests.support import AS_IF_LARGE, ROWS_PER_TASK, rows_of, settings
 from tillworks.operators.components import connected_components, local_clusters
+from tillworks.operators.dedup import without_storms
 from tillworks.operators.horizon import horizon_verdicts
 from tillworks.operators.itemsets import frequent_sets, weighted_baskets
 from tillworks.operators.joins import fits_broadcast, salted_join
@@ -189,6 +190,15 @@ def test_frequent_sets_agree_with_counting_every_combination(spark, dice):
     assert sorted(found) == sorted((list(items), n) for items, n in counts.items() if n >= 5)
 
 
+def test_a_storm_is_cut_to_its_survivor_and_other_keys_are_left_alone(spark, tmp_path):
+    calm = [message("a", id="calm"), message("b", id="calm")]
+    storms = [message(f"{n}", second=n % 3, id="storm") for n in range(2, 12)] + [message("x")] * 3
+    frame(spark, (calm + storms) * 2).repartition(3).write.parquet(str(tmp_path / "feed"))
+    with settings(spark, {ROWS_PER_TASK: 5}):
+        thinned = without_storms(spark.read.parquet(str(tmp_path / "feed")))
+    assert sorted(row.message_id for row in thinned.collect()) == ["3", "a", "a", "b", "b", "x"]
+
+
 @pytest.mark.parametrize("longest_walk", [1000, 6], ids=["walked", "chased"])
 def test_horizon_agrees_with_a_sequential_filter(spark, dice, longest_walk):
     seconds = {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import all_queries
 from tillworks.functions.poslog import DEFAULT_RECEIPT
+from tillworks.operators.dedup import without_storms
 from tillworks.operators.enrichment import constant_response, member_lookup
 from tillworks.plans import dead_letters, ingest, maintenance, publishing
 from tillworks.plans.loyalty import ResponseTable
@@ -53,7 +54,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the stored messages of a topic in one batch."""
-    messages = topics.read_topic(spark, args.topic)
+    messages = without_storms(topics.read_topic(spark, args.topic))
     warehouse, options = _warehouse(spark, args), _options(spark, args)
     if args.period:
         ingest.ingest_increment(messages, warehouse, args.period, options)

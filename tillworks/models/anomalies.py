@@ -13,7 +13,7 @@ from tillworks.functions.values import array_total, number, or_zero, ratio
 from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import sales
 from tillworks.session import materialize
-from tillworks.sources.dataset import read_feed
+from tillworks.sources.dataset import read_sales_feed
 
 SIGNALS = ("amount", "discount_percent", "voided_lines", "returned_amount", "keyed_lines")
 
@@ -97,4 +97,4 @@ def _store_norms(levelled: DataFrame) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale of the feed with its loss-prevention signals and how unusual they are."""
-    return score_sales(sale_signals(read_feed(spark, data_dir)))
+    return score_sales(sale_signals(read_sales_feed(spark, data_dir)))

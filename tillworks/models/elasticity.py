@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions import poslog
 from tillworks.functions.values import number, ratio
 from tillworks.operators.parsing import sales
-from tillworks.sources.dataset import read_feed
+from tillworks.sources.dataset import read_sales_feed
 
 
 def price_response(messages: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def price_response(messages: DataFrame) -> DataFrame:
 
 def discount_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's price elasticity, fitted to the feed's live sale lines."""
-    return price_response(read_feed(spark, data_dir))
+    return price_response(read_sales_feed(spark, data_dir))

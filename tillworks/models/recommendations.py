@@ -17,7 +17,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import Timeline
 from tillworks.operators.parsing import sales
 from tillworks.session import materialize
-from tillworks.sources.dataset import read_feed
+from tillworks.sources.dataset import read_sales_feed
 
 _WHOLE_RANGE = "*"
 # A member's interest in the whole range counts as this many articles bought from it.
@@ -78,4 +78,4 @@ def sku_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 25, tzinfo=UTC)
 ) -> DataFrame:
     """Ten articles for each member, learned from the purchases published before the cutoff."""
-    return recommend(purchases(read_feed(spark, data_dir).where(F.col("publish_time") < cutoff)))
+    return recommend(purchases(read_sales_feed(spark, data_dir, F.col("publish_time") < cutoff)))

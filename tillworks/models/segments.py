@@ -9,7 +9,7 @@ from tillworks.functions import poslog
 from tillworks.functions.values import number, ratio
 from tillworks.operators.parsing import sales
 from tillworks.session import materialize
-from tillworks.sources.dataset import read_feed
+from tillworks.sources.dataset import read_sales_feed
 
 _MEASURES = ("transactions", "average_basket", "average_lines")
 _MEMBERS_PER_PARTITION = 1_000_000
@@ -83,4 +83,4 @@ def _standardise(profiles: DataFrame) -> tuple[int, Column]:
 
 def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's members in five learned segments, by visits, basket value and basket size."""
-    return segment_members(shopping_profiles(read_feed(spark, data_dir)))
+    return segment_members(shopping_profiles(read_sales_feed(spark, data_dir)))

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.envelope import dedup_key
+from tillworks.operators.joins import busy_keys, lookup
+from tillworks.session import materialize
+
 PUBLISH_ORDER = ("publish_time", "message_id")
 
 
@@ -32,3 +36,21 @@ def survivors(rows: DataFrame) -> DataFrame:
 def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per ``message_id``: redeliveries go, resends under a new id stay."""
     return first_per_key(rows, ["message_id"], ["message_id"])
+
+
+def without_storms(stored: DataFrame) -> DataFrame:
+    """A Parquet scan of messages in which each very busy dedup key keeps only its survivor.
+
+    Copies compress to almost nothing, so one input split can hold millions of them, and its task
+    would parse every one. Busy keys are found from the envelopes alone. Survivors don't change.
+    """
+    place = F.struct(*PUBLISH_ORDER, "_metadata.file_path", "_metadata.row_index")
+    keyed = stored.select("*", dedup_key().alias("_key"), place.alias("_place"))
+    digest = F.xxhash64("_key")
+    busy = materialize(busy_keys(keyed, digest))
+    if busy.isEmpty():
+        return stored
+    storms = keyed.join(F.broadcast(busy), digest == F.col("_digest"), "semi")
+    firsts = materialize(storms.groupBy("_key").agg(F.min("_place").alias("_first")))
+    may_survive = F.col("_first").isNull() | (F.col("_first") == F.col("_place"))
+    return lookup(keyed, firsts, ["_key"]).where(may_survive).select(*stored.columns)

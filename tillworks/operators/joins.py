@@ -41,6 +41,20 @@ def lookup(
     return salted_join(materialize(rows) if costly_rows else rows, table, keys, how)
 
 
+def busy_keys(rows: DataFrame, digest: Column) -> DataFrame:
+    """The ``_digest`` of each key with too many rows for one task, and the ``_pieces`` it needs.
+
+    There are at most ``MAX_SPLIT_KEYS`` of them, so the result may be broadcast.
+    """
+    return (
+        rows.groupBy(digest.alias("_digest"))
+        .agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_pieces"))
+        .where(F.col("_pieces") > 1)
+        .orderBy(F.desc("_pieces"), "_digest")
+        .limit(MAX_SPLIT_KEYS)
+    )
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -51,13 +65,7 @@ def salted_join(
     partition it is in, which parts even identical rows and stays the same when a task is rerun.
     """
     digest = F.xxhash64(*keys)
-    busy = (
-        rows.groupBy(digest.alias("_digest"))
-        .agg(F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), "_digest")
-        .limit(MAX_SPLIT_KEYS)
-    )
+    busy = busy_keys(rows, digest)
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def with_piece(side: DataFrame, piece: Column) -> DataFrame:

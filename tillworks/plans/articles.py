@@ -12,7 +12,7 @@ from tillworks.operators.itemsets import frequent_sets, weighted_baskets
 from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import sales
 from tillworks.plans.stores import dated
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_sales_feed, read_table
 
 
 def _entries_by_key(sold: DataFrame, carried: str) -> DataFrame:
@@ -155,12 +155,12 @@ def bundles(
 
 def top_skus_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's ten best-selling articles in the feed."""
-    return best_sellers(read_feed(spark, data_dir))
+    return best_sellers(read_sales_feed(spark, data_dir))
 
 
 def tax_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's weekly tax return per authority and rate."""
-    return tax_return(read_feed(spark, data_dir))
+    return tax_return(read_sales_feed(spark, data_dir))
 
 
 def item_type_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +170,9 @@ def item_type_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that are bought together in the feed, with support, confidence and lift."""
-    return bought_together(read_feed(spark, data_dir))
+    return bought_together(read_sales_feed(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles of up to four articles that turn up in many of the feed's baskets."""
-    return bundles(read_feed(spark, data_dir))
+    return bundles(read_sales_feed(spark, data_dir))

@@ -21,7 +21,7 @@ from tillworks.plans.ingest import (
 from tillworks.schemas import DEAD_LETTER, SALE_FIELDS
 from tillworks.session import work_folder
 from tillworks.sources import topics
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_sales_feed, read_table
 from tillworks.sources.tables import Table
 from tillworks.sources.warehouse import Warehouse
 
@@ -140,7 +140,7 @@ def dead_letter_digests(dead_letters: DataFrame) -> DataFrame:
 def dead_letter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed into empty tables; return the dead letters as stored."""
     warehouse = scratch_warehouse(spark, "dead-letter-load")
-    ingest_batch(read_feed(spark, data_dir), warehouse, REPLAY_OPTIONS)
+    ingest_batch(read_sales_feed(spark, data_dir), warehouse, REPLAY_OPTIONS)
     return dead_letter_digests(warehouse.dead_letters.read())
 
 

@@ -8,7 +8,7 @@ from tillworks.functions.values import AMOUNT, calendar_date, number, ratio
 from tillworks.operators.dedup import top_per_key
 from tillworks.operators.parsing import sales
 from tillworks.session import work_folder
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_sales_feed, read_table
 from tillworks.sources.tables import Table
 
 # 2**14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
@@ -93,7 +93,7 @@ def receipt_sample(events: DataFrame, per_store: int = 25, seed: int = 0) -> Dat
 
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a member sketch per store and week of the feed; return the estimates they give."""
-    sketches = member_sketches(sales(read_feed(spark, data_dir)))
+    sketches = member_sketches(sales(read_sales_feed(spark, data_dir)))
     table = Table(spark, work_folder(spark, "member-sketches"), sketches.schema)
     table.append(sketches)
     return member_estimates(table.read())

@@ -12,7 +12,7 @@ from tillworks.operators.parsing import is_valid, keep_sales, parse_messages, sa
 from tillworks.plans.dead_letters import dead_letter_digests
 from tillworks.plans.ingest import scratch_warehouse
 from tillworks.schemas import HEADER_FIELDS, LINE_FIELDS, RECEIPT_FIELDS, SALE_FIELDS
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_feed, read_sales_feed, read_table
 from tillworks.sources.tables import Table
 
 
@@ -61,7 +61,7 @@ def _per_message(messages: DataFrame, *names: str, **extras: Column) -> DataFram
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    routed = survivors(history.route(read_feed(spark, data_dir)))
+    routed = survivors(history.route(read_sales_feed(spark, data_dir)))
     return routed.withColumn("processedtime", times.processing_time(times.REPLAY_CLOCK))
 
 
@@ -143,17 +143,18 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's store, till, business day, operator and item count."""
-    return sales(read_feed(spark, data_dir)).select("message_id", *HEADER_FIELDS)
+    return sales(read_sales_feed(spark, data_dir)).select("message_id", *HEADER_FIELDS)
 
 
 def receipt_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's total, tender, discount, tax and barcode."""
-    return sales(read_feed(spark, data_dir)).select("message_id", *RECEIPT_FIELDS)
+    return sales(read_sales_feed(spark, data_dir)).select("message_id", *RECEIPT_FIELDS)
 
 
 def transaction_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working record of each sale before enrichment, its document shown by size and digest."""
-    parsed = parse_messages(read_feed(spark, data_dir), line_count=F.size(poslog.sale_lines()))
+    feed = read_sales_feed(spark, data_dir)
+    parsed = parse_messages(feed, line_count=F.size(poslog.sale_lines()))
     shown = {
         "poslog_chars": F.length("poslog_json"),
         "poslog_sha256": envelope.sha256("poslog_json"),
@@ -164,13 +165,13 @@ def transaction_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line of any kind in each sale, showing which ones event history drops."""
-    return line_facts(read_feed(spark, data_dir))
+    return line_facts(read_sales_feed(spark, data_dir))
 
 
 def sale_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sale line that event history keeps, in document order."""
     return (
-        sales(read_feed(spark, data_dir), lines=poslog.sale_lines())
+        sales(read_sales_feed(spark, data_dir), lines=poslog.sale_lines())
         .select("message_id", F.posexplode("lines").alias("line_pos", "line"))
         .select("message_id", "line_pos", "line.*")
     )
@@ -179,7 +180,7 @@ def sale_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each sale are kept, and how many are skipped for lacking a field."""
     counted = sales(
-        read_feed(spark, data_dir),
+        read_sales_feed(spark, data_dir),
         lines_kept=F.size(poslog.sale_lines()),
         elements=poslog.element_count(),
     )
@@ -189,7 +190,7 @@ def sale_line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's nested lines as one JSON array, for consumers without nested types."""
-    nested = sales(read_feed(spark, data_dir), lines=poslog.sale_lines())
+    nested = sales(read_sales_feed(spark, data_dir), lines=poslog.sale_lines())
     return nested.select("message_id", F.to_json("lines").alias("line_items_json"))
 
 

@@ -16,7 +16,7 @@ from tillworks.operators.enrichment import Enricher, constant_response
 from tillworks.schemas import TIER_FIELDS
 from tillworks.session import run_together, work_folder
 from tillworks.sources import broker, folders
-from tillworks.sources.dataset import read_feed, read_table, upload_folder
+from tillworks.sources.dataset import read_sales_feed, read_table, upload_folder
 from tillworks.sources.storage import journal, journal_names
 from tillworks.sources.tables import Table, check_name
 from tillworks.sources.warehouse import Warehouse
@@ -141,7 +141,7 @@ def batch_ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.tier_history.append(read_table(spark, data_dir, "tier_archive")),
         lambda: warehouse.dead_letters.append(read_table(spark, data_dir, "deadletter_archive")),
     )
-    ingest_batch(read_feed(spark, data_dir), warehouse, REPLAY_OPTIONS)
+    ingest_batch(read_sales_feed(spark, data_dir), warehouse, REPLAY_OPTIONS)
     prices = F.array_join("line_items.regular_sales_unit_price", "|").alias("line_prices")
     return history.event_summaries(warehouse.event_history.read(), prices)
 
@@ -160,7 +160,7 @@ def two_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     kiosk_feed = broker.envelopes(read_table(spark, data_dir, "broker_records"))
     run_together(
         spark,
-        lambda: ingest_batch(read_feed(spark, data_dir), till, REPLAY_OPTIONS),
+        lambda: ingest_batch(read_sales_feed(spark, data_dir), till, REPLAY_OPTIONS),
         lambda: ingest_batch(kiosk_feed, kiosk, REPLAY_OPTIONS),
     )
     return row_census(till, kiosk)
@@ -168,7 +168,7 @@ def two_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_weekly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed week by week, rerun the latest week, and account for each week's deliveries."""
-    feed = read_feed(spark, data_dir)
+    feed = read_table(spark, data_dir, "pos_messages")
     week = times.week_start(times.utc_date("publish_time"))
     deliveries = feed.groupBy(week.alias("week_start")).agg(F.count("*").alias("deliveries"))
     schedule = sorted(row.week_start for row in deliveries.collect())
@@ -176,7 +176,8 @@ def incremental_weekly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for monday in schedule + schedule[-1:]:
         # A plain range on the column, so that Parquet skips the other weeks unread.
         begins, published = datetime.combine(monday, time(), UTC), F.col("publish_time")
-        due = feed.where((published >= begins) & (published < begins + timedelta(weeks=1)))
+        in_week = (published >= begins) & (published < begins + timedelta(weeks=1))
+        due = read_sales_feed(spark, data_dir, in_week)
         ingest_increment(due, warehouse, str(monday), REPLAY_OPTIONS)
 
     def stored(table: Table, **counts: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from tillworks.operators.ordered import join_as_of
 from tillworks.operators.parsing import sales
 from tillworks.schemas import LOYALTY_FIELDS
 from tillworks.session import work_folder
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_sales_feed, read_table
 from tillworks.sources.tables import Table
 
 _STANDING = ("party_id", "loyalty_member_status", "loyalty_member_current_tier")
@@ -138,7 +138,7 @@ def _enriched_sales(
     spark: SparkSession, data_dir: str, enrich: enrichment.Enricher, *outcome: str
 ) -> DataFrame:
     event_time = enrichment.loyalty_event_time(times.processing_time(times.REPLAY_CLOCK))
-    requests = sales(read_feed(spark, data_dir)).select(*enrichment.REQUEST_FIELDS)
+    requests = sales(read_sales_feed(spark, data_dir)).select(*enrichment.REQUEST_FIELDS)
     return enrich(requests).select(
         "message_id",
         "barcode",
@@ -180,7 +180,7 @@ def loyalty_service_enrichment(
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with the loyalty standing that held when it was published."""
     return standing_as_of(
-        sales(read_feed(spark, data_dir)),
+        sales(read_sales_feed(spark, data_dir)),
         read_table(spark, data_dir, "loyalty_responses"),
         read_table(spark, data_dir, "loyalty_updates"),
     )
@@ -200,10 +200,10 @@ def loyalty_response_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's revenue and discounts per loyalty tier and status."""
     responses = read_table(spark, data_dir, "loyalty_responses")
-    return tier_spend(sales(read_feed(spark, data_dir)), responses)
+    return tier_spend(sales(read_sales_feed(spark, data_dir)), responses)
 
 
 def unmatched_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's member keys that enrichment cannot find, and whom a mistyped one means."""
     responses = read_table(spark, data_dir, "loyalty_responses")
-    return unknown_members(sales(read_feed(spark, data_dir)), responses)
+    return unknown_members(sales(read_sales_feed(spark, data_dir)), responses)

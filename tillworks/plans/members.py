@@ -10,7 +10,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import sales
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.session import materialize
-from tillworks.sources.dataset import read_feed
+from tillworks.sources.dataset import read_sales_feed
 
 # The card that cashiers swipe for customers who have none.
 HOUSE_CARD = "M000000000"
@@ -86,9 +86,9 @@ def households(messages: DataFrame, house_card: str = HOUSE_CARD) -> DataFrame:
 
 def member_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend scores of the feed's members, for campaign selection."""
-    return rfm_scores(sales(read_feed(spark, data_dir)))
+    return rfm_scores(sales(read_sales_feed(spark, data_dir)))
 
 
 def member_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's members grouped into households by the payment cards they share."""
-    return households(read_feed(spark, data_dir))
+    return households(read_sales_feed(spark, data_dir))

@@ -22,7 +22,7 @@ from tillworks.operators.quantiles import exact_quantiles
 from tillworks.schemas import RECEIPT_FIELDS, SALE_FIELDS
 from tillworks.session import materialize
 from tillworks.sources import broker
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_feed, read_sales_feed, read_table
 from tillworks.sources.folders import is_document_file
 
 
@@ -262,7 +262,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required fields that cause rejections, per till firmware."""
-    return missing_fields(read_feed(spark, data_dir))
+    return missing_fields(read_sales_feed(spark, data_dir))
 
 
 def id_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,26 +277,26 @@ def broker_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def till_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that a till numbered but that never became a sale."""
-    return sequence_gaps(read_feed(spark, data_dir))
+    return sequence_gaps(read_sales_feed(spark, data_dir))
 
 
 def repeated_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the feed loads twice because a resend lacks its id, per store."""
-    return repeated_sales(read_feed(spark, data_dir))
+    return repeated_sales(read_sales_feed(spark, data_dir))
 
 
 def files_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded document checked against the event archive and the feed."""
     return reconcile_uploads(
         read_table(spark, data_dir, "order_files"),
-        read_feed(spark, data_dir),
+        read_sales_feed(spark, data_dir),
         read_table(spark, data_dir, "event_archive"),
     )
 
 
 def receipt_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two receipts of a sale disagree."""
-    return receipt_conflicts(read_feed(spark, data_dir))
+    return receipt_conflicts(read_sales_feed(spark, data_dir))
 
 
 def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_lag_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each store's sales take to be published, exposing offline tills and fast clocks."""
-    return publish_lags(read_feed(spark, data_dir))
+    return publish_lags(read_sales_feed(spark, data_dir))
 
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:

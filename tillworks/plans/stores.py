@@ -11,7 +11,7 @@ from tillworks.functions.values import TOTAL, calendar_date, non_empty, number,
 from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import sales
 from tillworks.schemas import SALE_FIELDS
-from tillworks.sources.dataset import read_feed, read_table
+from tillworks.sources.dataset import read_sales_feed, read_table
 
 
 def dated(events: DataFrame) -> DataFrame:
@@ -180,7 +180,8 @@ def void_rates(messages: DataFrame) -> DataFrame:
 def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales report per store, over the event archive and the feed together."""
     archived = read_table(spark, data_dir, "event_archive").select(*SALE_FIELDS)
-    return daily_sales(archived.unionByName(sales(read_feed(spark, data_dir)).select(*SALE_FIELDS)))
+    fresh = sales(read_sales_feed(spark, data_dir)).select(*SALE_FIELDS)
+    return daily_sales(archived.unionByName(fresh))
 
 
 def region_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +203,9 @@ def store_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sales by local weekday and hour, for staffing."""
     stores = read_table(spark, data_dir, "store_directory")
-    return hourly_traffic(read_feed(spark, data_dir), stores)
+    return hourly_traffic(read_sales_feed(spark, data_dir), stores)
 
 
 def operator_void_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cashier's voids and cancellations in the feed, compared with their colleagues'."""
-    return void_rates(read_feed(spark, data_dir))
+    return void_rates(read_sales_feed(spark, data_dir))

@@ -1,9 +1,10 @@
 """The named input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillworks import schemas
-from tillworks.session import work_folder
+from tillworks.operators.dedup import without_storms
+from tillworks.session import rows_per_task, work_folder
 from tillworks.sources.folders import write_files
 from tillworks.sources.storage import Location
 
@@ -21,6 +22,7 @@ TABLE_SCHEMAS = {
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_PER_RESEND = 50
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,14 +40,35 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """The till feed, laid out for jobs that parse its documents.
+    """Every delivery of the till feed, laid out for jobs that parse its documents."""
+    feed = (stream_table if streaming else read_table)(spark, data_dir, "pos_messages")
+    return _spread_if_small(feed, _feed_bytes(spark, data_dir))
+
+
+def read_sales_feed(spark: SparkSession, data_dir: str, part: Column | None = None) -> DataFrame:
+    """The till feed, or a ``part`` of it, for jobs that use only each dedup key's first message.
+
+    A large feed comes without its storms of resends, so that they aren't parsed in vain.
+    """
+    feed, size = read_table(spark, data_dir, "pos_messages"), _feed_bytes(spark, data_dir)
+    if part is not None:
+        feed = feed.where(part)
+    if size > rows_per_task(spark) * _BYTES_PER_RESEND:
+        feed = without_storms(feed)
+    return _spread_if_small(feed, size)
+
+
+def _feed_bytes(spark: SparkSession, data_dir: str) -> int:
+    return Location(spark, table_path(data_dir, "pos_messages")).size()
+
+
+def _spread_if_small(feed: DataFrame, size: int) -> DataFrame:
+    """Deal a small feed to all cores; a larger one is never shuffled.
 
     Documents compress some fifteen-fold, so a feed that Spark reads in one or two tasks can still
-    keep every core busy parsing. Such a feed is spread out first; a larger one is never shuffled.
+    keep every core busy parsing.
     """
-    feed = (stream_table if streaming else read_table)(spark, data_dir, "pos_messages")
-    size = Location(spark, table_path(data_dir, "pos_messages")).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    tasks = min(feed.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     splits = size // _SMALLEST_SPLIT_BYTES + 1
     return feed.repartition(tasks) if tasks > 2 * splits else feed
 
