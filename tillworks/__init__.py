@@ -1,3 +1,10 @@
 """Point-of-sale ingest and retail analytics on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The Python that a task runs travels with it, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,8 +24,8 @@ _BATCHES_PER_CHUNK = 100
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """Label each ``node`` with a ``component``, which is one of the component's nodes.
 
-    ``edges`` has the non-null string columns ``a`` and ``b``. An edge from a node to itself makes
-    a node without neighbours known.
+    ``edges`` has the non-null columns ``a`` and ``b``, of one type. An edge from a node to itself
+    makes a node without neighbours known.
     """
     # A node lies in at most one cluster per chunk, which bounds the set.
     memberships = materialize(
@@ -56,12 +56,7 @@ def local_clusters(edges: DataFrame, seed: int) -> DataFrame:
         # Random priorities, since a chain of ascending names would lose only one node per level.
         priority = np.random.default_rng(seed).permutation(len(ends.dictionary))
         left, right = np.split(priority[ends.indices.to_numpy()], 2)
-        root = np.arange(len(priority))
-        while (root[left] != root[right]).any():
-            low, high = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
+        root = merge_roots(np.arange(len(priority)), left, right)
         clusters = ends.dictionary.take(np.argsort(priority)[root[priority]])
         return pa.record_batch([ends.dictionary, clusters], names=["node", "cluster"])
 
@@ -69,5 +64,16 @@ def local_clusters(edges: DataFrame, seed: int) -> DataFrame:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             yield collapse(chunk)
 
+    kind = edges.schema["a"].dataType.simpleString()
     in_order = edges.sortWithinPartitions("a", "b")
-    return in_order.mapInArrow(collapse_chunks, "node string, cluster string")
+    return in_order.mapInArrow(collapse_chunks, f"node {kind}, cluster {kind}")
+
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which ``root`` gives the lowest node of each node's tree."""
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

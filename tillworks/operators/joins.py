@@ -5,22 +5,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillworks.session import materialize, rows_per_task
 
 # Only so many of the busiest keys are split, so any other holds under 1/10,000 of the rows.
 MAX_SPLIT_KEYS = 10_000
+_FIELD_BYTES = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table``, measured row by row, is within the session's broadcast threshold."""
+    """Whether ``table`` is within the session's broadcast threshold, by measurement.
+
+    A large table is read only until it has shown more rows than could possibly fit.
+    """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     limit = int(amount) * 1024 ** "bkmgtp".index(unit or "b")
-    if limit < 0:
+    fixed_bytes = _FIELD_BYTES * (len(table.columns) + 1)
+    if limit < 0 or table.select(F.lit(0)).offset(limit // fixed_bytes).take(1):
         return False
-    size = table.select(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
-    return (size or 0) <= limit
+    sizes = [_variable_bytes(table[field.name], field.dataType) for field in table.schema]
+    return (table.select(F.sum(sum(sizes, F.lit(fixed_bytes)))).first()[0] or 0) <= limit
+
+
+def _variable_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in a row besides its fixed field."""
+    if isinstance(kind, ArrayType | MapType | StructType):
+        value = value.cast("string")
+    elif not isinstance(kind, StringType | BinaryType):
+        return F.lit(0)
+    return F.coalesce(F.octet_length(value), F.lit(0))
 
 
 def lookup(
