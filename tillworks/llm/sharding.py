@@ -11,7 +11,7 @@ splits into ``2s`` and ``2s + 1``.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.text import whole_text
@@ -20,6 +20,7 @@ from tillworks.session import write_out
 
 HASH_BITS = 62
 _BITS_PER_PASS = 8
+_DIRECTORY = "_directory/slots"
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,16 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
     placed = directory.assign(docs)
     in_order = placed.repartition("shard").sortWithinPartitions("shard", _address())
     in_order.write.partitionBy("shard").parquet(folder, compression="zstd")
-    directory.slots.write.parquet(f"{folder}/_directory/slots")
+    directory.slots.write.parquet(f"{folder}/{_DIRECTORY}")
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def read_directory(spark: SparkSession, folder: str) -> ShardDirectory:
+    """The directory of the shards that ``write_shards`` has put in ``folder``."""
+    slots = spark.read.parquet(f"{folder}/{_DIRECTORY}")
+    return ShardDirectory(slots, slots.first().slot.bit_length() - 1)
+
+
 def depth_of(shard: Column) -> Column:
     """How many hash bits a shard's documents have in common."""
     return F.length(F.bin(shard)) - 1
