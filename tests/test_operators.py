@@ -15,6 +15,7 @@ from tillworks.operators.dedup import without_storms
 from tillworks.operators.horizon import horizon_verdicts
 from tillworks.operators.itemsets import frequent_sets, weighted_baskets
 from tillworks.operators.joins import fits_broadcast, salted_join
+from tillworks.operators.json_paths import path_profile
 from tillworks.operators.ordered import Timeline, join_as_of, missing_ranges
 from tillworks.operators.quantiles import exact_quantiles
 
@@ -222,3 +223,21 @@ def test_horizon_agrees_with_a_sequential_filter(spark, dice, longest_walk):
     with settings(spark, {ROWS_PER_TASK: longest_walk}):
         found = horizon_verdicts(frame(spark, rows + rows[::3]), 600)
     assert rows_of(found) == sorted(expected)
+
+
+def test_a_long_chain_of_passes_is_walked_in_linear_time(spark):
+    messages = spark.range(240_000).select(
+        F.col("id").cast("string").alias("message_id"),
+        F.timestamp_seconds(F.col("id") * 601).alias("publish_time"),
+        F.create_map(F.lit("id"), F.lit("one")).alias("attributes"),
+    )
+    with settings(spark, {ROWS_PER_TASK: 250_000}):
+        verdicts = horizon_verdicts(messages)
+        assert verdicts.where("passed AND pass_number = int(message_id) + 1").count() == 240_000
+
+
+def test_a_document_too_deep_to_profile_is_reported(spark):
+    rows = [(str(depth), at(0), "[" * depth + "]" * depth) for depth in (2, 200_000)]
+    profile = path_profile(spark.createDataFrame(rows * 2, "id string, seen timestamp, text string"))
+    found = rows_of(profile, "json_path", "json_type", "documents")
+    assert found == [("$", "array", 1), ("$", "too_deep", 1), ("$[]", "array", 1)]

@@ -5,6 +5,10 @@ verdict thus depends on all earlier ones. Ordinary keys are simply walked in ord
 very many messages the chain of passes is found by pointer doubling, on all executors.
 """
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,28 +41,36 @@ def horizon_verdicts(messages: DataFrame, horizon_seconds: int = 600) -> DataFra
 
 
 def _walk(rows: DataFrame, horizon: int) -> DataFrame:
-    """Decide keys of bounded size by folding over their messages in order."""
+    """Decide keys of bounded size by stepping through their messages in order."""
     message = F.struct(F.unix_micros("publish_time").alias("at"), "message_id")
     queues = rows.groupBy("dedup_key").agg(F.sort_array(F.collect_set(message)).alias("queue"))
     queue, starts = F.col("queue"), F.col("starts")
 
-    def admit(passed: Column, place: Column) -> Column:
-        forgotten = queue[place]["at"] - queue[F.element_at(passed, -1)]["at"] > horizon
-        return F.when(forgotten, F.array_append(passed, place)).otherwise(passed)
+    # A fold in SQL would copy its growing list of passes at every step, in quadratic time.
+    @F.arrow_udf("array<int>")
+    def places_of_passes(queues: pa.Array) -> pa.Array:
+        places = [list(_passes(times, horizon)) for times in queues.to_pylist()]
+        return pa.array(places, pa.list_(pa.int32()))
 
     def covered_by(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get(starts, index + 1), F.size(queue))
         return F.slice(queue, start + 1, end - start)["message_id"]
 
-    places = F.sequence(F.lit(0), F.size(queue) - 1)
     return (
-        queues.withColumn("starts", F.aggregate(places, F.array(F.lit(0)), admit))
+        queues.withColumn("starts", places_of_passes(queue["at"]))
         .select("dedup_key", F.posexplode(F.transform(starts, covered_by)).alias("index", "ids"))
         .withColumns({"kept_message_id": F.col("ids")[0], "pass_number": F.col("index") + 1})
         .select("dedup_key", "kept_message_id", "pass_number", F.explode("ids").alias("message_id"))
     )
 
 
+def _passes(times: list[int], horizon: int) -> Iterator[int]:
+    place = 0
+    while place < len(times):
+        yield place
+        place = bisect_right(times, times[place] + horizon, place)
+
+
 def _chase(rows: DataFrame, horizon: int) -> DataFrame:
     """Decide keys of any size. Each step doubles the number of passes that are known."""
     instants = rows.groupBy("dedup_key", "publish_time").agg(

@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,6 +25,7 @@ _JSON_TYPES = {
     float: "number",
     bool: "boolean",
     type(None): "null",
+    RecursionError: "too_deep",
 }
 _NAME = ("json_path", "json_type")
 _OUTLINE = pa.schema(
@@ -42,7 +44,8 @@ def path_profile(documents: DataFrame) -> DataFrame:
     """Per path and type: the documents that have it, its occurrences and when it was first seen.
 
     ``documents`` has an ``id`` that copies share, the time ``seen`` and the JSON ``text``. Text
-    that isn't JSON is skipped.
+    that isn't JSON is skipped. Text nested deeper than the parser can follow, some thousands of
+    levels, is reported under the path ``$`` with the type ``too_deep``.
     """
     return (
         first_per_key(_outlines(documents), ["id", *_NAME], ["id"])
@@ -70,7 +73,9 @@ def _outlines(documents: DataFrame) -> DataFrame:
     def count_paths(text: str) -> Counter:
         try:
             values = [("$", json.loads(text, parse_int=float, parse_constant=refuse))]
-        except (ValueError, RecursionError):
+        except RecursionError as refusal:
+            values = [("$", refusal)]
+        except ValueError:
             values = []
         for path, value in values:
             if type(value) is dict:
@@ -82,7 +87,8 @@ def _outlines(documents: DataFrame) -> DataFrame:
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, rows = {}, []
-            for document_id, seen, text in zip(*batch.to_pydict().values(), strict=True):
+            distinct = batch.take(pc.index_in(batch["id"].unique(), batch["id"]))
+            for document_id, seen, text in zip(*distinct.to_pydict().values(), strict=True):
                 counts = count_paths(text)
                 for path, kind in [place for place in counts if place not in digests]:
                     spelt = path.encode(errors="replace")

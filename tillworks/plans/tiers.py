@@ -28,8 +28,10 @@ def attributable(tier_rows: DataFrame) -> DataFrame:
     return tier_rows.where((F.col("party_id") != "") & F.col(_TIME).isNotNull())
 
 
-def _party_timeline() -> Timeline:
-    return Timeline.by_time(["party_id"], *_EVENT_ORDER)
+def _party_timeline(tier_rows: DataFrame) -> tuple[Timeline, DataFrame]:
+    """The distinct events and their order. One load stamps all its rows alike, so minutes crowd."""
+    events = attributable(tier_rows).distinct()
+    return Timeline.by_time(["party_id"], *_EVENT_ORDER).balanced(events)
 
 
 def _standings(events: DataFrame, period: Column) -> DataFrame:
@@ -72,8 +74,8 @@ def current_tiers(tier_rows: DataFrame) -> DataFrame:
 def tier_periods(tier_rows: DataFrame) -> DataFrame:
     """One row for each unbroken stay of a party in a tier, valid until the next stay begins."""
     opens = ~F.col("from_tier").eqNullSafe(F.col(_TIER))
-    events = attributable(tier_rows).distinct()
-    numbered = _party_timeline().with_run_number(events, "own_period", "from_tier", _TIER)
+    timeline, events = _party_timeline(tier_rows)
+    numbered = timeline.with_run_number(events, "own_period", "from_tier", _TIER)
     # The event that opens a period is also sent to the period before, to close it.
     own_period = F.col("own_period").cast("int")
     closed = (opens & (own_period > 1)).cast("int")
@@ -96,9 +98,9 @@ def transition_matrix(tier_rows: DataFrame) -> DataFrame:
     """Monthly moves between tiers, and how often the stated previous tier contradicts them."""
     contradicts = F.col("loyalty_member_previous_tier") != F.col("from_tier")
     leaving = F.sum("transitions").over(Window.partitionBy("month_start", "from_tier"))
+    timeline, events = _party_timeline(tier_rows)
     return (
-        _party_timeline()
-        .with_previous(attributable(tier_rows).distinct(), "from_tier", _TIER)
+        timeline.with_previous(events, "from_tier", _TIER)
         .where(F.col("from_tier").isNotNull())
         .groupBy(
             times.month_start(times.utc_date(_TIME)).alias("month_start"),
