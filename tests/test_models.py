@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+import warnings
 from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
@@ -69,6 +70,22 @@ def test_lapse_model_cannot_see_past_the_cutoff(spark, data_dir):
     assert with_future == without
 
 
+def test_lapse_model_learns_from_a_short_history_and_warns_of_none(spark):
+    visits = {f"regular {n}": range(-27, 0, 1 + n % 3) for n in range(10)}
+    visits |= {f"gone {n}": [-27 + n] for n in range(10)}
+    rows = [tier_row(party, day) for party in visits for day in visits[party]]
+
+    def chances(history):
+        found = lapse.lapse_probabilities(frame(spark, history, schemas.TIER_HISTORY), date(2024, 3, 4))
+        return dict(rows_of(found, "party_id", "lapse_probability"))
+
+    with warnings.catch_warnings(action="error", category=UserWarning):
+        learnt = chances(rows)
+    assert all((chance > 0.8) == party.startswith("gone") for party, chance in learnt.items())
+    with pytest.warns(UserWarning, match="no lapse model"):
+        assert chances([tier_row("new", -1)]) == {"new": 0.5}
+
+
 def test_lapse_window_includes_its_start_but_not_its_end(spark):
     visits = {"first day": [-1, 0], "last day": [-9, 27], "too late": [-3, 28]}
     visits |= {"new": [0], "": [-1]}

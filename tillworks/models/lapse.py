@@ -4,6 +4,7 @@ The model is a logistic regression that learns from the past of the cutoff: it l
 they stood on a few earlier dates, whose following weeks are already known by then.
 """
 
+import warnings
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,7 @@ from tillworks.sources.dataset import read_table
 
 # Floating-point sums vary in their last bits with the order in which tasks finish.
 _STABLE_DIGITS = 6
+_RECENT_DAYS = 56
 
 
 def lapse_probabilities(tier_rows: DataFrame, cutoff: date, window_days: int = 28) -> DataFrame:
@@ -25,11 +27,8 @@ def lapse_probabilities(tier_rows: DataFrame, cutoff: date, window_days: int = 2
 
     ``lapsed`` tells what really happened, for measuring the model; the model never sees it.
     """
-    lookbacks = [window_days, window_days * 3 // 2, window_days * 2]
-    snapshots = materialize(_snapshots(tier_rows, cutoff, [0, *lookbacks], window_days))
-    is_today = F.col("days_back") == 0
-    probability = _fit(snapshots.where(~is_today), window_days)
-    return snapshots.where(is_today).select(
+    probability = _fit(tier_rows, cutoff, window_days)
+    return _snapshots(tier_rows, cutoff, [0], window_days).select(
         "party_id", "days_idle", "lapsed", probability.alias("lapse_probability")
     )
 
@@ -50,18 +49,34 @@ def _snapshots(
             F.min(past_age).alias("days_idle"),
             F.max(past_age).alias("days_known"),
             F.count(past_age).alias("visits"),
-            F.count_if(past_age <= 2 * window_days).alias("recent_visits"),
+            F.count_if(past_age <= _RECENT_DAYS).alias("recent_visits"),
             (F.count_if(age.between(1 - window_days, 0)) == 0).alias("lapsed"),
         )
         .where(F.col("visits") > 0)
     )
 
 
-def _fit(examples: DataFrame, window_days: int) -> Column:
-    """The learned probability of lapsing, as an expression over a snapshot's columns."""
-    if examples.select("lapsed").distinct().count() < 2:
-        # Too little history to learn from: assume that visits go on at their rate so far.
-        return F.exp(-window_days * F.col("visits") / (F.col("days_known") + window_days))
+def _fit(tier_rows: DataFrame, cutoff: date, window_days: int) -> Column:
+    """The learned probability of lapsing, as an expression over a snapshot's columns.
+
+    Where the history is too short to show both outcomes over whole windows, the window is halved
+    until it does, and a lapse is taken for a run of such shorter ones. If not even single days
+    differ there is nothing to fit: this warns and gives everyone the observed, smoothed rate.
+    """
+    days = window_days
+    while True:
+        lookbacks = sorted({days, days * 3 // 2, days * 2})
+        examples = materialize(_snapshots(tier_rows, cutoff, lookbacks, days))
+        lapses, cases = examples.select(F.count_if("lapsed"), F.count("*")).first()
+        if 0 < lapses < cases:
+            return _regression(examples) ** (window_days / days)
+        if days == 1:
+            warnings.warn("the history shows only one outcome, so no lapse model can be fitted")
+            return F.lit((lapses + 1) / (cases + 2))
+        days //= 2
+
+
+def _regression(examples: DataFrame) -> Column:
     features = [F.log1p(name) for name in ("days_idle", "days_known", "visits", "recent_visits")]
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"),
