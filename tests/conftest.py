@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -40,3 +42,13 @@ def data_dir(request, data_root, tmp_path_factory):
     if request.param in built:
         return write_tables(tmp_path_factory.mktemp("tables"), **built[request.param]())
     return f"{data_root}/{request.param}"
+
+
+@pytest.fixture
+def own_catalog(spark):
+    """Takes the namespaces that a test publishes out of the shared session again."""
+    before = {namespace.name for namespace in spark.catalog.listDatabases()}
+    yield
+    spark.catalog.setCurrentDatabase("default")
+    for name in {namespace.name for namespace in spark.catalog.listDatabases()} - before:
+        spark.sql(f"DROP NAMESPACE {name} CASCADE")

@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.samples import RECEIPTS, changed, document, frame, message, payload, update
+from tests.samples import RECEIPTS, changed, document, event, frame, message, payload, update
 from tests.support import rows_of
 from tillworks import schemas
 from tillworks.cli import main
@@ -13,7 +13,7 @@ from tillworks.sources.warehouse import Warehouse
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, own_catalog):
     def run_command(line):
         line = line.replace("TABLES", "--warehouse @warehouse --prefix shop --namespace retail")
         main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
@@ -62,11 +62,24 @@ def test_a_watched_folder_is_loaded_and_its_small_loads_merged(run, tmp_path, ca
     for name in ("_a", "b", "c:d"):
         (tmp_path / "uploads" / f"{name}.json").write_bytes(payload(document(name)))
         events = run("watch --folder @uploads TABLES").event_history
-    small_loads = {f"{events.folder.path}/{load}" for load in events.loads()}
+    earlier = frame(events.spark, [event("earlier")], schemas.EVENT_HISTORY)
+    earlier.write.parquet(f"{events.folder.path}/load=by-another-run/load_day=2024-03-04")
+    assert len(events.loads()) > 3
     run("tidy TABLES")
-    assert rows_of(events.read(), "barcode") == [("_a",), ("b",), ("c:d",)]
+    assert rows_of(events.read(), "barcode") == [("_a",), ("b",), ("c:d",), ("earlier",)]
     assert len(events.loads()) == 1
-    assert len(small_loads) > 1 and small_loads <= set(capsys.readouterr().out.splitlines())
+    assert f"{events.folder.path}/_retired/load=by-another-run" in capsys.readouterr().out.split()
+
+
+def connect_in_vain():
+    raise LookupError
+
+
+def test_a_stream_calls_the_named_service(spark, run, tmp_path):
+    topics.publish(frame(spark, [message("a")]), f"{tmp_path}/topic")
+    run(f"stream --topic @topic TABLES --service {__name__}:connect_in_vain")
+    failed = spark.table("retail.shop_failed_calls")
+    assert rows_of(failed, "barcode", "service_error") == [("a", "LookupError")]
 
 
 def test_a_query_is_written_as_parquet(spark, run, tmp_path, data_root):

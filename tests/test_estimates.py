@@ -59,7 +59,7 @@ def test_basket_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, d
 
 @on_odd_and_sample_tables
 def test_heavy_articles_in_the_feed(spark, data_dir):
-    sold = sales(read_feed(spark, data_dir), skus=poslog.live_lines("sku")["sku"])
+    sold = sales(read_feed(spark, data_dir), detailed=True, skus=poslog.live_lines("sku")["sku"])
     lines = Counter(sku for row in sold.select("skus").collect() for sku in row.skus)
     del lines[None]
     found = {row.sku: row for row in approx_heavy_skus(spark, data_dir).collect()}

@@ -9,15 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import RECEIPTS, Inbox, changed, document, frame, message, payload, response
-from tests.support import rows_of
+from tests.support import ROWS_PER_TASK, rows_of, settings
 from tillworks import schemas
-from tillworks.operators.enrichment import member_lookup
+from tillworks.functions.envelope import dedup_key
+from tillworks.operators import history
+from tillworks.operators.enrichment import member_lookup, service_call
+from tillworks.operators.parsing import parse_messages
 from tillworks.plans import dead_letters
 from tillworks.plans.ingest import REPLAY_OPTIONS, ingest_batch, ingest_folder, ingest_increment
 from tillworks.plans.publishing import publish_folder
-from tillworks.sources import topics
+from tillworks.sources import broker, topics
+from tillworks.sources.dataset import read_table
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming.dedup import start_relay
+from tillworks.streaming import ingest as streaming_ingest
+from tillworks.streaming.dedup import start_relay, thinned
 from tillworks.streaming.ingest import start_folder_ingest, start_ingest
 
 LOADED_AT = datetime(2024, 6, 1, 12, 0, 0, 123000)
@@ -49,6 +54,18 @@ def barcodes(warehouse):
     return [row[0] for row in rows_of(warehouse.event_history.read(), "barcode")]
 
 
+def counted(warehouse):
+    return dict(warehouse.metrics.read().groupBy("metric").sum("total").collect())
+
+
+def wait_for(condition, *queries):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        for query in queries:
+            assert not query.awaitTermination(0.3)
+
+
 def test_each_message_gives_two_history_rows_or_one_dead_letter(spark, warehouse):
     unlabelled = (*message("none")[:3], None, b"")
     rows = [message("sale"), message("bad", b"a\xffb", z="1", a=None), unlabelled]
@@ -74,7 +91,7 @@ def test_both_histories_carry_the_same_load_time(spark, warehouse):
 def test_an_empty_backlog_still_creates_the_tables(spark, warehouse):
     ingest_batch(frame(spark, []), warehouse)
     for table in warehouse.tables:
-        assert spark.read.parquet(table.folder.path).drop("load").schema == table.schema
+        assert spark.read.parquet(table.folder.path).drop("load", "load_day").schema == table.schema
 
 
 def test_batches_append_unless_they_repeat_a_load_id(spark, warehouse):
@@ -144,9 +161,8 @@ def test_an_old_file_that_is_moved_into_a_watched_folder_is_loaded(warehouse, tm
 def test_stream_remembers_ids_across_restarts_and_drops_nothing_as_late(warehouse, inbox):
     start_ingest(inbox.send(message("a", id="1"), message("b")), warehouse).awaitTermination()
     later = [message("resend", id="1"), message("b"), message("old", second=-YEAR)]
-    query = start_ingest(inbox.send(*later, message("bad", b"")), warehouse)
-    query.awaitTermination()
-    assert query.lastProgress.observedMetrics["ingest"].asDict() == {"sales": 1, "dead_letters": 1}
+    start_ingest(inbox.send(*later, message("bad", b"")), warehouse).awaitTermination()
+    assert counted(warehouse) == {"loaded": 3, "lines_kept": 3, "lines_skipped": 3, "malformed_json": 1}
     start_ingest(inbox.stream, warehouse).awaitTermination()
     assert barcodes(warehouse) == ["a", "b", "old"] and sizes(warehouse) == [3, 3, 1]
 
@@ -191,30 +207,115 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, warehouse, i
     assert spark.conf.getAll == before
 
 
-def test_relay_forgets_a_key_after_the_horizon(spark, inbox, tmp_path):
-    def relay(*rows):
+def test_relay_forgets_a_key_after_the_horizon_even_on_a_quiet_stream(spark, inbox, tmp_path):
+    def relay(row, horizon):
         places = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-        start_relay(inbox.send(*rows), *places, horizon="1 second").awaitTermination()
-
-    relay(message("first", id="1"))
-    relay(message("soon", id="1"))
-    time.sleep(2)
-    relay(message("other"))
-    relay(message("another"))
-    relay(message("much later", id="1"))
+        start_relay(inbox.send(row), *places, horizon).awaitTermination()
+
+    relay(message("first", id="1"), "1 second")
+    relay(message("soon", id="1"), "10 minutes")
+    time.sleep(1)
+    relay(message("much later", id="1"), "1 second")
     passed = rows_of(topics.read_topic(spark, str(tmp_path / "out")), "message_id")
-    assert passed == [("another",), ("first",), ("much later",), ("other",)]
+    assert passed == [("first",), ("much later",)]
 
 
-def test_relay_thins_a_storm_before_the_shuffle_and_changes_no_message(spark, inbox, tmp_path):
+def test_relay_passes_one_copy_of_a_storm_and_changes_no_message(spark, inbox, tmp_path):
     storm = message("storm", b"\xff", id="1", note=None)
     topic = str(tmp_path / "out")
-    query = start_relay(inbox.send(*[storm] * 5000), topic, str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    start_relay(inbox.send(*[storm] * 5000), topic, str(tmp_path / "checkpoint")).awaitTermination()
     assert topics.read_topic(spark, topic).collect() == frame(spark, [storm]).collect()
 
 
+def test_a_storm_is_thinned_before_it_is_parsed(spark, warehouse, inbox, monkeypatch):
+    route, parsed = history.route, []
+
+    def counting(messages, *others):
+        parsed.append(messages.count())
+        return route(messages, *others)
+
+    monkeypatch.setattr(history, "route", counting)
+    rows = [*[message("storm", id="1")] * 500, message("calm")]
+    with settings(spark, {ROWS_PER_TASK: 10}):
+        start_ingest(inbox.send(*rows), warehouse).awaitTermination()
+    assert parsed == [2] and barcodes(warehouse) == ["calm", "storm"]
+    assert thinned(frame(spark, rows).coalesce(1), dedup_key()).count() == 2
+
+
+def test_a_running_watch_loads_any_name_beside_a_running_stream(warehouse, inbox, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    jobs = [
+        start_folder_ingest(str(folder), warehouse, every="500 milliseconds"),
+        start_ingest(inbox.send(message("topic")), warehouse, every="500 milliseconds"),
+    ]
+    try:
+        for name in ("_a", "10:30", "plain"):
+            (tmp_path / name).write_bytes(payload(document(name)))
+            (tmp_path / name).rename(folder / f"{name}.json")
+            wait_for(lambda: name in barcodes(warehouse), *jobs)
+        idle_from = jobs[0].lastProgress.batchId + 2
+        wait_for(lambda: jobs[0].lastProgress.batchId > idle_from, *jobs)
+        jobs[1].processAllAvailable()
+    finally:
+        for job in jobs:
+            job.stop()
+    start_folder_ingest(str(folder), warehouse).awaitTermination()
+    assert barcodes(warehouse) == ["10:30", "_a", "plain", "topic"] and sizes(warehouse) == [4, 4, 0]
+
+
+def test_a_long_stream_keeps_its_loads_few(spark, warehouse, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming_ingest, "MANY_LOADS", 4)
+    for name in "abcdef":
+        inbox.send(message(name))
+    one_by_one = topics.stream_topic(spark, str(tmp_path / "inbox"), max_batch_bytes=1)
+    query = start_ingest(one_by_one, warehouse)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 5 and barcodes(warehouse) == list("abcdef")
+    assert max(len(table.loads()) for table in warehouse.all_tables) < 4
+
+
+def test_failed_calls_and_rejections_are_kept_and_nobody_is_asked_twice(
+    spark, warehouse, inbox, tmp_path
+):
+    gold, call_log = response("Gold"), tmp_path / "calls"
+
+    def answer(request):
+        with call_log.open("a") as log:
+            log.write(f"{request['barcode']}\n")
+        if request["barcode"] == "down":
+            raise TimeoutError
+        return gold
+
+    options = replace(REPLAY_OPTIONS, enrich=service_call(lambda: answer, first_wait_seconds=0))
+    rows = [message("up"), message("down", member="M"), message("bad", {}, store=None)]
+    start_ingest(inbox.send(*rows), warehouse, options).awaitTermination()
+    for _ in range(2):
+        ingest_batch(frame(spark, [message("batch")]), warehouse, options, "monday")
+    assert sorted(call_log.read_text().split()) == ["batch", "down", "down", "down", "up"]
+    assert rows_of(warehouse.tier_history.read(), "party_id") == [("",), ("7",), ("7",)]
+    failed = rows_of(warehouse.failed_calls.read(), "message_id", "member_key", "service_error")
+    assert failed == [("down", "M", "TimeoutError")] and counted(warehouse)["call_failed"] == 1
+    assert rows_of(warehouse.rejections.read()) == [("bad", "", "missing_transaction", LOADED_AT)]
+
+
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.01"], indirect=True)
+def test_a_backlog_is_taken_in_bounded_batches_and_in_log_order(spark, data_dir):
+    log = streaming_ingest.stream_broker_catchup(spark, data_dir).toPandas()
+    records = read_table(spark, data_dir, "broker_records")
+    parsed = parse_messages(broker.envelopes(records.distinct()))
+    expected = parsed.select(*broker.place_of(), "dedup_key", "reject_reason", "barcode").toPandas()
+    both = log.merge(expected, on=[*broker.PLACE, "dedup_key"]).sort_values(list(broker.PLACE))
+    assert len(both) == len(log) == len(expected)
+    batches = both.batch_no.value_counts()
+    assert sorted(batches.index) == list(range(1, len(batches) + 1))
+    assert batches.max() <= -(-records.count() // 4) and both.batch_no.is_monotonic_increasing
+    passed = both[both.outcome != "duplicate"].set_index("dedup_key").sort_index()
+    assert passed.batch_no.equals(both.groupby("dedup_key").batch_no.min())
+    assert ((passed.outcome == "loaded") == passed.reject_reason.isna()).all()
+    assert both.barcode_x.equals(both.barcode_y.where(both.outcome == "loaded", None))
+
+
 def test_replay_loads_what_now_passes_and_keeps_the_rest_unchanged(spark, warehouse):
     receipts = document()["Transaction"]["stmt:TransactionExtension"]["stmt:Receipt"]
     one_receipt = payload(changed(RECEIPTS, receipts[1:]))

@@ -117,7 +117,7 @@ def test_a_crash_after_logging_loses_nothing_even_if_the_log_is_merged(
     def crash(*_):
         raise ConnectionError
 
-    monkeypatch.setattr(Table, "merge_small_loads", lambda table, _, change: table.rewrite(change))
+    monkeypatch.setattr(Table, "merge_small_loads", lambda table, *_: table.rewrite(lambda x: x))
     answered, changes = AnsweredSales(spark, tmp_path / "a"), TierChanges(spark, tmp_path / "c")
     inbox.send(sale("a", 0, member="M"))
     answers.send(update(1, "M", 5, "Silver"), update(2, "M", 9))
@@ -131,6 +131,25 @@ def test_a_crash_after_logging_loses_nothing_even_if_the_log_is_merged(
         assert rows_of(after(live, *streams), "update_id") == [(expected,)]
 
 
+def test_a_small_batch_reads_only_the_history_it_touches(spark, inbox, answers, tmp_path):
+    answered, changes = AnsweredSales(spark, tmp_path / "a"), TierChanges(spark, tmp_path / "c")
+    after(answered, inbox.stream, answers.send(update(1, "elsewhere", 50 * DAY)))
+    after(changes, answers.stream)
+    untouched = {file: file.read_bytes() for file in tmp_path.glob("[ac]/**/bucket=*/*.parquet")}
+    assert len(untouched) == 3
+    for file in untouched:
+        # Spoilt on purpose, so that reading the file would fail the stream.
+        file.write_bytes(b"not parquet")
+    inbox.send(sale("old", 0, member="M"), sale("new", 99 * DAY, member="M"))
+    answers.send(update(2, "M", 5, "Silver"), update(3, "M", 99 * DAY + 601))
+    answered.start(inbox.stream, answers.stream).awaitTermination()
+    changes.start(answers.stream).awaitTermination()
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert rows_of(answered.read(), "barcode", "update_id") == [("new", None), ("old", 2)]
+    assert rows_of(changes.read(), "update_id") == [(3,)]
+
+
 def test_a_late_answer_alters_or_withdraws_the_change_after_it(spark, answers, tmp_path):
     changes = TierChanges(spark, tmp_path / "changes")
 

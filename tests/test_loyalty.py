@@ -1,11 +1,12 @@
 """Loyalty responses: parsing, lookup, service calls and upserts. All members are made up."""
 
+import re
 from itertools import permutations
 
 import pytest
 
 from tests.samples import ABSENT, frame, message, response, update
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from tillworks import schemas
 from tillworks.operators import enrichment
 from tillworks.operators.parsing import sales
@@ -47,6 +48,27 @@ def test_a_repeated_member_is_refused(spark):
         enrichment.member_lookup(responses(spark, [("M1", None), ("M1", None), ("M2", None)]))
 
 
+def test_an_unchanged_response_table_is_parsed_once(spark, tmp_path, monkeypatch):
+    parse, parses = enrichment.parse_responses, []
+    monkeypatch.setattr(enrichment, "parse_responses", lambda rows: parses.append(1) or parse(rows))
+    table = loyalty.ResponseTable(spark, tmp_path / "responses")
+    table.merge(responses(spark, [("M", response("Bronze"))]))
+    enrich, batch = table.lookup(), spark.createDataFrame([("M",)], "member_key string")
+    assert [enrich(batch).first()[TIER] for _ in range(3)] == ["Bronze"] * 3 and len(parses) == 1
+    table.merge(frame(spark, [update(1, "M", 0)], schemas.LOYALTY_UPDATE))
+    assert enrich(batch).first()[TIER] == "Gold" and len(parses) == 2
+
+
+def test_a_large_response_table_is_neither_parsed_nor_shuffled_for_a_small_batch(spark, capsys):
+    table = responses(spark, [(f"M{n}", response(party=str(n))) for n in range(2000)])
+    batch = spark.createDataFrame([("M7",), ("M7",), ("stranger",), (None,)], "member_key string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        enriched = enrichment.member_lookup(table)(batch)
+        enriched.explain()
+    assert not re.search("json|hashpartitioning", capsys.readouterr().out)
+    assert rows_of(enriched, "party_id") == [("",), ("",), ("7",), ("7",)]
+
+
 def test_failed_calls_cost_the_loyalty_fields_but_never_the_sale(spark, tmp_path):
     gold, call_log = response("Gold"), tmp_path / "calls"
 
@@ -85,7 +107,8 @@ def test_an_unreachable_service_loses_no_sale(spark):
     ]
 
 
-def test_retries_stop_during_an_outage(spark, tmp_path):
+@pytest.mark.parametrize("breaker, calls", [({}, 3 * 20), ({"outage_after": 6}, 2 * 3 + 18)])
+def test_retries_stop_during_an_outage_only_if_asked_to(spark, tmp_path, breaker, calls):
     call_log = tmp_path / "calls"
 
     def refuse(_):
@@ -94,15 +117,20 @@ def test_retries_stop_during_an_outage(spark, tmp_path):
         raise ConnectionRefusedError
 
     sold = sales(frame(spark, [message(f"{n}") for n in range(20)])).coalesce(1)
-    enrich = enrichment.service_call(lambda: refuse, 3, 0, calls_per_task=1, outage_after=6)
+    enrich = enrichment.service_call(lambda: refuse, 3, 0, calls_per_task=1, **breaker)
     assert rows_of(enrich(sold), "service_error") == [("ConnectionRefusedError",)] * 20
-    assert len(call_log.read_text()) == 2 * 3 + 18
+    assert len(call_log.read_text()) == calls
 
 
 @pytest.mark.parametrize("data_dir", ["awkward", "sf0.001"], indirect=True)
-def test_the_placeholder_service_answers_for_members_only(spark, data_dir):
+def test_a_callers_service_may_answer_for_members_only(spark, data_dir):
+    def members_only(request, text=enrichment.PLACEHOLDER_RESPONSE):
+        if request["member_key"] is None:
+            raise LookupError
+        return text
+
     constant = loyalty.enrich_constant(spark, data_dir)
-    called = loyalty.loyalty_service_enrichment(spark, data_dir)
+    called = loyalty.loyalty_service_enrichment(spark, data_dir, members_only)
     assert called.count() == constant.count()
     answered = called.where("service_error IS NULL").drop("service_error")
     assert rows_of(answered) == rows_of(constant.where("member_key IS NOT NULL"))

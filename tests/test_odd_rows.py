@@ -17,4 +17,5 @@ def test_query(spark, data_dir, name):
     else:
         optional = {"member_key", "service_error", "loyalty_event_time", "top_signal"}
         optional |= {"employee_id", "amount", "discount_percent"}
+        optional |= {"barcode"} if name == "stream_broker_catchup" else set()
         assert not any(None in row for row in result.drop(*optional).collect())

@@ -85,7 +85,7 @@ VERDICTS = {
 
 
 def parsed(spark, content, **extras):
-    return parse_messages(frame(spark, [message("m", content)]), **extras).first()
+    return parse_messages(frame(spark, [message("m", content)]), detailed=True, **extras).first()
 
 
 @pytest.mark.parametrize("reason", VERDICTS)
@@ -102,14 +102,26 @@ def test_fields_come_from_the_second_receipt_and_the_price_paid(spark):
     assert row.lines == [("0", "Stock", "12.00", "9.50", "28.50", "3.00")]
 
 
-def test_a_repeated_key_reads_as_its_last_value_unless_a_shape_is_odd_too(spark):
-    def repeat_barcode(content):
-        return payload(content).replace(b'"BARCODE": "B1"', b'"BARCODE": "B1", "BARCODE": "B2"')
+@pytest.mark.parametrize(
+    "path, oddity",
+    [
+        ("Transaction/Unknown", "plain"),
+        (f"{RECEIPTS}/0/receipt/request/TENDER", []),
+        (f"{RECEIPTS}/0", 5),
+        (f"{LINES}/1/Sale", "text"),
+    ],
+)
+def test_an_odd_shape_elsewhere_changes_no_value_and_no_verdict(spark, path, oddity):
+    content = changed(path, oddity, document(lines=[sale_line(quantity=10**45), {}]))
+    repeated = b'"x": 1, "x": 2, "BARCODE": "B1", "BARCODE": %d' % (10**40 + 1)
+    row = parsed(spark, payload(content).replace(b'"BARCODE": "B1"', repeated), n=poslog.sale_lines())
+    assert (row.reject_reason, row.barcode) == (None, str(10**40 + 1))
+    assert [line.quantity for line in row.n] == [str(10**45)]
+
 
-    regular = parsed(spark, repeat_barcode(document()))
-    assert (regular.reject_reason, regular.barcode) == (None, "B2")
-    odd = parsed(spark, repeat_barcode(document(lines=[{"Sale": "text"}])))
-    assert odd.reject_reason == "malformed_json"
+def test_a_document_beyond_the_parsers_limits_is_quarantined(spark):
+    for extra in (b'"x":' + b"[" * 1100 + b"]" * 1100, b'"' + b"k" * 60_000 + b'":1'):
+        assert parsed(spark, b"{" + extra + b"," + GOOD[1:]).reject_reason == "malformed_json"
 
 
 @pytest.mark.parametrize(

@@ -35,10 +35,17 @@ def shuffled_columns(plan):
 def test_routing_parses_once_in_the_jvm_and_shuffles_nothing(feed, plan_of):
     routed = history.route(feed).where(is_valid() & (F.col("barcode") != ""))
     plan = plan_of(constant_response()(routed))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(") == plan_of(history.route(feed)).count("from_json(")
+    assert len([step for step in plan.split("\n\n") if "from_json(" in step]) == 1
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_lines_are_parsed_only_as_far_as_a_job_needs_them(feed, plan_of):
+    jobs = sales(feed), history.route(feed), sales(feed, detailed=True)
+    parsed = [[key in plan_of(job) for key in ("UnitListPrice", "ItemID")] for job in jobs]
+    assert parsed == [[False, False], [True, False], [True, True]]
+
+
 def test_duplicates_are_cut_before_the_only_shuffle(feed, plan_of):
     plan = plan_of(survivors(history.route(feed)))
     assert len(shuffled_columns(plan)) == 1 and "row_number(), 1, Partial" in plan

@@ -8,12 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.samples import at, frame, message, naive
+from tests.samples import at, event, frame, message, naive
 from tests.support import rows_of
 from tillworks import schemas
 from tillworks.session import run_together, shared_folder, work_folder
 from tillworks.sources import broker, folders, topics
-from tillworks.sources.storage import Location, journal
+from tillworks.sources.storage import Location, is_finished, journal
 from tillworks.sources.tables import KeyedTable, Table
 from tillworks.sources.warehouse import Warehouse
 
@@ -62,7 +62,61 @@ def test_a_rewrite_keeps_loads_that_arrive_meanwhile_and_deletes_nothing(spark,
     table.rewrite(change)
     table.append(spark.range(2), "first")
     assert ids(table) == [7, 100, 101]
-    assert table.retired_loads() == [first] and table.read([first]).count() == 2
+    (retired,) = table.retired_loads()
+    assert retired.endswith(first) and spark.read.parquet(retired).count() == 2
+
+
+def test_a_load_id_is_recognised_after_its_folder_is_gone(spark, table):
+    for load_id in "abc":
+        table.append(spark.range(1), load_id)
+    table.merge_small_loads(at_least=2)
+    table.append(spark.range(9).where(F.assert_true(F.col("id") < 0).isNull()), "a")
+    assert ids(table) == [0, 0, 0] and table.retired_loads() == []
+
+
+def test_only_loads_of_the_same_run_are_ever_removed(spark, table):
+    for name in "abc":
+        spark.range(1).write.parquet(f"{table.folder.path}/load={name}")
+    table.merge_small_loads(at_least=2)
+    assert spark.read.parquet(*table.retired_loads(), recursiveFileLookup=True).count() == 3
+
+
+def test_jobs_that_merge_at_the_same_time_give_way(spark, table):
+    for number in range(6):
+        table.append(spark.range(number, number + 1))
+
+    def overtaken(rows):
+        table.merge_small_loads(at_least=2)
+        return rows
+
+    table.merge_small_loads(2, overtaken)
+    assert ids(table) == list(range(6)) and len(table.loads()) == 1
+
+
+@pytest.mark.usefixtures("own_catalog")
+def test_outside_readers_see_only_live_rows_and_skip_other_days(spark, tmp_path):
+    root = tmp_path / "it's a lake"
+    Warehouse(spark, root, "shop-1", "listed").publish()
+    events = Warehouse(spark, root, "shop-1", "listed").event_history
+    rows = frame(spark, [event("monday"), event("tuesday", loaded=86_400)], schemas.EVENT_HISTORY)
+    steps = [
+        (lambda: events.append(rows, "first"), 2),
+        (lambda: events.append(rows), 4),
+        (lambda: events.rewrite(lambda stored: stored.distinct()), 2),
+        (lambda: events.append(rows, "first"), 2),
+        (lambda: [events.append(rows) for _ in range(2)], 6),
+        (lambda: events.merge_small_loads(at_least=2), 6),
+    ]
+    for step, count in steps:
+        step()
+        listed = spark.table("listed.shop_1_loyalty_event_history")
+        assert listed.count() == spark.read.parquet(events.folder.path).count() == count
+    (monday,) = root.glob("listed/*event_history/load=*/load_day=2024-03-04")
+    for unwanted in monday.glob("*.parquet"):
+        unwanted.write_bytes(b"not parquet")
+    assert rows_of(listed.where("load_day = '2024-03-05'"), "barcode") == [("tuesday",)] * 3
+    with pytest.raises(ValueError, match="another table"):
+        Warehouse(spark, tmp_path / "elsewhere", "shop-1", "listed").publish()
 
 
 def test_the_slower_of_two_rewrites_fails(spark, table):
@@ -132,6 +186,15 @@ def test_a_retry_gets_the_journal_of_the_first_attempt(spark, tmp_path):
             raise ConnectionError
     with journal(spark.range(9), folder, "load") as stored:
         assert stored.count() == 2
+    assert folder.names() == []
+
+
+def test_another_runs_journal_is_used_and_marked_but_not_removed(spark, tmp_path):
+    left_behind = Location(spark, tmp_path / "load@earlier")
+    spark.range(2).write.parquet(left_behind.path)
+    with journal(spark.range(9), Location(spark, tmp_path), "load") as stored:
+        assert stored.count() == 2 and not is_finished(left_behind)
+    assert is_finished(left_behind)
 
 
 def test_new_tables_carry_their_schema_for_any_reader(spark, tmp_path):
@@ -143,7 +206,8 @@ def test_new_tables_carry_their_schema_for_any_reader(spark, tmp_path):
         "deadletter_table": schemas.DEAD_LETTER,
     }
     for name, schema in expected.items():
-        assert spark.read.parquet(f"{tmp_path}/demos/{name}").drop("load").schema == schema
+        stored = spark.read.parquet(f"{tmp_path}/demos/{name}")
+        assert stored.drop("load", "load_day").schema == schema
 
 
 @pytest.mark.parametrize("name", ["", "../up", "_hidden", "a/b", "a*"])
@@ -217,3 +281,8 @@ def test_messages_survive_the_trip_through_kafka_rows(spark):
     assert broker.from_kafka_rows(delivered).collect() == [
         ("t/3/8", naive(5), "0042", {"id": "1", "member": "é"}, b"\xff")
     ]
+
+
+def test_a_broker_is_always_read_in_bounded_batches():
+    assert broker.kafka_options("broker.test", "sales", 500)["maxOffsetsPerTrigger"] == "500"
+    assert int(broker.kafka_options("broker.test", "sales")["maxOffsetsPerTrigger"]) > 0

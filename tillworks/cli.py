@@ -1,6 +1,7 @@
 """Run the ingest, its upkeep jobs and the queries from the command line."""
 
 import argparse
+import pkgutil
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,47 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.catalog import all_queries
 from tillworks.functions.poslog import DEFAULT_RECEIPT
 from tillworks.operators.dedup import without_storms
-from tillworks.operators.enrichment import constant_response, member_lookup
-from tillworks.plans import dead_letters, ingest, maintenance, publishing
+from tillworks.operators.enrichment import constant_response, service_call
+from tillworks.plans import dead_letters, erasure, ingest, maintenance, publishing
 from tillworks.plans.loyalty import ResponseTable
-from tillworks.schemas import LOYALTY_UPDATE
+from tillworks.schemas import LOYALTY_RESPONSE, LOYALTY_UPDATE
 from tillworks.session import build_session
 from tillworks.sources import broker, folders, topics
+from tillworks.sources.storage import Location
+from tillworks.sources.tables import Table
 from tillworks.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 from tillworks.streaming.dedup import DEFAULT_HORIZON
-from tillworks.streaming.ingest import start_folder_ingest, start_ingest
+from tillworks.streaming.ingest import source_name, start_folder_ingest, start_ingest
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace, **names: str) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix, args.namespace, **names)
+    warehouse = Warehouse(spark, args.warehouse, args.prefix, args.namespace, **names)
+    warehouse.publish()
+    return warehouse
 
 
 def _options(spark: SparkSession, args: argparse.Namespace) -> ingest.IngestOptions:
-    if args.responses is None:
-        return ingest.IngestOptions(constant_response(), args.receipt_index, args.clock)
-    table = ResponseTable(spark, args.responses)
-    if not table.exists():
-        raise SystemExit(f"there is no response table at {args.responses}")
-    # Read anew for every load, so that a running stream sees merged updates.
-    return ingest.IngestOptions(
-        lambda sales: member_lookup(table.read())(sales), args.receipt_index, args.clock
-    )
+    if args.service and args.responses:
+        raise SystemExit("loyalty data comes from either --service or --responses")
+    enrich = service_call(args.service) if args.service else constant_response()
+    if args.responses:
+        table = ResponseTable(spark, args.responses)
+        if not table.exists():
+            raise SystemExit(f"there is no response table at {args.responses}")
+        enrich = table.lookup()
+    return ingest.IngestOptions(enrich, args.receipt_index, args.clock)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load messages as they arrive."""
     if args.kafka:
-        messages = broker.stream_kafka(spark, args.kafka, args.topic)
+        messages = broker.stream_kafka(spark, args.kafka, args.topic, args.max_batch_records)
+        source = source_name("kafka", args.topic)
     else:
         messages = topics.stream_topic(spark, args.topic, args.max_batch_bytes)
+        source = source_name("topic", Location(spark, args.topic).uri)
     warehouse, options = _warehouse(spark, args), _options(spark, args)
-    start_ingest(messages, warehouse, options, args.horizon, args.every).awaitTermination()
+    start_ingest(messages, warehouse, options, args.horizon, args.every, source).awaitTermination()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load documents as they are moved into a folder."""
     warehouse, options = _warehouse(spark, args), _options(spark, args)
-    start_folder_ingest(args.folder, warehouse, options, args.every).awaitTermination()
+    job = start_folder_ingest(args.folder, warehouse, options, args.every, args.max_batch_bytes)
+    job.awaitTermination()
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,18 +101,29 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the tables' small loads, and list the folders that are no longer read."""
-    for table in _warehouse(spark, args).tables:
-        table.merge_small_loads(at_least=2)
-        for entry in table.retired_loads():
-            print((table.folder / entry).path)
+    warehouse = _warehouse(spark, args)
+    warehouse.tidy()
+    retired = (folder for table in warehouse.all_tables for folder in table.retired_loads())
+    for folder in (*retired, *ingest.finished_journals(warehouse)):
+        print(folder)
 
 
 def correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of corrected documents into event history."""
+    maintenance.correct(_warehouse(spark, args), folders.read_documents(spark, args.folder))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase removed members, and list the old folders that must still be deleted."""
     warehouse = _warehouse(spark, args)
-    quarantine = warehouse.table(f"{args.prefix}_file_quarantine", maintenance.FILE_QUARANTINE)
-    files = folders.read_documents(spark, args.folder)
-    maintenance.merge_corrections(warehouse.event_history, files, quarantine)
+    tables = erasure.MemberTables(
+        Table(spark, args.snapshot, LOYALTY_RESPONSE),
+        Table(spark, args.updates, LOYALTY_UPDATE),
+        warehouse.tier_history,
+        warehouse.dead_letters,
+    )
+    for folder in erasure.erase_removed_members(tables):
+        print(folder)
 
 
 def merge_responses(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,8 +138,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a Spark SQL statement on a feed's three tables."""
-    _warehouse(spark, args).register_views()
+    """Run a Spark SQL statement on a feed's tables."""
+    spark.sql(f"USE {_warehouse(spark, args).event_history.listing.namespace}")
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -147,6 +166,12 @@ def _parser() -> argparse.ArgumentParser:
     loading = [
         *tables,
         _option("--responses", help="response table; default: one constant response"),
+        _option(
+            "--service",
+            type=pkgutil.resolve_name,
+            metavar="MODULE:FUNCTION",
+            help="connects to a loyalty service and returns a function from request to response",
+        ),
         _option("--receipt-index", type=int, default=DEFAULT_RECEIPT),
         _option("--clock", type=datetime.fromisoformat, help="load time; default: now"),
     ]
@@ -155,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     folder = _option("--folder", required=True, help="folder of *.json documents")
     every = _option("--every", help="trigger interval; default: stop when caught up")
     horizon = _option("--horizon", default=DEFAULT_HORIZON, help="how long to remember ids")
-    batch_size = _option("--max-batch-bytes", type=int, help="split a topic folder's backlog")
+    batch_bytes = _option("--max-batch-bytes", type=int, default=topics.MAX_BATCH_BYTES)
+    batch_records = _option("--max-batch-records", type=int, default=broker.MAX_BATCH_RECORDS)
+    snapshot = _option("--snapshot", required=True, help="Parquet responses that precede the updates")
     load_id = _option("--load-id", help="name under which the load is stored only once")
     period = _option("--period", help="label of a scheduled run that skips ids of earlier ones")
     remainder = _option("--still-failing", required=True, help="table for letters that fail again")
@@ -164,8 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     data = _option("--data", required=True, help="folder of the input tables")
     output = _option("--output", help="new Parquet folder; default: show the first rows")
     options = {
-        stream: [topic, kafka, *loading, every, horizon, batch_size],
-        watch: [folder, *loading, every],
+        stream: [topic, kafka, *loading, every, horizon, batch_bytes, batch_records],
+        watch: [folder, *loading, every, batch_bytes],
         load: [topic, *loading, load_id, period],
         backfill: [folder, *loading, load_id],
         replay: [*loading, load_id, remainder],
@@ -174,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         compact: tables,
         tidy: tables,
         correct: [*tables, folder],
+        erase: [*tables, snapshot, updates],
         merge_responses: [updates, responses],
         sql: [_option("statement"), *tables, output],
         query: [],

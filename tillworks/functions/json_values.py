@@ -1,9 +1,12 @@
 """Reading JSON whose shape cannot be trusted."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _MISFIT = "_misfit"
 _STRICT_JSON = {
@@ -11,6 +14,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# Read as text, a string element that begins with a brace couldn't be told from an object.
+_QUOTED_BRACE = r'[\[,]\s*"(?=\{|\\u007[bB])'
 
 
 def text_struct(*keys: str) -> str:
@@ -29,26 +34,56 @@ def read_json(text: Column, key: str, kind: str) -> Column:
     The struct is null if the text isn't JSON. Otherwise a value of the wrong shape, at any depth,
     reads as null and leaves its surroundings intact.
 
-    ``from_json`` is fast, but after a wrong shape it loses whole arrays or all that follows. The
-    few texts that it flags are therefore read again as VARIANT, which is exact at about half
-    the speed. Being a generator keeps Spark from copying the parse into later filters.
+    ``from_json`` flags a wrong shape just as it flags bad syntax, and loses its place after a wrong
+    array element. The few texts that it flags are therefore checked for syntax alone, and read again
+    with each array element parsed by itself. One parser thus decides all leaves and all objects'
+    syntax. Being a generator keeps Spark from copying the parse into later filters.
     """
+    schema = StructType.fromDDL(f"`{key}` {kind}")
 
-    def cast_variant(value: Column) -> Column:
-        content = F.try_variant_get(value, f"$.{key}", kind)
-        # The parsers stop after the first value, and would take "404 Not Found" for a number.
-        is_object = F.try_variant_get(value, "$", "struct<>").isNotNull()
-        stands_alone = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
-        is_json = value.isNotNull() & (is_object | stands_alone)
-        return F.when(is_json, F.struct(content.alias(key)))
+    def flagged(fields: str) -> Column:
+        return F.from_json(text, f"{fields}, {_MISFIT} string", _STRICT_JSON)
+
+    def fits(typed: Column) -> Column:
+        return typed.isNotNull() & typed[_MISFIT].isNull()
+
+    # Parsers stop after the first value, and would take "404 Not Found" for a number.
+    stands_alone = F.try_parse_json(F.concat(F.lit('{"":'), text, F.lit("}"))).isNotNull()
+    is_other_json = F.try_parse_json(text).isNotNull() & stands_alone
+    reread = F.when(
+        _let(flagged("_unused string"), fits),
+        _read_by_element(F.regexp_replace(text, _QUOTED_BRACE, "$0 "), schema),
+    ).when(is_other_json, F.struct(F.lit(None).cast(kind).alias(key)))
 
     def accept_or_reread(typed: Column) -> Column:
-        fits = typed.isNotNull() & typed[_MISFIT].isNull()
-        reread = _let(F.try_parse_json(text), cast_variant)
-        return F.when(fits, F.struct(typed[key].alias(key))).otherwise(reread)
+        return F.when(fits(typed), F.struct(typed[key].alias(key))).otherwise(reread)
+
+    return F.explode(F.array(_let(flagged(f"`{key}` {kind}"), accept_or_reread)))
+
+
+def _read_by_element(text: Column, schema: StructType) -> Column:
+    """Read a JSON object whose arrays of objects may hold other values too, which become null."""
+    arrays = {}
+
+    def outline(kind: DataType, path: tuple[str, ...]) -> DataType:
+        if isinstance(kind, ArrayType):
+            arrays[path] = kind.elementType
+            return ArrayType(StringType())
+        if not isinstance(kind, StructType):
+            return kind
+        return StructType([StructField(f.name, outline(f.dataType, (*path, f.name))) for f in kind])
+
+    def objects(texts: Column, kind: StructType) -> Column:
+        return F.transform(texts, lambda one: F.when(one.startswith("{"), _read_by_element(one, kind)))
+
+    def fill_in(outlined: Column) -> Column:
+        filled = outlined
+        for path, kind in arrays.items():
+            place = ".".join(f"`{name}`" for name in path)
+            filled = filled.withField(place, objects(reduce(getitem, path, outlined), kind))
+        return filled
 
-    typed = F.from_json(text, f"`{key}` {kind}, {_MISFIT} string", _STRICT_JSON)
-    return F.explode(F.array(_let(typed, accept_or_reread)))
+    return _let(F.from_json(text, outline(schema, ()), _STRICT_JSON), fill_in)
 
 
 def as_list(value: Column, entry_type: str) -> Column:

@@ -19,19 +19,22 @@ DOCUMENT = "document"
 # History records the second receipt of a sale, whatever its type.
 DEFAULT_RECEIPT = 1
 
+# Lines are most of a document, so a job says how much of them it needs: that they are objects,
+# what event history keeps, or also their articles, taxes and cards.
+_LINE_KEYS = "SequenceNumber: string, `-VoidFlag`: string, `-EntryMethod`: string"
+_SALE_KEYS = """`-ItemType`: string, UnitListPrice: string, ActualSalesUnitPrice: string,
+    ExtendedDiscountAmount: string, Quantity: string"""
+BARE_LINES = "struct<SequenceNumber: string>"
+PLAIN_LINES = f"struct<{_LINE_KEYS}, Sale: struct<{_SALE_KEYS}>>"
+DETAILED_LINES = f"""struct<{_LINE_KEYS}, Sale: struct<{_SALE_KEYS}, ItemID: variant, Tax: variant>,
+    Tender: struct<CreditDebit: struct<PrimaryAccountNumber: string>>>"""
+
 # The parts of a transaction that any job reads. The parser skips all others.
 _TRANSACTION_TYPE = """struct<
     RetailStoreID: string, WorkstationID: string, BusinessDayDate: string,
     SequenceNumber: string, EndDateTime: string, `-CancelFlag`: string,
     OperatorID: struct<`-OperatorName`: string, `-EmployeeID`: string>,
-    RetailTransaction: struct<
-        ItemCount: string,
-        LineItem: array<struct<
-            SequenceNumber: string, `-VoidFlag`: string, `-EntryMethod`: string,
-            Sale: struct<
-                `-ItemType`: string, UnitListPrice: string, ActualSalesUnitPrice: string,
-                ExtendedDiscountAmount: string, Quantity: string, ItemID: variant, Tax: variant>,
-            Tender: struct<CreditDebit: struct<PrimaryAccountNumber: string>>>>>,
+    RetailTransaction: struct<ItemCount: string, LineItem: array<{lines}>>,
     `stmt:TransactionExtension`: struct<
         `stmt:Receipt`: array<struct<
             `-ReceiptTextType`: string,
@@ -76,9 +79,9 @@ _ITEM_ID = text_struct("-Type", "#text")
 _TAX_ENTRY = text_struct("TaxAuthority", "Percent", "TaxableAmount", "Amount")
 
 
-def parse(text: Column) -> Column:
+def parse(text: Column, lines: str = PLAIN_LINES) -> Column:
     """The value of the ``document`` column for a text: null if the text isn't JSON."""
-    return read_json(text, "Transaction", _TRANSACTION_TYPE)
+    return read_json(text, "Transaction", _TRANSACTION_TYPE.format(lines=lines))
 
 
 def _at(value: Column, path: str) -> Column:
@@ -162,7 +165,8 @@ def _line_value(element: Column, name: str) -> Column:
 def all_lines(*details: str) -> Column:
     """Every LineItem element in document order, with the line fields it has and ``details``.
 
-    The details on offer are ``voided``, ``keyed``, ``sku``, ``department`` and ``taxes``.
+    The details on offer are ``voided`` and ``keyed``, and from ``DETAILED_LINES`` also ``sku``,
+    ``department`` and ``taxes``.
     """
     return F.transform(
         _elements(),
@@ -191,7 +195,7 @@ def live_lines(*details: str) -> Column:
 
 
 def card_numbers() -> Column:
-    """The distinct payment cards on a transaction's lines."""
+    """The distinct payment cards on a transaction's ``DETAILED_LINES``."""
     numbers = _at(_elements(), "Tender.CreditDebit.PrimaryAccountNumber")
     return F.array_distinct(F.filter(numbers, lambda number: number != ""))
 

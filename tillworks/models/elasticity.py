@@ -34,8 +34,9 @@ def price_response(messages: DataFrame) -> DataFrame:
         "intercept": F.when(varies("quantity"), F.regr_intercept(y, x)).otherwise(F.min(y)),
         "r_squared": F.when(varies("quantity"), F.regr_r2(y, x)),
     }
+    lines = F.transform(poslog.live_lines("department"), observation)
     return (
-        sales(messages, lines=F.transform(poslog.live_lines("department"), observation))
+        sales(messages, detailed=True, lines=lines)
         .select(F.inline("lines"))
         .dropna()
         .where(F.least("listed", "paid", "quantity") > 0)

@@ -22,6 +22,8 @@ from tillworks.sources.dataset import read_sales_feed
 _WHOLE_RANGE = "*"
 # A member's interest in the whole range counts as this many articles bought from it.
 _GENERAL_INTEREST = 4
+# The house card looks through nearly the whole range, which is shared out in stretches of this.
+_PLACES_PER_ROW = 1000
 
 
 def purchases(messages: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def purchases(messages: DataFrame) -> DataFrame:
         lambda line: F.struct(line["sku"].alias("sku"), line["department"].alias("department")),
     )
     return (
-        sales(messages, lines=lines)
+        sales(messages, detailed=True, lines=lines)
         .select("member_key", F.inline("lines"))
         .dropna(subset=["member_key", "sku"])
         .groupBy("member_key", "sku")
@@ -45,10 +47,14 @@ def recommend(bought: DataFrame, count: int = 10) -> DataFrame:
     shelves = F.array(F.lit(_WHOLE_RANGE), F.concat(F.lit("department "), "department"))
     shelved = bought.withColumn("shelf", F.explode(F.array_compact(shelves)))
     interest = F.when(F.col("shelf") == _WHOLE_RANGE, _GENERAL_INTEREST).otherwise(F.col("owned"))
+    depth = F.col("owned") + count
+    stretch = F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, depth))
     looks = (
         shelved.groupBy("member_key", "shelf")
         .agg(F.count("*").alias("owned"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+        .repartition("member_key", "shelf", "start")
+        .withColumn("place", F.explode(stretch))
     )
     offers = lookup(looks, _stock(shelved), ["shelf", "place"], "inner")
     scores = (

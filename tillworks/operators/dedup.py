@@ -38,19 +38,22 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["message_id"], ["message_id"])
 
 
-def without_storms(stored: DataFrame) -> DataFrame:
-    """A Parquet scan of messages in which each very busy dedup key keeps only its survivor.
+def without_storms(stored: DataFrame, row_id: Column | None = None) -> DataFrame:
+    """Messages of which each very busy dedup key keeps only its survivor.
 
     Copies compress to almost nothing, so one input split can hold millions of them, and its task
     would parse every one. Busy keys are found from the envelopes alone. Survivors don't change.
+    ``row_id`` tells identical rows apart, the same way on every read; a Parquet scan needs none.
     """
-    place = F.struct(*PUBLISH_ORDER, "_metadata.file_path", "_metadata.row_index")
+    if row_id is None:
+        row_id = F.struct("_metadata.file_path", "_metadata.row_index")
+    place = F.struct(*PUBLISH_ORDER, row_id)
     keyed = stored.select("*", dedup_key().alias("_key"), place.alias("_place"))
     digest = F.xxhash64("_key")
-    busy = materialize(busy_keys(keyed, digest))
-    if busy.isEmpty():
+    busy = [row["_digest"] for row in busy_keys(keyed, digest).collect()]
+    if not busy:
         return stored
-    storms = keyed.join(F.broadcast(busy), digest == F.col("_digest"), "semi")
+    storms = keyed.where(digest.isin(busy))
     firsts = materialize(storms.groupBy("_key").agg(F.min("_place").alias("_first")))
     may_survive = F.col("_first").isNull() | (F.col("_first") == F.col("_place"))
     return lookup(keyed, firsts, ["_key"]).where(may_survive).select(*stored.columns)

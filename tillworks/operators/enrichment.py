@@ -1,12 +1,13 @@
 """Adding loyalty data to sales.
 
-An enricher takes sales and returns the same rows with the loyalty fields, ``fields_filled`` and
-``loyalty_json``. It never adds or drops a sale: one without a usable response keeps empty fields.
+An enricher takes sales and returns the same rows with the loyalty fields and ``fields_filled``.
+It never adds or drops a sale: one without a usable response keeps empty fields.
 """
 
 import json
+import math
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.json_values import read_json, text_struct
-from tillworks.operators.joins import lookup
-from tillworks.schemas import LOYALTY_FIELDS, SALE_FIELDS
+from tillworks.operators.joins import fits_broadcast, lookup, salted_join
+from tillworks.schemas import LOYALTY_FIELDS, REQUEST_FIELDS
+from tillworks.session import materialize, write_out
 
 Enricher = Callable[[DataFrame], DataFrame]
 LoyaltyService = Callable[[Mapping[str, str | None]], str | None]
@@ -35,9 +37,6 @@ PLACEHOLDER_RESPONSE = json.dumps(
     }
 )
 
-# What a loyalty service is told about a sale.
-REQUEST_FIELDS = ("message_id", "member_key", *SALE_FIELDS)
-
 
 def parse_responses(rows: DataFrame) -> DataFrame:
     """Replace the JSON column ``response`` with the loyalty fields that it fills.
@@ -75,22 +74,32 @@ def constant_response(response: str = PLACEHOLDER_RESPONSE) -> Enricher:
 def member_lookup(responses: DataFrame, costly_sales: bool = False) -> Enricher:
     """Give each sale the response stored for its ``member_key``; ``matched`` says if there is one.
 
+    ``responses`` are checked, parsed and measured once, here, however many batches follow. Small
+    tables are broadcast. A large one is cut down to the members of a small batch, and is shuffled
+    only to meet as large a backlog.
+
     Raises ``ValueError`` if ``responses`` repeats a member, as that would multiply their sales.
     Set ``costly_sales`` for sales that come straight from parsing instead of from storage.
     """
-    repeated = responses.groupBy("member_key").count().where(F.col("count") > 1).first()
+    unmatched = dict.fromkeys(LOYALTY_FIELDS, "") | {"fields_filled": 0, "matched": False}
+    answers = parse_responses(responses.select("member_key", "response"))
+    answers = write_out(answers.withColumn("matched", F.lit(True)).select("member_key", *unmatched))
+    repeated = answers.groupBy("member_key").count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"member {repeated.member_key!r} has {repeated['count']} responses")
-    answers = parse_responses(responses.select("member_key", "response"))
-    answers = answers.withColumn("matched", F.lit(True))
-    unmatched = dict.fromkeys([*LOYALTY_FIELDS, "loyalty_json"], "")
-    unmatched |= {"fields_filled": 0, "matched": False}
+    is_small = fits_broadcast(answers)
 
-    def enrich(sales: DataFrame) -> DataFrame:
-        joined = lookup(sales.drop(*unmatched), answers, ["member_key"], costly_rows=costly_sales)
-        return joined.fillna(unmatched)
+    def join(sales: DataFrame) -> DataFrame:
+        if is_small:
+            return sales.join(F.broadcast(answers), "member_key", "left")
+        sales = materialize(sales) if costly_sales else sales
+        members = sales.select("member_key").distinct()
+        if not fits_broadcast(members):
+            return salted_join(sales, answers, ["member_key"])
+        needed = materialize(answers.join(F.broadcast(members), "member_key", "semi"))
+        return lookup(sales, needed, ["member_key"])
 
-    return enrich
+    return lambda sales: join(sales.drop(*unmatched)).fillna(unmatched)
 
 
 def service_call(
@@ -98,18 +107,19 @@ def service_call(
     attempts: int = 3,
     first_wait_seconds: float = 0.2,
     calls_per_task: int = 16,
-    outage_after: int = 50,
+    outage_after: float = math.inf,
+    fields: Sequence[str] = REQUEST_FIELDS,
 ) -> Enricher:
     """Ask a loyalty service about each sale; ``service_error`` names the failure if there was one.
 
     ``connect`` runs once per task and returns a thread-safe function from a sale's
-    ``REQUEST_FIELDS`` to the response text, which should enforce its own timeout. Each task keeps
+    ``fields`` to the response text, which should enforce its own timeout. Each task keeps
     ``calls_per_task`` calls in flight. An ``OSError``, as raised for timeouts and lost connections,
     is retried with a doubling wait; other failures are final. Spark may rerun a task, so a service
     with side effects should treat ``message_id`` as an idempotency key.
 
-    After ``outage_after`` such errors in a row, a task stops retrying until a call gets through
-    again, so that an outage neither stalls the ingest in waits nor triples the service's load.
+    Every sale gets the same ``attempts``, unless ``outage_after`` is set: after so many errors in a
+    row, a task then stops retrying until a call gets through again.
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
@@ -146,7 +156,7 @@ def service_call(
                 yield pd.DataFrame(answers, columns=["response", "service_error"])
 
     def enrich(sales: DataFrame) -> DataFrame:
-        called = sales.withColumn("_call", ask.asNondeterministic()(F.struct(*REQUEST_FIELDS)))
+        called = sales.withColumn("_call", ask.asNondeterministic()(F.struct(*fields)))
         return parse_responses(called.select(*sales.columns, "_call.*"))
 
     return enrich

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import envelope, poslog
-from tillworks.operators.enrichment import REQUEST_FIELDS, Enricher, loyalty_event_time
+from tillworks.functions.values import or_empty
+from tillworks.operators.enrichment import Enricher, loyalty_event_time
 from tillworks.operators.parsing import is_valid, parse_messages
-from tillworks.schemas import EVENT_HISTORY, LOYALTY_FIELDS, SALE_FIELDS, TIER_FIELDS
+from tillworks.schemas import (
+    EVENT_HISTORY,
+    LOYALTY_FIELDS,
+    REQUEST_FIELDS,
+    SALE_FIELDS,
+    TIER_FIELDS,
+)
 
 
 def route(
@@ -22,12 +29,14 @@ def route(
     payload, so most of the input's bytes end here, before anything is shuffled.
     """
     lines = F.when(is_valid(), poslog.sale_lines())
-    return parse_messages(messages, receipt_index, line_items=lines).select(
+    extras = {"line_items": lines, "elements": poslog.element_count()}
+    return parse_messages(messages, receipt_index, **extras).select(
         "dedup_key",
         "publish_time",
+        or_empty("ordering_key").alias("store_key"),
         "reject_reason",
         *REQUEST_FIELDS,
-        "line_items",
+        *extras,
         *(F.when(~is_valid(), F.col(name)).alias(name) for name in kept_if_rejected),
     )
 
@@ -45,11 +54,33 @@ def event_rows(routed: DataFrame) -> DataFrame:
     return routed.where(is_valid()).select(*EVENT_HISTORY.names)
 
 
-def tier_rows(routed: DataFrame, enrich: Enricher) -> DataFrame:
-    """A tier-history row for each valid message, whether or not the member's tier changed."""
-    enriched = enrich(routed.where(is_valid()).select(*REQUEST_FIELDS, "processedtime"))
+def answered_sales(routed: DataFrame, enrich: Enricher) -> DataFrame:
+    """Each valid message's request and load time, with its loyalty data."""
+    return enrich(routed.where(is_valid()).select(*REQUEST_FIELDS, "store_key", "processedtime"))
+
+
+def tier_rows(answered: DataFrame) -> DataFrame:
+    """A tier-history row for each of ``answered_sales``, whether or not the tier changed."""
     event_time = loyalty_event_time(F.col("processedtime"))
-    return enriched.select(*TIER_FIELDS, event_time.alias("loyalty_event_time"))
+    return answered.select(*TIER_FIELDS, event_time.alias("loyalty_event_time"))
+
+
+def metric_rows(routed: DataFrame, answered: DataFrame) -> DataFrame:
+    """Per store, the ``total`` of each outcome, of lines kept and skipped, and of loyalty trouble."""
+    one, kept = F.lit(1), F.when(is_valid(), F.size("line_items"))
+    outcome = F.coalesce("reject_reason", F.lit("loaded"))
+    lines = F.lit("lines_kept"), kept, F.lit("lines_skipped"), F.col("elements") - kept
+    error = F.col("service_error") if "service_error" in answered.columns else F.lit(None)
+    incomplete = F.col("fields_filled") < len(LOYALTY_FIELDS)
+    trouble = F.when(error.isNotNull(), "call_failed").when(incomplete, "answer_incomplete")
+    group = "store_key", "processedtime"
+    return (
+        routed.select(*group, F.explode(F.create_map(outcome, one, *lines)).alias("metric", "n"))
+        .union(answered.select(*group, trouble, one))
+        .where(F.col("metric").isNotNull() & (F.col("n") > 0))
+        .groupBy(*group, "metric")
+        .agg(F.sum("n").alias("total"))
+    )
 
 
 def dead_letter_rows(routed: DataFrame) -> DataFrame:

@@ -12,25 +12,33 @@ from tillworks.operators.dedup import survivors
 
 
 def parse_documents(
-    rows: DataFrame, payload: str = "payload", receipt_index: int = poslog.DEFAULT_RECEIPT
+    rows: DataFrame,
+    payload: str = "payload",
+    receipt_index: int = poslog.DEFAULT_RECEIPT,
+    lines: str = poslog.PLAIN_LINES,
 ) -> DataFrame:
     """Add ``document``, its header and receipt fields, and ``reject_reason``."""
     return (
-        rows.withColumn(poslog.DOCUMENT, poslog.parse(envelope.decode(payload)))
+        rows.withColumn(poslog.DOCUMENT, poslog.parse(envelope.decode(payload), lines))
         .withColumns({**poslog.header_fields(), **poslog.receipt_fields(receipt_index)})
         .withColumn("reject_reason", poslog.reject_reason(receipt_index))
     )
 
 
 def parse_messages(
-    messages: DataFrame, receipt_index: int = poslog.DEFAULT_RECEIPT, **extras: Column
+    messages: DataFrame,
+    receipt_index: int = poslog.DEFAULT_RECEIPT,
+    detailed: bool = False,
+    **extras: Column,
 ) -> DataFrame:
     """Every delivery with its fields, verdict, ``dedup_key`` and ``member_key``.
 
-    ``extras`` are further columns to take from the document, which is then let go.
+    ``extras`` are further columns to take from the document, which is then let go. Those that use
+    articles, taxes or cards need it ``detailed``. Without extras, its lines are skipped.
     """
     keys = {"dedup_key": envelope.dedup_key(), "member_key": envelope.member_key()}
-    parsed = parse_documents(messages, receipt_index=receipt_index)
+    lines = poslog.DETAILED_LINES if detailed else poslog.PLAIN_LINES if extras else poslog.BARE_LINES
+    parsed = parse_documents(messages, "payload", receipt_index, lines)
     return parsed.withColumns({**keys, **extras}).drop(poslog.DOCUMENT)
 
 
@@ -46,6 +54,6 @@ def keep_sales(parsed: DataFrame) -> DataFrame:
     return survivors(parsed).where(is_valid())
 
 
-def sales(messages: DataFrame, **extras: Column) -> DataFrame:
+def sales(messages: DataFrame, detailed: bool = False, **extras: Column) -> DataFrame:
     """One row per sale among ``messages``, with ``extras`` taken from its document."""
-    return keep_sales(parse_messages(messages, **extras))
+    return keep_sales(parse_messages(messages, detailed=detailed, **extras))

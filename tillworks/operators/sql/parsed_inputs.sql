@@ -196,6 +196,13 @@ enriched_sales AS (
     LEFT JOIN loyalty_responses l ON l.member_key = s.member_key
     JOIN filled ON filled.response IS NOT DISTINCT FROM l.response
 ),
+called_sales AS (
+    SELECT s.*, coalesce(md5(s.member_key) LIKE '0%', false) AS call_failed, filled.*,
+        CASE WHEN fields_filled = 7 THEN processedtime END AS loyalty_event_time
+    FROM sales s
+    LEFT JOIN loyalty_responses l ON l.member_key = s.member_key AND md5(l.member_key) NOT LIKE '0%'
+    JOIN filled ON filled.response IS NOT DISTINCT FROM l.response
+),
 updates AS (
     SELECT DISTINCT update_id, member_key, timezone('UTC', response_time) AS response_time, filled.*
     FROM loyalty_updates u JOIN filled ON filled.response IS NOT DISTINCT FROM u.response

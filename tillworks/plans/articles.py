@@ -41,7 +41,7 @@ def best_sellers(messages: DataFrame, count: int = 10) -> DataFrame:
     )
     priced = F.filter(entries, lambda entry: entry["key"].isNotNull() & entry["amount"].isNotNull())
     per_article = (
-        _entries_by_key(sales(messages, entries=priced), "retailstoreid")
+        _entries_by_key(sales(messages, detailed=True, entries=priced), "retailstoreid")
         .groupBy("retailstoreid", F.col("key").alias("sku"))
         .agg(
             total("amount").alias("revenue"),
@@ -69,6 +69,7 @@ def tax_return(messages: DataFrame) -> DataFrame:
     taxes = F.flatten(poslog.live_lines("taxes")["taxes"])
     sold = sales(
         messages,
+        detailed=True,
         entries=F.array_compact(F.transform(taxes, complete_entry)),
         week_start=times.week_start(calendar_date("businessdaydate")),
     )
@@ -117,7 +118,8 @@ def markdowns(events: DataFrame) -> DataFrame:
 
 def _baskets(messages: DataFrame) -> tuple[DataFrame, int]:
     """The sets of articles that sales really sold, and how many sales sold any."""
-    baskets = weighted_baskets(sales(messages, items=poslog.live_lines("sku")["sku"]))
+    items = poslog.live_lines("sku")["sku"]
+    baskets = weighted_baskets(sales(messages, detailed=True, items=items))
     return baskets, baskets.agg(F.sum("copies")).first()[0] or 0
 
 

@@ -44,6 +44,7 @@ def reroute(dead_letters: DataFrame, receipt_index: int) -> DataFrame:
     messages = dead_letters.select(
         envelope.sha256("payloadbytes").alias("message_id"),
         F.current_timestamp().alias("publish_time"),
+        F.lit(None).cast("string").alias("ordering_key"),
         history.dead_letter_attributes().alias("attributes"),
         F.col("payloadbytes").alias("payload"),
         F.struct(*DEAD_LETTER.names).alias("letter"),

@@ -39,7 +39,7 @@ def line_facts(messages: DataFrame) -> DataFrame:
     kept = poslog.is_sale_line(F.col("line"))
     line_pos = F.array_position("kept_places", F.col("item_pos")).cast("int") - 1
     return (
-        sales(messages, lines=poslog.all_lines("voided", "sku"))
+        sales(messages, detailed=True, lines=poslog.all_lines("voided", "sku"))
         .withColumn("kept_places", F.array_compact(places))
         .select("message_id", "kept_places", F.posexplode("lines").alias("item_pos", "line"))
         .select(
@@ -208,7 +208,7 @@ def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier history that the feed would produce; nothing is written."""
-    return history.tier_rows(_routed(spark, data_dir), constant_response())
+    return history.tier_rows(history.answered_sales(_routed(spark, data_dir), constant_response()))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The batch ingest: drop duplicates, validate, add loyalty data and append to the three tables."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, time, timedelta
-from functools import reduce
+from functools import partial, reduce
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,16 @@ from tillworks.functions import envelope, poslog, times
 from tillworks.operators import history
 from tillworks.operators.dedup import survivors
 from tillworks.operators.enrichment import Enricher, constant_response
+from tillworks.operators.parsing import is_valid
 from tillworks.schemas import TIER_FIELDS
 from tillworks.session import run_together, work_folder
 from tillworks.sources import broker, folders
 from tillworks.sources.dataset import read_sales_feed, read_table, upload_folder
-from tillworks.sources.storage import journal, journal_names
+from tillworks.sources.storage import is_finished, journal, journal_names
 from tillworks.sources.tables import Table, check_name
 from tillworks.sources.warehouse import Warehouse
 
+SEEN_KEYS = "dedup_key string"
 _INCREMENT = "increment-"
 
 
@@ -49,26 +53,67 @@ def store_load(
     options: IngestOptions,
     load_id: str | None = None,
     dead_letter_rows: Callable[[DataFrame], DataFrame] = history.dead_letter_rows,
-    seen_keys: Table | None = None,
+    monitored: bool = False,
+    logs: Mapping[Table, Callable[[DataFrame], DataFrame]] = MappingProxyType({}),
 ) -> None:
     """Append routed messages to the three tables, exactly once per ``load_id``.
 
     The messages are parsed and stamped once, into a journal that all writes read. Calling this
-    again after a failure completes the tables that lack the load, from that same journal. The
-    load's dedup keys go to ``seen_keys`` last, when everything else is stored.
+    again after a failure completes the tables that lack the load, from that same journal, and
+    nothing is computed for those that have it. A ``monitored`` load also stores its rejections and
+    metrics. Last, when all else is stored, each table of ``logs`` gets its rows from the journal.
     """
     load_id = check_name(load_id or uuid.uuid4().hex)
     shared_table_id = f"{warehouse.prefix}.{load_id}"
+    plain = {warehouse.event_history: history.event_rows}
+    loyalty = [warehouse.tier_history]
+    if monitored:
+        plain[warehouse.rejections] = lambda load: load.where(~is_valid())
+        loyalty.append(warehouse.metrics)
+
+    def is_stored(*tables: Table) -> bool:
+        return all(table.has_load(load_id) for table in tables)
+
+    def appends(tables: Mapping[Table, Callable], load: DataFrame) -> list[Callable]:
+        return [partial(table.append, rows(load), load_id) for table, rows in tables.items()]
+
+    if is_stored(*plain, *loyalty, *logs) and warehouse.dead_letters.has_load(shared_table_id):
+        return
     stamped = routed.withColumn("processedtime", times.processing_time(options.clock))
     with journal(stamped, warehouse.journals, load_id) as load:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.event_history.append(history.event_rows(load), load_id),
-            lambda: warehouse.tier_history.append(history.tier_rows(load, options.enrich), load_id),
-            lambda: warehouse.dead_letters.append(dead_letter_rows(load), shared_table_id),
-        )
-        if seen_keys is not None:
-            seen_keys.append(load, load_id)
+        writes = appends(plain, load)
+        writes.append(lambda: warehouse.dead_letters.append(dead_letter_rows(load), shared_table_id))
+        if not is_stored(*loyalty):
+            writes.append(lambda: _store_loyalty(load, warehouse, options.enrich, load_id, monitored))
+        run_together(warehouse.spark, *writes)
+        for append in appends(logs, load):
+            append()
+
+
+def _store_loyalty(
+    load: DataFrame, warehouse: Warehouse, enrich: Enricher, load_id: str, monitored: bool
+) -> None:
+    answered = history.answered_sales(load, enrich)
+    with ExitStack() as journals:
+        if "service_error" in answered.columns:
+            # A service is asked once per sale, however many tables record what it said.
+            answers = journal(answered, warehouse.journals, f"answers-{load_id}")
+            answered = journals.enter_context(answers)
+            warehouse.failed_calls.append(answered.dropna(subset="service_error"), load_id)
+        rows = {warehouse.tier_history: history.tier_rows(answered)}
+        if monitored:
+            rows[warehouse.metrics] = history.metric_rows(load, answered)
+        writes = (partial(table.append, own, load_id) for table, own in rows.items())
+        run_together(warehouse.spark, *writes)
+
+
+def finished_journals(warehouse: Warehouse) -> list[str]:
+    """The paths of journals that a failed run has left and whose load a later run has completed."""
+    return [
+        (warehouse.journals / name).path
+        for name in warehouse.journals.names()
+        if is_finished(warehouse.journals / name)
+    ]
 
 
 def ingest_batch(
@@ -86,21 +131,27 @@ def ingest_batch(
 
 
 def ingest_increment(
-    messages: DataFrame, warehouse: Warehouse, period: str, options: IngestOptions = DEFAULT_OPTIONS
+    messages: DataFrame,
+    warehouse: Warehouse,
+    period: str,
+    options: IngestOptions = DEFAULT_OPTIONS,
+    seen_keys: Table | None = None,
+    monitored: bool = False,
 ) -> None:
     """Load the messages whose dedup key no earlier increment has stored, labelled ``period``.
 
     Running a period again adds only what has reached it since. An increment that failed halfway
-    is completed first, whichever period runs next. Increments of one feed must not overlap.
+    is completed first, whichever period runs next. Increments that share their ``seen_keys``, as
+    those of one feed do by default, must not overlap.
     """
-    seen_keys = warehouse.table(f"{warehouse.prefix}_seen_keys", "dedup_key string")
+    seen_keys = seen_keys or warehouse.table(f"{warehouse.prefix}_seen_keys", SEEN_KEYS)
+    logs, series = {seen_keys: lambda load: load}, f"{_INCREMENT}{seen_keys.name}-"
     routed = survivors(history.route(messages, options.receipt_index))
-    for load_id in journal_names(warehouse.journals, _INCREMENT):
-        if not seen_keys.has_load(load_id):
-            store_load(routed.where(F.lit(False)), warehouse, options, load_id, seen_keys=seen_keys)
+    for load_id in journal_names(warehouse.journals, series):
+        store_load(routed, warehouse, options, load_id, monitored=monitored, logs=logs)
     fresh = routed.join(seen_keys.read(), "dedup_key", "left_anti")
-    load_id = f"{_INCREMENT}{uuid.uuid4().hex}_{period}"
-    store_load(fresh, warehouse, options, load_id, seen_keys=seen_keys)
+    load_id = f"{series}{uuid.uuid4().hex}_{period}"
+    store_load(fresh, warehouse, options, load_id, monitored=monitored, logs=logs)
 
 
 def ingest_folder(
@@ -132,15 +183,17 @@ def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, work_folder(spark, label), "till")
 
 
+def restore_archives(warehouse: Warehouse, data_dir: str) -> None:
+    """Append the data folder's three archives to the three tables."""
+    spark, archives = warehouse.spark, ("event_archive", "tier_archive", "deadletter_archive")
+    copies = zip(warehouse.tables, (read_table(spark, data_dir, name) for name in archives))
+    run_together(spark, *(partial(table.append, rows, many_days=True) for table, rows in copies))
+
+
 def batch_ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the till feed to copies of the three archives; return the grown event history."""
     warehouse = scratch_warehouse(spark, "batch-ingest")
-    run_together(
-        spark,
-        lambda: warehouse.event_history.append(read_table(spark, data_dir, "event_archive")),
-        lambda: warehouse.tier_history.append(read_table(spark, data_dir, "tier_archive")),
-        lambda: warehouse.dead_letters.append(read_table(spark, data_dir, "deadletter_archive")),
-    )
+    restore_archives(warehouse, data_dir)
     ingest_batch(read_sales_feed(spark, data_dir), warehouse, REPLAY_OPTIONS)
     prices = F.array_join("line_items.regular_sales_unit_price", "|").alias("line_prices")
     return history.event_summaries(warehouse.event_history.read(), prices)

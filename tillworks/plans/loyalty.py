@@ -1,6 +1,8 @@
 """Loyalty responses: keeping their table current, and attaching them to sales."""
 
 from collections.abc import Mapping
+from functools import lru_cache
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,13 @@ from tillworks.functions import times
 from tillworks.functions.values import number, or_empty, ratio, total
 from tillworks.operators import enrichment
 from tillworks.operators.dedup import first_per_key
+from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import join_as_of
 from tillworks.operators.parsing import sales
-from tillworks.schemas import LOYALTY_FIELDS
+from tillworks.schemas import LOYALTY_FIELDS, REQUEST_FIELDS
 from tillworks.session import work_folder
 from tillworks.sources.dataset import read_sales_feed, read_table
-from tillworks.sources.tables import Table
+from tillworks.sources.tables import MANY_LOADS, Table
 
 _STANDING = ("party_id", "loyalty_member_status", "loyalty_member_current_tier")
 
@@ -22,12 +25,13 @@ _STANDING = ("party_id", "loyalty_member_status", "loyalty_member_current_tier")
 class ResponseTable:
     """The latest loyalty response of each member, merged from updates that arrive in any order.
 
-    A removed member keeps a marker row, so that an older update cannot bring them back.
+    A removed member keeps a marker row, so that an older update cannot bring them back. A merge
+    writes only the members that it has updates for, and readers take each member's newest row.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         columns = "member_key string, response string, update_id bigint, response_time timestamp"
-        self._table = Table(spark, path, columns)
+        self._table = Table(spark, path, columns, linger=True)
 
     def exists(self) -> bool:
         return bool(self._table.loads())
@@ -37,16 +41,23 @@ class ResponseTable:
 
         Rows without those two columns are a starting snapshot, which any update beats.
         """
-        newest_first = [F.desc_nulls_last("response_time"), F.desc_nulls_last("update_id")]
-        self._table.rewrite(
-            lambda stored: first_per_key(
-                stored.unionByName(updates, allowMissingColumns=True), ["member_key"], newest_first
-            )
-        )
+        filled = self._table.read([]).unionByName(updates, allowMissingColumns=True)
+        self._table.append(self._newest(filled))
+        self._table.merge_small_loads(MANY_LOADS, self._newest)
 
     def read(self) -> DataFrame:
         removed = F.col("update_id").isNotNull() & F.col("response").isNull()
-        return self._table.read().where(~removed)
+        return self._newest(self._table.read()).where(~removed)
+
+    def lookup(self) -> enrichment.Enricher:
+        """An enricher that follows later merges, and reads the table only when it has changed."""
+        for_loads = lru_cache(maxsize=1)(lambda _: enrichment.member_lookup(self.read()))
+        return lambda sold: for_loads(tuple(self._table.loads()))(sold)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        order = map(F.desc_nulls_last, ("response_time", "update_id", "response"))
+        return first_per_key(rows, ["member_key"], list(order))
 
 
 def standing_as_of(sold: DataFrame, snapshot: DataFrame, updates: DataFrame) -> DataFrame:
@@ -122,23 +133,29 @@ def unknown_members(sold: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def placeholder_service() -> enrichment.LoyaltyService:
-    """A service that gives every member the placeholder response and refuses anonymous sales."""
-    response = enrichment.PLACEHOLDER_RESPONSE
+def rehearsal_service(responses: DataFrame) -> enrichment.Enricher:
+    """Calls to a stand-in for the loyalty service, for rehearsing an outage without the real one.
 
-    def answer(request: Mapping[str, str | None]) -> str:
-        if request["member_key"] is None:
-            raise LookupError("the sale names no member")
-        return response
+    The stand-in runs inside each task and answers with the member's row of ``responses``, which
+    travels with the request. It is down for one member in sixteen, chosen by checksum.
+    """
+    stored = responses.select("member_key", F.col("response").alias("on_file"))
 
-    return answer
+    def answer(request: Mapping[str, str | None]) -> str | None:
+        if request["member_key"] and md5(request["member_key"].encode()).digest()[0] < 16:
+            raise ConnectionError("this member's shard of the service is down")
+        return request["on_file"]
+
+    fields = (*REQUEST_FIELDS, "on_file")
+    call = enrichment.service_call(lambda: answer, first_wait_seconds=0, fields=fields)
+    return lambda sold: call(lookup(sold, stored, ["member_key"], costly_rows=True)).drop("on_file")
 
 
 def _enriched_sales(
     spark: SparkSession, data_dir: str, enrich: enrichment.Enricher, *outcome: str
 ) -> DataFrame:
     event_time = enrichment.loyalty_event_time(times.processing_time(times.REPLAY_CLOCK))
-    requests = sales(read_sales_feed(spark, data_dir)).select(*enrichment.REQUEST_FIELDS)
+    requests = sales(read_sales_feed(spark, data_dir)).select(*REQUEST_FIELDS)
     return enrich(requests).select(
         "message_id",
         "barcode",
@@ -171,9 +188,14 @@ def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def loyalty_service_enrichment(
     spark: SparkSession, data_dir: str, service: enrichment.LoyaltyService | None = None
 ) -> DataFrame:
-    """Every sale with what a loyalty service says of it, or with the error that the call met."""
-    service = service or placeholder_service()
-    enrich = enrichment.service_call(lambda: service)
+    """Every sale with what a loyalty service says of it, or with the error that the call met.
+
+    Without a ``service`` of the caller's, ``rehearsal_service`` answers.
+    """
+    if service is None:
+        enrich = rehearsal_service(read_table(spark, data_dir, "loyalty_responses"))
+    else:
+        enrich = enrichment.service_call(lambda: service)
     return _enriched_sales(spark, data_dir, enrich, "service_error")
 
 

@@ -1,6 +1,8 @@
 """Upkeep of event history: compaction, corrections from the stores' files, and a typed copy."""
 
+import uuid
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +14,22 @@ from tillworks.functions.values import (
     array_total,
     calendar_date,
     number,
+    or_empty,
+    or_zero,
+    total,
     whole_number,
 )
 from tillworks.operators import history
 from tillworks.operators.dedup import first_per_key
 from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import is_valid, parse_documents
+from tillworks.plans.ingest import REPLAY_OPTIONS, ingest_batch, restore_archives
 from tillworks.schemas import EVENT_HISTORY, SALE_FIELDS
 from tillworks.session import materialize, run_together, work_folder
-from tillworks.sources.dataset import read_table
-from tillworks.sources.folders import is_document_file
+from tillworks.sources.dataset import read_sales_feed, read_table
+from tillworks.sources.folders import file_messages, is_document_file
 from tillworks.sources.tables import Table
+from tillworks.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 FILE_QUARANTINE = (
     "file_name string, modified_time timestamp, file_bytes binary, reject_reason string"
@@ -69,11 +76,12 @@ def compact(events: Table) -> DataFrame:
 
 def merge_corrections(
     events: Table, files: DataFrame, quarantine: Table, clock: datetime | None = None
-) -> None:
+) -> DataFrame:
     """Let each barcode's latest uploaded document replace its rows in event history, or add it.
 
     Documents that are rejected or have no barcode go to ``quarantine``, once each. Only the loads
     that hold a corrected barcode are rewritten; the rest of the history is read for barcodes only.
+    Returns the files that this call has quarantined.
     """
     reason = F.coalesce("reject_reason", F.when(F.col("barcode") == "", "empty_barcode"))
     uploads = materialize(
@@ -88,14 +96,23 @@ def merge_corrections(
     winners = materialize(history.event_rows(winners))
     barcodes = winners.select("barcode")
 
-    hits = lookup(events.read_with_load().select("barcode", "load"), barcodes, ["barcode"], "semi")
-    # At most one name for each folder of the table.
-    touched = [row.load for row in hits.select("load").distinct().collect()]
-    refused = uploads.where(~is_valid())
-    quarantine.append(refused.join(quarantine.read(), ["file_name", "modified_time"], "anti"))
+    touched = events.loads_with(
+        lambda stored: lookup(stored.select("barcode", "load"), barcodes, ["barcode"], "semi")
+    )
     events.rewrite(
         lambda stored: lookup(stored, barcodes, ["barcode"], "anti").unionByName(winners), touched
     )
+    refused = uploads.where(~is_valid())
+    refused = refused.join(quarantine.read(), ["file_name", "modified_time"], "anti")
+    return quarantine.read([quarantine.append(refused)])
+
+
+def correct(warehouse: Warehouse, files: DataFrame, clock: datetime | None = None) -> None:
+    """Merge uploads into a feed's event history. Each refused file also becomes a dead letter."""
+    quarantine = warehouse.table(f"{warehouse.prefix}_file_quarantine", FILE_QUARANTINE)
+    refused = merge_corrections(warehouse.event_history, files, quarantine, clock)
+    messages = file_messages(refused).withColumn("reject_reason", F.lit("quarantined"))
+    warehouse.dead_letters.append(history.dead_letter_rows(messages))
 
 
 def with_types(events: DataFrame) -> DataFrame:
@@ -170,3 +187,47 @@ def event_history_typed(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(with_types(quarantine.read()).select(*shown, "bad_fields"))
         .withColumn("quarantined", F.col("bad_fields") != "")
     )
+
+
+def daily_table_sizes(warehouse: Warehouse) -> DataFrame:
+    """Rows, lines and revenue per table and load day, as any SQL client of the catalog sees them."""
+    events, tiers, letters = (table.listing.name for table in warehouse.tables)
+    rows = warehouse.spark.sql(
+        f"""SELECT 'event' AS table_name, load_day, array_size(line_items) AS lines, tender_total
+        FROM {events}
+        UNION ALL SELECT 'tier', load_day, 0, NULL FROM {tiers}
+        UNION ALL SELECT 'dead', NULL, 0, NULL FROM {letters}"""
+    )
+    day = or_empty(F.col("load_day").cast("string")).alias("load_day")
+    return rows.groupBy("table_name", day).agg(
+        F.count("*").alias("row_count"),
+        or_zero(F.sum("lines")).alias("line_count"),
+        total(number("tender_total")).alias("revenue"),
+    )
+
+
+def catalog_table_lifecycle(
+    spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Take catalog copies of the archives through all upkeep; return their sizes after each stage.
+
+    If the catalog has the ``namespace`` already, the copies get a new one beside it.
+    """
+    if spark.catalog.databaseExists(namespace):
+        namespace = f"{namespace}_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, work_folder(spark, "lifecycle"), "till", namespace)
+    warehouse.publish()
+    restore_archives(warehouse, data_dir)
+    feed, files = read_sales_feed(spark, data_dir), read_table(spark, data_dir, "order_files")
+    stages = {
+        "append": lambda: ingest_batch(feed, warehouse, REPLAY_OPTIONS, "backlog"),
+        "compact": lambda: compact(warehouse.event_history),
+        "correct": lambda: correct(warehouse, files, times.REPLAY_CLOCK),
+        "tidy": warehouse.tidy,
+    }
+    sizes = []
+    for stage, run in [*stages.items(), ("repeat", stages["append"])]:
+        run()
+        measured = materialize(daily_table_sizes(warehouse))
+        sizes.append(measured.select(F.lit(stage).alias("stage"), "*"))
+    return reduce(DataFrame.union, sizes)

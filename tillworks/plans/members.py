@@ -67,7 +67,7 @@ def households(messages: DataFrame, house_card: str = HOUSE_CARD) -> DataFrame:
     cards = F.transform(poslog.card_numbers(), envelope.sha256)
     member, card = F.concat(F.lit("m"), "member_key"), F.concat(F.lit("c"), "card")
     edges = (
-        sales(messages, cards=cards)
+        sales(messages, detailed=True, cards=cards)
         .where(F.col("member_key") != house_card)
         .select("member_key", F.explode_outer("cards").alias("card"))
         .select(member.alias("a"), F.coalesce(card, member).alias("b"))

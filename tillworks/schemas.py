@@ -29,6 +29,8 @@ LINE_FIELDS = (
     "extended_discount_amount",
     "quantity",
 )
+# What a loyalty service is told about a sale.
+REQUEST_FIELDS = ("message_id", "member_key", *SALE_FIELDS)
 
 # The keys of a loyalty response, in the order in which they are filled.
 LOYALTY_FIELDS = (
@@ -85,3 +87,6 @@ DEAD_LETTER = _struct(
     payloadstring=StringType(),
     payloadbytes=BinaryType(),
 )
+FAILED_CALL = _struct(*REQUEST_FIELDS, "service_error", processedtime=TimestampType())
+REJECTION = _struct("message_id", "store_key", "reject_reason", processedtime=TimestampType())
+INGEST_METRIC = _struct("store_key", "metric", total=LongType(), processedtime=TimestampType())

@@ -1,11 +1,19 @@
 """Log brokers such as Kafka as a source and a sink of messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.envelope import attribute_map, attribute_pairs, decode
+from tillworks.operators.dedup import first_per_key
+from tillworks.operators.ordered import Timeline
+from tillworks.schemas import BROKER_RECORD
+from tillworks.sources.storage import Location
 from tillworks.sources.topics import as_messages
 
+MAX_BATCH_RECORDS = 5_000_000
+PLACE = ("topic", "partition_no", "record_offset")
+_SEGMENT_RECORDS = 100_000
+
 
 def envelopes(records: DataFrame) -> DataFrame:
     """One message per broker record, in a batch or a stream.
@@ -16,7 +24,7 @@ def envelopes(records: DataFrame) -> DataFrame:
     headers = F.map_filter(attribute_map("headers"), lambda _, value: value.isNotNull())
     return as_messages(
         records,
-        message_id=F.concat_ws("/", "topic", "partition_no", "record_offset"),
+        message_id=F.concat_ws("/", *PLACE),
         publish_time=F.col("record_time"),
         ordering_key=F.col("record_key"),
         attributes=F.transform_values(headers, lambda _, value: decode(value)),
@@ -24,6 +32,40 @@ def envelopes(records: DataFrame) -> DataFrame:
     )
 
 
+def place_of(message_id: str = "message_id") -> list[Column]:
+    """The topic, partition and offset that an envelope's transport id was made of."""
+    parts = (F.regexp_extract(message_id, r"(?s)(.*)/(.*)/(.*)", group) for group in (1, 2, 3))
+    return [part.cast(BROKER_RECORD[name].dataType).alias(name) for name, part in zip(PLACE, parts)]
+
+
+def stream_backlog(records: DataFrame, spool: str, max_records: int = MAX_BATCH_RECORDS) -> DataFrame:
+    """Stored broker records as a stream of messages, in log order and ``max_records`` to a batch.
+
+    The distinct records are first cut into numbered segment files in the new folder ``spool``. The
+    same call on that folder later gives the same stream, for a job that resumes.
+    """
+    spark = records.sparkSession
+    segments_per_batch = -(-max_records // _SEGMENT_RECORDS)
+    if not Location(spark, spool).exists():
+        with Location(spark, spool).draft() as draft:
+            _write_segments(records, draft, max_records // segments_per_batch)
+    limits = {"maxFilesPerTrigger": segments_per_batch, "maxCachedFiles": 0, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(BROKER_RECORD).options(**limits)
+    return envelopes(reader.parquet(spool, recursiveFileLookup=True))
+
+
+def _write_segments(records: DataFrame, folder: Location, size: int) -> None:
+    stretch = F.struct("topic", "partition_no", F.shiftright("record_offset", 16))
+    distinct = first_per_key(records, PLACE, ["record_time"]).withColumn("log", F.lit(0))
+    numbered = Timeline(["log"], PLACE, stretch).with_running_total(distinct, "number", F.lit(1))
+    cut = numbered.select(*BROKER_RECORD.names, F.ceil(F.col("number") / size).alias("segment"))
+    cut.repartition("segment").write.partitionBy("segment").parquet(folder.path)
+    # A file stream takes the oldest files first.
+    for segment in folder.names():
+        for name in (folder / segment).names():
+            (folder / segment / name).set_modified(int(segment.partition("=")[2]))
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Messages from the rows that Spark's Kafka source delivers."""
     names = {
@@ -46,15 +88,26 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(spark: SparkSession, servers: str, topics: str, **options: str) -> DataFrame:
-    """The messages of Kafka topics as they arrive. Needs Spark's Kafka connector."""
-    settings = {
+def kafka_options(servers: str, topics: str, max_records: int = MAX_BATCH_RECORDS) -> dict[str, str]:
+    """Source options that read topics from their start, at most ``max_records`` to a batch."""
+    return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topics,
         "includeHeaders": "true",
         "startingOffsets": "earliest",
-        **options,
+        "maxOffsetsPerTrigger": str(max_records),
     }
+
+
+def stream_kafka(
+    spark: SparkSession,
+    servers: str,
+    topics: str,
+    max_records: int = MAX_BATCH_RECORDS,
+    **options: str,
+) -> DataFrame:
+    """The messages of Kafka topics as they arrive. Needs Spark's Kafka connector."""
+    settings = kafka_options(servers, topics, max_records) | options
     return from_kafka_rows(spark.readStream.format("kafka").options(**settings).load())
 
 

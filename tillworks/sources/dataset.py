@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.operators.dedup import without_storms
-from tillworks.session import rows_per_task, work_folder
+from tillworks.session import work_folder
 from tillworks.sources.folders import write_files
-from tillworks.sources.storage import Location
+from tillworks.sources.topics import file_stream
 
 TABLE_SCHEMAS = {
     "pos_messages": schemas.MESSAGE,
@@ -20,10 +20,6 @@ TABLE_SCHEMAS = {
     "store_directory": schemas.STORE,
 }
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
-_BYTES_PER_RESEND = 50
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -34,43 +30,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table as a stream."""
+    """A stored table as a stream of bounded batches."""
     # A stream refuses the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    reader = file_stream(spark).schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_feed(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """Every delivery of the till feed, laid out for jobs that parse its documents."""
-    feed = (stream_table if streaming else read_table)(spark, data_dir, "pos_messages")
-    return _spread_if_small(feed, _feed_bytes(spark, data_dir))
+    """Every delivery of the till feed."""
+    return (stream_table if streaming else read_table)(spark, data_dir, "pos_messages")
 
 
 def read_sales_feed(spark: SparkSession, data_dir: str, part: Column | None = None) -> DataFrame:
     """The till feed, or a ``part`` of it, for jobs that use only each dedup key's first message.
 
-    A large feed comes without its storms of resends, so that they aren't parsed in vain.
-    """
-    feed, size = read_table(spark, data_dir, "pos_messages"), _feed_bytes(spark, data_dir)
-    if part is not None:
-        feed = feed.where(part)
-    if size > rows_per_task(spark) * _BYTES_PER_RESEND:
-        feed = without_storms(feed)
-    return _spread_if_small(feed, size)
-
-
-def _feed_bytes(spark: SparkSession, data_dir: str) -> int:
-    return Location(spark, table_path(data_dir, "pos_messages")).size()
-
-
-def _spread_if_small(feed: DataFrame, size: int) -> DataFrame:
-    """Deal a small feed to all cores; a larger one is never shuffled.
-
-    Documents compress some fifteen-fold, so a feed that Spark reads in one or two tasks can still
-    keep every core busy parsing.
+    It comes without its storms of resends, so that they aren't parsed in vain.
     """
-    tasks = min(feed.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return feed.repartition(tasks) if tasks > 2 * splits else feed
+    feed = read_feed(spark, data_dir)
+    return without_storms(feed if part is None else feed.where(part))
 
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:

@@ -3,14 +3,17 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillworks.schemas import UPLOADED_FILE
 from tillworks.sources.storage import Location
-from tillworks.sources.topics import ANY_FILE_AGE, as_messages
+from tillworks.sources.topics import MAX_BATCH_BYTES, as_messages, file_stream
+
+# Spark's file sources hide names with a leading underscore, and cannot open those with a colon.
+OVERLOOKED = "{_*,*:*}.json"
 
 
 def is_document_file() -> Column:
@@ -26,19 +29,28 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return files if overlooked is None else files.unionByName(overlooked)
 
 
-def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
+def stream_documents(
+    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Document files as they are moved into a folder, apart from those of ``read_overlooked``."""
-    return _scan(spark.readStream.options(**ANY_FILE_AGE), folder)
+    return _scan(file_stream(spark, max_batch_bytes), folder)
 
 
-def read_overlooked(spark: SparkSession, folder: str) -> DataFrame | None:
+def read_overlooked(
+    spark: SparkSession, folder: str, known: DataFrame | None = None
+) -> DataFrame | None:
     """The document files that Spark's file sources miss, or None if the folder has no such names.
 
-    Spark hides names with a leading underscore, and cannot open those with a colon.
+    Files whose ``file_name`` is among the ``known`` ones aren't opened.
     """
     place = Location(spark, folder)
-    names = place.names("{_*,*:*}.json")
-    return _read_named_files(place, names).where(is_document_file()) if names else None
+    if place.census(OVERLOOKED)[0] == 0:
+        return None
+    names = _overlooked_names(place)
+    if known is not None:
+        names = names.join(known, "file_name", "anti")
+    names = names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return _read_named_files(place, names).where(is_document_file())
 
 
 def file_messages(files: DataFrame) -> DataFrame:
@@ -88,7 +100,19 @@ def _arrow_uri(folder: Location) -> str:
     return folder.uri.replace("s3a://", "s3://", 1)
 
 
-def _read_named_files(folder: Location, names: list[str]) -> DataFrame:
+def _overlooked_names(folder: Location) -> DataFrame:
+    uri = _arrow_uri(folder)
+
+    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        names = (info.base_name for info in storage.get_file_info(FileSelector(root)))
+        odd = [name for name in names if name.endswith(".json") and (name[0] == "_" or ":" in name)]
+        yield pa.record_batch([pa.array(odd, pa.string())], ["file_name"])
+
+    return folder.spark.range(1, numPartitions=1).mapInArrow(list_folder, "file_name string")
+
+
+def _read_named_files(folder: Location, names: DataFrame) -> DataFrame:
     uri = _arrow_uri(folder)
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,5 +124,4 @@ def _read_named_files(folder: Location, names: list[str]) -> DataFrame:
                     row = [[info.base_name], [info.mtime], [file.read()]]
                 yield pa.record_batch(row, names=UPLOADED_FILE.names)
 
-    listing = folder.spark.createDataFrame([(name,) for name in names], "file_name string")
-    return listing.mapInArrow(read_partition, UPLOADED_FILE)
+    return names.mapInArrow(read_partition, UPLOADED_FILE)

@@ -1,12 +1,18 @@
 """Folder operations on whichever file system a path names: local, HDFS or an object store."""
 
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _ATTEMPT = "@"
+_FINISHED = "_finished"
+
+# The latest folders that this run has made, which are the only ones that it may remove.
+_made_here: deque[str] = deque(maxlen=20_000)
 
 
 class Location:
@@ -26,6 +32,11 @@ class Location:
         """The path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """Like ``uri``, but unescaped, as Hadoop and Spark SQL take paths."""
+        return self._files.makeQualified(self._handle).toString()
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._files.makeQualified(self._handle).getParent().toString())
@@ -41,16 +52,37 @@ class Location:
         """The sorted names in this folder that match a glob; by default, all but hidden ones."""
         if not self.exists():
             return []
+        # Joined in the JVM, since asking it for each name in turn takes longer than the listing.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._entries(pattern))
+        joined = jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def census(self, pattern: str) -> tuple[int, int]:
+        """How many names in this folder match a glob, and a checksum of them."""
+        if not self.exists():
+            return 0, 0
+        entries = self.spark._jvm.scala.collection.mutable.ArraySeq.make(self._entries(pattern))
+        return entries.length(), entries.hashCode()
+
+    def _entries(self, pattern: str):
         wanted = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        entries = self._files.listStatus(self._handle, wanted)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return self._files.listStatus(self._handle, wanted)
+
+    def set_modified(self, epoch_seconds: int) -> None:
+        self._files.setTimes(self._handle, 1000 * epoch_seconds, -1)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def move_to(self, target: "Location") -> None:
-        if not self._files.rename(self._handle, target._handle):
-            raise OSError(f"cannot move {self.path} to {target.path}")
+    def move_to(self, target: "Location", missing_ok: bool = False) -> None:
+        """Rename this. With ``missing_ok`` it is no error if another job has just done so."""
+        try:
+            if not self._files.rename(self._handle, target._handle):
+                raise OSError(f"cannot move {self.path} to {target.path}")
+        except (OSError, Py4JJavaError):
+            if not missing_ok or self.exists():
+                raise
 
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
@@ -79,9 +111,14 @@ class Location:
             yield draft
             if not self.exists():
                 draft.move_to(self)
+                _made_here.append(self.path)
         finally:
             draft._files.delete(draft._handle, True)
 
+    def discard_if_own(self) -> bool:
+        """Remove this folder if, and tell whether, this very run has made it through ``draft``."""
+        return self.path in _made_here and self._files.delete(self._handle, True)
+
 
 @contextmanager
 def journal(rows: DataFrame, folder: Location, name: str) -> Iterator[DataFrame]:
@@ -89,15 +126,20 @@ def journal(rows: DataFrame, folder: Location, name: str) -> Iterator[DataFrame]
 
     The writes then agree with each other even if an executor is lost between them. If the block
     fails, the copy stays in ``folder``, and a retry under the same ``name`` is handed that first
-    copy instead of its own rows. Those are computed all the same, as a stateful stream requires.
+    copy instead of its own rows. A copy left by another run is marked as finished, not removed.
     """
     earlier = folder.names(f"{name}{_ATTEMPT}*")
-    own = folder / f"{name}{_ATTEMPT}{len(earlier):04d}-{uuid.uuid4().hex}"
-    with own.draft() as draft:
-        rows.write.parquet(draft.path)
-    first = folder / earlier[0] if earlier else own
-    yield folder.spark.read.schema(rows.schema).parquet(first.path)
-    own._files.delete(own._handle, True)
+    copy = folder / (earlier[0] if earlier else f"{name}{_ATTEMPT}{uuid.uuid4().hex}")
+    if not earlier:
+        with copy.draft() as draft:
+            rows.write.parquet(draft.path)
+    yield folder.spark.read.schema(rows.schema).parquet(copy.path)
+    if not copy.discard_if_own():
+        (copy / _FINISHED).make_folder()
+
+
+def is_finished(journal_copy: Location) -> bool:
+    return (journal_copy / _FINISHED).exists()
 
 
 def journal_names(folder: Location, start: str) -> list[str]:

@@ -1,28 +1,41 @@
 """Parquet tables whose appends and rewrites survive failures and retries.
 
 A table is a folder with one subfolder ``load=<id>`` per write. A load appears in one rename, and a
-second write under the same id changes nothing. Stored rows are never deleted: a rewrite is a new
-load that lists the loads it retires.
+second write under the same id changes nothing. A rewrite is a new load that names the loads it
+retires. Those are then moved to ``_retired``, out of every reader's sight, and leave a receipt by
+which their ids are still recognised.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.times import utc_date
 from tillworks.operators.dedup import first_per_key
+from tillworks.sources.listing import Listing
 from tillworks.sources.storage import Location
 
 MANY_LOADS = 64
+# A merge of this much is left alone from then on, so that no merge stalls a stream for long.
+FULL_LOAD_BYTES = 16 << 30
 
 _LOAD = "load="
 # No load id starts with an underscore, so none can be mistaken for these entries.
 _EMPTY = f"{_LOAD}_empty"
 _REWRITE = f"{_LOAD}_rewrite-"
-_RETIRED_LIST = "_retired"
+_FULL = "-full"
+_RETIRED = "_retired"
+_RECEIPTS = "_receipts"
+_NO_DAY = "load_day=__HIVE_DEFAULT_PARTITION__"
+
+
+class RewriteConflict(RuntimeError):
+    """Another rewrite has replaced some of the same loads."""
 
 
 def check_name(name: str) -> str:
@@ -37,7 +50,13 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 
 class Table:
-    """A stored table with a declared schema. Plain Parquet files in its folder are rows too."""
+    """A stored table with a declared schema. Plain Parquet files in its folder are rows too.
+
+    A load is divided into folders by the columns ``partition_by``, or by ``load_day``, the UTC date
+    of the column ``day_of``. A table with a ``namespace`` can be listed in the catalog. With
+    ``linger``, retired loads stay in place until the next rewrite, so that a ``read`` that is under
+    way can finish; such a table isn't fit for plain Parquet readers.
+    """
 
     def __init__(
         self,
@@ -45,11 +64,17 @@ class Table:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        day_of: str | None = None,
+        namespace: str | None = None,
+        linger: bool = False,
     ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = _as_struct(schema)
         self.partition_by = list(partition_by)
+        self.day_of = day_of
+        self.listing = namespace and Listing(self.folder, namespace, by_day=day_of is not None)
+        self.linger = linger
 
     @property
     def name(self) -> str:
@@ -61,32 +86,44 @@ class Table:
             with (self.folder / _EMPTY).draft() as draft:
                 self._write(self._no_rows(), draft)
 
+    def publish(self) -> None:
+        """List the table in the catalog. Every later write, by any job, then updates the listing."""
+        self.create()
+        self._sweep()
+        self.listing.create(self.schema)
+
     def has_load(self, load_id: str) -> bool:
-        return (self.folder / f"{_LOAD}{load_id}").exists()
+        """Whether a load was ever stored, even if its rows have been rewritten since."""
+        places = self.folder, self.folder / _RECEIPTS
+        return any((place / f"{_LOAD}{load_id}").exists() for place in places)
+
+    def append(self, rows: DataFrame, load_id: str | None = None, many_days: bool = False) -> str:
+        """Add ``rows``, or leave them uncomputed if ``load_id`` is stored; return its entry.
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
-        """Add ``rows`` unless ``load_id`` is stored already; return the entry that holds them."""
-        load = f"{_LOAD}{check_name(load_id or uuid.uuid4().hex)}"
-        with (self.folder / load).draft() as draft:
-            self._write(rows, draft)
+        Rows of ``many_days`` are shuffled by day first, or every task would write a file for each.
+        """
+        load_id = check_name(load_id or uuid.uuid4().hex)
+        load = f"{_LOAD}{load_id}"
+        if not self.has_load(load_id):
+            with (self.folder / load).draft() as draft:
+                self._write(rows, draft, many_days)
+            if self.listing:
+                self.listing.update(load)
         return load
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], loads: Sequence[str] | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        loads: Sequence[str] | None = None,
+        keep_old: bool = True,
     ) -> None:
         """Replace the rows of ``loads``, by default all, with ``change`` applied to them.
 
         Readers see the old rows until the new ones are complete, and loads appended meanwhile
-        stay. Of two rewrites that overlap, the slower one fails.
+        stay. Of two rewrites that overlap, the slower one raises ``RewriteConflict``. Without
+        ``keep_old``, the old loads that this same run wrote are removed instead of set aside.
         """
-        live, retired, rewrites = self._inventory()
-        loads = live if loads is None else loads
-        target = self.folder / f"{_REWRITE}{rewrites + 1:09d}"
-        with target.draft() as draft:
-            self._write(change(self.read(loads)), draft)
-            (draft / _RETIRED_LIST).write_text("\n".join([*retired, *loads]))
-            if target.exists() or not set(loads) <= set(live):
-                raise RuntimeError(f"another rewrite of {self.name} finished first")
+        self._rewrite(change, self.loads() if loads is None else loads, keep_old)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -95,27 +132,31 @@ class Table:
     def merge_small_loads(
         self, at_least: int, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Once there are ``at_least`` so many loads, rewrite the small ones as one.
+        """Once there are ``at_least`` so many loads that aren't full, rewrite the small ones as one.
 
         A load that outweighs all smaller ones together stays, so a row is rewritten only a
-        logarithmic number of times however long the table grows.
+        logarithmic number of times. If another job is rewriting the table, this one gives way.
         """
-        loads = self.loads()
+        loads = [load for load in self.loads() if not load.endswith(_FULL)]
         if len(loads) < at_least:
             return
-        sized = sorted(((self.folder / load).size(), load) for load in loads)
-        while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
-            sized.pop()
-        if len(sized) > 1:
-            self.rewrite(change, [load for _, load in sized])
+        with suppress(RewriteConflict):
+            with self._unless_overtaken(loads):
+                sized = sorted(((self.folder / load).size(), load) for load in loads)
+            while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
+                sized.pop()
+            if len(sized) > 1:
+                sizes, small = zip(*sized)
+                self._rewrite(change, small, keep_old=False, full=sum(sizes) >= FULL_LOAD_BYTES)
 
     def loads(self) -> list[str]:
         """The entries of the folder that make up the table now."""
         return self._inventory()[0]
 
     def retired_loads(self) -> list[str]:
-        """The entries that rewrites have replaced, which a retention policy may now remove."""
-        return self._inventory()[1]
+        """The paths of the loads that have been set aside, which a retention policy may remove."""
+        retired = self.folder / _RETIRED
+        return [f"{retired.path}/{load}" for load in retired.names()]
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         return self.read_with_load(loads).drop("load")
@@ -125,37 +166,85 @@ class Table:
         loads = self.loads() if loads is None else loads
         if not loads:
             return self._no_rows().withColumn("load", F.lit(None).cast("string"))
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self.folder.path)
+        layout = {"basePath": self.folder.path} if self.partition_by else {"recursiveFileLookup": True}
+        reader = self.spark.read.schema(self.schema).options(**layout)
         rows = reader.parquet(*(f"{self.folder.path}/{load}" for load in loads))
-        holder = F.element_at(F.split("_metadata.file_path", "/"), -2 - len(self.partition_by))
-        entry = F.when(holder.startswith(_LOAD), holder).otherwise(F.col("_metadata.file_name"))
+        holder = F.regexp_extract("_metadata.file_path", f"/({_LOAD}[^/]+)(/[^/]+=[^/]+)*/[^/]+$", 1)
+        entry = F.coalesce(F.nullif(holder, F.lit("")), "_metadata.file_name")
         return rows.select(*self.schema.names, entry.alias("load"))
 
+    def loads_with(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The entries that hold any of the rows which ``choose`` keeps."""
+        return [row.load for row in choose(self.read_with_load())[["load"]].distinct().collect()]
+
+    def _rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        loads: Sequence[str],
+        keep_old: bool,
+        full: bool = False,
+    ) -> None:
+        self._sweep(keep_old)
+        entry = f"{_REWRITE}{self._inventory()[2] + 1:09d}{_FULL * full}"
+        number = entry.removesuffix(_FULL)
+        with (self.folder / entry).draft() as draft:
+            with self._unless_overtaken(loads):
+                self._write(change(self.read(loads)), draft, many_days=True)
+                (draft / _RETIRED).write_text("\n".join(loads))
+            if any(name >= number for name in self.folder.names(f"{_REWRITE}*")):
+                raise RewriteConflict(f"another rewrite of {self.name} finished first")
+        if self.listing:
+            self.listing.update(entry, loads)
+        if not self.linger:
+            self._sweep(keep_old)
+
+    @contextmanager
+    def _unless_overtaken(self, loads: Sequence[str]) -> Iterator[None]:
+        """Raise ``RewriteConflict``, in place of any other error, if ``loads`` are retired by now."""
+        try:
+            yield
+        finally:
+            if not set(loads) <= set(self.loads()):
+                raise RewriteConflict(f"another rewrite of {self.name} finished first")
+
+    def _sweep(self, keep_old: bool = True) -> None:
+        """Clear away the retired loads, also those that a failed job has left in place."""
+        for load in self._inventory()[1]:
+            place = self.folder / load
+            (self.folder / _RECEIPTS / load).make_folder()
+            if keep_old or not place.discard_if_own():
+                (self.folder / _RETIRED).make_folder()
+                place.move_to(self.folder / _RETIRED / load, missing_ok=True)
+
     def _inventory(self) -> tuple[list[str], list[str], int]:
-        """The live entries, the retired entries and the number of the latest rewrite."""
+        """The live entries, the retired ones still in place, and the latest rewrite's number."""
         names = self.folder.names()
         latest = max((name for name in names if name.startswith(_REWRITE)), default=None)
         if latest is None:
             return names, [], 0
-        retired = set((self.folder / latest / _RETIRED_LIST).read_text().splitlines())
+        retired = set((self.folder / latest / _RETIRED).read_text().splitlines())
         return (
             [name for name in names if name not in retired],
             [name for name in names if name in retired],
-            int(latest.removeprefix(_REWRITE)),
+            int(latest.removeprefix(_REWRITE).removesuffix(_FULL)),
         )
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls)
+        return self.spark.range(1).select(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, draft: Location) -> None:
+    def _write(self, rows: DataFrame, draft: Location, many_days: bool = False) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition_by:
+        folders = self.partition_by
+        if self.day_of:
+            rows, folders = rows.withColumn("load_day", utc_date(self.day_of)), ["load_day"]
+        if self.partition_by or (self.day_of and many_days):
             # Gathers each partition's rows into few files, yet splits one that is too large.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(draft.path)
+            rows = rows.hint("rebalance", *folders)
+        rows.write.partitionBy(*folders).parquet(draft.path)
+        if self.day_of and not draft.names():
+            # Spark has written no file, and a plain reader needs one to learn the schema from.
+            self._no_rows().write.parquet((draft / _NO_DAY).path)
 
 
 class KeyedTable:
@@ -172,8 +261,10 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = MANY_LOADS,
+        partition_by: Sequence[str] = (),
     ):
-        self._versions = Table(spark, path, f"{schema}, withdrawn boolean, version bigint")
+        columns = f"{schema}, withdrawn boolean, version bigint"
+        self._versions = Table(spark, path, columns, partition_by, linger=True)
         self.folder = self._versions.folder
         self.keys = list(keys)
         self.compact_after = compact_after
@@ -185,7 +276,11 @@ class KeyedTable:
         """
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
-        self._versions.append(rows.withColumn("version", F.lit(version)), f"{version:012d}")
+        load_id = f"{version:012d}"
+        if self._versions.has_load(load_id):
+            # A stateful stream commits its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        self._versions.append(rows.withColumn("version", F.lit(version)), load_id)
         self._versions.merge_small_loads(self.compact_after, self._newest)
 
     def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:

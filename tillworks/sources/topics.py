@@ -2,12 +2,18 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillworks.schemas import MESSAGE
 from tillworks.sources.tables import Table
 
-# By default a stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+MAX_BATCH_BYTES = 4 << 30
+
+
+def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader of arriving files that works a backlog off in bounded batches and skips none of it."""
+    # By default a stream ignores files that are a week older than the newest one it has seen.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
 
 
 def as_messages(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -41,9 +47,9 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     return spark.read.schema(MESSAGE).parquet(topic, recursiveFileLookup=True)
 
 
-def stream_topic(spark: SparkSession, topic: str, max_batch_bytes: int | None = None) -> DataFrame:
+def stream_topic(
+    spark: SparkSession, topic: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """A topic's messages as they arrive. ``max_batch_bytes`` splits a backlog into batches."""
-    reader = spark.readStream.schema(MESSAGE).options(**ANY_FILE_AGE)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = file_stream(spark, max_batch_bytes).schema(MESSAGE)
     return reader.parquet(topic, recursiveFileLookup=True)

@@ -1,4 +1,4 @@
-"""The three tables that the ingest fills for a feed."""
+"""The three tables that the ingest fills for a feed, and those in which it reports on itself."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -15,7 +15,10 @@ class Warehouse:
     """A feed's tables under ``<root>/<namespace>``.
 
     Each feed has its own prefixed event and tier history. All feeds of a namespace share one
-    dead-letter table.
+    dead-letter table. The histories are laid out by load day.
+
+    ``failed_calls`` has the sales that a loyalty service didn't answer. A stream also keeps the
+    reason of each of its ``rejections``, and each batch's ``metrics`` per store.
     """
 
     def __init__(
@@ -28,33 +31,52 @@ class Warehouse:
     ):
         self.spark = spark
         self.prefix = check_name(prefix)
-        self.folder = Location(spark, root) / check_name(namespace)
-        self.event_history = self.table(f"{prefix}_loyalty_event_history", schemas.EVENT_HISTORY)
-        self.tier_history = self.table(f"{prefix}_loyalty_tier_history", schemas.TIER_HISTORY)
+        self.namespace = check_name(namespace)
+        self.folder = Location(spark, root) / namespace
         self.dead_letters = self.table(dead_letter_name, schemas.DEAD_LETTER)
 
-    def table(self, name: str, schema: StructType | str) -> Table:
-        return Table(self.spark, f"{self.folder.path}/{check_name(name)}", schema)
+        def own(name: str, schema: StructType, day_of: str = "processedtime") -> Table:
+            return self.table(f"{prefix}_{name}", schema, day_of)
+
+        self.event_history = own("loyalty_event_history", schemas.EVENT_HISTORY)
+        self.tier_history = own("loyalty_tier_history", schemas.TIER_HISTORY, "loyalty_event_time")
+        self.failed_calls = own("failed_calls", schemas.FAILED_CALL)
+        self.rejections = own("rejections", schemas.REJECTION)
+        self.metrics = own("ingest_metrics", schemas.INGEST_METRIC)
+
+    def table(self, name: str, schema: StructType | str, day_of: str | None = None) -> Table:
+        path = f"{self.folder.path}/{check_name(name)}"
+        return Table(self.spark, path, schema, day_of=day_of, namespace=self.namespace)
 
     @property
     def tables(self) -> tuple[Table, Table, Table]:
         return self.event_history, self.tier_history, self.dead_letters
 
+    @property
+    def all_tables(self) -> tuple[Table, ...]:
+        return *self.tables, self.failed_calls, self.rejections, self.metrics
+
     @property
     def journals(self) -> Location:
         """Where a load waits until all three tables have it."""
         return self.folder / f"_{self.prefix}/journals"
 
-    @property
-    def checkpoint(self) -> Location:
-        """Where the feed's streaming ingest keeps its progress and the ids it has seen."""
-        return self.folder / f"_{self.prefix}/checkpoint"
+    def checkpoint(self, source: str) -> Location:
+        """Where the stream from one of the feed's sources keeps its progress and the ids it saw."""
+        return self.folder / f"_{self.prefix}/checkpoints/{check_name(source)}"
 
     def create(self) -> None:
-        """Create whichever of the tables are missing."""
+        """Create whichever of the three tables are missing."""
         run_together(self.spark, *(table.create for table in self.tables))
 
-    def register_views(self) -> None:
-        """Make the tables, as they are now, available to ``spark.sql`` under their names."""
-        for table in self.tables:
-            table.read().createOrReplaceTempView(f"`{table.name}`")
+    def publish(self) -> None:
+        """List all tables in the session's catalog, as ``<namespace>.<table name>``.
+
+        Publishing again repairs the listings, should a job have died between a write and them.
+        """
+        run_together(self.spark, *(table.publish for table in self.all_tables))
+
+    def tidy(self, at_least: int = 2) -> None:
+        """Merge the small loads of each table that has ``at_least`` so many."""
+        for table in self.all_tables:
+            table.merge_small_loads(at_least)

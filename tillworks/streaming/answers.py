@@ -6,7 +6,7 @@ Each batch is instead added to a narrow log, and only the stretches of history t
 worked out again and upserted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from tillworks.functions import poslog, times
 from tillworks.operators.enrichment import parse_responses
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import Timeline, join_as_of
-from tillworks.session import work_folder
+from tillworks.session import materialize, work_folder
 from tillworks.sources.dataset import read_feed, read_table, stream_table
 from tillworks.sources.tables import MANY_LOADS, KeyedTable, Table
 from tillworks.streaming.dedup import arriving_sales
@@ -31,22 +31,33 @@ def _answers(updates: DataFrame) -> DataFrame:
 
 
 class _Log:
-    """All rows that a stream has delivered, with their time ``at`` and their ``batch``."""
+    """All rows that a stream has delivered, with their time ``at`` and their ``batch``.
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        self._table = Table(spark, path, f"{columns}, {_TIER} string, at bigint, batch bigint")
+    Rows are stored in folders by ``bucket``, so a batch reads only the part of history it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, bucket: Column):
+        columns = f"{columns}, {_TIER} string, at bigint, batch bigint, bucket bigint"
+        self._table, self._bucket = Table(spark, path, columns, ["bucket"]), bucket
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch, and return it as stored."""
+        load_id = f"{batch_id:012d}"
+        if self._table.has_load(load_id):
+            # A stateful stream commits its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._table.merge_small_loads(MANY_LOADS)
+        marked = batch.withColumns({"batch": F.lit(batch_id), "bucket": self._bucket})
+        return self._table.read([self._table.append(marked, load_id)])
 
-    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int, int]:
-        """Add a batch; return it as stored, with its earliest and its latest time."""
-        self._table.merge_small_loads(MANY_LOADS, lambda rows: rows.orderBy("at"))
-        load = self._table.append(batch.withColumn("batch", F.lit(batch_id)), f"{batch_id:012d}")
-        fresh = self._table.read([load])
-        earliest, latest = fresh.select(F.min("at"), F.max("at")).first()
-        return fresh, earliest or 0, latest or 0
+    def read(self) -> DataFrame:
+        return self._table.read()
 
-    def since(self, earliest: int) -> DataFrame:
-        """The rows from a time on. Parquet skips the loads of earlier days unread."""
-        return self._table.read().where(F.col("at") >= earliest)
+
+def _in_buckets_of(rows: DataFrame) -> Column:
+    """A filter that prunes folders. Buckets are days or member groups, so there are few."""
+    return F.col("bucket").isin([row.bucket for row in rows[["bucket"]].distinct().collect()])
 
 
 class AnsweredSales:
@@ -60,11 +71,13 @@ class AnsweredSales:
         self, spark: SparkSession, path: str, within_seconds: int = 600, horizon: str | None = None
     ):
         sale = "dedup_key string, member_key string, barcode string, update_id bigint"
-        self._log = _Log(spark, f"{path}/_log", sale)
+        self.within = within_seconds * times.SECOND
+        # A sale and its answer lie in the same cell of time, or in neighbouring ones.
+        self._cell = F.floor(F.col("at") / (self.within + times.SECOND))
+        self._log = _Log(spark, f"{path}/_log", sale, self._bucket(self._cell))
         self._matches = KeyedTable(
             spark, path, f"{sale}, delay_us bigint, {_TIER} string", ["dedup_key"]
         )
-        self.within = within_seconds * times.SECOND
         self.horizon = horizon
 
     def start(
@@ -80,18 +93,18 @@ class AnsweredSales:
         return self._matches.read()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earliest, latest = self._log.record(batch, batch_id)
-        touched = fresh.groupBy("member_key").agg(
-            (F.min("at") - self.within).alias("since"), (F.max("at") + self.within).alias("until")
-        )
-        nearby = self._log.since(earliest - self.within).where(F.col("at") <= latest + self.within)
-        affected = (
-            lookup(nearby, touched, ["member_key"], "inner")
-            .where(F.col("at").between(F.col("since"), F.col("until")))
-            .withColumn("fresh", F.col("batch") == batch_id)
-        )
+        around = F.explode(F.sequence(self._cell - 1, self._cell + 1)).alias("cell")
+        touched = self._log.record(batch, batch_id).select("member_key", around).distinct()
+        touched = materialize(touched.withColumn("bucket", self._bucket(F.col("cell"))))
+        nearby = self._log.read().where(_in_buckets_of(touched)).withColumn("cell", self._cell)
+        affected = lookup(nearby, touched.drop("bucket"), ["member_key", "cell"], "semi")
+        affected = affected.withColumn("fresh", F.col("batch") == batch_id)
         self._matches.upsert(self._changed_matches(affected), batch_id)
 
+    def _bucket(self, cell: Column) -> Column:
+        """About a day of cells."""
+        return F.floor(cell / max(times.DAY // (self.within + times.SECOND), 1))
+
     def _changed_matches(self, rows: DataFrame) -> DataFrame:
         """The sales that are fresh, or whose first following answer is, with that answer."""
         rows = rows.withColumn("time", F.timestamp_micros("at"))
@@ -105,8 +118,9 @@ class AnsweredSales:
         matches = join_as_of(
             sold, answers, ["member_key"], "time", "next", ["update_id"], look_ahead=True
         )
-        return matches.where(F.col("fresh") | following["fresh"]).withColumns(
-            {name: F.when(delay <= self.within, value) for name, value in found.items()}
+        in_time = delay <= self.within
+        return matches.where(F.col("fresh") | (following["fresh"] & in_time)).withColumns(
+            {name: F.when(in_time, value) for name, value in found.items()}
         )
 
 
@@ -114,17 +128,20 @@ class TierChanges:
     """The answers whose tier differs from that of the member's answer before.
 
     A late answer takes its place in the order, which may alter or withdraw the change after it.
+    Members are stored in so many ``buckets``, which must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        self._bucket = F.pmod(F.xxhash64("member_key"), buckets)
         update = "update_id bigint, member_key string"
-        self._log = _Log(spark, f"{path}/_log", update)
+        self._log = _Log(spark, f"{path}/_log", update, self._bucket)
         # Also holds each member's first answer, so it tells their tier at any time in the past.
         self._changes = KeyedTable(
             spark,
             path,
-            f"{update}, changed_at timestamp, from_tier string, to_tier string",
+            f"{update}, changed_at timestamp, from_tier string, to_tier string, bucket bigint",
             ["member_key", "update_id"],
+            partition_by=["bucket"],
         )
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -132,27 +149,29 @@ class TierChanges:
         return start(writer, self._changes.folder / "_checkpoint", every)
 
     def read(self) -> DataFrame:
-        return self._changes.read().where(F.col("from_tier").isNotNull())
+        return self._changes.read().where(F.col("from_tier").isNotNull()).drop("bucket")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earliest, _ = self._log.record(batch, batch_id)
+        fresh = self._log.record(batch, batch_id)
         timeline = Timeline.by_time(["member_key"], "changed_at", "update_id")
-        timeline, affected = timeline.balanced(self._affected(fresh, earliest))
+        timeline, affected = timeline.balanced(self._affected(fresh))
         redone = timeline.with_previous(affected, "from_tier", "to_tier")
         unchanged = F.col("from_tier").eqNullSafe(F.col("to_tier"))
         corrections = redone.where(F.col("reopened").isNotNull() & (~unchanged | F.col("stored")))
-        self._changes.upsert(corrections.withColumn("withdrawn", unchanged), batch_id)
+        marks = {"withdrawn": unchanged, "bucket": self._bucket}
+        self._changes.upsert(corrections.withColumns(marks), batch_id)
 
-    def _affected(self, fresh: DataFrame, earliest: int) -> DataFrame:
+    def _affected(self, fresh: DataFrame) -> DataFrame:
         """Each touched member's answers from the earliest fresh one on, and their tier before."""
         changed_at = F.timestamp_micros("at")
         touched = fresh.groupBy("member_key").agg(F.min(changed_at).alias("since"))
+        earliest, in_buckets = fresh.select(F.min("at")).first()[0], _in_buckets_of(fresh)
 
         def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup(rows, touched, ["member_key"], "inner")
+            return lookup(rows.where(in_buckets), touched, ["member_key"], "inner")
 
         known = self._changes.read(of_touched).withColumn("stored", F.lit(True))
-        recent = of_touched(self._log.since(earliest)).withColumns(
+        recent = of_touched(self._log.read().where(F.col("at") >= earliest)).withColumns(
             {"changed_at": changed_at, "to_tier": F.col(_TIER), "stored": F.lit(False)}
         )
         # Rows that stay closed fall into one group, whose latest row tells the tier before.

@@ -9,47 +9,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.envelope import dedup_key
+from tillworks.operators.dedup import survivors
 from tillworks.operators.parsing import is_valid, parse_messages
+from tillworks.schemas import MESSAGE
 from tillworks.session import work_folder
 from tillworks.sources import topics
 from tillworks.sources.dataset import read_feed
 from tillworks.sources.storage import Location
-from tillworks.streaming.runtime import Replay, start
+from tillworks.sources.tables import Table
+from tillworks.streaming.runtime import Replay, start_loads
 
 DEFAULT_HORIZON = "10 minutes"
+# For stored feeds, all of which counts as arriving at once however long it takes to work off.
+REPLAY_HORIZON = "365 days"
 
+_LOADS_PER_EXPIRY = 16
 
-def first_arrivals(rows: DataFrame, key: str, horizon: str | None) -> DataFrame:
-    """Pass one row per ``key``, remembering keys for at least ``horizon``, or for ever if None.
 
-    The horizon runs on arrival time. A watermark on publish time would discard the sales of tills
-    that were offline for days. Spark forgets a key after about twice the horizon.
+class RecentKeys:
+    """The dedup keys that a stream has passed, each remembered for exactly ``horizon``.
+
+    The horizon runs on arrival time, from the batch that passed the key. A watermark on publish
+    time would discard the sales of tills that were offline for days, and one on arrival time moves
+    only when new messages come. With None, keys are remembered for ever.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    def __init__(self, checkpoint: Location, horizon: str | None):
+        path = (checkpoint / "recent_keys").path
+        self.table = Table(checkpoint.spark, path, "dedup_key string, arrival timestamp")
+        self._is_recent = F.lit(True)
+        if horizon is not None:
+            self._is_recent = F.col("arrival") >= F.now() - F.lit(horizon).cast("interval")
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Of a batch's rows, the first of each ``dedup_key`` that isn't remembered."""
+        self.table.merge_small_loads(_LOADS_PER_EXPIRY, lambda keys: keys.where(self._is_recent))
+        recent = self.table.read().where(self._is_recent)
+        return survivors(rows).join(recent.hint("merge"), "dedup_key", "anti")
+
+    @staticmethod
+    def arriving_now(passed: DataFrame) -> DataFrame:
+        """The rows to append to ``table`` once a batch is stored."""
+        return passed.select("dedup_key", F.now().alias("arrival"))
 
-    # Streaming deduplication has no map-side step, so a storm of resends would all be shuffled
-    # to the task that owns its key. Thinning leaves one copy in each Arrow batch.
-    rows = rows.mapInArrow(thin_out, rows.schema)
+
+def first_arrivals(messages: DataFrame, key: str, horizon: str | None) -> DataFrame:
+    """Pass one row per ``key``, inside a stream that goes on to aggregate.
+
+    Keys are kept in the state store: for ever if ``horizon`` is None, and otherwise for at least so
+    long. Spark lets them go after about twice the horizon, once new rows have moved its watermark.
+    """
     if horizon is None:
-        return rows.dropDuplicates([key])
+        return messages.dropDuplicates([key])
     return (
-        rows.withColumn("_arrival", F.current_timestamp())
+        messages.withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", horizon)
         .dropDuplicatesWithinWatermark([key])
         .drop("_arrival")
     )
 
 
+def thinned(messages: DataFrame, key: Column) -> DataFrame:
+    """One message per ``key`` from each Arrow batch, without a shuffle.
+
+    Streaming deduplication has no map-side step, so a storm of resends would otherwise all be
+    parsed, and then shuffled to the task that owns its key.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["_key"].unique(), batch["_key"]))
+
+    keyed = messages.withColumn("_key", key)
+    return keyed.mapInArrow(thin_out, keyed.schema).drop("_key")
+
+
 def arriving_sales(
-    messages: DataFrame, horizon: str | None, *fields: str, **extras: Column
+    messages: DataFrame, horizon: str | None, *fields: str, detailed: bool = False, **extras: Column
 ) -> DataFrame:
     """The sales in a message stream: ``dedup_key``, ``fields`` and ``extras`` from the document."""
     wanted = ["dedup_key", *fields, *extras]
-    parsed = parse_messages(messages, **extras).select(*wanted, "reject_reason")
-    return first_arrivals(parsed, "dedup_key", horizon).where(is_valid()).select(*wanted)
+    parsed = parse_messages(thinned(messages, dedup_key()), detailed=detailed, **extras)
+    passed = first_arrivals(parsed.select(*wanted, "reject_reason"), "dedup_key", horizon)
+    return passed.where(is_valid()).select(*wanted)
 
 
 def start_relay(
@@ -59,16 +101,23 @@ def start_relay(
     horizon: str | None = DEFAULT_HORIZON,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Copy one message per dedup key, unchanged, to a topic that only this relay writes to."""
-    passed = first_arrivals(messages.withColumn("dedup_key", dedup_key()), "dedup_key", horizon)
-    writer = topics.as_messages(passed).writeStream.format("parquet").option("path", topic)
-    return start(writer, Location(messages.sparkSession, checkpoint), every)
+    """Copy one message per dedup key and ``horizon``, unchanged, to a topic."""
+    progress = Location(messages.sparkSession, checkpoint)
+    target, keys = Table(progress.spark, topic, MESSAGE), RecentKeys(progress, horizon)
+    target.create()
+
+    def relay(batch: DataFrame, load_id: str) -> None:
+        load = target.append(keys.unseen(batch.withColumn("dedup_key", dedup_key())), load_id)
+        passed = target.read([load]).withColumn("dedup_key", dedup_key())
+        keys.table.append(keys.arriving_now(passed), load_id)
+
+    return start_loads(messages, relay, progress, every)
 
 
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the feed in two instalments; return which copy of each key reached the output topic."""
-    folder = work_folder(spark, "relay")
+    topic, checkpoint = work_folder(spark, "relayed"), work_folder(spark, "relay")
     replay = Replay(read_feed(spark, data_dir), "message_id")
-    replay.feed_to(lambda feed: start_relay(feed, f"{folder}/topic", f"{folder}/checkpoint"))
-    relayed = topics.read_topic(spark, f"{folder}/topic")
+    replay.feed_to(lambda feed: start_relay(feed, topic, checkpoint, REPLAY_HORIZON))
+    relayed = topics.read_topic(spark, topic)
     return relayed.select(dedup_key().alias("dedup_key"), "message_id", "publish_time")

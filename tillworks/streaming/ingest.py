@@ -1,33 +1,73 @@
 """The main job: one stream of till messages feeds event history, tier history and dead letters."""
 
-from concurrent.futures import Future
+import hashlib
 from dataclasses import replace
+from math import ceil
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.functions.envelope import dedup_key
 from tillworks.operators import history
+from tillworks.operators.dedup import first_per_key, without_storms
 from tillworks.operators.enrichment import member_lookup
 from tillworks.operators.parsing import is_valid
 from tillworks.plans.ingest import (
     DEFAULT_OPTIONS,
     REPLAY_OPTIONS,
+    SEEN_KEYS,
     IngestOptions,
     ingest_increment,
     row_census,
     scratch_warehouse,
     store_load,
 )
+from tillworks.plans.loyalty import rehearsal_service
 from tillworks.plans.publishing import message_digests
 from tillworks.session import work_folder
-from tillworks.sources import folders
+from tillworks.sources import broker, folders
 from tillworks.sources.dataset import read_feed, read_table, stream_table, upload_folder
 from tillworks.sources.storage import Location
+from tillworks.sources.tables import MANY_LOADS, Table
+from tillworks.sources.topics import MAX_BATCH_BYTES
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming.dedup import DEFAULT_HORIZON, first_arrivals
-from tillworks.streaming.runtime import Replay, start
+from tillworks.streaming.dedup import DEFAULT_HORIZON, REPLAY_HORIZON, RecentKeys
+from tillworks.streaming.runtime import Replay, batch_number, start, start_loads
+
+INTAKE_LOG = "message_id string, dedup_key string, batch_no int, outcome string, barcode string"
+
+
+class BatchLoader:
+    """Stores the micro-batches of one ``source`` of a feed, and merges the small loads they leave.
+
+    An ``intake_log`` is told which batch took each message and what became of it.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        source: str,
+        options: IngestOptions,
+        horizon: str | None,
+        intake_log: Table | None = None,
+    ):
+        self.warehouse, self.options, self.intake_log = warehouse, options, intake_log
+        self.checkpoint = warehouse.checkpoint(source)
+        self.keys = RecentKeys(self.checkpoint, horizon)
+        warehouse.create()
+
+    def __call__(self, batch: DataFrame, load_id: str) -> None:
+        # A micro-batch's partitions are fixed, so a row's position identifies it.
+        calm = without_storms(batch, F.monotonically_increasing_id())
+        passed = self.keys.unseen(history.route(calm, self.options.receipt_index))
+        logs = {self.keys.table: self.keys.arriving_now}
+        if self.intake_log:
+            self.intake_log.merge_small_loads(MANY_LOADS)
+            logs[self.intake_log] = lambda load: _intake(batch, load, batch_number(load_id))
+        store_load(passed, self.warehouse, self.options, load_id, monitored=True, logs=logs)
+        self.warehouse.tidy(MANY_LOADS)
 
 
 def start_ingest(
@@ -36,28 +76,20 @@ def start_ingest(
     options: IngestOptions = DEFAULT_OPTIONS,
     horizon: str | None = DEFAULT_HORIZON,
     every: str | None = None,
+    source: str = "messages",
 ) -> StreamingQuery:
     """Load a message stream into a warehouse, exactly once across stops and crashes.
 
-    Each progress report counts the batch's ``sales`` and ``dead_letters`` under ``ingest``.
+    Each ``source`` of a feed has its own progress, so several may run side by side. What each batch
+    loaded, rejected and failed to enrich can be read from the warehouse while the job runs.
     """
-    warehouse.create()
-    routed = first_arrivals(history.route(messages, options.receipt_index), "dedup_key", horizon)
-    routed = routed.observe(
-        "ingest",
-        F.count_if(is_valid()).alias("sales"),
-        F.count_if(~is_valid()).alias("dead_letters"),
-    )
-    # A query keeps its id for as long as it keeps its checkpoint. A new checkpoint numbers its
-    # batches from 0 again, and must not mistake them for loads that are already stored.
-    query_id: Future[str] = Future()
+    loader = BatchLoader(warehouse, source, options, horizon)
+    return start_loads(messages, loader, loader.checkpoint, every)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store_load(batch, warehouse, options, f"{query_id.result()}-{batch_id:09d}")
 
-    query = start(routed.writeStream.foreachBatch(store_batch), warehouse.checkpoint, every)
-    query_id.set_result(query.id)
-    return query
+def source_name(kind: str, address: str) -> str:
+    """A name for ``start_ingest`` that is the same for as long as a source's address is."""
+    return f"{kind}-{hashlib.sha256(address.encode()).hexdigest()[:12]}"
 
 
 def start_folder_ingest(
@@ -65,30 +97,88 @@ def start_folder_ingest(
     warehouse: Warehouse,
     options: IngestOptions = DEFAULT_OPTIONS,
     every: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Load each document file that is moved into a folder, once.
 
-    Files whose names Spark cannot watch are caught up on each time that the job starts.
+    Files whose names Spark cannot watch are looked for at the start and on every trigger.
     """
-    overlooked = folders.read_overlooked(warehouse.spark, folder)
-    if overlooked is not None:
-        ingest_increment(folders.file_messages(overlooked), warehouse, "overlooked", options)
-    messages = folders.file_messages(folders.stream_documents(warehouse.spark, folder))
-    return start_ingest(messages, warehouse, options, every=every)
+    spark, place = warehouse.spark, Location(warehouse.spark, folder)
+    source = source_name("folder", place.uri)
+    loader = BatchLoader(warehouse, source, options, DEFAULT_HORIZON)
+    loaded = Table(spark, (loader.checkpoint / source).path, SEEN_KEYS)
+    last_census = None
+
+    def load_overlooked() -> None:
+        nonlocal last_census
+        census = place.census(folders.OVERLOOKED)
+        if census == last_census:
+            return
+        known = loaded.read().select(F.regexp_replace("dedup_key", "^msg:", "").alias("file_name"))
+        files = folders.read_overlooked(spark, folder, known)
+        if files is not None and not files.isEmpty():
+            messages = folders.file_messages(files)
+            ingest_increment(messages, warehouse, "overlooked", options, loaded, monitored=True)
+            loaded.merge_small_loads(MANY_LOADS)
+            warehouse.tidy(MANY_LOADS)
+        last_census = census
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        if not batch.isEmpty():
+            loader(batch, load_id)
+        load_overlooked()
+
+    load_overlooked()
+    messages = folders.file_messages(folders.stream_documents(spark, folder, max_batch_bytes))
+    # A clock that yields no rows, so that a trigger fires even when Spark sees no new file.
+    clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    ticks = clock.where(F.col("value") < 0).select(F.col("timestamp").alias("publish_time"))
+    messages = messages.unionByName(ticks, allowMissingColumns=True)
+    return start_loads(messages, store, loader.checkpoint, every)
+
+
+def _intake(batch: DataFrame, load: DataFrame, batch_no: int) -> DataFrame:
+    outcome = F.when(is_valid(), "loaded").otherwise("rejected").alias("outcome")
+    passed = load.select("message_id", outcome, F.when(is_valid(), F.col("barcode")).alias("barcode"))
+    taken = batch.select("message_id", dedup_key().alias("dedup_key")).distinct()
+    logged = taken.join(passed.hint("merge"), "message_id", "left").fillna({"outcome": "duplicate"})
+    return logged.withColumn("batch_no", F.lit(batch_no))
 
 
 def _ingest_feed(
-    spark: SparkSession,
-    data_dir: str,
-    options: IngestOptions = REPLAY_OPTIONS,
-    horizon: str | None = DEFAULT_HORIZON,
+    spark: SparkSession, data_dir: str, options: IngestOptions = REPLAY_OPTIONS
 ) -> Warehouse:
     warehouse = scratch_warehouse(spark, "stream-ingest")
     feed = read_feed(spark, data_dir, streaming=True)
-    start_ingest(feed, warehouse, options, horizon).awaitTermination()
+    start_ingest(feed, warehouse, options, REPLAY_HORIZON).awaitTermination()
+    return warehouse
+
+
+def _ingest_with_service(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark, "service-ingest")
+    service = rehearsal_service(read_table(spark, data_dir, "loyalty_responses"))
+    options = replace(REPLAY_OPTIONS, enrich=service)
+    replay = Replay(read_feed(spark, data_dir), "message_id")
+    replay.feed_to(lambda feed: start_ingest(feed, warehouse, options, REPLAY_HORIZON))
     return warehouse
 
 
+def _census_by_kind(warehouse: Warehouse) -> DataFrame:
+    names = [table.name for table in warehouse.tables]
+    return row_census(warehouse).replace(names, ["event", "tier", "dead"], "table_name")
+
+
+def _ends_with(query: StreamingQuery, planned: str) -> bool:
+    """Wait for a query, and tell whether it ended on the ``planned`` error. Any other is raised."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as failure:
+        if planned not in str(failure):
+            raise
+        return True
+    return False
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into empty tables; return event history, one row per sale line."""
     return history.event_lines(_ingest_feed(spark, data_dir).event_history.read())
@@ -103,7 +193,20 @@ def stream_ingest_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the feed with each member's own loyalty response; return the tier history."""
     enrich = member_lookup(read_table(spark, data_dir, "loyalty_responses"))
     options = replace(REPLAY_OPTIONS, enrich=enrich)
-    return _ingest_feed(spark, data_dir, options, horizon=None).tier_history.read()
+    return _ingest_feed(spark, data_dir, options).tier_history.read()
+
+
+def stream_ingest_loyalty_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed, with a restart, past a partly failing service; return the four tables' census."""
+    warehouse = _ingest_with_service(spark, data_dir)
+    failed = warehouse.failed_calls.read().groupBy(F.lit("failed_call"), "barcode").count()
+    return _census_by_kind(warehouse).union(failed)
+
+
+def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed past a partly failing service; return its batches' counts, added up per store."""
+    counts = _ingest_with_service(spark, data_dir).metrics.read()
+    return counts.groupBy("store_key", "metric").agg(F.sum("total").alias("total"))
 
 
 def stream_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,23 +230,39 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def unavailable(_: DataFrame) -> DataFrame:
         raise ConnectionError(outage)
 
-    def run(options: IngestOptions = REPLAY_OPTIONS) -> None:
-        # However long the drill takes, a copy in a later instalment is still a duplicate.
-        start_ingest(replay.stream, warehouse, options, horizon=None).awaitTermination()
+    def run(options: IngestOptions = REPLAY_OPTIONS) -> StreamingQuery:
+        return start_ingest(replay.stream, warehouse, options, REPLAY_HORIZON)
 
     replay.deliver()
-    run()
+    run().awaitTermination()
+    has_rows = replay.deliver()
+    if not _ends_with(run(replace(REPLAY_OPTIONS, enrich=unavailable)), outage) and has_rows:
+        raise RuntimeError("the planned failure of the recovery drill did not happen")
     replay.deliver()
-    try:
-        run(replace(REPLAY_OPTIONS, enrich=unavailable))
-    except StreamingQueryException as failure:
-        if outage not in str(failure):
-            raise
-    replay.deliver()
-    run()
-    run()
-    names = [table.name for table in warehouse.tables]
-    return row_census(warehouse).replace(names, ["event", "tier", "dead"], "table_name")
+    for _ in range(2):
+        run().awaitTermination()
+    return _census_by_kind(warehouse)
+
+
+def stream_broker_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work the broker's backlog off a quarter at a time, with one stop; return the intake log."""
+    records = read_table(spark, data_dir, "broker_records")
+    quarter = max(ceil(records.count() / 4), 1)
+    backlog = broker.stream_backlog(records, work_folder(spark, "backlog"), quarter)
+    warehouse = Warehouse(spark, work_folder(spark, "catch-up"), "kiosk")
+    log = warehouse.table("kiosk_intake_log", INTAKE_LOG)
+    loader = BatchLoader(warehouse, "broker", REPLAY_OPTIONS, REPLAY_HORIZON, log)
+    pause = "the catch-up stops after its first batch, as planned"
+
+    def first_batch_only(batch: DataFrame, load_id: str) -> None:
+        if batch_number(load_id) > 1:
+            raise InterruptedError(pause)
+        loader(batch, load_id)
+
+    _ends_with(start_loads(backlog, first_batch_only, loader.checkpoint, every=None), pause)
+    start_loads(backlog, loader, loader.checkpoint, every=None).awaitTermination()
+    taken = first_per_key(log.read(), ["message_id"], ["batch_no"])
+    return taken.select(*broker.place_of(), "dedup_key", "batch_no", "outcome", "barcode")
 
 
 def message_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:

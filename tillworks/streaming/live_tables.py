@@ -17,7 +17,7 @@ from tillworks.operators.parsing import is_valid, parse_documents
 from tillworks.session import work_folder
 from tillworks.sources.dataset import read_feed
 from tillworks.sources.tables import KeyedTable
-from tillworks.streaming.dedup import arriving_sales, first_arrivals
+from tillworks.streaming.dedup import arriving_sales, first_arrivals, thinned
 from tillworks.streaming.runtime import Replay, start
 
 
@@ -111,7 +111,7 @@ class RejectAlerts(LiveTable):
     min_rate = 0.25
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        verdicts = parse_documents(messages).select(
+        verdicts = parse_documents(thinned(messages, F.col("message_id"))).select(
             "message_id",
             "publish_time",
             or_empty("ordering_key").alias("store_key"),
@@ -191,7 +191,7 @@ class HeavyArticles(LiveTable):
         most_reported = F.lit(int(2 / self.reported_share))
         leaders = F.call_function("approx_top_k", F.col("sku"), most_reported, F.lit(self.counters))
         return (
-            arriving_sales(messages, self.horizon, skus=skus)
+            arriving_sales(messages, self.horizon, detailed=True, skus=skus)
             .select(F.explode("skus").alias("sku"))
             .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
             .withColumn("scope", F.lit("chain"))

@@ -5,6 +5,7 @@ work off what has arrived and stop. Either way a later start resumes from the ch
 """
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillworks.session import apply_defaults, is_single_machine, work_folder
 from tillworks.sources.storage import Location
 
+StoreBatch = Callable[[DataFrame, str], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STREAM_SETTINGS = {
     # State on local disk instead of the heap, with only its changes uploaded after each batch.
@@ -50,6 +53,27 @@ def start(writer: DataStreamWriter, checkpoint: Location, every: str | None) ->
         return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
 
+def start_loads(
+    stream: DataFrame, store: StoreBatch, checkpoint: Location, every: str | None
+) -> StreamingQuery:
+    """Hand each batch to ``store`` with a load id, which is the same if the batch is run again."""
+    # A query keeps its id for as long as it keeps its checkpoint. A new checkpoint numbers its
+    # batches from 0 again, and must not mistake them for loads that are already stored.
+    query_id: Future[str] = Future()
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        store(batch, f"{query_id.result()}-{batch_id:09d}")
+
+    query = start(stream.writeStream.foreachBatch(store_batch), checkpoint, every)
+    query_id.set_result(query.id)
+    return query
+
+
+def batch_number(load_id: str) -> int:
+    """Which batch of its stream, counted from 1, a load of ``start_loads`` is."""
+    return int(load_id.rpartition("-")[2]) + 1
+
+
 class Replay:
     """Stored rows that arrive as a stream in instalments, dealt by the hash of ``deal_by``.
 
@@ -67,11 +91,12 @@ class Replay:
         reader = spark.readStream.schema(rows.schema)
         self.stream = reader.parquet(self._arrived.path, recursiveFileLookup=True)
 
-    def deliver(self) -> None:
-        """Let the next instalment arrive."""
+    def deliver(self) -> bool:
+        """Let the next instalment arrive, and tell whether it has any rows."""
         name = self._names.pop(0)
-        if (self._waiting / name).exists():
+        if has_rows := (self._waiting / name).exists():
             (self._waiting / name).move_to(self._arrived / name)
+        return has_rows
 
     def feed_to(self, job: Callable[[DataFrame], StreamingQuery]) -> None:
         """Deliver the remaining instalments, running ``job`` to a stop after each."""
