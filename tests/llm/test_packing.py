@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -27,10 +28,11 @@ def plain_ids(texts, path):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     rng = random.Random(0)
-    bits = [*"  \n\t\r\x1c\x1f\x85\xa0 ᠎​.,é字🙂1'", "'s", "'ll", "the", "<|endoftext|>"]
+    spaces = "   \n\t\r\x1c\x1f\x85\xa0\N{EM SPACE}\N{MONGOLIAN VOWEL SEPARATOR}"
+    bits = [*spaces, *".,@[é×ÿ字🙂1'aZ", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 30))) for _ in range(3000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"))
-    encoded = encoder.encode(texts[:1500]) + encoder.encode(texts[1500:])
+    encoded = encoder.encode(pa.array(texts[:1500])) + encoder.encode(pa.array(texts[1500:]))
     assert [ids.tolist() for ids in encoded] == plain_ids(texts, tokenizer_file(name))
 
 

@@ -9,6 +9,7 @@ depends only on the documents, not on how they are partitioned.
 """
 
 import heapq
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -67,9 +68,11 @@ def pack_documents(
     pools = (texts.select(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // pool_bytes + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, so handing work to other threads only costs time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(definition)
         for run in text_runs(batches):
-            encoded = [np.append(ids, end_id) for ids in encoder.encode(run["text"].to_pylist())]
+            encoded = [np.append(ids, end_id) for ids in encoder.encode(run["text"])]
             pieces = [
                 (row, start, len(ids), ids[start : start + capacity].astype(narrow).tobytes())
                 for row, ids in enumerate(encoded)

@@ -92,7 +92,7 @@ class Words:
         texts = np.flatnonzero(np.diff(self.bounds))
         starts[self.bounds[texts]] = self.text_bounds[texts]
         ends[self.bounds[texts + 1] - 1] = self.text_bounds[texts + 1] - 1
-        return _slices(self.data, starts, ends)
+        return byte_slices(self.data, starts, ends)
 
 
 def split_words(
@@ -109,10 +109,10 @@ def split_words(
     wanted = np.flatnonzero(kinds[edges[:-1]])
     starts, ends = edges[wanted], edges[wanted + 1]
     bounds = np.searchsorted(starts, text_bounds)
-    return Words(data, starts, ends, bounds, text_bounds, _slices(data, starts, ends))
+    return Words(data, starts, ends, bounds, text_bounds, byte_slices(data, starts, ends))
 
 
-def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def byte_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """``data[start:end]`` for ranges that ascend and don't overlap."""
     edges = np.append(np.column_stack([starts, ends]), len(data))
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]

@@ -1,24 +1,32 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
-import re
 from itertools import batched, chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillworks.llm.arrays import bounds_of
+from tillworks.llm.text import byte_slices, joined_bytes
 
 _CACHED_WORDS = 500_000
 _WORDS_PER_CALL = 256
-# White space and what follows it. Python takes 0x1C to 0x1F for white space; the tokenizer doesn't.
-_WORD = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
+
+# A word that the byte-level split pattern leaves whole: Latin letters, after at most one blank.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# The byte-level alphabet: printable bytes stand for themselves, the others for U+0100 onwards.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOL_OF_BYTE = np.arange(256, dtype="<u2")
+_SYMBOL_OF_BYTE[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+# UTF-8 never has this byte, so no merge reaches across it.
+_DIVIDER = b"\xff"
 
 
 class Encoder:
     """Gives the tokenizer's own ids. No special token is added, or read from a text's characters.
 
-    A plain byte-level tokenizer never lets a token run on into the white space after a word. With
-    such a one each distinct word is encoded only once, which is several times faster.
+    A plain byte-level tokenizer splits a text into words before it merges anything. With such a
+    one each distinct word is encoded only once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -26,40 +34,72 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+        divider = _DIVIDER.decode("latin-1")
+        self.id_limit = max(vocabulary.values()) + 1
         self._by_word = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and [token for token in vocabulary if divider in token] == [divider]
         )
-        vocabulary = tokenizer.get_vocab()
-        self.id_limit = max(vocabulary.values()) + 1
-        self._token_bytes = np.zeros(self.id_limit, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known: dict[str, bytes] = {}
+        self._merger, self._divider = Tokenizer(tokenizer.model), vocabulary.get(divider)
+        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if not self._by_word:
-            return [np.array(self._ids(text), np.uint32) for text in texts]
+            return [np.array(_ids(self._tokenizer, text), np.uint32) for text in texts.to_pylist()]
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        split = [_WORD.findall(text) for text in texts]
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        lookup = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(lookup, words)), np.uint32) for words in split]
+        data, text_bounds = joined_bytes(texts, "")
+        cuts = _safe_cuts(data, text_bounds)
+        words = byte_slices(data, cuts[:-1], cuts[1:]).dictionary_encode()
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        per_text = pa.ListArray.from_arrays(np.searchsorted(cuts, text_bounds), encoded)
+        return [np.frombuffer(ids, np.uint32) for ids in pc.binary_join(per_text, b"").to_pylist()]
 
-    def _learn(self, words: list[str]) -> None:
-        calls = (self._ids(list(some)) for some in batched(words, _WORDS_PER_CALL))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        spelt = words.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, spelt), object, len(spelt))
+        new = np.flatnonzero(~packed.astype(bool))
+        plain = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False)
+        packed[new[plain]] = self._merge_only(spelt[new[plain]])
+        for at in new[~plain]:
+            packed[at] = np.array(_ids(self._tokenizer, spelt[at].decode()), np.uint32).tobytes()
+        self._known.update(zip(spelt[new], packed[new]))
+        return pa.array(packed, pa.binary())
+
+    def _merge_only(self, words: np.ndarray) -> np.ndarray:
+        """Encode plain words by the merges alone; splitting them takes longer and changes nothing."""
+        joined = (_DIVIDER.join([*some, b""]) for some in batched(words, _WORDS_PER_CALL))
+        symbols = (_SYMBOL_OF_BYTE[np.frombuffer(each, np.uint8)].tobytes() for each in joined)
+        calls = (_ids(self._merger, each.decode("utf-16-le")) for each in symbols)
         ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        word_bounds = bounds_of([len(word.encode()) for word in words])
-        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * ids.itemsize
-        cuts, packed = cuts.tolist(), ids.tobytes()
-        self._known.update((word, packed[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
-
-    def _ids(self, text: str | list[str]) -> list[int]:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
-        )
-        return encoding.ids
+        ends = np.flatnonzero(ids == self._divider)
+        starts = np.append(0, ends + 1)[:-1]
+        packed = byte_slices(ids.tobytes(), starts * ids.itemsize, ends * ids.itemsize)
+        return packed.to_numpy(zero_copy_only=False)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+    """Places where the split pattern is sure to cut, whatever else surrounds them.
+
+    It cuts after an ASCII letter before any other ASCII, and before a blank that follows no space.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    letter, is_ascii = (codes | 0x20) - ord("a") < 26, codes < 0x80
+    # No character of two bytes is a space, except for some that begin with 0xC2.
+    visible = is_ascii & (codes > ord(" "))
+    visible[1:] |= (codes[:-1] > 0xC2) & (codes[:-1] < 0xE0)
+    cuts = np.zeros(len(codes) + 1, bool)
+    cuts[1:-1] = letter[:-1] & is_ascii[1:] & ~letter[1:] | visible[:-1] & (codes[1:] == ord(" "))
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
