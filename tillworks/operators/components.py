@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
-from tillworks.session import materialize
+from tillworks.session import materialize, rows_per_task, write_out
 
 # A task holds so many Arrow batches at a time: a million edges, by default.
 _BATCHES_PER_CHUNK = 100
@@ -27,9 +27,12 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     ``edges`` has the non-null columns ``a`` and ``b``, of one type. An edge from a node to itself
     makes a node without neighbours known.
     """
+    # The more edges a task holds, the more it can collapse, so no task is left nearly empty.
+    edges = write_out(edges.select("a", "b").distinct())
+    tasks = edges.count() // rows_per_task(edges.sparkSession) + 1
     # A node lies in at most one cluster per chunk, which bounds the set.
     memberships = materialize(
-        local_clusters(edges.select("a", "b").distinct(), seed=level)
+        local_clusters(edges.coalesce(tasks), seed=level)
         .groupBy("node")
         .agg(F.collect_set("cluster").alias("clusters"))
         .withColumn("cluster", F.array_min("clusters"))
