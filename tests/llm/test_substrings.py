@@ -13,7 +13,7 @@ from tillworks.llm.suffix_automaton import SuffixAutomaton
 WAYS = {
     "broadcast": {"shard_passages": 100, "broadcast_shards": 10**6},
     "routed": {"broadcast_shards": 0},
-    "crowded": {"shard_passages": 6, "broadcast_shards": 0},
+    "salted": {"shard_passages": 6, "broadcast_shards": 0},
 }
 LETTERS = st.lists(st.sampled_from("ab"), max_size=14)
 

@@ -12,15 +12,18 @@ repeat, so most text enters no shard at all, and any window can match in one sha
 import marshal
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tillworks.llm.arrays import (
     SPANS,
+    chain_hash,
     covered,
     expand_ranges,
     gram_hashes,
@@ -30,14 +33,13 @@ from tillworks.llm.arrays import (
 )
 from tillworks.llm.suffix_automaton import SuffixAutomaton
 from tillworks.llm.text import Words, row_key, split_words, text_runs, text_udf, whole_text
-from tillworks.operators.joins import salted_join
 from tillworks.session import write_out
 
 ANCHOR_WORDS = 8
 
 _KEY = ["id", "digest"]
 _PLACE = "id bigint, digest bigint, start bigint"
-_SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_SPAN = {"start": pa.int64(), "end": pa.int64()}
 
 
 def remove_repeated_spans(
@@ -59,8 +61,8 @@ def remove_repeated_spans(
     a pass per shard would be quadratic, so each passage is sent to its own shard's automaton.
     """
     texts = docs.select(row_key().alias("key"), "doc_id", whole_text().alias("text"))
-    reference = _Reference.of(texts.select("key.*", "doc_id", "text"), min_words, shard_passages)
-    marked = reference.broadcast() if reference.shard_count <= broadcast_shards else reference.route()
+    shards = _ReferenceShards.of(texts.select("key.*", "doc_id", "text"), min_words, shard_passages)
+    marked = shards.broadcast() if shards.count <= broadcast_shards else shards.route()
 
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _remove(split_words(texts), spans, joiner)
@@ -70,75 +72,57 @@ def remove_repeated_spans(
     return marked.select("doc_id", left.alias("left")).select("doc_id", "left.*")
 
 
-@dataclass(frozen=True)
-class _Passages:
-    """The passages of a run of texts: each one's anchor, text, first word and number of windows."""
+class _Passages(NamedTuple):
+    """Per passage: its anchor, the number of its text, and its first and last word."""
 
-    words: Words
-    hashes: np.ndarray
     anchors: np.ndarray
     owners: np.ndarray
     firsts: np.ndarray
-    windows: np.ndarray
+    lasts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, min_words: int, wanted: pa.ListArray | None = None) -> "_Passages":
-        """Cut all passages, or only those whose anchor is ``wanted``."""
-        words = split_words(texts)
-        hashes, size = words.hashes(), min(ANCHOR_WORDS, min_words)
-        groups = gram_hashes(hashes, size)
+    def of(cls, words: Words, min_words: int) -> "_Passages":
+        size = min(ANCHOR_WORDS, min_words)
+        groups = gram_hashes(words.hashes(), size)
         # With a group's position in the low bits, a minimum also tells where it is first reached.
         lowest, width = groups >> 32 << 32 | np.arange(len(groups), dtype=np.uint64), 1
         while step := min(width, min_words - size + 1 - width):
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-        origins = words.bounds[:-1]
-        owners, starts = expand_ranges(origins, np.maximum(origins, words.bounds[1:] - min_words + 1))
+        origins, limits = words.bounds[:-1], words.bounds[1:] - min_words + 1
+        owners, starts = expand_ranges(origins, np.maximum(origins, limits))
         places = (lowest[starts] & 0xFFFFFFFF).view(np.int64)
-        heads = np.flatnonzero(np.diff(places, prepend=-1))
-        anchors, windows = groups[places[heads]].view(np.int64), np.diff(heads, append=len(places))
-        keep = slice(None) if wanted is None else np.isin(anchors, wanted.flatten().to_numpy())
-        heads = heads[keep]
-        return cls(words, hashes, anchors[keep], owners[heads], starts[heads], windows[keep])
-
-    def places(self, run: pa.RecordBatch, owners: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
-        """The key of the text in which each of some words lies, and its ``start`` there."""
-        starts = pa.array(firsts - self.words.bounds[owners])
-        return run.select(_KEY).take(owners).append_column("start", starts)
+        heads, tails = np.diff(places, prepend=-1) != 0, np.diff(places, append=-1) != 0
+        anchors = groups[places[heads]].view(np.int64)
+        return cls(anchors, owners[heads], starts[heads], starts[tails] + min_words - 1)
 
 
 @dataclass(frozen=True)
-class _Reference:
-    """The corpus, and per text the ``usual`` and the ``crowded`` anchors that occur twice or more.
+class _ReferenceShards:
+    """A corpus, and for each text the ``wanted`` anchors: those that occur twice or more.
 
-    An anchor is crowded if it has more passages than a shard holds.
+    Each of them comes with the number of shards, its ``spread``, that its passages would fill.
     """
 
     texts: DataFrame
-    anchors: DataFrame
+    wanted: DataFrame
     min_words: int
-    shard_count: int
+    count: int
 
     @classmethod
-    def of(cls, texts: DataFrame, min_words: int, shard_passages: int) -> "_Reference":
+    def of(cls, texts: DataFrame, min_words: int, shard_passages: int) -> "_ReferenceShards":
         def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in text_runs(batches):
-                cut = _Passages.of(run["text"], min_words)
-                yield run.select(_KEY).take(cut.owners).append_column("anchor", pa.array(cut.anchors))
+                anchors, owners, _, _ = _Passages.of(split_words(run["text"]), min_words)
+                yield run.select(_KEY).take(owners).append_column("anchor", pa.array(anchors))
 
         every = write_out(texts.mapInArrow(list_anchors, "id bigint, digest bigint, anchor bigint"))
         repeated = write_out(every.groupBy("anchor").count().where(F.col("count") > 1))
         passages = repeated.select(F.sum("count")).first()[0] or 0
-        crowded, anchor = F.col("count") > shard_passages, F.col("anchor")
-        # Both sides are stored tables, which lets Spark split a crowded anchor's share of the join.
-        anchors = (
-            every.join(repeated.hint("merge"), "anchor")
-            .groupBy(_KEY)
-            .agg(
-                F.collect_set(F.when(~crowded, anchor)).alias("usual"),
-                F.collect_set(F.when(crowded, anchor)).alias("crowded"),
-            )
-        )
-        return cls(texts, write_out(anchors), min_words, passages // shard_passages + 1)
+        entry = F.struct("anchor", F.ceil(F.col("count") / shard_passages).alias("spread"))
+        # Both sides are stored tables, which lets Spark split a common anchor's share of the join.
+        wanted = every.join(repeated.hint("merge"), "anchor")
+        wanted = wanted.groupBy(_KEY).agg(F.collect_set(entry).alias("wanted"))
+        return cls(texts, write_out(wanted), min_words, passages // shard_passages + 1)
 
     def broadcast(self) -> DataFrame:
         """The texts with their repeated ``spans``, from streaming each through every automaton."""
@@ -147,9 +131,9 @@ class _Reference:
         def build(shard: pa.Table) -> pa.Table:
             return pa.table({"automaton": [marshal.dumps(tuple(_automaton(shard)[0]))]})
 
-        shards = self._shards(F.concat("usual", "crowded"))
-        built = shards.groupBy("shard").applyInArrow(build, "automaton binary").collect()
-        automata = self.texts.sparkSession.sparkContext.broadcast([row[0] for row in built])
+        shards = self._passages(salted=False).groupBy("shard")
+        built = [row[0] for row in shards.applyInArrow(build, "automaton binary").collect()]
+        automata = self.texts.sparkSession.sparkContext.broadcast(built)
 
         def stream(texts: pa.Array) -> pa.Array:
             split = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
@@ -158,81 +142,87 @@ class _Reference:
                 automaton = SuffixAutomaton(*marshal.loads(stored))
                 for words, found in zip(split, spans):
                     found += map(tuple, automaton.repeated_spans(words, min_words))
-            return pa.array(spans, _SPAN_LISTS)
+            return pa.array(spans, pa.list_(pa.struct(_SPAN)))
 
         return self.texts.withColumn("spans", text_udf(stream, SPANS)("text"))
 
     def route(self) -> DataFrame:
-        """The texts with their repeated ``spans``, from streaming passages where their shard is."""
+        """The texts with their repeated ``spans``, from streaming passages where their shard is.
+
+        A very common anchor is salted over several shards. Each of those also reports a hash of
+        every distinct ``window`` that it has under that anchor, to catch repeats between them.
+        """
         min_words = self.min_words
 
         def stream(shard: pa.Table) -> pa.Table:
-            automaton, distinct, which = _automaton(shard)
-            spans = [[*map(tuple, automaton.repeated_spans(words, min_words))] for words in distinct]
-            spans = pa.array(spans, _SPAN_LISTS).take(which)
-            places = shard.select([*_KEY, "start"]).take(spans.value_parent_indices())
-            edges = [pc.add(places["start"], edge) for edge in spans.flatten().flatten()]
-            return pa.table([*places.select(_KEY).columns, *edges], [*_KEY, "start", "end"])
-
-        shards = self._shards(F.col("usual")).groupBy("shard")
-        spans = shards.applyInArrow(stream, f"{_PLACE}, end bigint").union(self._crowded_spans())
-        spans = spans.groupBy(_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+            return _stream_shard(shard, min_words)
+
+        shards = self._passages(salted=True).groupBy("shard")
+        settled = F.col("window").isNull()
+        same = Window.partitionBy("window", F.when(settled, F.hash(*_KEY, "start")))
+        spans = (
+            shards.applyInArrow(stream, f"{_PLACE}, end bigint, window binary")
+            .withColumn("shards", F.count("*").over(same))
+            .where(settled | (F.col("shards") > 1))
+            .groupBy(_KEY)
+            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        )
+        # This join and the one that cuts the passages share a single shuffle of the texts.
         return self.texts.join(spans.hint("merge"), _KEY, "left")
 
-    def _having(self, anchors: Column) -> DataFrame:
-        """The texts that have any of these anchors, as ``wanted``. All uses share one shuffle."""
-        wanted = self.anchors.select(*_KEY, anchors.alias("wanted")).where(F.size("wanted") > 0)
-        return self.texts.join(wanted.hint("merge"), _KEY)
+    def _passages(self, salted: bool) -> DataFrame:
+        min_words, count = self.min_words, self.count
 
-    def _shards(self, anchors: Column) -> DataFrame:
-        min_words, shard_count = self.min_words, self.shard_count
-
-        def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in text_runs(batches):
-                cut = _Passages.of(run["text"], min_words, run["wanted"])
-                starts = cut.words.starts[cut.firsts].tolist()
-                ends = cut.words.ends[cut.firsts + cut.windows + min_words - 2].tolist()
-                passage = [cut.words.data[start:end] for start, end in zip(starts, ends)]
-                yield (
-                    cut.places(run, cut.owners, cut.firsts)
-                    .append_column("shard", pa.array(cut.anchors % shard_count))
-                    .append_column("passage", pa.array(passage, pa.binary()))
+                words = split_words(run["text"])
+                every = _Passages.of(words, min_words)
+                wanted, spreads = run["wanted"].flatten().flatten()
+                spreads = spreads.take(pc.index_in(every.anchors, wanted)).fill_null(0).to_numpy()
+                anchors, owners, firsts, lasts = (part[spreads > 0] for part in every)
+                spreads = spreads[spreads > 0] if salted else np.ones_like(anchors)
+                salts = chain_hash(run["digest"].to_numpy()[owners], firsts).view(np.int64)
+                edges = zip(words.starts[firsts].tolist(), words.ends[lasts].tolist())
+                yield pa.record_batch(
+                    {
+                        **{name: run[name].take(owners) for name in _KEY},
+                        "start": firsts - words.bounds[owners],
+                        "shard": (anchors + salts % spreads) % count,
+                        "is_salted": spreads > 1,
+                        "passage": pa.array([words.data[a:b] for a, b in edges], pa.binary()),
+                    }
                 )
 
-        return self._having(anchors).mapInArrow(passages, f"{_PLACE}, shard bigint, passage binary")
-
-    def _crowded_spans(self) -> DataFrame:
-        """The repeated windows under crowded anchors, which are counted by their hashes instead.
-
-        Unlike an automaton, a count can be split over tasks however common a passage is.
-        """
-        min_words = self.min_words
-
-        def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in text_runs(batches):
-                cut = _Passages.of(run["text"], min_words, run["wanted"])
-                passage, firsts = expand_ranges(cut.firsts, cut.firsts + cut.windows)
-                hashes = gram_hashes(cut.hashes, min_words)[firsts].view(np.int64)
-                yield (
-                    cut.places(run, cut.owners[passage], firsts)
-                    .append_column("anchor", pa.array(cut.anchors[passage]))
-                    .append_column("window", pa.array(hashes))
-                )
-
-        schema, same = f"{_PLACE}, anchor bigint, window bigint", ["anchor", "window"]
-        windows = self._having(F.col("crowded")).mapInArrow(list_windows, schema)
-        repeated = windows.groupBy(same).count().where(F.col("count") > 1)
-        spans = salted_join(windows, repeated, same, "semi")
-        return spans.select(*_KEY, "start", (F.col("start") + min_words).alias("end"))
+        schema = f"{_PLACE}, shard bigint, is_salted boolean, passage binary"
+        return self.texts.join(self.wanted.hint("merge"), _KEY).mapInArrow(cut, schema)
 
 
 def _automaton(shard: pa.Table) -> tuple[SuffixAutomaton, list[list[bytes]], np.ndarray]:
     """A shard's automaton, the words of its distinct passages, and which of those each row has."""
     encoded = shard["passage"].combine_chunks().dictionary_encode()
-    distinct, which = [*map(bytes.split, encoded.dictionary.to_pylist())], encoded.indices.to_numpy()
+    distinct = [passage.split() for passage in encoded.dictionary.to_pylist()]
+    which = encoded.indices.to_numpy()
     return SuffixAutomaton.of(zip(distinct, np.bincount(which).tolist())), distinct, which
 
 
+def _stream_shard(shard: pa.Table, min_words: int) -> pa.Table:
+    """The repeated spans of a shard's passages, and one place for each salted ``window``."""
+    automaton, distinct, which = _automaton(shard)
+    spans = [automaton.repeated_spans(words, min_words) for words in distinct]
+    found = [(row, *span, None) for row, kind in enumerate(which.tolist()) for span in spans[kind]]
+    salted = np.flatnonzero(shard["is_salted"].to_numpy())
+    windows = {}
+    for kind, row in dict(zip(which[salted].tolist(), salted.tolist())).items():
+        for start in range(len(distinct[kind]) - min_words + 1):
+            window = xxh3_128_digest(b" ".join(distinct[kind][start : start + min_words]))
+            windows[window] = row, start, start + min_words, window
+    finding = pa.struct({"row": pa.int64(), **_SPAN, "window": pa.binary()})
+    rows, starts, ends, hashes = pa.array([*found, *windows.values()], finding).flatten()
+    *key, origins = shard.select([*_KEY, "start"]).take(rows).columns
+    columns = [*key, pc.add(origins, starts), pc.add(origins, ends), hashes]
+    return pa.table(columns, [*_KEY, *_SPAN, "window"])
+
+
 def _remove(words: Words, spans: pa.ListArray, joiner: str | None) -> pa.StructArray:
     count, owners = len(spans), owners_of(words.bounds)
     origins = np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0).to_numpy())
