@@ -33,7 +33,8 @@ def planted(size):
     parts = [" ".join(common[rng.randrange(size) : -rng.randrange(1, size + 1)]) for _ in range(30)]
     parts += [exact, exact, exact.upper(), short, short, "la " * size, "lo " * (size + 1)]
     parts += [f"{prose(rng, size)}\n" * 2, " ".join(rng.choices("ab", k=300))]
-    texts = [f"{prose(rng, rng.randint(0, 60))}\t{part} {prose(rng, rng.randint(0, 9))}" for part in parts]
+    parts += [f"{short} {'é' * 70}{ending}" for ending in "aab"]
+    texts = [f"{prose(rng, rng.randint(0, 60))}\t{part} {prose(rng, 5)}" for part in parts]
     halves = [" ".join(common[: size // 2]), " ".join(common[size // 2 : size])]
     return list(enumerate([*texts, *halves, *[prose(rng, 90)] * 12]))
 

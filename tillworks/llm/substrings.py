@@ -4,12 +4,13 @@ The corpus is its own reference. It is cut into shards of bounded size, each sha
 automaton, and texts are streamed through the automata for their matching statistics.
 
 What keeps this linear is how shards are cut. Each window of words is *anchored* at its short word
-group with the lowest hash, so equal windows have equal anchors. Neighbouring windows with one anchor
-form a passage, and the anchor names the passage's shard. An anchor that occurs once can be in no
-repeat, so most text enters no shard at all, and any window can match in one shard only.
+group with the lowest hash, so equal windows have equal anchors. Neighbouring windows with one
+anchor form a passage, and the anchor names the passage's shard. An anchor that occurs once can be
+in no repeat, so most text enters no shard at all, and any window can match in one shard only.
 """
 
 import marshal
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -37,6 +38,7 @@ from tillworks.session import write_out
 
 ANCHOR_WORDS = 8
 
+_LONG_WORD = r"[^\x20\x09-\x0D]{65,}"
 _KEY = ["id", "digest"]
 _PLACE = "id bigint, digest bigint, start bigint"
 _SPAN = {"start": pa.int64(), "end": pa.int64()}
@@ -112,7 +114,7 @@ class _ReferenceShards:
     def of(cls, texts: DataFrame, min_words: int, shard_passages: int) -> "_ReferenceShards":
         def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in text_runs(batches):
-                anchors, owners, _, _ = _Passages.of(split_words(run["text"]), min_words)
+                anchors, owners, _, _ = _Passages.of(split_words(_abridged(run["text"])), min_words)
                 yield run.select(_KEY).take(owners).append_column("anchor", pa.array(anchors))
 
         every = write_out(texts.mapInArrow(list_anchors, "id bigint, digest bigint, anchor bigint"))
@@ -136,7 +138,7 @@ class _ReferenceShards:
         automata = self.texts.sparkSession.sparkContext.broadcast(built)
 
         def stream(texts: pa.Array) -> pa.Array:
-            split = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
+            split = [text.split() for text in _abridged(texts).cast(pa.binary()).to_pylist()]
             spans = [[] for _ in split]
             for stored in automata.value:
                 automaton = SuffixAutomaton(*marshal.loads(stored))
@@ -175,7 +177,7 @@ class _ReferenceShards:
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in text_runs(batches):
-                words = split_words(run["text"])
+                words = split_words(_abridged(run["text"]))
                 every = _Passages.of(words, min_words)
                 wanted, spreads = run["wanted"].flatten().flatten()
                 spreads = spreads.take(pc.index_in(every.anchors, wanted)).fill_null(0).to_numpy()
@@ -197,6 +199,17 @@ class _ReferenceShards:
         return self.texts.join(self.wanted.hint("merge"), _KEY).mapInArrow(cut, schema)
 
 
+def _abridged(texts: pa.Array) -> pa.Array:
+    """Texts with each very long word replaced by its hash, which bounds a shard in bytes too."""
+
+    def digest(word: re.Match) -> str:
+        return f"\0{xxh3_128_digest(word[0].encode()).hex()}"
+
+    long = pc.match_substring_regex(texts, _LONG_WORD)
+    shorter = [re.sub(_LONG_WORD, digest, text) for text in texts.filter(long).to_pylist()]
+    return pc.replace_with_mask(texts, long, pa.array(shorter, texts.type))
+
+
 def _automaton(shard: pa.Table) -> tuple[SuffixAutomaton, list[list[bytes]], np.ndarray]:
     """A shard's automaton, the words of its distinct passages, and which of those each row has."""
     encoded = shard["passage"].combine_chunks().dictionary_encode()
