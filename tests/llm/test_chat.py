@@ -7,7 +7,13 @@ from hypothesis import strategies as st
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import bag
 from tests.support import AS_IF_LARGE, settings
-from tillworks.llm.chat import chatml, format_conversations, read_chatml, render_incrementally, unescape
+from tillworks.llm.chat import (
+    chatml,
+    format_conversations,
+    read_chatml,
+    render_incrementally,
+    unescape,
+)
 from tillworks.llm.queries import chat_round_trip
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, segment string"

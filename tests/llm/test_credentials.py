@@ -21,7 +21,11 @@ CASES = {
     f"user=ann {'x ' * 120}pwd=abc": [],
     f"é🙂 {ACCESS} {OPAQUE}": [("access", ACCESS, 0), ("opaque", OPAQUE, 0)],
     f"{ACCESS} internationalisationalism": [("access", ACCESS, 0)],
-    "db://ann:abc@db.test": [("url_user", "ann", 0), ("url_password", "abc", 0), ("url", "db.test", 0)],
+    "db://ann:abc@db.test": [
+        ("url_user", "ann", 0),
+        ("url_password", "abc", 0),
+        ("url", "db.test", 0),
+    ],
     "login=bo token=abcdefg\n\nuser=cy pin=12": [
         ("account", "bo", 0),
         ("assign", "abcdefg", 0),
@@ -61,7 +65,8 @@ def test_strong_findings_match_their_patterns_whatever_is_around_them(spark):
 
 def test_redaction_masks_overlapping_findings_once_and_leaves_nothing_to_find(spark):
     texts = [f'é token = "{"ab" * 15}" ok', f"db://ann:abc@db.test {ACCESS}", "pwd=abc", None]
-    masked = [row[0] for row in documents(spark, list(enumerate(texts))).select(redacted()).collect()]
+    docs = documents(spark, list(enumerate(texts)))
+    masked = [row[0] for row in docs.select(redacted()).collect()]
     assert masked == [
         'é token = "[REDACTED]" ok',
         "db://[REDACTED]:[REDACTED]@[REDACTED] [REDACTED]",

@@ -55,4 +55,5 @@ def test_spans_are_word_positions(spark):
 def test_empty_tables(spark):
     nothing = find_contamination(documents(spark, [(1, "a b")]), spark.createDataFrame([], ITEMS))
     assert bag(nothing) == [(1, 2, 0, [], [])]
-    assert find_contamination(documents(spark, []), spark.createDataFrame([(1, "a")], ITEMS)).isEmpty()
+    items = spark.createDataFrame([(1, "a")], ITEMS)
+    assert find_contamination(documents(spark, []), items).isEmpty()

@@ -41,7 +41,7 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):
     cost, count = AttentionCost(1, 0.25), -(-sum(lengths) // 32)
     used, spent, left = [0] * count, [0.0] * count, list(lengths)
     for piece, skip, length, sequence, offset in balance(lengths, 32, cost):
-        assert (left[piece], skip, offset) == (max(left), lengths[piece] - max(left), used[sequence])
+        assert left[piece] == lengths[piece] - skip == max(left) and offset == used[sequence]
         roomy = [spent[i] for i in range(count) if used[i] + left[piece] <= 32]
         if roomy:
             assert (length, spent[sequence]) == (left[piece], min(roomy))

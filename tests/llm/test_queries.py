@@ -32,13 +32,16 @@ def test_document_shards(spark, data_root):
 
 @pytest.mark.parametrize(
     "query, label, folds, fold, least_f1",
-    [(queries.toxicity_scores, "toxic", 4, 2, 0.88), (queries.quality_scores, "quality", 3, 1, 0.995)],
+    [
+        (queries.toxicity_scores, "toxic", 4, 2, 0.88),
+        (queries.quality_scores, "quality", 3, 1, 0.995),
+    ],
 )
 def test_classifiers_on_held_out_labels(spark, data_root, query, label, folds, fold, least_f1):
     scores = query(spark, f"{data_root}/sf0.1").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in scores)
     truth = dict(stored(f"{data_root}/sf0.1", "labels", "doc_id", label))
-    judged = [(row.predicted, truth[row.doc_id]) for row in scores if row.held_out and row.doc_id in truth]
+    judged = [(guess, truth[i]) for i, held_out, _, guess in scores if held_out and i in truth]
     assert 2 * judged.count((1, 1)) / np.sum(judged) >= least_f1
 
 
@@ -83,5 +86,6 @@ def test_embedding_neighbours_have_full_recall(spark, folder):
 
 
 def test_simhash_groups(spark, folder, rows):
-    expected = [(i, f"{value:016x}", group) for i, value, group in brute_force.near_duplicates(rows)]
+    groups = brute_force.near_duplicates(rows)
+    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in groups]
     assert bag(queries.simhash_groups(spark, folder)) == bag(expected)

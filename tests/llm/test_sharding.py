@@ -10,13 +10,17 @@ from tests.support import AS_IF_LARGE, settings
 from tillworks.llm.sharding import plan_shards, read_directory, write_shards
 
 
+def hash_bits(doc_id):
+    """Spark's hash of null is its seed."""
+    return format(42 if doc_id is None else xxh64_intdigest(str(doc_id).encode(), 42), "064b")
+
+
 def split_one_by_one(rows, limit, prefix=""):
     """Each row with its shard, by splitting recursively."""
-    bits = [format(42 if i is None else xxh64_intdigest(str(i).encode(), 42), "064b") for i, _ in rows]
-    if sum(len((text or "").encode()) for _, text in rows) <= limit or len(set(bits)) == 1:
+    rows = [row for row in rows if hash_bits(row[0]).startswith(prefix)]
+    if sum(len((text or "").encode()) for _, text in rows) <= limit or len(dict(rows)) == 1:
         return [(*row, int(f"1{prefix}", 2)) for row in rows]
-    halves = {bit: [row for row, own in zip(rows, bits) if own[len(prefix)] == bit] for bit in "01"}
-    return [row for bit, half in halves.items() for row in split_one_by_one(half, limit, prefix + bit)]
+    return [row for bit in "01" for row in split_one_by_one(rows, limit, prefix + bit)]
 
 
 def sized_rows(count):

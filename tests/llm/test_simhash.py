@@ -40,7 +40,8 @@ def test_links_connect_what_all_pairs_would(spark, monkeypatch, tile_rows, assum
     links = hamming.hamming_links(table, 4, tile_rows).collect()
     ends = np.array([[signed.index(end) for end in link] for link in links])
     roots = merge_roots(np.arange(len(prints)), *ends.T)
-    assert {p: prints[root] for p, root in zip(prints, roots)} == brute_force.hamming_groups(prints, 4)
+    groups = {value: prints[root] for value, root in zip(prints, roots)}
+    assert groups == brute_force.hamming_groups(prints, 4)
 
 
 def drifting_copies():

@@ -84,7 +84,8 @@ def test_the_character_model_counts_every_document(model):
 def test_unseen_and_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     rng = random.Random(6)
     rows = list(labelled_rows(800))[400:]
-    rows += [(1000, f"{prose(rng, 20_000)} 1d10t"), (1004, "s t u p i d"), (1001, prose(rng, 20_000))]
+    rows += [(1000, f"{prose(rng, 20_000)} 1d10t"), (1004, "s t u p i d")]
+    rows += [(1001, prose(rng, 20_000))]
     scores = documents(spark, rows).select("doc_id", model.score()).collect()
     assert [i for i, score in scores if (score >= 0.3) != (i % 4 == 0)] == []
 

@@ -172,7 +172,7 @@ def _findings(text: str, parts: list[_Part], reach: int) -> list[tuple]:
 def _interval_join(
     parts: list[_Part], scope_ends: list[int], reach: int
 ) -> Iterator[tuple[int, int]]:
-    """Pairs of complementary parts where one starts within ``reach`` after the other, in its scope."""
+    """Pairs of complementary parts of one scope, with at most ``reach`` characters between."""
     starts = [part.start for part in parts]
     for i, part in enumerate(parts):
         limit = min(part.end + reach, scope_ends[bisect_left(scope_ends, part.end)])

@@ -63,14 +63,14 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int)
         if number == 0:
             rows = rows.withColumn("found", found)
             continue
-        lists = [F.concat(f"found.{name}", f"more.{name}").alias(name) for name in ("spans", "item_ids")]
+        lists = (F.concat(f"found.{n}", f"more.{n}").alias(n) for n in ("spans", "item_ids"))
         rows = write_out(rows).withColumn("more", found)
         rows = rows.select("row", F.struct("found.n_words", *lists).alias("found"))
     return rows
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in parts measured to hold at most ``part_bytes`` besides their longest."""
+    """The distinct items, in parts measured at up to ``part_bytes`` besides their longest."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size, count = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
     while True:
@@ -124,7 +124,8 @@ class _ItemIndex:
         windows = []
         for length in np.unique(lengths[lengths > 0]).tolist():
             chosen = np.flatnonzero(lengths == length)
-            item, starts = expand_ranges(words.bounds[chosen], words.bounds[chosen + 1] - length + 1)
+            firsts, limits = words.bounds[chosen], words.bounds[chosen + 1]
+            item, starts = expand_ranges(firsts, limits - length + 1)
             every = np.lib.stride_tricks.sliding_window_view(numbers, length)[starts]
             distinct, which = np.unique(every, axis=0, return_inverse=True)
             order = np.argsort(which)

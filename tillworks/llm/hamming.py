@@ -42,7 +42,7 @@ def plan_segments(count: int, max_distance: int) -> list[Segment]:
         return [segment for segment in segments if segment.radius >= 0]
 
     def work(segments: list[Segment]) -> float:
-        return sum(_ball_size(width, radius) * (1 + count / 2**width) for _, width, radius in segments)
+        return sum(_ball_size(bits, r) * (1 + count / 2**bits) for _, bits, r in segments)
 
     return min(cut(2), cut(3), key=work)
 
@@ -57,8 +57,9 @@ def hamming_links(prints: DataFrame, max_distance: int, tile_rows: int = 50_000)
     count = prints.count()
     segments = plan_segments(count, max_distance)
     radius, narrowest = segments[0].radius, min(segment.width for segment in segments)
-    roomy = (b for b in range(narrowest) if count * _ball_size(b, radius) <= tile_rows << b >> 1)
-    cell_bits = next(roomy, narrowest)
+    # As few cells as leave the fullest half a tile, if the fingerprints are spread evenly.
+    fullest = {bits: count * _ball_size(bits, radius) / 2**bits for bits in range(narrowest)}
+    cell_bits = min((bits for bits in fullest if fullest[bits] <= tile_rows / 2), default=narrowest)
 
     def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         values = np.sort(tile["fingerprint"].to_numpy())
@@ -72,7 +73,7 @@ def hamming_links(prints: DataFrame, max_distance: int, tile_rows: int = 50_000)
 
 
 def _cells(prints: DataFrame, segments: list[Segment], cell_bits: int) -> DataFrame:
-    """Each fingerprint in its own cell of each table, and in the higher cells that its ball meets."""
+    """Each fingerprint in its own cell of each table, and in the higher ones its ball meets."""
     visits = [
         [number, segment.shift + segment.width - cell_bits, flips]
         for number, segment in enumerate(segments)
@@ -89,7 +90,7 @@ def _cells(prints: DataFrame, segments: list[Segment], cell_bits: int) -> DataFr
 
 
 def _tiles(cells: DataFrame, tile_rows: int) -> DataFrame:
-    """Repeat each row for every tile, named by slices ``low`` and ``high``, that its slice is in."""
+    """Repeat each row for every tile, of slices ``low`` and ``high``, that its slice is in."""
     sizes = cells.groupBy("segment", "cell").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
     marked = lookup(cells, write_out(sizes.where(F.col("slices") > 1)), ["segment", "cell"])
     slices = F.coalesce("slices", F.lit(1))

@@ -138,8 +138,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
     A sequence is padded to ``capacity`` unless its length is a power of two.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "tokens")))
-    sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n"))
+    ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "tokens"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(ordered, F.sum("length").alias("n"))
     tokens = F.aggregate("pieces.tokens", F.lit(b""), lambda head, tail: F.concat(head, tail))
     size = F.when(F.bit_count("n") == 1, F.col("n")).otherwise(capacity).cast("int")
     padded = F.rpad(tokens, size * 4, F.lit(pad_id.to_bytes(4, "little")))

@@ -149,7 +149,7 @@ def dual_coordinate_descent(
 
 
 def _best_slope(margins: np.ndarray, labels: np.ndarray) -> float:
-    """The logistic curve through the decision boundary that fits best, steepness being penalised."""
+    """The logistic curve through the decision boundary that fits best without being steep."""
     signed = np.where(labels, margins, -margins)
     slopes = np.geomspace(1, 32, 50).tolist()
     return min(slopes, key=lambda slope: np.logaddexp(0, -slope * signed).sum() + slope**2 / 2)

@@ -100,10 +100,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Packed pieces with their tokens and a checksum. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    checksum = F.crc32("tokens").alias("ids_crc32")
-    return pack_documents(docs, tokenizer_file, END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "tokens"
-    )
+    pieces = pack_documents(docs, tokenizer_file, END_OF_DOCUMENT)
+    origin = "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"
+    return pieces.select(*origin, "sequence_id", "offset", "cost", "tokens")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +154,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of all vectors to each one whose id is a multiple of ``QUERY_EVERY``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(asking, vectors, NEIGHBOURS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,8 @@ def plan_shards(docs: DataFrame, max_bytes: int) -> ShardDirectory:
     width = F.call_function("shiftleft", F.lit(1).cast("long"), index_bits - depth)
     filled = F.sequence(shard * width, (shard + 1) * width - 1)
     shared = F.array(F.call_function("shiftright", shard, depth - index_bits))
-    slots = shards.withColumn("slot", F.explode(F.when(depth < index_bits, filled).otherwise(shared)))
-    slots = slots.groupBy("slot").agg(F.collect_list("shard").alias("shards"))
+    slot = F.explode(F.when(depth < index_bits, filled).otherwise(shared)).alias("slot")
+    slots = shards.select(slot, shard).groupBy("slot").agg(F.collect_list(shard).alias("shards"))
     return ShardDirectory(write_out(slots), index_bits)
 
 

@@ -17,7 +17,7 @@ class SuffixAutomaton(NamedTuple):
 
     @classmethod
     def of(cls, passages: Iterable[tuple[Sequence[Hashable], int]]) -> "SuffixAutomaton":
-        """Build it, in linear time, from passages of words and how many copies there are of each."""
+        """Build it, in linear time, from passages of words and their numbers of copies."""
         moves, links, lengths, lone, last = [{}], [-1], [0], set(), 0
         for number, (words, copies) in enumerate(passages):
             # A passage's number is a word that no text has, so no match runs on into the next.
