@@ -5,6 +5,8 @@ the last return the columns of ``docs``, whatever they are. A null text is treat
 empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillworks.llm.decontamination import drop_contaminated
 from tillworks.llm.quality import keep_good
 from tillworks.llm.queries import pack_for_training, quality_model, read_corpus_table
 from tillworks.llm.simhash import drop_near_duplicates
-from tillworks.session import write_out
+from tillworks.session import build_session, write_out
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
