@@ -24,12 +24,12 @@ ROWS = {
         ([], "bare", b"bare"),
     ],
 }
-SCHEMAS = schemas.LOYALTY_RESPONSE, schemas.LOYALTY_UPDATE, schemas.TIER_HISTORY, schemas.DEAD_LETTER
+KINDS = schemas.LOYALTY_RESPONSE, schemas.LOYALTY_UPDATE, schemas.TIER_HISTORY, schemas.DEAD_LETTER
 
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    made = MemberTables(*(Table(spark, tmp_path / name, kind) for name, kind in zip(ROWS, SCHEMAS)))
+    made = MemberTables(*(Table(spark, tmp_path / name, kind) for name, kind in zip(ROWS, KINDS)))
     for table in made:
         table.append(frame(spark, ROWS[table.name], table.schema))
     return made

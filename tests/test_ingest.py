@@ -162,7 +162,7 @@ def test_stream_remembers_ids_across_restarts_and_drops_nothing_as_late(warehous
     start_ingest(inbox.send(message("a", id="1"), message("b")), warehouse).awaitTermination()
     later = [message("resend", id="1"), message("b"), message("old", second=-YEAR)]
     start_ingest(inbox.send(*later, message("bad", b"")), warehouse).awaitTermination()
-    assert counted(warehouse) == {"loaded": 3, "lines_kept": 3, "lines_skipped": 3, "malformed_json": 1}
+    assert counted(warehouse) == dict(loaded=3, lines_kept=3, lines_skipped=3, malformed_json=1)
     start_ingest(inbox.stream, warehouse).awaitTermination()
     assert barcodes(warehouse) == ["a", "b", "old"] and sizes(warehouse) == [3, 3, 1]
 
@@ -261,7 +261,8 @@ def test_a_running_watch_loads_any_name_beside_a_running_stream(warehouse, inbox
         for job in jobs:
             job.stop()
     start_folder_ingest(str(folder), warehouse).awaitTermination()
-    assert barcodes(warehouse) == ["10:30", "_a", "plain", "topic"] and sizes(warehouse) == [4, 4, 0]
+    assert barcodes(warehouse) == ["10:30", "_a", "plain", "topic"]
+    assert sizes(warehouse) == [4, 4, 0]
 
 
 def test_a_long_stream_keeps_its_loads_few(spark, warehouse, inbox, tmp_path, monkeypatch):

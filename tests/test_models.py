@@ -76,7 +76,8 @@ def test_lapse_model_learns_from_a_short_history_and_warns_of_none(spark):
     rows = [tier_row(party, day) for party in visits for day in visits[party]]
 
     def chances(history):
-        found = lapse.lapse_probabilities(frame(spark, history, schemas.TIER_HISTORY), date(2024, 3, 4))
+        tier_rows = frame(spark, history, schemas.TIER_HISTORY)
+        found = lapse.lapse_probabilities(tier_rows, date(2024, 3, 4))
         return dict(rows_of(found, "party_id", "lapse_probability"))
 
     with warnings.catch_warnings(action="error", category=UserWarning):
@@ -86,6 +87,7 @@ def test_lapse_model_learns_from_a_short_history_and_warns_of_none(spark):
         assert chances([tier_row("new", -1)]) == {"new": 0.5}
 
 
+@pytest.mark.filterwarnings("ignore:.*no lapse model")
 def test_lapse_window_includes_its_start_but_not_its_end(spark):
     visits = {"first day": [-1, 0], "last day": [-9, 27], "too late": [-3, 28]}
     visits |= {"new": [0], "": [-1]}

@@ -8,6 +8,7 @@ from tillworks.catalog import all_queries, check_sql
 QUERIES = all_queries()
 
 
+@pytest.mark.filterwarnings("ignore:.*no lapse model")
 @pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(spark, data_dir, name):

@@ -238,6 +238,6 @@ def test_a_long_chain_of_passes_is_walked_in_linear_time(spark):
 
 def test_a_document_too_deep_to_profile_is_reported(spark):
     rows = [(str(depth), at(0), "[" * depth + "]" * depth) for depth in (2, 200_000)]
-    profile = path_profile(spark.createDataFrame(rows * 2, "id string, seen timestamp, text string"))
-    found = rows_of(profile, "json_path", "json_type", "documents")
+    documents = spark.createDataFrame(rows * 2, "id string, seen timestamp, text string")
+    found = rows_of(path_profile(documents), "json_path", "json_type", "documents")
     assert found == [("$", "array", 1), ("$", "too_deep", 1), ("$[]", "array", 1)]

@@ -114,9 +114,10 @@ def test_fields_come_from_the_second_receipt_and_the_price_paid(spark):
 def test_an_odd_shape_elsewhere_changes_no_value_and_no_verdict(spark, path, oddity):
     content = changed(path, oddity, document(lines=[sale_line(quantity=10**45), {}]))
     repeated = b'"x": 1, "x": 2, "BARCODE": "B1", "BARCODE": %d' % (10**40 + 1)
-    row = parsed(spark, payload(content).replace(b'"BARCODE": "B1"', repeated), n=poslog.sale_lines())
+    text = payload(content).replace(b'"BARCODE": "B1"', repeated)
+    row = parsed(spark, text, lines=poslog.sale_lines())
     assert (row.reject_reason, row.barcode) == (None, str(10**40 + 1))
-    assert [line.quantity for line in row.n] == [str(10**45)]
+    assert [line.quantity for line in row.lines] == [str(10**45)]
 
 
 def test_a_document_beyond_the_parsers_limits_is_quarantined(spark):

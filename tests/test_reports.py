@@ -293,7 +293,7 @@ def test_missing_field_report(report):
 
 def test_id_conflict_audit(report):
     records = [record(9, document("a"), "tie"), record(10, document("b"), "tie")]
-    records += [record(1, None, "cut"), record(2, document("c"), "cut"), record(3, document("c"), "cut")]
+    records += [record(1, None, "cut"), *(record(n, document("c"), "cut") for n in (2, 3))]
     records += [record(4, document(), "same"), record(5, document(), "same")]
     assert report(broker_records=records * 2) == ["cut|3|2|t/0/1|False|1", "tie|2|2|t/0/10|True|1"]
 
@@ -341,7 +341,8 @@ def test_receipt_disagreement(report):
 
 def test_totals_reconciliation(report):
     archive = [event("fine", lines=["12", "-2"]), event("short", lines=["9.99"])]
-    archive += [event("odd", lines=["10", "x"]), event_with(event("none", total="0"), itemcount="2")]
+    archive += [event("odd", lines=["10", "x"])]
+    archive += [event_with(event("none", total="0"), itemcount="2")]
     assert report(event_archive=archive) == [
         "none|0042|2024-03-04 12:00:00|0|0.00|0.00|2",
         "odd|0042|2024-03-04 12:00:00|2|-|-|0",

@@ -1,5 +1,6 @@
 """Tables, topics, folders and brokers. Broken bytes here are made up for the test."""
 
+import uuid
 from datetime import date
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from tillworks import schemas
 from tillworks.session import run_together, shared_folder, work_folder
 from tillworks.sources import broker, folders, topics
 from tillworks.sources.storage import Location, is_finished, journal
-from tillworks.sources.tables import KeyedTable, Table
+from tillworks.sources.tables import KeyedTable, Table, stream_load_id
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -74,6 +75,23 @@ def test_a_load_id_is_recognised_after_its_folder_is_gone(spark, table):
     assert ids(table) == [0, 0, 0] and table.retired_loads() == []
 
 
+def test_of_a_streams_merged_batches_only_the_last_leaves_a_receipt(spark, table):
+    batches = [stream_load_id(str(uuid.UUID(int=7)), number) for number in range(3)]
+    for load_id in batches:
+        table.append(spark.range(1), load_id)
+    table.merge_small_loads(at_least=2)
+    assert list(map(table.has_load, batches)) == [False, False, True]
+
+
+@pytest.mark.usefixtures("own_catalog")
+def test_publishing_takes_in_rows_that_lie_outside_the_layout(spark, tmp_path):
+    events = Warehouse(spark, tmp_path, "shop", "adopted").event_history
+    for folder in (events.folder, events.folder / "load=flat"):
+        frame(spark, [event()], schemas.EVENT_HISTORY).write.parquet(folder.path)
+    events.publish()
+    assert rows_of(spark.table(events.listing.name), "load_day") == [(date(2024, 3, 4),)] * 2
+
+
 def test_only_loads_of_the_same_run_are_ever_removed(spark, table):
     for name in "abc":
         spark.range(1).write.parquet(f"{table.folder.path}/load={name}")

@@ -182,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     horizon = _option("--horizon", default=DEFAULT_HORIZON, help="how long to remember ids")
     batch_bytes = _option("--max-batch-bytes", type=int, default=topics.MAX_BATCH_BYTES)
     batch_records = _option("--max-batch-records", type=int, default=broker.MAX_BATCH_RECORDS)
-    snapshot = _option("--snapshot", required=True, help="Parquet responses that precede the updates")
+    snapshot = _option("--snapshot", required=True, help="Parquet responses before the updates")
     load_id = _option("--load-id", help="name under which the load is stored only once")
     period = _option("--period", help="label of a scheduled run that skips ids of earlier ones")
     remainder = _option("--still-failing", required=True, help="table for letters that fail again")

@@ -35,9 +35,9 @@ def read_json(text: Column, key: str, kind: str) -> Column:
     reads as null and leaves its surroundings intact.
 
     ``from_json`` flags a wrong shape just as it flags bad syntax, and loses its place after a wrong
-    array element. The few texts that it flags are therefore checked for syntax alone, and read again
-    with each array element parsed by itself. One parser thus decides all leaves and all objects'
-    syntax. Being a generator keeps Spark from copying the parse into later filters.
+    array element. The few texts that it flags are therefore checked for syntax alone, and read
+    again with each array element parsed by itself. One parser thus decides all leaves, and the
+    syntax of all objects. Being a generator keeps Spark from copying the parse into later filters.
     """
     schema = StructType.fromDDL(f"`{key}` {kind}")
 
@@ -74,7 +74,9 @@ def _read_by_element(text: Column, schema: StructType) -> Column:
         return StructType([StructField(f.name, outline(f.dataType, (*path, f.name))) for f in kind])
 
     def objects(texts: Column, kind: StructType) -> Column:
-        return F.transform(texts, lambda one: F.when(one.startswith("{"), _read_by_element(one, kind)))
+        return F.transform(
+            texts, lambda one: F.when(one.startswith("{"), _read_by_element(one, kind))
+        )
 
     def fill_in(outlined: Column) -> Column:
         filled = outlined

@@ -66,7 +66,7 @@ def tier_rows(answered: DataFrame) -> DataFrame:
 
 
 def metric_rows(routed: DataFrame, answered: DataFrame) -> DataFrame:
-    """Per store, the ``total`` of each outcome, of lines kept and skipped, and of loyalty trouble."""
+    """Per store, the ``total`` of each outcome, of kept and skipped lines, and of poor answers."""
     one, kept = F.lit(1), F.when(is_valid(), F.size("line_items"))
     outcome = F.coalesce("reject_reason", F.lit("loaded"))
     lines = F.lit("lines_kept"), kept, F.lit("lines_skipped"), F.col("elements") - kept

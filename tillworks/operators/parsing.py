@@ -37,7 +37,9 @@ def parse_messages(
     articles, taxes or cards need it ``detailed``. Without extras, its lines are skipped.
     """
     keys = {"dedup_key": envelope.dedup_key(), "member_key": envelope.member_key()}
-    lines = poslog.DETAILED_LINES if detailed else poslog.PLAIN_LINES if extras else poslog.BARE_LINES
+    lines = poslog.PLAIN_LINES if extras else poslog.BARE_LINES
+    if detailed:
+        lines = poslog.DETAILED_LINES
     parsed = parse_documents(messages, "payload", receipt_index, lines)
     return parsed.withColumns({**keys, **extras}).drop(poslog.DOCUMENT)
 

@@ -44,7 +44,8 @@ def erase_removed_members(tables: MemberTables) -> list[str]:
     # A letter may name several members, so letters are matched by their whole list of names.
     named = F.filter("attributes", lambda pair: pair["key"] == "member")["value"]
     lists = tables.dead.read().select(named.alias("named")).distinct()
-    lists = lookup(lists.withColumn("member_key", F.explode("named")), members, ["member_key"], "semi")
+    lists = lists.withColumn("member_key", F.explode("named"))
+    lists = lookup(lists, members, ["member_key"], "semi")
     answered = F.when(F.col("response").isNotNull(), F.col("member_key"))
 
     _delete(tables.tier, F.col("party_id"), parties)
@@ -68,7 +69,8 @@ def member_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the removed members from copies of four tables; return the census of what is left."""
     folder = work_folder(spark, "erasure")
     names = ("loyalty_responses", "loyalty_updates", "tier_archive", "deadletter_archive")
-    tables = MemberTables(*(Table(spark, f"{folder}/{name}", TABLE_SCHEMAS[name]) for name in names))
+    stored = (Table(spark, f"{folder}/{name}", TABLE_SCHEMAS[name]) for name in names)
+    tables = MemberTables(*stored)
     copies = (partial(table.append, read_table(spark, data_dir, table.name)) for table in tables)
     run_together(spark, *copies)
     erase_removed_members(tables)

@@ -74,20 +74,20 @@ def store_load(
     def is_stored(*tables: Table) -> bool:
         return all(table.has_load(load_id) for table in tables)
 
-    def appends(tables: Mapping[Table, Callable], load: DataFrame) -> list[Callable]:
-        return [partial(table.append, rows(load), load_id) for table, rows in tables.items()]
-
-    if is_stored(*plain, *loyalty, *logs) and warehouse.dead_letters.has_load(shared_table_id):
-        return
-    stamped = routed.withColumn("processedtime", times.processing_time(options.clock))
-    with journal(stamped, warehouse.journals, load_id) as load:
-        writes = appends(plain, load)
-        writes.append(lambda: warehouse.dead_letters.append(dead_letter_rows(load), shared_table_id))
+    def store(load: DataFrame) -> None:
+        writes = [partial(table.append, rows(load), load_id) for table, rows in plain.items()]
+        writes += [partial(warehouse.dead_letters.append, dead_letter_rows(load), shared_table_id)]
         if not is_stored(*loyalty):
-            writes.append(lambda: _store_loyalty(load, warehouse, options.enrich, load_id, monitored))
+            writes += [partial(_store_loyalty, load, warehouse, options.enrich, load_id, monitored)]
         run_together(warehouse.spark, *writes)
-        for append in appends(logs, load):
-            append()
+        for table, rows in logs.items():
+            table.append(rows(load), load_id)
+
+    done = is_stored(*plain, *loyalty, *logs) and warehouse.dead_letters.has_load(shared_table_id)
+    if not done or load_id in journal_names(warehouse.journals, load_id):
+        stamped = routed.withColumn("processedtime", times.processing_time(options.clock))
+        with journal(stamped, warehouse.journals, load_id) as load:
+            store(load)
 
 
 def _store_loyalty(

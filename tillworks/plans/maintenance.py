@@ -190,7 +190,7 @@ def event_history_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_table_sizes(warehouse: Warehouse) -> DataFrame:
-    """Rows, lines and revenue per table and load day, as any SQL client of the catalog sees them."""
+    """Rows, lines and revenue per table and load day, as any SQL client sees them."""
     events, tiers, letters = (table.listing.name for table in warehouse.tables)
     rows = warehouse.spark.sql(
         f"""SELECT 'event' AS table_name, load_day, array_size(line_items) AS lines, tender_total

@@ -38,7 +38,9 @@ def place_of(message_id: str = "message_id") -> list[Column]:
     return [part.cast(BROKER_RECORD[name].dataType).alias(name) for name, part in zip(PLACE, parts)]
 
 
-def stream_backlog(records: DataFrame, spool: str, max_records: int = MAX_BATCH_RECORDS) -> DataFrame:
+def stream_backlog(
+    records: DataFrame, spool: str, max_records: int = MAX_BATCH_RECORDS
+) -> DataFrame:
     """Stored broker records as a stream of messages, in log order and ``max_records`` to a batch.
 
     The distinct records are first cut into numbered segment files in the new folder ``spool``. The
@@ -88,7 +90,9 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def kafka_options(servers: str, topics: str, max_records: int = MAX_BATCH_RECORDS) -> dict[str, str]:
+def kafka_options(
+    servers: str, topics: str, max_records: int = MAX_BATCH_RECORDS
+) -> dict[str, str]:
     """Source options that read topics from their start, at most ``max_records`` to a batch."""
     return {
         "kafka.bootstrap.servers": servers,

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +32,8 @@ _REWRITE = f"{_LOAD}_rewrite-"
 _FULL = "-full"
 _RETIRED = "_retired"
 _RECEIPTS = "_receipts"
+_LOAD_OF_FILE = f"/({_LOAD}[^/]+)(/[^/]+=[^/]+)*/[^/]+$"
+_STREAM_BATCH = re.compile(r"(?<=[0-9a-f]{8}-[0-9a-f-]{27}-)\d{9}$")
 _NO_DAY = "load_day=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -45,6 +48,15 @@ def check_name(name: str) -> str:
     return name
 
 
+def stream_load_id(query_id: str, batch_id: int) -> str:
+    return f"{query_id}-{batch_id:09d}"
+
+
+def batch_number(load_id: str) -> int:
+    """Which batch of its stream, counted from 1, a ``stream_load_id`` names."""
+    return int(_STREAM_BATCH.search(load_id)[0]) + 1
+
+
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -84,12 +96,17 @@ class Table:
         """Create the table, empty but with its schema, unless it exists."""
         if not self.folder.names():
             with (self.folder / _EMPTY).draft() as draft:
-                self._write(self._no_rows(), draft)
+                self._write_schema(draft)
 
     def publish(self) -> None:
-        """List the table in the catalog. Every later write, by any job, then updates the listing."""
+        """List the table in the catalog. Every later write, by any job, updates the listing.
+
+        Rows that lie outside the table's layout, where the catalog can't see them, are rewritten.
+        """
         self.create()
         self._sweep()
+        if strays := [load for load in self.loads() if not self._is_laid_out(load)]:
+            self.rewrite(lambda rows: rows, strays)
         self.listing.create(self.schema)
 
     def has_load(self, load_id: str) -> bool:
@@ -132,7 +149,7 @@ class Table:
     def merge_small_loads(
         self, at_least: int, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Once there are ``at_least`` so many loads that aren't full, rewrite the small ones as one.
+        """Once ``at_least`` so many loads aren't full, rewrite the small ones as one.
 
         A load that outweighs all smaller ones together stays, so a row is rewritten only a
         logarithmic number of times. If another job is rewriting the table, this one gives way.
@@ -166,10 +183,13 @@ class Table:
         loads = self.loads() if loads is None else loads
         if not loads:
             return self._no_rows().withColumn("load", F.lit(None).cast("string"))
-        layout = {"basePath": self.folder.path} if self.partition_by else {"recursiveFileLookup": True}
-        reader = self.spark.read.schema(self.schema).options(**layout)
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by:
+            reader = reader.option("basePath", self.folder.path)
+        else:
+            reader = reader.option("recursiveFileLookup", True)
         rows = reader.parquet(*(f"{self.folder.path}/{load}" for load in loads))
-        holder = F.regexp_extract("_metadata.file_path", f"/({_LOAD}[^/]+)(/[^/]+=[^/]+)*/[^/]+$", 1)
+        holder = F.regexp_extract("_metadata.file_path", _LOAD_OF_FILE, 1)
         entry = F.coalesce(F.nullif(holder, F.lit("")), "_metadata.file_name")
         return rows.select(*self.schema.names, entry.alias("load"))
 
@@ -200,7 +220,7 @@ class Table:
 
     @contextmanager
     def _unless_overtaken(self, loads: Sequence[str]) -> Iterator[None]:
-        """Raise ``RewriteConflict``, in place of any other error, if ``loads`` are retired by now."""
+        """Raise ``RewriteConflict``, in place of any other error, if ``loads`` got retired."""
         try:
             yield
         finally:
@@ -208,10 +228,13 @@ class Table:
                 raise RewriteConflict(f"another rewrite of {self.name} finished first")
 
     def _sweep(self, keep_old: bool = True) -> None:
-        """Clear away the retired loads, also those that a failed job has left in place."""
-        for load in self._inventory()[1]:
-            place = self.folder / load
+        """Swap the retired loads for receipts, also those that a failed job has left in place."""
+        retired = self._inventory()[1]
+        # A stream never repeats a batch once it has begun the next, so only its last needs one.
+        for load in {_STREAM_BATCH.sub("", load): load for load in retired}.values():
             (self.folder / _RECEIPTS / load).make_folder()
+        for load in retired:
+            place = self.folder / load
             if keep_old or not place.discard_if_own():
                 (self.folder / _RETIRED).make_folder()
                 place.move_to(self.folder / _RETIRED / load, missing_ok=True)
@@ -222,13 +245,22 @@ class Table:
         latest = max((name for name in names if name.startswith(_REWRITE)), default=None)
         if latest is None:
             return names, [], 0
-        retired = set((self.folder / latest / _RETIRED).read_text().splitlines())
+        try:
+            retired = set((self.folder / latest / _RETIRED).read_text().splitlines())
+        except Py4JJavaError:
+            if (self.folder / latest).exists():
+                raise
+            return self._inventory()
         return (
             [name for name in names if name not in retired],
             [name for name in names if name in retired],
             int(latest.removeprefix(_REWRITE).removesuffix(_FULL)),
         )
 
+    def _is_laid_out(self, load: str) -> bool:
+        has_days = not self.day_of or bool((self.folder / load).names("load_day=*"))
+        return load.startswith(_LOAD) and has_days
+
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
@@ -243,8 +275,12 @@ class Table:
             rows = rows.hint("rebalance", *folders)
         rows.write.partitionBy(*folders).parquet(draft.path)
         if self.day_of and not draft.names():
-            # Spark has written no file, and a plain reader needs one to learn the schema from.
-            self._no_rows().write.parquet((draft / _NO_DAY).path)
+            self._write_schema(draft)
+
+    def _write_schema(self, draft: Location) -> None:
+        """Write a file without rows, since a plain reader needs one to learn the schema from."""
+        place = draft / _NO_DAY if self.day_of else draft
+        self._no_rows().write.partitionBy(*self.partition_by).parquet(place.path)
 
 
 class KeyedTable:

@@ -11,7 +11,7 @@ MAX_BATCH_BYTES = 4 << 30
 
 
 def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
-    """A reader of arriving files that works a backlog off in bounded batches and skips none of it."""
+    """A reader of arriving files that works a whole backlog off in bounded batches."""
     # By default a stream ignores files that are a week older than the newest one it has seen.
     return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
 

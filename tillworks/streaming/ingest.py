@@ -30,11 +30,11 @@ from tillworks.session import work_folder
 from tillworks.sources import broker, folders
 from tillworks.sources.dataset import read_feed, read_table, stream_table, upload_folder
 from tillworks.sources.storage import Location
-from tillworks.sources.tables import MANY_LOADS, Table
+from tillworks.sources.tables import MANY_LOADS, Table, batch_number
 from tillworks.sources.topics import MAX_BATCH_BYTES
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.dedup import DEFAULT_HORIZON, REPLAY_HORIZON, RecentKeys
-from tillworks.streaming.runtime import Replay, batch_number, start, start_loads
+from tillworks.streaming.runtime import Replay, start, start_loads
 
 INTAKE_LOG = "message_id string, dedup_key string, batch_no int, outcome string, barcode string"
 
@@ -139,7 +139,8 @@ def start_folder_ingest(
 
 def _intake(batch: DataFrame, load: DataFrame, batch_no: int) -> DataFrame:
     outcome = F.when(is_valid(), "loaded").otherwise("rejected").alias("outcome")
-    passed = load.select("message_id", outcome, F.when(is_valid(), F.col("barcode")).alias("barcode"))
+    barcode = F.when(is_valid(), F.col("barcode")).alias("barcode")
+    passed = load.select("message_id", outcome, barcode)
     taken = batch.select("message_id", dedup_key().alias("dedup_key")).distinct()
     logged = taken.join(passed.hint("merge"), "message_id", "left").fillna({"outcome": "duplicate"})
     return logged.withColumn("batch_no", F.lit(batch_no))
@@ -197,14 +198,14 @@ def stream_ingest_member_lookup(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_ingest_loyalty_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed, with a restart, past a partly failing service; return the four tables' census."""
+    """Stream the feed past a partly failing service; return the census, failed calls included."""
     warehouse = _ingest_with_service(spark, data_dir)
     failed = warehouse.failed_calls.read().groupBy(F.lit("failed_call"), "barcode").count()
     return _census_by_kind(warehouse).union(failed)
 
 
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed past a partly failing service; return its batches' counts, added up per store."""
+    """Stream the feed past a partly failing service; return the job's own counts per store."""
     counts = _ingest_with_service(spark, data_dir).metrics.read()
     return counts.groupBy("store_key", "metric").agg(F.sum("total").alias("total"))
 

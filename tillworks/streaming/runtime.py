@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.session import apply_defaults, is_single_machine, work_folder
 from tillworks.sources.storage import Location
+from tillworks.sources.tables import stream_load_id
 
 StoreBatch = Callable[[DataFrame, str], None]
 
@@ -62,18 +63,13 @@ def start_loads(
     query_id: Future[str] = Future()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store(batch, f"{query_id.result()}-{batch_id:09d}")
+        store(batch, stream_load_id(query_id.result(), batch_id))
 
     query = start(stream.writeStream.foreachBatch(store_batch), checkpoint, every)
     query_id.set_result(query.id)
     return query
 
 
-def batch_number(load_id: str) -> int:
-    """Which batch of its stream, counted from 1, a load of ``start_loads`` is."""
-    return int(load_id.rpartition("-")[2]) + 1
-
-
 class Replay:
     """Stored rows that arrive as a stream in instalments, dealt by the hash of ``deal_by``.
 
