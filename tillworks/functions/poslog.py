@@ -1,15 +1,17 @@
 """Where things are in a POSLog document, and what makes one fit to load.
 
 Documents are JSON converted from XML: attributes are keys that start with ``-``, and element text
-is ``#text``. The expressions here read the parsed document from the column ``document``.
+is ``#text``. The expressions here read the parsed document from the column ``document``. The
+large ones are built only once, since that takes longer than running them on a small batch.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.envelope import decode
 from tillworks.functions.json_values import as_list, read_json, text_struct
 from tillworks.functions.values import instant
 from tillworks.schemas import LINE_FIELDS, SALE_FIELDS
@@ -79,9 +81,10 @@ _ITEM_ID = text_struct("-Type", "#text")
 _TAX_ENTRY = text_struct("TaxAuthority", "Percent", "TaxableAmount", "Amount")
 
 
-def parse(text: Column, lines: str = PLAIN_LINES) -> Column:
-    """The value of the ``document`` column for a text: null if the text isn't JSON."""
-    return read_json(text, "Transaction", _TRANSACTION_TYPE.format(lines=lines))
+@cache
+def parse(payload: str, lines: str = PLAIN_LINES) -> Column:
+    """The value of the ``document`` column for a column of bytes: null if they aren't JSON."""
+    return read_json(decode(payload), "Transaction", _TRANSACTION_TYPE.format(lines=lines))
 
 
 def _at(value: Column, path: str) -> Column:
@@ -93,6 +96,7 @@ def transaction_value(path: str) -> Column:
     return _at(F.col(DOCUMENT), f"Transaction.{path}")
 
 
+@cache
 def header_fields() -> dict[str, Column]:
     return {name: transaction_value(path) for name, path in HEADER_PATHS.items()}
 
@@ -107,6 +111,7 @@ def _request(receipt_index: int) -> Column:
     return _at(F.get(receipts(), receipt_index), "receipt.request")
 
 
+@cache
 def receipt_fields(receipt_index: int = DEFAULT_RECEIPT) -> dict[str, Column]:
     request = _request(receipt_index)
     return {name: _at(request, path) for name, path in RECEIPT_PATHS.items()}
@@ -162,6 +167,7 @@ def _line_value(element: Column, name: str) -> Column:
     return _at(element, LINE_PATHS[name])
 
 
+@cache
 def all_lines(*details: str) -> Column:
     """Every LineItem element in document order, with the line fields it has and ``details``.
 
@@ -181,11 +187,13 @@ def is_sale_line(line: Column) -> Column:
     return reduce(and_, (line[name].isNotNull() for name in LINE_FIELDS))
 
 
+@cache
 def sale_lines(*details: str) -> Column:
     """The lines that event history keeps, voided ones included."""
     return F.filter(all_lines(*details), is_sale_line)
 
 
+@cache
 def live_lines(*details: str) -> Column:
     """The sale lines that really sold something: not voided, and not in a cancelled sale."""
     lines = F.filter(
@@ -200,6 +208,7 @@ def card_numbers() -> Column:
     return F.array_distinct(F.filter(numbers, lambda number: number != ""))
 
 
+@cache
 def reject_reason(receipt_index: int = DEFAULT_RECEIPT) -> Column:
     """The first reason why a document cannot be loaded, or null if it is valid.
 

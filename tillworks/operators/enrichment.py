@@ -9,6 +9,7 @@ import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -45,20 +46,24 @@ def parse_responses(rows: DataFrame) -> DataFrame:
     gender yields no tiers either. ``fields_filled`` counts them, and ``loyalty_json`` keeps the
     text of a response that filled any.
     """
-    parsed = read_json(F.col("response"), "Loyalty", text_struct(*LOYALTY_FIELDS))
+    for step in _parsing_steps():
+        rows = rows.withColumns(step)
+    return rows.drop("_parsed", "response")
+
+
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
     found, filled = F.col("_parsed.Loyalty"), F.col("fields_filled")
     first_absent = (F.when(found[name].isNull(), at) for at, name in enumerate(LOYALTY_FIELDS))
     values = {
         name: F.when(filled > at, found[name]).otherwise("")
         for at, name in enumerate(LOYALTY_FIELDS)
     }
-    return (
-        rows.withColumn("_parsed", parsed)
-        .withColumn("fields_filled", F.coalesce(*first_absent, F.lit(len(LOYALTY_FIELDS))))
-        .withColumns(values)
-        .withColumn("loyalty_json", F.when(filled > 0, F.col("response")).otherwise(""))
-        .drop("_parsed", "response")
-    )
+    return [
+        {"_parsed": read_json(F.col("response"), "Loyalty", text_struct(*LOYALTY_FIELDS))},
+        {"fields_filled": F.coalesce(*first_absent, F.lit(len(LOYALTY_FIELDS)))},
+        values | {"loyalty_json": F.when(filled > 0, F.col("response")).otherwise("")},
+    ]
 
 
 def loyalty_event_time(load_time: Column) -> Column:

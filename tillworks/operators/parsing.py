@@ -19,7 +19,7 @@ def parse_documents(
 ) -> DataFrame:
     """Add ``document``, its header and receipt fields, and ``reject_reason``."""
     return (
-        rows.withColumn(poslog.DOCUMENT, poslog.parse(envelope.decode(payload), lines))
+        rows.withColumn(poslog.DOCUMENT, poslog.parse(payload, lines))
         .withColumns({**poslog.header_fields(), **poslog.receipt_fields(receipt_index)})
         .withColumn("reject_reason", poslog.reject_reason(receipt_index))
     )

@@ -186,8 +186,16 @@ def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def restore_archives(warehouse: Warehouse, data_dir: str) -> None:
     """Append the data folder's three archives to the three tables."""
     spark, archives = warehouse.spark, ("event_archive", "tier_archive", "deadletter_archive")
-    copies = zip(warehouse.tables, (read_table(spark, data_dir, name) for name in archives))
-    run_together(spark, *(partial(table.append, rows, many_days=True) for table, rows in copies))
+
+    def restore(table: Table, name: str) -> None:
+        rows = read_table(spark, data_dir, name)
+        if table.day_of:
+            # Archives span months, and otherwise every task could write a file for every day.
+            tasks = spark.sparkContext.defaultParallelism
+            rows = rows.repartitionByRange(tasks, table.day_of, F.spark_partition_id())
+        table.append(rows)
+
+    run_together(spark, *(partial(restore, *pair) for pair in zip(warehouse.tables, archives)))
 
 
 def batch_ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:

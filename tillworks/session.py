@@ -35,6 +35,10 @@ def build_session(
     chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     apply_defaults(spark, _SQL_DEFAULTS)
+    if is_single_machine(spark):
+        # Listing a table's day folders would otherwise take a task for each of them.
+        listers = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        apply_defaults(spark, {listers: str(spark.sparkContext.defaultParallelism)})
     return spark
 
 

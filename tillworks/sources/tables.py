@@ -114,16 +114,16 @@ class Table:
         places = self.folder, self.folder / _RECEIPTS
         return any((place / f"{_LOAD}{load_id}").exists() for place in places)
 
-    def append(self, rows: DataFrame, load_id: str | None = None, many_days: bool = False) -> str:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
         """Add ``rows``, or leave them uncomputed if ``load_id`` is stored; return its entry.
 
-        Rows of ``many_days`` are shuffled by day first, or every task would write a file for each.
+        Rows aren't shuffled by load day, since a load rarely has more than one.
         """
         load_id = check_name(load_id or uuid.uuid4().hex)
         load = f"{_LOAD}{load_id}"
         if not self.has_load(load_id):
             with (self.folder / load).draft() as draft:
-                self._write(rows, draft, many_days)
+                self._write(rows, draft)
             if self.listing:
                 self.listing.update(load)
         return load

@@ -159,8 +159,9 @@ def _ingest_with_service(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, "service-ingest")
     service = rehearsal_service(read_table(spark, data_dir, "loyalty_responses"))
     options = replace(REPLAY_OPTIONS, enrich=service)
-    replay = Replay(read_feed(spark, data_dir), "message_id")
-    replay.feed_to(lambda feed: start_ingest(feed, warehouse, options, REPLAY_HORIZON))
+    feed, published = read_feed(spark, data_dir), F.unix_seconds("publish_time")
+    replay = Replay(feed, (published > feed.select(F.avg(published)).scalar()).cast("int"))
+    replay.feed_to(lambda stream: start_ingest(stream, warehouse, options, REPLAY_HORIZON))
     return warehouse
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -73,15 +73,18 @@ def start_loads(
 class Replay:
     """Stored rows that arrive as a stream in instalments, dealt by the hash of ``deal_by``.
 
-    Dealing ignores time, so a job sees late rows and copies on both sides of every restart.
+    Dealing ignores time, so a job sees late rows and copies on both sides of every restart. Instead
+    of a column's name, ``deal_by`` may be an expression for each row's instalment, counted from 0.
     """
 
-    def __init__(self, rows: DataFrame, deal_by: str, instalments: int = 2):
+    def __init__(self, rows: DataFrame, deal_by: str | Column, instalments: int = 2):
         spark = rows.sparkSession
         folder = Location(spark, work_folder(spark, "replay"))
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
         self._names = [f"instalment={number}" for number in range(instalments)]
-        dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(deal_by), F.lit(instalments)))
+        if isinstance(deal_by, str):
+            deal_by = F.pmod(F.xxhash64(deal_by), F.lit(instalments))
+        dealt = rows.withColumn("instalment", deal_by)
         dealt.write.partitionBy("instalment").parquet(self._waiting.path)
         self._arrived.make_folder()
         reader = spark.readStream.schema(rows.schema)
