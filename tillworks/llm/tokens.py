@@ -74,7 +74,7 @@ class Encoder:
         return pa.array(packed, pa.binary())
 
     def _merge_only(self, words: np.ndarray) -> np.ndarray:
-        """Encode plain words by the merges alone; splitting them takes longer and changes nothing."""
+        """Encode plain words by the merges alone. Splitting them is slow and changes nothing."""
         joined = (_DIVIDER.join([*some, b""]) for some in batched(words, _WORDS_PER_CALL))
         symbols = (_SYMBOL_OF_BYTE[np.frombuffer(each, np.uint8)].tobytes() for each in joined)
         calls = (_ids(self._merger, each.decode("utf-16-le")) for each in symbols)
@@ -92,14 +92,18 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
 def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the split pattern is sure to cut, whatever else surrounds them.
 
-    It cuts after an ASCII letter before any other ASCII, and before a blank that follows no space.
+    It cuts between a letter and any other ASCII, before a blank that follows no white space, and
+    after a line feed that has none on either side.
     """
     codes = np.frombuffer(data, np.uint8)
     letter, is_ascii = (codes | 0x20) - ord("a") < 26, codes < 0x80
-    # No character of two bytes is a space, except for some that begin with 0xC2.
-    visible = is_ascii & (codes > ord(" "))
-    visible[1:] |= (codes[:-1] > 0xC2) & (codes[:-1] < 0xE0)
+    # What begins with 0xC3 is an accented letter, except for the signs for times and divide.
+    letter[1:] |= (codes[:-1] == 0xC3) & (codes[1:] | 0x20 != 0xB7)
+    # No character of two bytes is white space, except for some that begin with 0xC2.
+    two_bytes = (codes > 0xC2) & (codes < 0xE0)
+    visible = is_ascii & (codes > ord(" ")) | two_bytes | np.roll(two_bytes, 1)
     cuts = np.zeros(len(codes) + 1, bool)
     cuts[1:-1] = letter[:-1] & is_ascii[1:] & ~letter[1:] | visible[:-1] & (codes[1:] == ord(" "))
+    cuts[2:-1] |= visible[:-2] & (codes[1:-1] == ord("\n")) & visible[2:]
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
