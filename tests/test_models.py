@@ -212,3 +212,11 @@ def test_anomaly_scores_agree_with_comparing_every_pair_of_sales(spark, data_dir
         in_store = (levels >= own)[stores == row.retailstoreid]
         shares = (in_store.sum(axis=0) + 20 * (levels >= own).mean(axis=0)) / (len(in_store) + 20)
         assert row.anomaly_score == pytest.approx(-np.log(shares).sum())
+
+
+@on_sample_tables
+def test_anomaly_scores_rank_known_fraud_high(spark, data_dir):
+    reviews = spark.read.parquet(f"{data_dir}/fraud_reviews.parquet")
+    known = reviews.where("verdict = 'fraud' AND barcode != ''").toPandas().barcode
+    scored = anomalies.transaction_anomaly_scores(spark, data_dir).toPandas()
+    assert area_under_curve(scored.anomaly_score, scored.barcode.isin(known)) >= 0.85

@@ -99,6 +99,15 @@ def test_only_loads_of_the_same_run_are_ever_removed(spark, table):
     assert spark.read.parquet(*table.retired_loads(), recursiveFileLookup=True).count() == 3
 
 
+def test_a_merge_waits_for_a_long_rewrite_instead_of_overtaking_it(spark, table):
+    for _ in range(3):
+        table.append(spark.range(1))
+    with (table.folder / "load=_rewrite-000000001").draft() as under_way:
+        under_way.make_folder()
+        table.merge_small_loads(at_least=2)
+        assert len(table.loads()) == 3
+
+
 def test_jobs_that_merge_at_the_same_time_give_way(spark, table):
     for number in range(6):
         table.append(spark.range(number, number + 1))

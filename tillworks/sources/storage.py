@@ -1,6 +1,7 @@
 """Folder operations on whichever file system a path names: local, HDFS or an object store."""
 
 import uuid
+import zlib
 from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -106,7 +107,7 @@ class Location:
         Readers see all of the folder or none of it. If the block fails, or another attempt has
         made the folder by then, the draft is discarded and nothing else is touched.
         """
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent / f"{self._draft_prefix}{uuid.uuid4().hex}"
         try:
             yield draft
             if not self.exists():
@@ -115,6 +116,13 @@ class Location:
         finally:
             draft._files.delete(draft._handle, True)
 
+    def is_being_drafted(self) -> bool:
+        return bool(self.parent.names(f"{self._draft_prefix}*"))
+
+    @property
+    def _draft_prefix(self) -> str:
+        return f"_draft-{zlib.crc32(self._handle.getName().encode()):08x}-"
+
     def discard_if_own(self) -> bool:
         """Remove this folder if, and tell whether, this very run has made it through ``draft``."""
         return self.path in _made_here and self._files.delete(self._handle, True)

@@ -25,6 +25,7 @@ MANY_LOADS = 64
 # A merge of this much is left alone from then on, so that no merge stalls a stream for long.
 FULL_LOAD_BYTES = 16 << 30
 
+_PATIENCE = 32
 _LOAD = "load="
 # No load id starts with an underscore, so none can be mistaken for these entries.
 _EMPTY = f"{_LOAD}_empty"
@@ -152,11 +153,15 @@ class Table:
         """Once ``at_least`` so many loads aren't full, rewrite the small ones as one.
 
         A load that outweighs all smaller ones together stays, so a row is rewritten only a
-        logarithmic number of times. If another job is rewriting the table, this one gives way.
+        logarithmic number of times. If another job is rewriting the table, this one gives way,
+        though not for ever, since that job may have died.
         """
-        loads = [load for load in self.loads() if not load.endswith(_FULL)]
+        live, _, successor = self._inventory()
+        loads = [load for load in live if not load.endswith(_FULL)]
         if len(loads) < at_least:
             return
+        if (self.folder / successor).is_being_drafted() and len(loads) < _PATIENCE * at_least:
+            return
         with suppress(RewriteConflict):
             with self._unless_overtaken(loads):
                 sized = sorted(((self.folder / load).size(), load) for load in loads)
@@ -205,13 +210,13 @@ class Table:
         full: bool = False,
     ) -> None:
         self._sweep(keep_old)
-        entry = f"{_REWRITE}{self._inventory()[2] + 1:09d}{_FULL * full}"
-        number = entry.removesuffix(_FULL)
+        _, unswept, successor = self._inventory()
+        entry = successor + _FULL * full
         with (self.folder / entry).draft() as draft:
             with self._unless_overtaken(loads):
                 self._write(change(self.read(loads)), draft, many_days=True)
-                (draft / _RETIRED).write_text("\n".join(loads))
-            if any(name >= number for name in self.folder.names(f"{_REWRITE}*")):
+                (draft / _RETIRED).write_text("\n".join([*unswept, *loads]))
+            if any(name >= successor for name in self.folder.names(f"{_REWRITE}*")):
                 raise RewriteConflict(f"another rewrite of {self.name} finished first")
         if self.listing:
             self.listing.update(entry, loads)
@@ -239,12 +244,12 @@ class Table:
                 (self.folder / _RETIRED).make_folder()
                 place.move_to(self.folder / _RETIRED / load, missing_ok=True)
 
-    def _inventory(self) -> tuple[list[str], list[str], int]:
-        """The live entries, the retired ones still in place, and the latest rewrite's number."""
+    def _inventory(self) -> tuple[list[str], list[str], str]:
+        """The live entries, the retired ones still in place, and the next rewrite's name."""
         names = self.folder.names()
         latest = max((name for name in names if name.startswith(_REWRITE)), default=None)
         if latest is None:
-            return names, [], 0
+            return names, [], f"{_REWRITE}{1:09d}"
         try:
             retired = set((self.folder / latest / _RETIRED).read_text().splitlines())
         except Py4JJavaError:
@@ -254,7 +259,7 @@ class Table:
         return (
             [name for name in names if name not in retired],
             [name for name in names if name in retired],
-            int(latest.removeprefix(_REWRITE).removesuffix(_FULL)),
+            f"{_REWRITE}{int(latest.removeprefix(_REWRITE).removesuffix(_FULL)) + 1:09d}",
         )
 
     def _is_laid_out(self, load: str) -> bool:
