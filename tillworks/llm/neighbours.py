@@ -30,8 +30,8 @@ def nearest_neighbours(
     Both tables have an integer ``vec_id`` and an ``embedding``. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id, and a query never finds
     its own id. Only vectors of equal length are compared. A row takes no part if its id is null, or
-    its vector is null, zero or has a null or non-finite component. Of rows with the same id, only
-    the least vector counts. A block holds about ``block_values`` components.
+    its vector is null, zero or has a null or non-finite component. Of equally long vectors with the
+    same id, only the least counts. A block holds about ``block_values`` components.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     query_blocks, data_blocks = (
@@ -42,7 +42,8 @@ def nearest_neighbours(
     blocks = {"query_block": query_blocks, "data_block": max(data_blocks, cores // query_blocks)}
 
     def tiled(side: DataFrame, own: str, other: str):
-        dealt = side.withColumn(own, F.pmod(F.hash("vec_id"), blocks[own]))
+        distinct = side.groupBy("vec_id", "dimension").agg(F.min("embedding").alias("embedding"))
+        dealt = distinct.withColumn(own, F.pmod(F.hash("vec_id"), blocks[own]))
         every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
         return dealt.withColumn(other, every).groupBy(_TILE)
 
@@ -71,11 +72,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     # Spark orders NaN above infinity, and a null component makes the whole test null.
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     nonzero = F.exists("embedding", lambda value: value != 0)
-    return (
-        vectors.where(F.col("vec_id").isNotNull() & finite & nonzero)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("dimension", F.size("embedding"))
+    return vectors.where(F.col("vec_id").isNotNull() & finite & nonzero).select(
+        F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimension")
     )
 
 
