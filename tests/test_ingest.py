@@ -158,6 +158,21 @@ def test_an_old_file_that_is_moved_into_a_watched_folder_is_loaded(warehouse, tm
     assert barcodes(warehouse) == ["new", "old"]
 
 
+def test_a_watch_takes_bounded_batches_and_recovers_from_a_crash(warehouse, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    for name in ("a", "b"):
+        (folder / f"{name}.json").write_bytes(payload(document(name)))
+    with pytest.raises(StreamingQueryException):
+        start_folder_ingest(str(folder), warehouse, FAILING, max_batch_bytes=1).awaitTermination()
+    assert sizes(warehouse) == [1, 0, 0]
+    (folder / "_c.json").write_bytes(payload(document("c")))
+    with pytest.raises(ConnectionError):
+        start_folder_ingest(str(folder), warehouse, FAILING)
+    start_folder_ingest(str(folder), warehouse, max_batch_bytes=1).awaitTermination()
+    assert barcodes(warehouse) == ["a", "b", "c"] and sizes(warehouse) == [3, 3, 0]
+
+
 def test_stream_remembers_ids_across_restarts_and_drops_nothing_as_late(warehouse, inbox):
     start_ingest(inbox.send(message("a", id="1"), message("b")), warehouse).awaitTermination()
     later = [message("resend", id="1"), message("b"), message("old", second=-YEAR)]
