@@ -27,7 +27,7 @@ from tillworks.llm.simhash import near_duplicate_groups
 from tillworks.llm.substrings import remove_repeated_spans
 from tillworks.llm.text import text_runs, whole_text
 from tillworks.llm.toxicity import train_toxicity_model
-from tillworks.session import work_folder
+from tillworks.session import apply_defaults, work_folder
 from tillworks.sources.dataset import table_path
 
 SHARD_BYTES = 16 << 20
@@ -39,6 +39,11 @@ _EVALUATION = {"toxic": (4, 2, 0.3), "quality": (3, 1, 0.5)}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open an input table, and keep Arrow batches small unless the session has its own limit.
+
+    Both the JVM and Python hold a batch several times over, and operators gain nothing from size.
+    """
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
     return spark.read.parquet(table_path(data_dir, name))
 
 
