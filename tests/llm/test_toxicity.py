@@ -39,6 +39,7 @@ def model(spark):
         ("s.t.u.p.i.d", "stupid"),
         ("traaaaassssh", "trash"),
         ("t r 4 s h", "trash"),
+        ("mmoorroonn", "moron"),
         ("id\N{ZERO WIDTH SPACE}iot", "idiot"),
         ("m\N{CYRILLIC SMALL LETTER O}ron", "moron"),
         ("bake 2024, 1 2 3", "bake 2024, 1 2 3"),

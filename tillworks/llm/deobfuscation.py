@@ -26,8 +26,10 @@ IMITATIONS = {
 }
 # What writers put between letters.
 SEPARATORS = " .-_*,/~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
-# Minus the log of the probability that the channel makes each change.
-IMITATION_COST, SPACING_COST, STRETCH_COST, DOUBLING_COST = 1.0, 0.5, 1.0, 4.0
+# The log of how much rarer each change is than a character that means itself. Between spaced-out
+# letters it is the separator that ends a word which is rare.
+IMITATION_COST, SPLITTING_COST, SPACING_COST = 1.0, 0.5, -1.0
+STRETCH_COST, DOUBLING_COST = 1.5, 4.0
 
 ORDER = 4
 # The model's alphabet is a to z, to which accented letters are folded, and these six classes.
@@ -189,7 +191,7 @@ def _channel(
     spaced &= np.roll(spaced, 2) & (chars == np.roll(chars, 2))
     spaced |= np.roll(spaced, -2)
     inner = separator & (symbols != _BLANK) & np.roll(letter, 1) & np.roll(letter, -1)
-    dropping[spaced | inner] = SPACING_COST
+    dropping[inner], dropping[spaced] = SPLITTING_COST, SPACING_COST
 
     # Imitations need a letter beside them, so numbers and closing exclamation marks stay.
     starts, ends = true_runs(imitating | spaced)
@@ -200,11 +202,13 @@ def _channel(
     closing = ~(wordy[ends] | spaced[ends])
     imitating[expand_ranges(starts[closing], ends[closing])[1]] = False
 
-    # A character that comes three times is stretched; one that comes twice only if that is odd.
+    # Three equal characters, or three pairs in a row, are stretched; one pair only if it is odd.
     again = (chars == np.roll(chars, 1)) & (letter | imitating)
     at = np.flatnonzero(again)
     dropping[at[log_probs[grams[at]] < -DOUBLING_COST]] = DOUBLING_COST
     dropping[at[again[at - 1] | again[at + 1]]] = STRETCH_COST
+    amid_pairs = at[again[at - 2] & again[at + 2]]
+    dropping[amid_pairs[:, None] + [-2, 0, 2]] = STRETCH_COST
     return imitating, dropping
 
 
