@@ -70,11 +70,13 @@ def drop_near_duplicates(
     """One unchanged row of each group of ``near_duplicate_groups``: that with the smallest id."""
     grouped = _groups(_prints(docs, shingle_words), max_distance)
     kept = grouped.groupBy("component").agg(F.min("first")["key"].alias("key"))
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # With exactly the stored key's type, the window and the join share one shuffle of the texts.
+    key = row_key().cast(kept.schema["key"].dataType)
     return (
-        rows.join(kept.hint("merge"), "key", "semi")
+        docs.select(key.alias("key"), F.struct("*").alias("row"))
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
         .where(F.col("copy") == 1)
+        .join(kept.hint("merge"), "key")
         .select("row.*")
     )
 
