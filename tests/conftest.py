@@ -1,4 +1,5 @@
 import os
+import sys
 import time
 
 import pytest
@@ -13,11 +14,14 @@ def spark(tmp_path_factory):
     # Spark hands timestamps to Python in the local time zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
+    # Without its native library Hadoop starts a process for every file, which vfork does faster.
+    launch = "VFORK" if sys.platform == "linux" else "POSIX_SPAWN"
     session = build_session(
         "tillworks-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Djdk.lang.Process.launchMechanism={launch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
