@@ -78,6 +78,15 @@ def test_every_token_of_odd_rows_is_packed_once_however_they_are_partitioned(spa
     assert max(filled.values()) == 256 and filled.total() > 0.99 * 256 * len(filled)
 
 
+def test_a_row_repeated_very_often_is_spread_over_the_pools(spark):
+    # With 64 bytes added for each row, these make ten pools.
+    rows, pools = [(7, "a b c d")] * 1000, 10
+    pieces = pack_documents(documents(spark, rows), tokenizer_file(), 1, 50, pool_bytes=7200)
+    pieces = pieces.collect()
+    assert [(piece.doc_id, piece.start, piece.length) for piece in pieces] == [(7, 0, 5)] * 1000
+    assert max(Counter(piece.sequence_id % pools for piece in pieces).values()) < 150
+
+
 @pytest.mark.parametrize("text, size", [("a b", 4), ("a b c", 16)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, text, size):
     pieces = pack_documents(documents(spark, [(1, None), (2, text)]), tokenizer_file(), 1, 16)

@@ -10,17 +10,38 @@ from tests.support import AS_IF_LARGE, settings
 from tillworks.llm.sharding import plan_shards, read_directory, write_shards
 
 
-def hash_bits(doc_id):
+def size(text):
+    return len((text or "").encode())
+
+
+def spark_hash(value):
     """Spark's hash of null is its seed."""
-    return format(42 if doc_id is None else xxh64_intdigest(str(doc_id).encode(), 42), "064b")
+    return 42 if value is None else xxh64_intdigest(str(value).encode(), 42)
+
+
+def with_hash_bits(rows, limit):
+    """In a hash of several values, each one's hash seeds that of the next."""
+    copies = Counter()
+    for doc_id, text in rows:
+        digest = spark_hash(doc_id)
+        sizes = [size(other) for other_id, other in rows if other_id == doc_id]
+        if len(sizes) > 1 and sum(sizes) > limit:
+            copies[doc_id, text] += 1
+            salt = xxh64_intdigest(copies[doc_id, text].to_bytes(8, "little"), spark_hash(text))
+            digest = xxh64_intdigest(salt.to_bytes(8, "little"), digest)
+        yield doc_id, text, format(digest, "064b")
 
 
-def split_one_by_one(rows, limit, prefix=""):
+def split_one_by_one(rows, limit):
     """Each row with its shard, by splitting recursively."""
-    rows = [row for row in rows if hash_bits(row[0]).startswith(prefix)]
-    if sum(len((text or "").encode()) for _, text in rows) <= limit or len(dict(rows)) == 1:
-        return [(*row, int(f"1{prefix}", 2)) for row in rows]
-    return [row for bit in "01" for row in split_one_by_one(rows, limit, prefix + bit)]
+
+    def split(rows, prefix):
+        rows = [row for row in rows if row[2].startswith(prefix)]
+        if sum(size(text) for _, text, _ in rows) <= limit or len(rows) == 1:
+            return [(doc_id, text, int(f"1{prefix}", 2)) for doc_id, text, _ in rows]
+        return [row for bit in "01" for row in split(rows, prefix + bit)]
+
+    return split(with_hash_bits(rows, limit), "")
 
 
 def sized_rows(count):
@@ -61,6 +82,19 @@ def test_files_hold_every_row_and_are_found_by_id(spark, tmp_path):
     assert bag(found) == bag(written.select("doc_id", "shard"))
 
 
+def test_the_limit_holds_for_ids_with_a_third_of_all_rows(spark, tmp_path):
+    rows = sized_rows(60) + [(None, f"{i:300}") for i in range(60)] + [(-1, "x" * 300)] * 60
+    docs, folder = documents(spark, rows), str(tmp_path / "shards")
+    written = write_shards(docs, folder, 4000).select("doc_id", "text", "shard")
+    assert bag(written) == bag(split_one_by_one(rows, 4000))
+    sizes = written.groupBy("shard").agg(F.sum(F.octet_length("text")))
+    assert max(total for _, total in sizes.collect()) <= 4000
+    directory = read_directory(spark, folder)
+    assert bag(directory.assign(docs.select("doc_id", "text"))) == bag(written)
+    by_id_alone = directory.assign(docs.select("doc_id").distinct())
+    assert bag(by_id_alone.where("shard IS NULL")) == [(-1, None), (None, None)]
+
+
 def test_an_empty_table_has_one_empty_shard(spark, tmp_path):
     folder = str(tmp_path / "shards")
     assert write_shards(documents(spark, []), folder, 100).isEmpty()

@@ -47,6 +47,14 @@ def test_removal_matches_brute_force(spark, way, size):
     assert bag(left.drop("spans")) == bag(brute_force.without_repeats(rows, size))
 
 
+@pytest.mark.parametrize("way", ["broadcast", "salted"])
+def test_crowded_ids_match_brute_force(spark, way):
+    rng = random.Random(2)
+    rows = planted(12) + [(None, prose(rng, 30)) for _ in range(70)] + [(-1, prose(rng, 30))] * 70
+    left = remove_repeated_spans(documents(spark, rows), 12, " ", **WAYS[way])
+    assert bag(left.drop("spans")) == bag(brute_force.without_repeats(rows, 12))
+
+
 def test_layout_is_kept_and_spans_are_maximal(spark):
     rows = [(1, " x\ty\na b c d\n\nz\n"), (2, "a b c"), (3, "b  c d"), (4, " clean\n text ")]
     left = remove_repeated_spans(documents(spark, rows), 3).orderBy("doc_id").collect()

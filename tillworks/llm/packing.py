@@ -4,8 +4,9 @@ Attention is quadratic in a document's length, so equally full sequences can dif
 and a training step waits for its slowest one. Here the longest piece goes first, each to the
 cheapest sequence that still has room for it.
 
-Pieces are dealt by hash into pools of bounded size, and each pool is packed by itself. The result
-depends only on the documents, not on how they are partitioned.
+Pieces are dealt by hash into pools of bounded size, and each pool is packed by itself. A row that
+is repeated very often is salted over the pools. The result depends only on the documents, not on
+how they are partitioned.
 """
 
 import heapq
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.crowds import crowded_ids, with_salts
 from tillworks.llm.text import text_runs, whole_text
 from tillworks.llm.tokens import Encoder
 
@@ -79,8 +81,9 @@ def pack_documents(
                 for start in range(0, len(ids), capacity)
             ]
             rows, *columns = map(pa.array, zip(*pieces))
-            names = ["doc_id", "start", "doc_tokens", "tokens"]
-            yield pa.record_batch([run["doc_id"].take(rows), *columns], names)
+            origins = run.select(["salt", "doc_id"]).take(rows)
+            names = [*origins.column_names, "start", "doc_tokens", "tokens"]
+            yield pa.record_batch([*origins.columns, *columns], names)
 
     def place(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in pool.column_names])
@@ -101,8 +104,10 @@ def pack_documents(
             }
         )
 
-    pieces = texts.mapInArrow(cut, _CUT.format(id_type))
-    pieces = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "tokens"), pools))
+    salted = with_salts(texts, crowded_ids(docs)).select("salt", "row.*")
+    pieces = salted.mapInArrow(cut, f"salt bigint, {_CUT.format(id_type)}")
+    draw = F.xxhash64("doc_id", "start", "tokens", "salt")
+    pieces = pieces.withColumn("pool", F.pmod(draw, pools)).drop("salt")
     return pieces.groupBy("pool").applyInArrow(place, _PLACED.format(id_type))
 
 

@@ -2,7 +2,8 @@
 
 A shard holds the documents whose id hashes begin with its prefix of bits. Only a shard that
 exceeds the byte limit is split, on the next bit. So a document can be found from its id alone, and
-when the corpus grows only the shards that overflow change.
+when the corpus grows only the shards that overflow change. The rows of an id with more text than
+fits a shard are scattered instead, by a hash that takes in their text as well.
 
 A prefix is written as a number with a leading 1: the whole corpus is shard 1, and shard ``s``
 splits into ``2s`` and ``2s + 1``.
@@ -14,13 +15,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm.crowds import crowded_ids, with_salts
 from tillworks.llm.text import whole_text
 from tillworks.operators.joins import lookup
 from tillworks.session import write_out
 
 HASH_BITS = 62
 _BITS_PER_PASS = 8
-_DIRECTORY = "_directory/slots"
+_SLOTS, _SCATTERED = "_directory/slots", "_directory/scattered"
 
 
 @dataclass(frozen=True)
@@ -29,29 +31,41 @@ class ShardDirectory:
 
     A shallow shard fills several slots. The directory stops doubling at eight slots per shard, so
     a few deep shards share a slot instead of making it huge. Empty shards are listed too, so every
-    possible id has one.
+    possible id has one. ``scattered`` lists the ids whose rows would not fit one shard.
     """
 
     slots: DataFrame
     index_bits: int
+    scattered: DataFrame
 
     def assign(self, docs: DataFrame) -> DataFrame:
-        """``docs``, which need only a ``doc_id``, with a new or replaced column ``shard``."""
-        rows = docs.select(F.struct("*").alias("row"), _address().alias("address"))
+        """``docs``, which need only a ``doc_id``, with a new or replaced column ``shard``.
+
+        A row of a scattered id is found by its ``text`` too. Without that column its shard is null.
+        """
+        rows = with_salts(docs, self.scattered).withColumn("address", _salted_address())
         rows = rows.withColumn("slot", _prefix(F.col("address"), F.lit(self.index_bits)))
         own = F.filter("shards", lambda shard: _prefix(F.col("address"), depth_of(shard)) == shard)
-        placed = F.col("row").withField("shard", F.get(own, 0))
+        can_be_found = F.col("salt").isNull() | F.lit("text" in docs.columns)
+        placed = F.col("row").withField("shard", F.when(can_be_found, F.get(own, 0)))
         return lookup(rows, self.slots, ["slot"]).select(placed.alias("row")).select("row.*")
 
 
 def plan_shards(docs: DataFrame, max_bytes: int) -> ShardDirectory:
     """Split shards until each holds at most ``max_bytes`` of UTF-8 text.
 
-    Rows with the same id, null included, always share a shard. If they alone exceed the limit,
-    they get a shard to themselves. An empty table has the single shard 1.
+    Rows with the same id, null included, share a shard if they fit one and are scattered if not.
+    Only a text that alone exceeds the limit makes a larger shard, which it has to itself. A null
+    text has no bytes, and an empty table has the single shard 1.
     """
-    sizes = docs.select(_address().alias("address"), F.octet_length(whole_text()).alias("bytes"))
-    split = _oversized_prefixes(write_out(sizes), max_bytes)
+    sizes = write_out(docs.select("doc_id", _size("text")))
+    scattered = crowded_ids(sizes, max_bytes, F.col("bytes"))
+    if scattered.isEmpty():
+        sizes = sizes.select(_address("doc_id").alias("address"), "bytes")
+    else:
+        salted = with_salts(docs.select("doc_id", "text"), scattered)
+        sizes = write_out(salted.select(_salted_address().alias("address"), _size("row.text")))
+    split = _oversized_prefixes(sizes, max_bytes)
     halves = split.select(F.explode(F.array(F.col("shard") * 2, F.col("shard") * 2 + 1)))
     root = docs.sparkSession.range(1, 2, numPartitions=1).toDF("shard")
     shards = write_out(root.union(halves).join(split.hint("merge"), "shard", "anti"))
@@ -64,7 +78,7 @@ def plan_shards(docs: DataFrame, max_bytes: int) -> ShardDirectory:
     shared = F.array(F.call_function("shiftright", shard, depth - index_bits))
     slot = F.explode(F.when(depth < index_bits, filled).otherwise(shared)).alias("slot")
     slots = shards.select(slot, shard).groupBy("slot").agg(F.collect_list(shard).alias("shards"))
-    return ShardDirectory(write_out(slots), index_bits)
+    return ShardDirectory(write_out(slots), index_bits, scattered)
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
@@ -75,16 +89,17 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
     """
     directory = plan_shards(docs, max_bytes)
     placed = directory.assign(docs)
-    in_order = placed.repartition("shard").sortWithinPartitions("shard", _address())
+    in_order = placed.repartition("shard").sortWithinPartitions("shard", _address("doc_id"))
     in_order.write.partitionBy("shard").parquet(folder, compression="zstd")
-    directory.slots.write.parquet(f"{folder}/{_DIRECTORY}")
+    directory.slots.write.parquet(f"{folder}/{_SLOTS}")
+    directory.scattered.write.parquet(f"{folder}/{_SCATTERED}")
     return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def read_directory(spark: SparkSession, folder: str) -> ShardDirectory:
     """The directory of the shards that ``write_shards`` has put in ``folder``."""
-    slots = spark.read.parquet(f"{folder}/{_DIRECTORY}")
-    return ShardDirectory(slots, slots.first().slot.bit_length() - 1)
+    slots, scattered = (spark.read.parquet(f"{folder}/{part}") for part in (_SLOTS, _SCATTERED))
+    return ShardDirectory(slots, slots.first().slot.bit_length() - 1, scattered)
 
 
 def depth_of(shard: Column) -> Column:
@@ -92,12 +107,20 @@ def depth_of(shard: Column) -> Column:
     return F.length(F.bin(shard)) - 1
 
 
-def _address() -> Column:
+def _size(text: str) -> Column:
+    return F.octet_length(whole_text(text)).alias("bytes")
+
+
+def _address(doc_id: str, *salts: str) -> Column:
     """All hash bits of a document's id, after the leading 1."""
-    digest = F.xxhash64(F.col("doc_id").cast("string"))
+    digest = F.xxhash64(F.col(doc_id).cast("string"), *salts)
     return F.shiftrightunsigned(digest, 64 - HASH_BITS) + (1 << HASH_BITS)
 
 
+def _salted_address() -> Column:
+    return _address("row.doc_id", "salt")
+
+
 def _prefix(address: Column, depth: Column) -> Column:
     return F.call_function("shiftright", address, HASH_BITS - depth)
 

@@ -32,6 +32,7 @@ from tillworks.llm.arrays import (
     owners_of,
     span_lists,
 )
+from tillworks.llm.crowds import crowded_ids, with_salts
 from tillworks.llm.suffix_automaton import SuffixAutomaton
 from tillworks.llm.text import Words, row_key, split_words, text_runs, text_udf, whole_text
 from tillworks.session import write_out
@@ -62,7 +63,8 @@ def remove_repeated_spans(
     ``broadcast_shards`` automata are broadcast, and whole texts stream through each. Beyond that
     a pass per shard would be quadratic, so each passage is sent to its own shard's automaton.
     """
-    texts = docs.select(row_key().alias("key"), "doc_id", whole_text().alias("text"))
+    salted = with_salts(docs.select("doc_id", "text"), crowded_ids(docs)).select("salt", "row.*")
+    texts = salted.select(row_key("salt").alias("key"), "doc_id", whole_text().alias("text"))
     shards = _ReferenceShards.of(texts.select("key.*", "doc_id", "text"), min_words, shard_passages)
     marked = shards.broadcast() if shards.count <= broadcast_shards else shards.route()
 

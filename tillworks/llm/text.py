@@ -26,10 +26,10 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def row_key() -> Column:
+def row_key(*salts: str) -> Column:
     """A join key that is never null and tells documents apart even if ids are null or reused."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    return F.struct(doc_id.alias("id"), F.xxhash64("doc_id", "text").alias("digest"))
+    return F.struct(doc_id.alias("id"), F.xxhash64("doc_id", "text", *salts).alias("digest"))
 
 
 def _runs_of(texts: pa.Array) -> Iterator[slice]:
