@@ -102,8 +102,8 @@ def neighbours(queries, vectors, k):
             yield query_id, rank, vec_id, -negated
 
 
-def strong_secrets(text):
-    """``(kind, start, end)`` in order."""
+def strong_secrets(text, whole=False):
+    """``(kind, start, end)`` in order, of each secret itself or of its ``whole`` match."""
     names = "password|passwd|secret|token|api_?key"
     kinds = [
         ("assign", rf"""(?ai)({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -111,7 +111,7 @@ def strong_secrets(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -5,6 +5,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_documents
 from tillworks.llm.credentials import STRONG_KINDS, credential_findings, redacted
+from tillworks.llm.queries import secret_findings
 
 # Every key, password and host in this file is made up for the tests.
 ACCESS = "AKIA" + "TESTONLY" * 2
@@ -63,6 +64,16 @@ def test_strong_findings_match_their_patterns_whatever_is_around_them(spark):
         assert strong == brute_force.strong_secrets(text)
 
 
+def test_an_assignment_is_listed_and_ordered_by_its_whole_match(spark, tmp_path):
+    texts = [f'🙂 Token = "{"ab" * 12}"', "user=token=abcdef pin=12", "token=abcde", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    strong = ["assign:2:35,hex:11:35", "assign:5:17", "", ""]
+    assert [row.base_sha256 for row in found] == list(map(brute_force.sha256, strong))
+    with_weak = [strong[0], "assign:5:17,account:5:17,password:22:24", "", ""]
+    assert [row.spans for row in found] == with_weak
+
+
 def test_redaction_masks_overlapping_findings_once_and_leaves_nothing_to_find(spark):
     texts = [f'é token = "{"ab" * 15}" ok', f"db://ann:abc@db.test {ACCESS}", "pwd=abc", None]
     docs = documents(spark, list(enumerate(texts)))

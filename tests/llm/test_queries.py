@@ -47,7 +47,7 @@ def test_classifiers_on_held_out_labels(spark, data_root, query, label, folds, f
 
 def test_secret_findings(spark, folder, rows):
     def summary(text):
-        found = brute_force.strong_secrets(text)
+        found = brute_force.strong_secrets(text, whole=True)
         counts = [[span[0] for span in found].count(kind) for kind in ("assign", "access", "hex")]
         return *counts, sha256(",".join("%s:%d:%d" % span for span in found))
 

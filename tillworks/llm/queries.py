@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.chat import format_conversations, read_chatml, unescape
-from tillworks.llm.credentials import STRONG_KINDS, credential_findings
+from tillworks.llm.credentials import KINDS, STRONG_KINDS, credential_findings
 from tillworks.llm.decontamination import find_contamination
 from tillworks.llm.neighbours import nearest_neighbours
 from tillworks.llm.packing import pack_documents
@@ -78,15 +78,23 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of its strong findings, and a list of all of them."""
+    """Per document: counts and a digest of its strong findings, and a list of all of them.
+
+    A strong finding is listed with its whole match, so an assignment begins at its name.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(finding: Column) -> Column:
+        kind = finding["kind"]
+        start = F.when(kind.isin(*STRONG_KINDS), finding["match_start"]).otherwise(finding["start"])
+        label = F.concat_ws(":", kind, start, finding["end"])
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), kind), label.alias("label"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["label"], ",")
 
     return docs.select("doc_id", credential_findings().alias("found")).select(
         "doc_id",
