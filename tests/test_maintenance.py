@@ -3,10 +3,12 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import at, document, event, frame, naive, payload
-from tests.support import rows_of
+from tests.support import ROWS_PER_TASK, rows_of, settings
 from tillworks import schemas
 from tillworks.plans import maintenance
 from tillworks.sources.tables import Table
@@ -30,6 +32,42 @@ def test_compaction_removes_copies_only_and_only_once(events):
     assert events.read().schema == schemas.EVENT_HISTORY and events.read().count() == 3
 
 
+def test_compaction_takes_as_many_tasks_as_its_rows_need(spark, events):
+    storm = [event("storm", loaded=second) for second in range(500)]
+    store(events, *(event(str(number)) for number in range(2000)), event("7", loaded=3), *storm)
+    with settings(spark, {ROWS_PER_TASK: 50}):
+        kept = maintenance.compact(events)
+    assert max(rows_of(kept.groupBy(F.spark_partition_id()).count(), "count")) <= (100,)
+    repeated = kept.where("copies > 1")
+    assert rows_of(repeated, "barcode", "copies", "processedtime", "last_processedtime") == [
+        ("7", 2, naive(0), naive(3)),
+        ("storm", 500, naive(0), naive(499)),
+    ]
+    assert events.read().count() == 2001
+
+
+@pytest.mark.parametrize(
+    "barcodes, change",
+    [(["same"] * 1000, lambda rows: rows), (range(1000), lambda rows: rows.where("barcode != ''"))],
+    ids=["identical", "filtered"],
+)
+def test_a_rewrite_parts_a_large_day_and_keeps_a_small_one_whole(spark, tmp_path, barcodes, change):
+    events = Table(spark, tmp_path, schemas.EVENT_HISTORY, day_of="processedtime")
+    rows = [event(str(barcode)) for barcode in barcodes]
+    rows += [event(f"next-{number}", loaded=86_400) for number in range(20)]
+    events.append(frame(spark, rows, schemas.EVENT_HISTORY).coalesce(1))
+    before = rows_of(events.read())
+    small_tasks = {ROWS_PER_TASK: 50, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, small_tasks):
+        events.rewrite(change)
+    large, small = (
+        [pq.read_metadata(file).num_rows for file in day.glob("*.parquet")]
+        for day in sorted(tmp_path.glob("load=*/load_day=*"))
+    )
+    assert max(large) < 500 and small == [20]
+    assert rows_of(events.read()) == before
+
+
 def test_corrections_rewrite_only_the_loads_they_touch_and_can_be_repeated(spark, events, tmp_path):
     untouched = store(events, event("kept"), event(""), event(""))
     store(events, event("fixed"), event("fixed"), event("neighbour"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.envelope import dedup_key
 from tillworks.operators.joins import busy_keys, lookup
-from tillworks.session import materialize
+from tillworks.session import materialize, task_count
 
 PUBLISH_ORDER = ("publish_time", "message_id")
 
@@ -38,6 +38,20 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["message_id"], ["message_id"])
 
 
+def fold_copies(stored: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``aggregates`` per key, for wide keys of which most occur once.
+
+    A plain grouping would hold a whole input split, uncompressed, in one task's hash table. Here
+    rows are dealt out by key first, to as many tasks as they need. Only the few busy keys are
+    summed up where they are read, so that their copies never meet in one task.
+    """
+    digest = F.xxhash64(*keys)
+    is_busy = digest.isin([row["_digest"] for row in busy_keys(stored, digest).collect()])
+    calm = stored.where(~is_busy).repartition(task_count(stored), *keys)
+    busy = stored.where(is_busy)
+    return calm.groupBy(*keys).agg(*aggregates).union(busy.groupBy(*keys).agg(*aggregates))
+
+
 def without_storms(stored: DataFrame, row_id: Column | None = None) -> DataFrame:
     """Messages of which each very busy dedup key keeps only its survivor.
 

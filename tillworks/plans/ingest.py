@@ -17,7 +17,7 @@ from tillworks.operators.dedup import survivors
 from tillworks.operators.enrichment import Enricher, constant_response
 from tillworks.operators.parsing import is_valid
 from tillworks.schemas import TIER_FIELDS
-from tillworks.session import run_together, work_folder
+from tillworks.session import run_together, task_count, work_folder
 from tillworks.sources import broker, folders
 from tillworks.sources.dataset import read_sales_feed, read_table, upload_folder
 from tillworks.sources.storage import is_finished, journal, journal_names
@@ -191,8 +191,7 @@ def restore_archives(warehouse: Warehouse, data_dir: str) -> None:
         rows = read_table(spark, data_dir, name)
         if table.day_of:
             # Archives span months, and otherwise every task could write a file for every day.
-            tasks = spark.sparkContext.defaultParallelism
-            rows = rows.repartitionByRange(tasks, table.day_of, F.spark_partition_id())
+            rows = rows.repartitionByRange(task_count(rows), table.day_of, F.spark_partition_id())
         table.append(rows)
 
     run_together(spark, *(partial(restore, *pair) for pair in zip(warehouse.tables, archives)))

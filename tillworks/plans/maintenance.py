@@ -20,7 +20,7 @@ from tillworks.functions.values import (
     whole_number,
 )
 from tillworks.operators import history
-from tillworks.operators.dedup import first_per_key
+from tillworks.operators.dedup import first_per_key, fold_copies
 from tillworks.operators.joins import lookup
 from tillworks.operators.parsing import is_valid, parse_documents
 from tillworks.plans.ingest import REPLAY_OPTIONS, ingest_batch, restore_archives
@@ -62,9 +62,9 @@ def compact(events: Table) -> DataFrame:
     """
     loads = events.loads()
     kept = materialize(
-        events.read(loads)
-        .groupBy(*SALE_FIELDS, "line_items")
-        .agg(
+        fold_copies(
+            events.read(loads),
+            [*SALE_FIELDS, "line_items"],
             F.min("processedtime").alias("processedtime"),
             F.count("*").alias("copies"),
             F.max("processedtime").alias("last_processedtime"),

@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -55,6 +56,13 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.tillworks.rowsPerTask", "250000"))
 
 
+def task_count(stored: DataFrame) -> int:
+    """Enough tasks to use every core, and to give none more than about ``rows_per_task``."""
+    spark = stored.sparkSession
+    needed = math.ceil(stored.count() / rows_per_task(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

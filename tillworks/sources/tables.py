@@ -12,12 +12,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.times import utc_date
 from tillworks.operators.dedup import first_per_key
+from tillworks.operators.joins import busy_keys
 from tillworks.sources.listing import Listing
 from tillworks.sources.storage import Location
 
@@ -35,6 +36,7 @@ _RETIRED = "_retired"
 _RECEIPTS = "_receipts"
 _LOAD_OF_FILE = f"/({_LOAD}[^/]+)(/[^/]+=[^/]+)*/[^/]+$"
 _STREAM_BATCH = re.compile(r"(?<=[0-9a-f]{8}-[0-9a-f-]{27}-)\d{9}$")
+_PLACE = ("_metadata.file_path", "_metadata.row_index")
 _NO_DAY = "load_day=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -62,6 +64,26 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _in_pieces(rows: DataFrame, folders: Sequence[str], lot: Column) -> DataFrame:
+    """Gather each folder's rows, and deal those of a large one by their ``lot`` to many tasks.
+
+    A writer sorts all that it receives, and Spark by itself never parts the rows that one input
+    split has for a folder. Counting them reads ``rows`` once more, for the folder columns only.
+    """
+    digest = F.xxhash64(*folders)
+    large = busy_keys(rows, digest).toArrow()
+    if not large:
+        return rows.hint("rebalance", *folders)
+    pieces = F.broadcast(rows.sparkSession.createDataFrame(large))
+    return (
+        rows.select("*", digest.alias("_digest"), lot.alias("_lot"))
+        .join(pieces, "_digest", "left")
+        .select(*rows.columns, F.pmod("_lot", "_pieces").alias("_piece"))
+        .hint("rebalance", *folders, "_piece")
+        .drop("_piece")
+    )
+
+
 class Table:
     """A stored table with a declared schema. Plain Parquet files in its folder are rows too.
 
@@ -214,7 +236,11 @@ class Table:
         entry = successor + _FULL * full
         with (self.folder / entry).draft() as draft:
             with self._unless_overtaken(loads):
-                self._write(change(self.read(loads)), draft, many_days=True)
+                stored = self.read(loads)
+                rows = change(stored)
+                # Unchanged rows still know where they were read, which parts even identical ones.
+                marks = _PLACE if loads and rows is stored else self.schema.names
+                self._write(rows, draft, F.xxhash64(F.struct(*marks).cast("string")))
                 (draft / _RETIRED).write_text("\n".join([*unswept, *loads]))
             if any(name >= successor for name in self.folder.names(f"{_REWRITE}*")):
                 raise RewriteConflict(f"another rewrite of {self.name} finished first")
@@ -270,12 +296,15 @@ class Table:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, draft: Location, many_days: bool = False) -> None:
+    def _write(self, rows: DataFrame, draft: Location, lot: Column | None = None) -> None:
+        """With a ``lot``, a repeatable number per row, large folders are written in pieces."""
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         folders = self.partition_by
         if self.day_of:
             rows, folders = rows.withColumn("load_day", utc_date(self.day_of)), ["load_day"]
-        if self.partition_by or (self.day_of and many_days):
+        if folders and lot is not None:
+            rows = _in_pieces(rows, folders, lot)
+        elif self.partition_by:
             # Gathers each partition's rows into few files, yet splits one that is too large.
             rows = rows.hint("rebalance", *folders)
         rows.write.partitionBy(*folders).parquet(draft.path)
