@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.samples import frame, message
 from tillworks.catalog import all_queries
+from tillworks.functions.envelope import dedup_key
 from tillworks.operators import history
 from tillworks.operators.dedup import survivors
 from tillworks.operators.enrichment import constant_response
 from tillworks.operators.parsing import is_valid, sales
 from tillworks.sources.dataset import read_table
+from tillworks.streaming.dedup import thinned
 
 
 @pytest.fixture
@@ -56,6 +59,14 @@ def test_only_the_fields_in_use_are_shuffled(feed, plan_of):
     assert shuffled_columns(plan_of(sales(feed).select("barcode"))) == [needed]
 
 
+def test_thinning_hands_python_the_keys_and_no_payloads(spark, plan_of):
+    rows = [message("a", id="1"), message("b", id="1"), message("c"), message("c"), message("d")]
+    kept = thinned(frame(spark, rows).coalesce(1), dedup_key())
+    assert kept.collect() == frame(spark, rows[::2]).collect()
+    (call,) = re.findall(r"\) \w*Arrow\w*\nInput .*\nArguments: (.*)", plan_of(kept))
+    assert "payload" not in call
+
+
 @pytest.mark.parametrize(
     ("name", "unread"),
     [

@@ -1,7 +1,6 @@
 """Dropping repeated deliveries from a stream without ever dropping a late one."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,15 +72,16 @@ def thinned(messages: DataFrame, key: Column) -> DataFrame:
     """One message per ``key`` from each Arrow batch, without a shuffle.
 
     Streaming deduplication has no map-side step, so a storm of resends would otherwise all be
-    parsed, and then shuffled to the task that owns its key.
+    parsed, and then shuffled to the task that owns its key. Only the keys go to Python, so its
+    memory doesn't depend on the payloads.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["_key"].unique(), batch["_key"]))
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
 
-    keyed = messages.withColumn("_key", key)
-    return keyed.mapInArrow(thin_out, keyed.schema).drop("_key")
+    # The answer depends on a row's neighbours, so Spark must neither move nor repeat the call.
+    return messages.where(is_first.asNondeterministic()(key))
 
 
 def arriving_sales(
